@@ -18,7 +18,7 @@ from barrelbook.operators.versions import (
     never_updated,
     newest,
 )
-from barrelbook.session import new_job_folder
+from barrelbook.session import job_folder
 from barrelbook.sources.tables import read_table
 from barrelbook.sources.versioned import VersionedTable
 
@@ -45,7 +45,7 @@ def value_history(updates: DataFrame) -> DataFrame:
         *FIGURE, *VERSION_ORDER, nan_to_null().alias("quantity"), "file_name"
     )
     timeline = Timeline(usable, FIGURE, ["published_at"])
-    published = newest(usable, [*FIGURE, "published_at"], ["update_id"])
+    published = newest(timeline.gathered(usable), [*FIGURE, "published_at"], ["update_id"])
     changes = timeline.annotate(published, before=previous_row("quantity")).where(
         F.isnull("before") | ~F.equal_null("quantity", "before.quantity")
     )
@@ -124,7 +124,7 @@ def dedup_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the history of every staged figure."""
     updates = read_table(spark, data_dir, "balance_updates")
-    return store_value_history(updates, new_job_folder(spark, "history"))
+    return store_value_history(updates, job_folder(spark, "revision_history"))
 
 
 def balances_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

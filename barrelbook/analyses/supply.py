@@ -116,7 +116,8 @@ def top_producers(balances: DataFrame, updates: DataFrame, places: int = 10) ->
         .agg(rounded(F.sum("quantity")).alias("total"), F.count("*").alias("quarter_count"))
         .where("quarter_count = 4")
     )
-    rank_no = F.row_number().over(Window.partitionBy("data_year").orderBy(F.desc("total"), "feed_id"))
+    by_size = Window.partitionBy("data_year").orderBy(F.desc("total"), "feed_id")
+    rank_no = F.row_number().over(by_size)
     leaders = totals.withColumn("rank_no", rank_no).where(F.col("rank_no") <= places)
     years = totals.groupBy("data_year").agg(F.sum("total").alias("year_total"))
     return leaders.join(years, "data_year").select(

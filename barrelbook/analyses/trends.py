@@ -72,7 +72,7 @@ def rolling_totals(balances: DataFrame) -> DataFrame:
 
 
 def interpolate_gaps(balances: DataFrame) -> DataFrame:
-    """Each series on a grid without gaps, the missing figures on a line between their neighbours."""
+    """Each series on a grid without gaps, a missing figure on the line between its neighbours."""
     start, quantity, step = F.col("quarter_index"), F.col("quantity"), F.col("step")
     span = F.coalesce(F.lead(start).over(in_time_order()) - start, F.lit(1))
     rise = F.lead(quantity).over(in_time_order()) - quantity

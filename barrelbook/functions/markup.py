@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.functions.columns import ColumnOrName, as_column
 
-# What an href contains if it leads to a spreadsheet; this covers ".xlsx" as well.
+# What the link to a spreadsheet, and so its file name, contains; this covers ".xlsx" as well.
 WORKBOOK_MARK = ".xls"
 
 _NAME_END = r"(?=[\s/>])"
@@ -34,8 +34,9 @@ _HIDDEN = "|".join(
 _ANCHOR = rf"a{_NAME_END}(?=(?:{_ATTRIBUTE})*+>)(?:href\s*+=\s*+({_VALUE})|{_ATTRIBUTE})*+>"
 
 # Spark searches a map from the front, so the entities of the commonest characters go first.
-_ENTITIES = json.dumps({f"&{name}": html5[name] for name in sorted(html5, key=html5.get)})
-_BARE_NAMES = "|".join(sorted((name for name in html5 if name[-1] != ";"), reverse=True))
+_ENTITIES = {f"&{name}": html5[name] for name in sorted(html5, key=html5.get) if name[-1] == ";"}
+_BARE_ENTITIES = {f"&{name}": text for name, text in html5.items() if name[-1] != ";"}
+_BARE_ENTITY = "|".join(sorted(_BARE_ENTITIES, reverse=True))
 # HTML reads numeric references from 128 to 159 as Windows-1252.
 _WINDOWS_CHARACTERS = {
     chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)
@@ -97,20 +98,24 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
     A few old names need no semicolon. Inside an attribute they stay as written if a letter, digit
     or ``=`` follows, so that a query such as ``?a=1&copy=2`` survives.
     """
-    bare_name = f"(?:{_BARE_NAMES})" + ("(?![A-Za-z0-9=])" if in_attribute else "")
-    entity = f"#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++;|{bare_name}"
+    bare_entity = f"^(?:{_BARE_ENTITY})" + ("(?![A-Za-z0-9=])" if in_attribute else "")
+
+    def decode(piece: Column) -> Column:
+        bare = F.regexp_extract(piece, bare_entity, 0)
+        with_rest = F.concat(_look_up(_BARE_ENTITIES, bare), F.substr(piece, F.length(bare) + 1))
+        return (
+            F.when(piece.startswith("&#"), _numbered_character(piece))
+            .when(piece.startswith("&"), F.coalesce(_look_up(_ENTITIES, piece), with_rest, piece))
+            .otherwise(piece)
+        )
+
+    entity = "#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++[;=]?"
     pieces = F.regexp_extract_all(text, F.lit(f"[^&]++|&(?:{entity})?"), 0)
-    decoded = F.array_join(F.transform(pieces, _decode_piece), "")
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
 
 
-def _decode_piece(piece: Column) -> Column:
-    named = F.try_element_at(F.from_json(F.lit(_ENTITIES), "map<string,string>"), piece)
-    return (
-        F.when(piece.startswith("&#"), _numbered_character(piece))
-        .when(piece.startswith("&"), F.coalesce(named, piece))
-        .otherwise(piece)
-    )
+def _look_up(entities: dict[str, str], entity: Column) -> Column:
+    return F.try_element_at(F.from_json(F.lit(json.dumps(entities)), "map<string,string>"), entity)
 
 
 def _numbered_character(entity: Column) -> Column:

@@ -22,7 +22,9 @@ _MEMBER_ROWS = range(_FIRST_MEMBER, _LAST_MEMBER + 1)
 _HEAD_ROW = _FIRST_MEMBER - 1
 
 
-def fit_margins(tables: np.ndarray, row_totals: np.ndarray, column_totals: np.ndarray) -> np.ndarray:
+def fit_margins(
+    tables: np.ndarray, row_totals: np.ndarray, column_totals: np.ndarray
+) -> np.ndarray:
     """Iterative proportional fitting of many small positive tables at once.
 
     The column totals are first scaled to the sum of the row totals. Tables leave the loop as they

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barrelbook.functions.labels import SECTIONS
 from barrelbook.functions.quarters import in_years
 from barrelbook.operators.series import SERIES, quantity_at, reported_figures
-from barrelbook.session import new_job_folder
+from barrelbook.session import job_folder
 from barrelbook.sources.tables import read_table
 from barrelbook.sources.versioned import VersionedTable
 
@@ -82,4 +82,5 @@ def backtest(balances: DataFrame, year: int, folder: str) -> DataFrame:
 
 def quarterly_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of production, imports and exports for 2006, beside what came to pass."""
-    return backtest(read_table(spark, data_dir, "balances"), 2006, new_job_folder(spark, "backtest"))
+    folder = job_folder(spark, "quarterly_forecast_backtest")
+    return backtest(read_table(spark, data_dir, "balances"), 2006, folder)

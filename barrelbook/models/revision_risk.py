@@ -37,9 +37,9 @@ def revision_examples(updates: DataFrame) -> DataFrame:
     usable = updates.where(has_usable_key() & is_finite())
     usable = usable.select(*FIGURE, *VERSION_ORDER, "quantity")
     age = index_of_date("published_at") - index_of_key()
+    timeline = Timeline(usable, FIGURE, VERSION_ORDER)
     return (
-        Timeline(usable, FIGURE, VERSION_ORDER)
-        .annotate(usable.distinct(), before=previous_row("quantity"))
+        timeline.annotate(timeline.gathered(usable).distinct(), before=previous_row("quantity"))
         .where(F.isnotnull("before"))
         .select(
             *VERSION_ORDER,
@@ -79,7 +79,8 @@ def area_under_roc(scored: DataFrame) -> float | None:
     )
     beaten = F.sum(unrevised).over(Window.orderBy("risk")) - unrevised / 2
     pairs = F.sum(revised).cast("double") * F.sum(unrevised)
-    return levels.withColumn("wins", revised * beaten).agg(F.try_divide(F.sum("wins"), pairs)).first()[0]
+    wins = levels.withColumn("wins", revised * beaten)
+    return wins.agg(F.try_divide(F.sum("wins"), pairs)).first()[0]
 
 
 def score_held_out(updates: DataFrame, held_out_from: datetime) -> DataFrame:

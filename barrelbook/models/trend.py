@@ -22,7 +22,8 @@ def fit_trends(
     zero. The calendar bounds a feed's series, and all steps share one shuffle by feed.
     """
     feed, season = Window.partitionBy("feed_id"), Window.partitionBy("feed_id", "quarter_no")
-    time, quantity, slope = F.col("quarter_index") - parse_key(origin), F.col("quantity"), F.col("slope")
+    time = F.col("quarter_index") - parse_key(origin)
+    quantity, slope = F.col("quantity"), F.col("slope")
     time_off, quantity_off = F.col("time_off"), F.col("quantity_off")
     levels = [
         F.avg(F.when(F.col("quarter_no") == number, quantity - slope * time))

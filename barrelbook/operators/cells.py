@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.functions.labels import clean_label
-from barrelbook.functions.quantities import is_finite
+from barrelbook.functions.quantities import finite_or_null, is_finite, number_from_text
 from barrelbook.functions.quarters import (
+    HEADER_PATTERN,
     QUARTER_NUMBERS,
     key_of_header,
     number_of_key,
@@ -43,6 +44,11 @@ def is_label_cell() -> Column:
     return is_data_cell() & (F.col("col_no") == 1) & F.isnotnull("cell_text")
 
 
+def cell_quantity() -> Column:
+    """A cell's finite number, or else the number that its text spells, or else null."""
+    return F.coalesce(finite_or_null("cell_number"), number_from_text("cell_text"))
+
+
 def row_labels(cells: DataFrame) -> DataFrame:
     """``scan_id``, ``row_no``, ``raw_label`` and the cleaned ``label`` of each labelled row."""
     return cells.where(in_quarter_sheet() & is_label_cell()).select(
@@ -67,6 +73,22 @@ def quarter_headers(cells: DataFrame) -> DataFrame:
     )
 
 
+def header_rows(cells: DataFrame) -> DataFrame:
+    """The ``sheet_name`` and ``header_row`` where each file has its greatest ``header_count``.
+
+    Ties go to the usual sheet, then to the first sheet by name, then to the upper row.
+    """
+    found = ("sheet_name", "header_row", "header_count")
+    best = F.min(F.struct(-F.col("header_count"), ~in_quarter_sheet(), *found))
+    return (
+        cells.where(F.col("cell_text").rlike(HEADER_PATTERN))
+        .groupBy("scan_id", "sheet_name", F.col("row_no").alias("header_row"))
+        .agg(F.count("*").alias("header_count"))
+        .groupBy("scan_id")
+        .agg(*[best[name].alias(name) for name in found])
+    )
+
+
 def years_with_quarters(cells: DataFrame) -> DataFrame:
     """Each sheet row's annual figure beside its four quarters, for every year of either sheet.
 
@@ -91,7 +113,8 @@ def years_with_quarters(cells: DataFrame) -> DataFrame:
     periods = {"annual": _WHOLE_YEAR, **dict(zip(QUARTER_COLUMNS, QUARTER_NUMBERS))}
     return (
         cells.where(is_data_cell() & is_finite(number))
-        .join(columns, ["scan_id", "sheet_name", "col_no"])
+        # Cells compress so well that Spark, going by file sizes, would broadcast millions of them.
+        .join(columns.hint("merge"), ["scan_id", "sheet_name", "col_no"])
         .groupBy("scan_id", "row_no", "data_year")
         .agg(*[F.max(F.when(F.col("period") == p, number)).alias(n) for n, p in periods.items()])
     )

@@ -7,15 +7,16 @@ is salted here.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-# A group of about this many rows is too large for one task.
+# A group of about this many rows is too large for one task. Unless it is set, the limit rises with
+# the cluster's cores, as the tables and their tasks do, up to the most that a task should sort.
 CROWDED_ROWS_SETTING = "spark.barrelbook.crowdedGroupRows"
-DEFAULT_CROWDED_ROWS = 1_000_000
+CROWDED_ROWS_PER_CORE = 5_000
+MOST_CROWDED_ROWS = 4_000_000
 # A lookup table is broadcast only if it is measured to be no larger than this.
 BROADCAST_BYTES_SETTING = "spark.barrelbook.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -26,19 +27,22 @@ _SALTS = 512
 
 
 def sample_crowded_groups(rows: DataFrame, keys: Sequence[str], *details: Column) -> list[Row]:
-    """A bounded random sample of the rows in crowded groups: their key's hash and ``details``.
+    """At most ``SAMPLE_ROWS`` random rows of crowded groups: their key's hash and ``details``.
 
     The sample only decides how work is split. No result depends on it.
     """
-    crowded_rows = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    total = rows.count()
-    if total <= crowded_rows:
-        return []
-    fraction = min(_HITS_IF_CROWDED / crowded_rows, SAMPLE_ROWS / total, 1.0)
-    drawn = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"), *details)
-    sample = drawn.orderBy(F.rand(1)).limit(2 * SAMPLE_ROWS).collect()
-    hits = Counter(row.key_hash for row in sample)
-    return [row for row in sample if hits[row.key_hash] >= _HITS_IF_CROWDED]
+    spark = rows.sparkSession
+    usual = min(CROWDED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism, MOST_CROWDED_ROWS)
+    crowded_rows = int(spark.conf.get(CROWDED_ROWS_SETTING, str(usual)))
+    return (
+        rows.sample(min(_HITS_IF_CROWDED / crowded_rows, 1.0), seed=0)
+        .select(F.xxhash64(*keys).alias("key_hash"), *details, F.rand(1).alias("lot"))
+        .orderBy("lot")
+        .limit(SAMPLE_ROWS)
+        .withColumn("hits", F.count("*").over(Window.partitionBy("key_hash")))
+        .where(F.col("hits") >= _HITS_IF_CROWDED)
+        .collect()
+    )
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -53,20 +57,25 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
-    """Join many ``rows`` to the few ``lookup`` rows of their key; ``how`` is inner or left.
+    """Join many ``rows`` to the few ``lookup`` rows of their key: inner, left, semi or anti.
 
     A small lookup is broadcast. Otherwise the rows of crowded keys are spread over many tasks by
-    the columns ``spread_by``, and only those keys' lookup rows are repeated. Measuring runs
-    ``lookup`` once more, so store it first if it is costly.
+    the columns ``spread_by``, and only those keys' lookup rows are repeated. Measuring and sampling
+    run the inputs once more, so store them first if they are costly.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    crowded = {row.key_hash for row in sample_crowded_groups(rows, [key])}
+        return rows.join(F.broadcast(lookup), keys, how)
+    crowded = {row.key_hash for row in sample_crowded_groups(rows, keys)}
     if not crowded:
-        return rows.join(lookup, key, how)
-    salts = F.when(F.xxhash64(key).isin(crowded), _SALTS).otherwise(1)
+        return rows.join(lookup, keys, how)
+    salts = F.when(F.xxhash64(*keys).isin(crowded), _SALTS).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

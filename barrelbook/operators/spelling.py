@@ -36,12 +36,12 @@ def join_within_distance(
     probes = probes.where(
         (F.abs("_shift") <= F.col("_piece_no"))
         & (F.abs(F.col("_longer_by") - F.col("_shift")) <= max_distance - F.col("_piece_no"))
-    ).select(
-        *left.columns,
-        piece(left_text, F.length(left_text) - F.col("_longer_by"), F.col("_shift")).alias("_piece"),
     )
+    right_length = F.length(left_text) - F.col("_longer_by")
+    probe = piece(left_text, right_length, F.col("_shift"))
     return (
-        probes.join(pieces, "_piece")
+        probes.select(*left.columns, probe.alias("_piece"))
+        .join(pieces, "_piece")
         .withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
         .where("distance >= 0")
         .drop("_piece")

@@ -99,6 +99,14 @@ class Timeline:
             is_crowded = F.xxhash64(*keys).isin({row.key_hash for row in sample})
             self._slice_no = F.when(is_crowded, _count_up_to(cuts, len(sample), place))
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows that are to be reduced within their groups before they are annotated.
+
+        If no group is crowded they are shuffled by group now, and that one shuffle serves both
+        steps. Otherwise they are left for each step to spread by its own, finer keys.
+        """
+        return rows.repartition(*self.keys) if self._slice_no is None else rows
+
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure. No two rows of a group may tie in the order."""
         if self._slice_no is not None:

@@ -11,10 +11,24 @@ from pyspark.sql import functions as F
 from barrelbook.functions.columns import quoted
 from barrelbook.functions.dates import processed_date_text
 from barrelbook.functions.labels import clean_label
-from barrelbook.functions.quantities import finite_or_null, nan_to_null, number_from_text, rounded
+from barrelbook.functions.quantities import (
+    finite_or_null,
+    is_missing,
+    nan_to_null,
+    number_from_text,
+    rounded,
+)
 from barrelbook.functions.quarters import key_of_column_name
 from barrelbook.operators.sections import roll_up_crude, usual_section, with_categories
-from barrelbook.operators.validation import LABEL_HEADERS, MAX_MISSING_RATIO
+from barrelbook.operators.validation import (
+    LABEL_HEADERS,
+    MAX_MISSING_RATIO,
+    USUAL_CHECKS,
+    SheetChecks,
+)
+
+# The columns that say where a wide row is from. All others are the sheet's own.
+PLACE_COLUMNS = ("sheet_id", "feed_id", "layout_name", "row_pos")
 
 
 class LayoutError(ValueError):
@@ -61,6 +75,12 @@ def with_label(frame: DataFrame) -> DataFrame:
     return frame.withColumn("label", clean_label(quoted(label_column(frame))))
 
 
+def rename_quarters(frame: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The columns ``ids``, and then each quarter's quantities in a column named by its key."""
+    quantities = quantities_by_key(frame)
+    return frame.select(*ids, *quantities.values()).toDF(*ids, *quantities)
+
+
 def unpivot_quarters(
     frame: DataFrame, ids: Sequence[str], first_key: str = "000001", last_key: str = "999904"
 ) -> DataFrame:
@@ -68,19 +88,29 @@ def unpivot_quarters(
 
     Give a range of quarters here rather than as a later filter, and only its columns are read.
     """
-    chosen = {k: v for k, v in quantities_by_key(frame).items() if first_key <= k <= last_key}
+    chosen = [key for key in quarter_columns(frame) if first_key <= key <= last_key]
     if not chosen:
         raise LayoutError(f"The frame has no quarter from {first_key} to {last_key}.")
-    keyed = frame.select(*ids, *chosen.values()).toDF(*ids, *chosen)
-    return keyed.unpivot(list(ids), list(chosen), "quarter_key", "quantity")
+    return rename_quarters(frame, ids).unpivot(list(ids), chosen, "quarter_key", "quantity")
 
 
-def tidy_wide(frame: DataFrame, run_date: date) -> DataFrame:
-    """The long rows of many sheets, told apart by ``sheet_id`` and ordered by ``row_pos``."""
+def roll_up_wide(frame: DataFrame) -> DataFrame:
+    """Many sheets with their sections assigned and crude rolled up, a column for each quarter key.
+
+    The sheets are told apart by ``sheet_id``, and their rows are placed by ``row_pos``.
+    """
     rows = with_categories(with_label(frame), usual_section())
-    figures = unpivot_quarters(rows, ["sheet_id", "row_pos", "label", "category", "sub_category"])
-    long_rows = roll_up_crude(figures, ["sheet_id"])
-    return long_rows.withColumn("processed_date", processed_date_text(run_date))
+    keyed = rename_quarters(rows, ["sheet_id", "row_pos", "label", "category", "sub_category"])
+    return roll_up_crude(keyed, ["sheet_id"], list(quarter_columns(frame)))
+
+
+def tidy_wide(frame: DataFrame, run_date: date) -> DataFrame:
+    """The long rows of many sheets. They are unpivoted last, so only wide rows are shuffled."""
+    return (
+        roll_up_wide(frame)
+        .unpivot(["sheet_id", "category", "sub_category"], None, "quarter_key", "quantity")
+        .withColumn("processed_date", processed_date_text(run_date))
+    )
 
 
 def section_sums(frame: DataFrame) -> DataFrame:
@@ -97,28 +127,37 @@ def section_sums(frame: DataFrame) -> DataFrame:
     )
 
 
-def missing_ratios(
-    frame: DataFrame, columns: Sequence[str], max_ratio: float = MAX_MISSING_RATIO
-) -> DataFrame:
-    """The share of null or NaN values in each sheet's ``columns``, all counted in one pass."""
-    kinds = dict(frame.dtypes)
+def missing_ratios(frame: DataFrame, max_ratio: float = MAX_MISSING_RATIO) -> DataFrame:
+    """The share of null or NaN values in each of a sheet's own columns."""
+    ratio = F.col("missing_count") / F.col("row_count")
+    return (
+        _missing_counts(frame)
+        .select("sheet_id", "row_count", F.explode("missing").alias("column_name", "missing_count"))
+        .select("sheet_id", "column_name", "row_count", "missing_count")
+        .withColumns({"missing_ratio": ratio, "passed": ratio <= max_ratio})
+    )
 
-    def present(name: str) -> Column:
-        can_be_nan = kinds[name] in ("float", "double")
-        return F.count(nan_to_null(quoted(name)) if can_be_nan else quoted(name)).alias(name)
 
-    missing = F.col("row_count") - F.col("present_count")
-    ratio = missing / F.col("row_count")
-    return (
-        frame.groupBy("sheet_id")
-        .agg(F.count("*").alias("row_count"), *map(present, columns))
-        .unpivot(["sheet_id", "row_count"], None, "column_name", "present_count")
-        .select(
-            "sheet_id",
-            "column_name",
-            "row_count",
-            missing.alias("missing_count"),
-            ratio.alias("missing_ratio"),
-            (ratio <= max_ratio).alias("passed"),
-        )
+def judge_wide_sheets(frame: DataFrame, checks: SheetChecks = USUAL_CHECKS) -> DataFrame:
+    """One row for each sheet with its measures and the first failed check.
+
+    Key columns are sought among the frame's names, in any case, as Spark itself resolves them.
+    """
+    names = {name.lower() for name in frame.columns}
+    has_key = all(any(key.lower() in names for key in keys) for keys in checks.key_spellings())
+    sparse = F.map_filter(
+        "missing", lambda _, count: count / F.col("row_count") > checks.max_missing_ratio
     )
+    sheets = _missing_counts(frame).withColumn("sparse_names", F.map_keys(sparse))
+    return checks.report(sheets, ["sheet_id"], F.lit(has_key))
+
+
+def _missing_counts(frame: DataFrame) -> DataFrame:
+    """Each sheet's ``row_count``, and a map of the values ``missing`` by column, in one pass."""
+    kinds = {name: kind for name, kind in frame.dtypes if name not in PLACE_COLUMNS}
+    counts = [
+        F.count_if((is_missing if kind in ("float", "double") else F.isnull)(quoted(name)))
+        for name, kind in kinds.items()
+    ]
+    missing = F.map_from_arrays(F.lit(list(kinds)), F.array(*counts))
+    return frame.groupBy("sheet_id").agg(F.count("*").alias("row_count"), missing.alias("missing"))

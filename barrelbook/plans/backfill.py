@@ -18,10 +18,10 @@ from barrelbook.operators.sheets import (
     sheet_figures,
     tidy_sheets,
 )
-from barrelbook.session import cached, checkpointed, run_together
+from barrelbook.session import checkpointed, computed_once, run_together, task_count
 from barrelbook.sources.files import list_files, read_files
 from barrelbook.sources.tables import no_rows
-from barrelbook.sources.versioned import VersionedTable
+from barrelbook.sources.versioned import Partitioning, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ class Backfill:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        by_batch = ("batch_no", F.col("batch_no"))
+        by_batch = Partitioning("batch_no", F.col("batch_no"))
         self.history = VersionedTable(spark, f"{folder}/history", by_batch)
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", by_batch)
         self.ledger = VersionedTable(
@@ -75,10 +75,10 @@ class Backfill:
         pending = listed.join(self.ledger.read(), "file_id", "anti").dropDuplicates(["file_id"])
         pending = checkpointed(pending)
         batch_count = math.ceil(pending.count() / files_per_batch)
-        cores = self.spark.sparkContext.defaultParallelism
+        tasks = task_count(self.spark)
         for batch in range(batch_count):
             files = pending.where(F.pmod(F.xxhash64("file_id"), F.lit(batch_count)) == batch)
-            self._load_batch(read_files(files.repartition(cores, "file_id"), archive), run_date)
+            self._load_batch(read_files(files.repartition(tasks, "file_id"), archive), run_date)
             log.info("Backfilled batch %d of %d.", batch + 1, batch_count)
         return self.ledger.read()
 
@@ -89,7 +89,7 @@ class Backfill:
             draft = table.draft(rows.withColumn("batch_no", F.lit(batch_no)), rebalance)
             table.commit(draft, replacing=[str(batch_no)])
 
-        with cached(open_quarter_sheets(files)) as sheets:
+        with computed_once(open_quarter_sheets(files)) as sheets:
             entries, *_ = run_together(
                 self.spark,
                 lambda: self.ledger.draft(ledger_entries(sheets)),

@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from itertools import accumulate
+from collections.abc import Collection
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelbook.functions.dates import month_of
 from barrelbook.functions.quantities import finite_or_null
-from barrelbook.sources.versioned import NULL_PARTITION, Draft, Version, VersionedTable
+from barrelbook.session import run_together
+from barrelbook.sources.versioned import (
+    NULL_PARTITION,
+    Draft,
+    Partitioning,
+    Version,
+    VersionedTable,
+)
 
 TARGET_FILE_BYTES = 64 << 20
 
+_FILE_COUNTS = pa.struct(
+    {"load_month": pa.string(), "files_before": pa.int64(), "files_after": pa.int64()}
+)
+
 
 class CompactionError(RuntimeError):
     """The rewritten files do not hold as many rows as the old ones, which stay in use."""
@@ -22,75 +34,76 @@ class CompactionError(RuntimeError):
 
 def staging_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The table of staged updates, with a folder for each month of loading."""
-    return VersionedTable(spark, folder, ("load_month", month_of("loaded_at")))
+    return VersionedTable(spark, folder, Partitioning("load_month", month_of("loaded_at")))
 
 
-def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each partition that has more files than its size calls for.
+def compact(
+    table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES
+) -> dict[str, tuple[int, int]]:
+    """Rewrite each partition that has more files than its size calls for, without a shuffle.
 
     The new files take over in one step, and only after their row counts have been verified. A load
     that reaches one of those partitions meanwhile wins: the compaction raises ``WriteConflict``.
-    Returns each ``partition`` with its ``files_before`` and ``files_after``.
+    Returns each partition's number of files before and after.
     """
     base = table.current()
-    rows = _with_files(table, base)
-    before = _inventory(rows)
-    wanted = {name: math.ceil(entry.bytes / target_file_bytes) for name, entry in before.items()}
-    wanted = {name: count for name, count in wanted.items() if count < before[name].files}
-    after = {}
-    if wanted:
-        draft = table.draft(_regrouped(rows, wanted), rebalance=False)
-        after = _inventory(_with_files(table, draft))
-        for name in wanted:
-            if name not in after or after[name].rows != before[name].rows:
-                raise CompactionError(f"Partition {name} did not keep its {before[name].rows} rows.")
-        table.commit(draft, replacing=wanted, based_on=base)
-    counts = [(name, old.files, after.get(name, old).files) for name, old in before.items()]
-    return table.spark.createDataFrame(
-        counts, "partition string, files_before bigint, files_after bigint"
-    )
+    before, wanted = _file_counts(table, base), {}
+    for name, folders in base.folders.items():
+        file_count = math.ceil(sum(map(table.store.byte_count, folders)) / target_file_bytes)
+        if file_count < before[name]:
+            wanted[name] = file_count
+    after = _rewrite(table, base, wanted) if wanted else {}
+    return {name: (count, after.get(name, count)) for name, count in before.items()}
 
 
 def compact_staging(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a staging table, and return each month's control totals and file counts."""
-    files = compact(table, target_file_bytes).withColumnRenamed("partition", "load_month")
-    totals = table.read().groupBy("load_month").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("update_id").alias("update_count"),
-        F.sum(finite_or_null()).alias("quantity_sum"),
-    )
-    return totals.join(files, "load_month")
-
-
-def _with_files(table: VersionedTable, state: Version | Draft) -> DataFrame:
-    partition = F.coalesce(F.col(table.partition_column).cast("string"), F.lit(NULL_PARTITION))
-    return table.read(state, file_column="_file").withColumn("_partition", partition)
-
-
-def _inventory(rows: DataFrame) -> dict:
-    """Each partition's numbers of ``files``, ``bytes`` and ``rows``."""
-    partitions = (
-        rows.groupBy("_partition", "_file.file_path", "_file.file_size")
-        .count()
-        .groupBy("_partition")
+    counts = [(month, *files) for month, files in compact(table, target_file_bytes).items()]
+    files = table.spark.createDataFrame(pa.Table.from_struct_array(pa.array(counts, _FILE_COUNTS)))
+    return (
+        table.read()
+        .groupBy("load_month")
         .agg(
-            F.count("*").alias("files"),
-            F.sum("file_size").alias("bytes"),
-            F.sum("count").alias("rows"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("update_id").alias("update_count"),
+            F.sum(finite_or_null()).alias("quantity_sum"),
         )
+        .join(files, "load_month")
     )
-    return {entry["_partition"]: entry for entry in partitions.collect()}
 
 
-def _regrouped(rows: DataFrame, file_counts: Mapping[str, int]) -> DataFrame:
-    """The rows of these partitions, with one task for each file that is to be written."""
-    partition = F.col("_partition")
+def _rewrite(table: VersionedTable, base: Version, wanted: dict[str, int]) -> dict[str, int]:
+    """Bring partitions down to the wanted numbers of files, and return the numbers reached."""
 
-    def per_partition(numbers: list[int]):
-        return F.map_from_arrays(F.lit(list(file_counts)), F.lit(numbers))[partition]
+    def coalesced(name: str) -> list[str]:
+        rows = table.read(base, [name]).coalesce(wanted[name])
+        return table.draft(rows, rebalance=False).folders.get(name, [])
 
-    *first_tasks, task_count = accumulate(file_counts.values(), initial=0)
-    offset = F.pmod(F.xxhash64(*rows.columns), per_partition(list(file_counts.values())))
-    task = (per_partition(first_tasks) + offset).cast("int")
-    chosen = rows.where(partition.isin(*file_counts))
-    return chosen.repartitionById(task_count, task).drop("_file", "_partition")
+    expected, *folders = run_together(
+        table.spark,
+        partial(_row_counts, table, base, wanted),
+        *[partial(coalesced, name) for name in wanted],
+    )
+    draft = Draft(base.schema, dict(zip(wanted, folders)))
+    written = _row_counts(table, draft, wanted)
+    if written != expected:
+        raise CompactionError(f"The new files hold {written} rows instead of {expected}.")
+    table.commit(draft, replacing=wanted, based_on=base)
+    return _file_counts(table, draft)
+
+
+def _file_counts(table: VersionedTable, state: Version | Draft) -> dict[str, int]:
+    return {
+        name: sum(table.store.count(f"{folder}/part-*") for folder in folders)
+        for name, folders in state.folders.items()
+    }
+
+
+def _row_counts(
+    table: VersionedTable, state: Version | Draft, partitions: Collection[str]
+) -> dict[str, int]:
+    """The rows in each partition, which Spark takes from the files' footers."""
+    column = table.partitioning.column
+    counts = table.read(state, partitions).groupBy(column).count()
+    name = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+    return dict(counts.select(name, "count").collect())

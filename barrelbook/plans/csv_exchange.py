@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from barrelbook.functions.dates import parse_processed_date
 from barrelbook.functions.quarters import is_quarter_key
-from barrelbook.session import cached, new_job_folder, run_together
+from barrelbook.session import job_folder
 from barrelbook.sources.publication import PUBLISHED_NAMES, Publication
 from barrelbook.sources.tables import on_every_core, read_table
-from barrelbook.sources.versioned import VersionedTable
+from barrelbook.sources.versioned import Partitioning, VersionedTable
 
 HEADER_LINE = ",".join(PUBLISHED_NAMES.values())
 LINE_SCHEMA = ", ".join(f"{name} string" for name in PUBLISHED_NAMES)
@@ -27,7 +27,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
     Empty lines and headers are skipped wherever they stand, but count towards ``line_no``.
     """
-    lines = F.split(F.regexp_replace("csv_text", r"^﻿", ""), r"\r?\n")
+    lines = F.split(F.regexp_replace("csv_text", r"^\x{FEFF}", ""), r"\r?\n")
     fields = F.from_csv("line", LINE_SCHEMA, {"escape": '"'})
     status = (
         F.when(F.isnull("fields"), "bad_shape")
@@ -62,28 +62,28 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
 
 def reload_exports(exports: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write and return the typed ``rows`` of good lines, and the ``quarantine`` of the others."""
-    spark, is_ok = exports.sparkSession, F.col("status") == OK
-    with cached(parse_exports(exports)) as lines:
-        good = lines.where(is_ok).drop("line")
-        bad = lines.where(~is_ok).select("export_id", "line_no", "status", "line")
-        rows, quarantine = run_together(
-            spark,
-            lambda: VersionedTable(spark, f"{folder}/rows").overwrite(good),
-            lambda: VersionedTable(spark, f"{folder}/quarantine").overwrite(bad.hint("rebalance")),
-        )
-    return rows, quarantine
+    """Write and return the typed rows of the good lines, and the quarantine of the others.
+
+    One pass writes both: the typed table is ``kind=rows``, and ``kind=quarantine`` has the text.
+    """
+    is_ok = F.col("status") == OK
+    by_kind = Partitioning("kind", F.when(is_ok, "rows").otherwise("quarantine"))
+    table = VersionedTable(exports.sparkSession, folder, by_kind)
+    lines = parse_exports(exports).withColumn("line", F.when(~is_ok, F.col("line")))
+    stored = table.commit(table.draft(lines, rebalance=False))
+    quarantine = table.read(stored, ["quarantine"]).select("export_id", "line_no", "status", "line")
+    return table.read(stored, ["rows"]).drop("line", "kind"), quarantine
 
 
 def publish_balances_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored long table as CSV, and return what the published files hold."""
-    publication = Publication(spark, new_job_folder(spark, "published"))
-    publication.publish(on_every_core(read_table(spark, data_dir, "balances")))
+    publication = Publication(spark, job_folder(spark, "publish_balances_csv"))
+    publication.publish(read_table(spark, data_dir, "balances"))
     return publication.read()
 
 
 def reload_published_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the exported CSV files: typed if it is good, else with what is wrong."""
     exports = on_every_core(read_table(spark, data_dir, "csv_exports"))
-    rows, quarantine = reload_exports(exports, new_job_folder(spark, "reload"))
+    rows, quarantine = reload_exports(exports, job_folder(spark, "reload_published_csv"))
     return rows.unionByName(quarantine.drop("line"), allowMissingColumns=True)

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from barrelbook.functions.dates import zoneless
 from barrelbook.functions.markup import link_file_name
 from barrelbook.operators.pages import is_success, with_leading_link
+from barrelbook.session import checkpointed, task_count
 from barrelbook.sources.tables import SCHEMAS, no_rows
 from barrelbook.sources.versioned import VersionedTable
 from barrelbook.sources.web import Downloader
 
-# Small tasks let idle cores take over from slow servers, and a lost task repeats little.
-TASKS_PER_CORE = 2
-
 
 class Downloads:
     """Everything that has been downloaded into a folder, as the inputs of ingestion."""
@@ -33,47 +31,38 @@ class Downloads:
         Each stage is stored before the next begins, so a lost executor repeats only the downloads
         that it had in hand.
         """
-        tasks = self.spark.sparkContext.defaultParallelism * TASKS_PER_CORE
+        tasks = task_count(self.spark)
         moment = zoneless(run_time)
         visit_id = F.xxhash64("feed_id", moment)
 
         visits = self.downloader.download(feeds.repartition(tasks, "feed_id"), "page_url", True)
-        pages = _append(
-            self.pages,
+        pages = self.pages.append(
             visits.withColumnRenamed("body", "html").withColumns(
                 {"fetch_id": visit_id, "fetched_at": moment}
-            ),
+            )
         )
-        links = with_leading_link(pages)
+        links = checkpointed(with_leading_link(pages))
 
         wanted = links.select("feed_id", F.col("link").alias("url")).where(F.isnotnull("url"))
         answers = self.downloader.download(wanted.repartition(tasks, "feed_id"), "url")
-        files = _append(
-            self.files,
+        files = self.files.append(
             answers.withColumnRenamed("body", "file_bytes").withColumns(
                 {"file_id": visit_id, "file_name": link_file_name("url"), "modified_at": moment}
-            ),
+            )
         )
         return _progress(links, files)
 
-    def page_fetches(self) -> DataFrame:
-        """All visits so far, as a ``page_fetches`` table."""
-        return self._as_table(self.pages.read(), "page_fetches")
-
-    def workbooks(self) -> DataFrame:
-        """All files that arrived so far, as a ``workbooks`` table."""
-        return self._as_table(self.files.read().where(F.isnotnull("file_bytes")), "workbooks")
+    def since(self, moment: datetime) -> tuple[DataFrame, DataFrame]:
+        """What was fetched from that moment on, as ``page_fetches`` and ``workbooks`` tables."""
+        pages = self.pages.read().where(F.col("fetched_at") >= zoneless(moment))
+        files = self.files.read().where(F.col("modified_at") >= zoneless(moment))
+        arrived = files.where(F.isnotnull("file_bytes"))
+        return self._as_table(pages, "page_fetches"), self._as_table(arrived, "workbooks")
 
     def _as_table(self, rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*no_rows(self.spark, SCHEMAS[name]).columns)
 
 
-def _append(table: VersionedTable, rows: DataFrame) -> DataFrame:
-    draft = table.draft(rows)
-    table.commit(draft, replacing=())
-    return table.read(draft)
-
-
 def _progress(links: DataFrame, files: DataFrame) -> DataFrame:
     arrivals = files.select(
         "feed_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barrelbook.functions.quarters import index_of_key, is_quarter_key, key_of_index
 from barrelbook.operators.skew import lookup_join
 from barrelbook.operators.versions import has_usable_key, winning_updates
-from barrelbook.session import checkpointed, new_job_folder
+from barrelbook.session import checkpointed, job_folder, run_together
 from barrelbook.sources.tables import BALANCE_COLUMNS, read_table
 from barrelbook.sources.versioned import FeedTable, Version, VersionedTable
 
@@ -27,16 +27,19 @@ class IncrementalLoad:
     """
 
     def __init__(self, spark: SparkSession, folder: str, balances: DataFrame):
-        self.figures = FeedTable(spark, f"{folder}/figures", opening=balances)
+        self.figures = FeedTable(spark, f"{folder}/figures", balances, spread_by="sub_category")
         self.marks = VersionedTable(spark, f"{folder}/marks")
 
     def append(self, updates: DataFrame) -> DataFrame:
         """Append the figures beyond each feed's mark; returns them with its old and new mark."""
-        old_marks = self._marks_of(self.figures.create())
+        old_marks = self._marks_of(self.figures.current())
         beyond = lookup_join(updates, old_marks, "feed_id", ["update_id"], "left").where(
             F.isnull("mark") | (F.col("quarter_key") > F.col("mark"))
         )
-        draft = self.figures.draft(winning_updates(beyond).select(*BALANCE_COLUMNS))
+        new_rows = winning_updates(beyond).select(*BALANCE_COLUMNS)
+        _, draft = run_together(
+            updates.sparkSession, self.figures.create, lambda: self.figures.draft(new_rows)
+        )
         version = self.figures.commit(draft, replacing=())
 
         appended = self.figures.read(draft).select(*BALANCE_COLUMNS)
@@ -77,20 +80,20 @@ def restate_ranges(balances: DataFrame, updates: DataFrame, folder: str) -> Data
         *BALANCE_COLUMNS, F.lit(True).alias("from_release")
     )
 
-    def replace_spans(stored: DataFrame, new: DataFrame) -> DataFrame:
+    def replace_spans(stored: DataFrame, spans: DataFrame) -> DataFrame:
         spanned = lookup_join(stored, spans, "feed_id", ["sub_category", "quarter_key"], "left")
         is_restated = is_quarter_key() & index_of_key().between(F.col("first"), F.col("last"))
-        return spanned.where(F.isnull("first") | ~is_restated).select(new.columns).union(new)
+        return spanned.where(F.isnull("first") | ~is_restated).select(added.columns).union(added)
 
     opening = balances.withColumn("from_release", F.lit(False))
-    table = FeedTable(balances.sparkSession, folder, opening)
-    return table.read(table.merge(added, replace_spans)).select(added.columns)
+    table = FeedTable(balances.sparkSession, folder, opening, spread_by="sub_category")
+    return table.read(table.merge(spans, replace_spans)).select(added.columns)
 
 
 def incremental_quarter_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged quarters that lie beyond each feed's mark, and return the new rows."""
     balances = read_table(spark, data_dir, "balances")
-    load = IncrementalLoad(spark, new_job_folder(spark, "incremental"), balances)
+    load = IncrementalLoad(spark, job_folder(spark, "incremental_quarter_load"), balances)
     return load.append(read_table(spark, data_dir, "balance_updates"))
 
 
@@ -98,4 +101,4 @@ def replace_restated_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after each feed's newest release has overwritten the range it restates."""
     balances = read_table(spark, data_dir, "balances")
     updates = read_table(spark, data_dir, "balance_updates")
-    return restate_ranges(balances, updates, new_job_folder(spark, "restated"))
+    return restate_ranges(balances, updates, job_folder(spark, "replace_restated_range"))

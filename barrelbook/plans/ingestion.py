@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barrelbook.functions.markup import link_file_name
 from barrelbook.functions.quarters import configured_mark
 from barrelbook.operators.pages import FETCH_ORDER, is_success, with_leading_link
-from barrelbook.operators.sheets import open_quarter_sheets
+from barrelbook.operators.sheets import FILE_ORDER, open_quarter_sheets
 from barrelbook.operators.versions import newest
-from barrelbook.session import new_job_folder
+from barrelbook.session import job_folder, task_count
 from barrelbook.sources.files import read_files, write_files
 from barrelbook.sources.tables import no_rows, read_table
 from barrelbook.sources.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
-FILE_ORDER = ("modified_at", "file_id")
 LANDED = "landed"
 NOT_NEWER = "not_newer"
 
@@ -51,14 +50,15 @@ class Landing:
         outcome = F.when(F.isnull("write_error"), F.col("outcome")).otherwise("landing_failed")
         run_no = self.outcomes.current().number + 1
         written = write_files(inspected, self.files_folder).drop("path")
-        draft = self.outcomes.draft(written.withColumns({"outcome": outcome, "run_no": F.lit(run_no)}))
-        self.outcomes.commit(draft, replacing=())
-
-        outcomes = self.outcomes.read(draft)
-        counts = dict(outcomes.groupBy("outcome").count().collect())
-        log.info("Ingestion run %d: %s", run_no, counts)
-        if LANDED in counts:
-            self._advance_marks(outcomes.where(F.col("outcome") == LANDED), marks)
+        is_landed, counts = F.col("outcome") == LANDED, Observation()
+        outcomes = self.outcomes.append(
+            written.withColumns({"outcome": outcome, "run_no": F.lit(run_no)}).observe(
+                counts, F.count("*").alias("feeds"), F.count_if(is_landed).alias(LANDED)
+            )
+        )
+        log.info("Ingestion run %d: %s", run_no, counts.get)
+        if counts.get[LANDED]:
+            self._advance_marks(outcomes.where(is_landed), marks)
         return outcomes
 
     def _advance_marks(self, landed: DataFrame, marks: Version) -> None:
@@ -75,9 +75,9 @@ class Landing:
     def files_landed(self, after_version: int, up_to: Version) -> DataFrame:
         """Each feed's newest file, with its bytes, of those landed between two states of marks."""
         marks = self.marks.read(up_to).where(F.col("version_no") > after_version)
-        cores = marks.sparkSession.sparkContext.defaultParallelism
-        latest = newest(marks.repartition(cores, "feed_id"), ["feed_id"], ["mark"])
-        return read_files(latest, self.files_folder)
+        # A feed has at most one mark for each quarter, so the calendar bounds its rows.
+        by_feed = marks.repartition(task_count(marks.sparkSession), "feed_id")
+        return read_files(newest(by_feed, ["feed_id"], ["mark"]), self.files_folder)
 
 
 def inspect_releases(
@@ -88,17 +88,20 @@ def inspect_releases(
     Fetches, files and marks are each reduced to one row for a feed or address before any join, so
     a busy feed weighs no more than a quiet one, and only the linked workbooks are opened.
     """
-    tasks = int(feeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Both repartitions are shuffles that the joins need anyway; they only fix the number of tasks.
+    tasks = task_count(feeds.sparkSession)
     last_fetches = newest(fetches, ["feed_id"], FETCH_ORDER)
     stored_marks = marks.groupBy("feed_id").agg(F.max("mark").alias("stored_mark"))
-    pages = feeds.join(stored_marks, "feed_id", "left").join(last_fetches, "feed_id", "left")
+    pages = (
+        feeds.repartition(tasks, "feed_id")
+        .join(stored_marks, "feed_id", "left")
+        .join(last_fetches, "feed_id", "left")
+    )
 
     addresses = workbooks.select("feed_id", F.col("url").alias("link"), *FILE_ORDER)
     linked = (
         with_leading_link(pages)
         .join(newest(addresses, ["feed_id", "link"], FILE_ORDER), ["feed_id", "link"], "left")
-        # The join needs this shuffle anyway; naming the task count keeps Spark from merging
-        # partitions that are small in bytes but slow to unpack.
         .repartition(tasks, "feed_id", "file_id")
         .join(workbooks.drop("url", "modified_at"), ["feed_id", "file_id"], "left")
         .withColumn("mark", F.greatest(configured_mark("latest_quarter"), "stored_mark"))
@@ -125,5 +128,5 @@ def inspect_releases(
 def ingest_new_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the new releases of all feeds, and return what became of each feed."""
     inputs = [read_table(spark, data_dir, name) for name in ("feeds", "page_fetches", "workbooks")]
-    outcomes = Landing(spark, new_job_folder(spark, "landing")).ingest(*inputs)
+    outcomes = Landing(spark, job_folder(spark, "ingest_new_releases")).ingest(*inputs)
     return outcomes.select("feed_id", "outcome", "link", "file_id", "newest_quarter")

@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelbook.functions.quarters import is_quarter_key, year_of_key
+from barrelbook.operators.sheets import FILE_ORDER
 from barrelbook.operators.skew import lookup_join
 from barrelbook.operators.timeline import Timeline, ordinal
-from barrelbook.operators.versions import FIGURE, newest
-from barrelbook.plans.ingestion import FILE_ORDER
-from barrelbook.session import new_job_folder, run_together
+from barrelbook.operators.versions import FIGURE, newest, replacing_rows
+from barrelbook.session import job_folder, run_together
 from barrelbook.sources.tables import read_table
-from barrelbook.sources.versioned import AVRO, ORC, PARQUET, FeedTable, FileFormat, VersionedTable
+from barrelbook.sources.versioned import (
+    AVRO,
+    ORC,
+    PARQUET,
+    FeedTable,
+    FileFormat,
+    Partitioning,
+    VersionedTable,
+)
 
 CURRENT, ARCHIVE = "current", "archive"
 
@@ -26,7 +34,7 @@ class WorkbookLayers:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, ("layer", F.col("layer")))
+        self.table = VersionedTable(spark, folder, Partitioning("layer", F.col("layer")))
 
     def add(self, workbooks: DataFrame) -> None:
         """Store the workbooks that are not stored yet. Both layers change in the same step."""
@@ -58,14 +66,13 @@ class RawLayer:
     """Untouched cells with a folder for each day of ingestion, as Avro where Spark has it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_day = ("ingest_date", F.col("ingest_date"))
+        by_day = Partitioning("ingest_date", F.col("ingest_date"))
         self.table = VersionedTable(spark, folder, by_day, _raw_format(spark))
 
     def load(self, files: DataFrame, cells: DataFrame) -> None:
         """Replace the days on which these cells' files came in; unknown files have a null day."""
-        origins = files.select(
-            "scan_id", "feed_id", "file_name", F.col("modified_at").cast("date").alias("ingest_date")
-        )
+        ingest_date = F.col("modified_at").cast("date").alias("ingest_date")
+        origins = files.select("scan_id", "feed_id", "file_name", ingest_date)
         rows = lookup_join(cells, origins, "scan_id", ["row_no", "col_no"], "left")
         self.table.overwrite_partitions(rows)
 
@@ -95,32 +102,30 @@ class CuratedLayer:
     """The long table as ORC with a folder for each year, so time ranges read only their years."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/figures", ("data_year", year_of_key()), ORC)
+        by_year = Partitioning("data_year", year_of_key())
+        self.table = VersionedTable(spark, f"{folder}/figures", by_year, ORC)
         self.quarantine = FeedTable(spark, f"{folder}/quarantine")
 
     def write(self, balances: DataFrame) -> None:
         """Replace the years that these rows fall in, and quarantine rows that fall in none."""
-
-        def replace_figures(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(FIGURE), "anti").unionByName(new)
-
+        malformed = balances.where(~is_quarter_key())
         run_together(
             balances.sparkSession,
             lambda: self.table.overwrite_partitions(balances.where(is_quarter_key())),
-            lambda: self.quarantine.merge(balances.where(~is_quarter_key()), replace_figures),
+            lambda: self.quarantine.merge(malformed, replacing_rows(FIGURE)),
         )
 
 
 def archive_superseded_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every workbook in the current or the archive layer, and describe it as stored."""
-    layers = WorkbookLayers(spark, new_job_folder(spark, "workbooks"))
+    layers = WorkbookLayers(spark, job_folder(spark, "archive_superseded_workbooks"))
     layers.add(read_table(spark, data_dir, "workbooks"))
     return layers.manifest()
 
 
 def store_raw_by_ingest_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all scanned cells by day of ingestion, and return what each day holds."""
-    raw = RawLayer(spark, new_job_folder(spark, "raw"))
+    raw = RawLayer(spark, job_folder(spark, "store_raw_by_ingest_date"))
     files = read_table(spark, data_dir, "scanned_files")
     raw.load(files, read_table(spark, data_dir, "sheet_cells"))
     return raw.manifest()
@@ -128,6 +133,6 @@ def store_raw_by_ingest_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_curated_orc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the long table as ORC by year, and return it as read back."""
-    curated = CuratedLayer(spark, new_job_folder(spark, "curated"))
+    curated = CuratedLayer(spark, job_folder(spark, "write_curated_orc"))
     curated.write(read_table(spark, data_dir, "balances"))
     return curated.table.read()

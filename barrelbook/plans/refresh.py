@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from barrelbook.functions.dates import REPORTING_DATE
 from barrelbook.functions.labels import CRUDE_PRODUCTION
-from barrelbook.operators.sheets import LOADED, open_quarter_sheets, tidy_sheets
+from barrelbook.operators.sheets import LOADED, file_summaries, open_quarter_sheets, tidy_sheets
+from barrelbook.operators.skew import lookup_join
 from barrelbook.operators.validation import USUAL_CHECKS, SheetChecks
 from barrelbook.plans.ingestion import NOT_NEWER, Landing
 from barrelbook.plans.transformation import review_sheets
-from barrelbook.session import cached, new_job_folder
+from barrelbook.session import computed_once, job_folder, run_together
 from barrelbook.sources.publication import Publication
 from barrelbook.sources.tables import no_rows, read_table
 from barrelbook.sources.versioned import VersionedTable
@@ -28,6 +29,7 @@ def refresh(
     folder: str,
     run_date: date,
     checks: SheetChecks = USUAL_CHECKS,
+    single_file: str | None = None,
 ) -> Publication:
     """Land new releases and bring ``<folder>/published`` up to date with them.
 
@@ -37,7 +39,7 @@ def refresh(
     """
     spark = feeds.sparkSession
     landing = Landing(spark, f"{folder}/landing")
-    publication = Publication(spark, f"{folder}/published")
+    publication = Publication(spark, f"{folder}/published", single_file)
     outcomes = landing.ingest(feeds, fetches, workbooks)
     report = _publish_news(landing, publication, folder, run_date, checks)
     VersionedTable(spark, f"{folder}/runs").append(_feed_results(outcomes, report, run_date))
@@ -52,13 +54,19 @@ def _publish_news(
     reflected = published.notes.get("marks_version")
     if reflected == marks.number:
         return no_rows(publication.table.spark, "feed_id bigint, status string, verdict string")
-    with cached(open_quarter_sheets(landing.files_landed(reflected or 0, marks))) as sheets:
-        report = review_sheets(sheets, folder, checks)
+    news = landing.files_landed(reflected or 0, marks)
+    with computed_once(open_quarter_sheets(news)) as sheets:
         rows = tidy_sheets(sheets, run_date).drop("file_id")
         if published.number:
-            renewed = report.where(F.col("status") == LOADED).select("feed_id")
-            rows = publication.read().join(renewed, "feed_id", "anti").unionByName(rows)
-        publication.publish(rows, notes={"marks_version": marks.number})
+            renewed = file_summaries(sheets).where(F.col("status") == LOADED).select("feed_id")
+            kept = lookup_join(publication.read(), renewed, "feed_id", ["sub_category"], "anti")
+            rows = kept.unionByName(rows)
+        report, edition = run_together(
+            news.sparkSession,
+            lambda: review_sheets(sheets, folder, checks),
+            lambda: publication.prepare(rows),
+        )
+    publication.release(edition, notes={"marks_version": marks.number})
     return report
 
 
@@ -77,6 +85,6 @@ def _feed_results(outcomes: DataFrame, report: DataFrame, run_date: date) -> Dat
 def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh, and read each feed's crude series back from what it published."""
     inputs = [read_table(spark, data_dir, name) for name in ("feeds", "page_fetches", "workbooks")]
-    published = refresh(*inputs, new_job_folder(spark, "refresh"), REPORTING_DATE).read()
+    published = refresh(*inputs, job_folder(spark, "refresh_end_to_end"), REPORTING_DATE).read()
     crude = published.where(F.col("sub_category") == CRUDE_PRODUCTION)
     return crude.select("feed_id", "quarter_key", "quantity", "file_name")

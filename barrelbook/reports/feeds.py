@@ -92,9 +92,10 @@ def outages(fetches: DataFrame) -> DataFrame:
     visits = fetches.select("feed_id", *FETCH_ORDER, "status_code")
     visit, failed = F.struct(*FETCH_ORDER), ~is_success()
     first_failure = F.min(F.when(failed, visit))
+    last_success = greatest_before(F.when(~failed, visit))
+    timeline = Timeline(visits, ["feed_id"], FETCH_ORDER)
     return (
-        Timeline(visits, ["feed_id"], FETCH_ORDER)
-        .annotate(visits.distinct(), last_success=greatest_before(F.when(~failed, visit)))
+        timeline.annotate(timeline.gathered(visits).distinct(), last_success=last_success)
         .groupBy("feed_id", "last_success")
         .agg(
             first_failure["fetch_id"].alias("first_fetch_id"),

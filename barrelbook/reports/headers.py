@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barrelbook.functions.quantities import NUMBER_PATTERN
-from barrelbook.functions.quarters import HEADER_PATTERN, key_of_header, number_of_key, year_of_key
+from barrelbook.functions.quarters import key_of_header, number_of_key, year_of_key
 from barrelbook.operators.cells import (
+    header_rows,
     in_quarter_sheet,
     is_data_cell,
     is_header_cell,
@@ -17,7 +18,7 @@ from barrelbook.sources.tables import read_table
 
 
 def parse_headers(cells: DataFrame) -> DataFrame:
-    """Every header right of the label column: a ``quarter``, a ``repeated`` one, or ``rejected``."""
+    """Every header right of the label column: a ``quarter``, ``repeated`` or ``rejected``."""
     namesakes = F.count("*").over(Window.partitionBy("scan_id", "quarter_key"))
     status = (
         F.when(F.isnull("quarter_key"), "rejected")
@@ -40,25 +41,14 @@ def parse_headers(cells: DataFrame) -> DataFrame:
 
 
 def find_header_rows(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each file's row with the most quarter headers, in whichever sheet it stands.
-
-    Ties go to the usual sheet, then to the first sheet by name, then to the upper row.
-    """
-    preference = F.struct(-F.col("count"), ~in_quarter_sheet(), "sheet_name", "row_no", "count")
-    best = (
-        cells.where(F.col("cell_text").rlike(HEADER_PATTERN))
-        .groupBy("scan_id", "sheet_name", "row_no")
-        .count()
-        .groupBy("scan_id")
-        .agg(F.min(preference).alias("best"))
-        .select("scan_id", "best.sheet_name", "best.row_no", "best.count")
-    )
-    return files.join(best, "scan_id", "left").select(
+    """Each file's row with the most quarter headers, and whether it stands where it should."""
+    is_standard = in_quarter_sheet() & (F.col("header_row") == HEADER_ROW)
+    return files.join(header_rows(cells), "scan_id", "left").select(
         "scan_id",
         "sheet_name",
-        F.col("row_no").alias("header_row"),
-        F.zeroifnull("count").alias("header_count"),
-        F.coalesce(in_quarter_sheet() & is_header_cell(), F.lit(False)).alias("is_standard"),
+        "header_row",
+        F.zeroifnull("header_count").alias("header_count"),
+        F.coalesce(is_standard, F.lit(False)).alias("is_standard"),
     )
 
 

@@ -26,7 +26,7 @@ EXPECTED_LABELS = {
 
 # A label is common if it is in at least two files, and in at least one file out of this many.
 COMMON_ONE_IN = 10
-_UNTIDY_PATTERN = r"^\z|\[|^[ \t\n\r ]|[ \t\n\r ]\z"
+_UNTIDY_PATTERN = r"^\z|\[|^[ \t\n\r\xA0]|[ \t\n\r\xA0]\z"
 
 
 def cleaned_labels(cells: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barrelbook.functions import markup
 from barrelbook.operators.pages import answered_pages
 from barrelbook.operators.skew import lookup_join
+from barrelbook.session import checkpointed
 from barrelbook.sources.tables import on_every_core, read_table
 
 
@@ -30,7 +31,7 @@ def term_matches(feeds: DataFrame, fetches: DataFrame) -> DataFrame:
 def workbook_links(feeds: DataFrame, fetches: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Every spreadsheet link of every fetch, and whether the feed has a file from that address.
 
-    The links are taken out of the pages first, so no page is ever shuffled.
+    The links are taken out of the pages first, so each page is read once and never shuffled.
     """
     hrefs = (
         answered_pages(fetches)
@@ -42,17 +43,11 @@ def workbook_links(feeds: DataFrame, fetches: DataFrame, workbooks: DataFrame) -
         .distinct()
     )
     prefixes = feeds.select("feed_id", "site_prefix")
-    links = (
-        lookup_join(hrefs, prefixes, "feed_id", spread_by=["fetch_id"])
-        .withColumn("link", markup.absolute_link("href", "site_prefix"))
-        .withColumn("address", F.concat_ws(" ", "feed_id", "link"))
+    links = lookup_join(checkpointed(hrefs), prefixes, "feed_id", ["fetch_id"]).withColumn(
+        "link", markup.absolute_link("href", "site_prefix")
     )
-    stored = (
-        workbooks.where(F.isnotnull("url"))
-        .select(F.concat_ws(" ", "feed_id", "url").alias("address"), F.lit(True).alias("stored"))
-        .distinct()
-    )
-    return lookup_join(links, stored, "address", spread_by=["fetch_id"], how="left").select(
+    stored = workbooks.select("feed_id", F.col("url").alias("link"), F.lit(True).alias("stored"))
+    return lookup_join(links, stored.distinct(), ["feed_id", "link"], ["fetch_id"], "left").select(
         "fetch_id",
         (F.col("offset") + 1).alias("link_no"),
         "link",

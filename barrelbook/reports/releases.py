@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barrelbook.functions.labels import clean_label
-from barrelbook.functions.quantities import finite_or_null, number_from_text
 from barrelbook.functions.quarters import configured_mark, key_of_header
 from barrelbook.operators.cells import (
+    cell_quantity,
     in_quarter_sheet,
     is_data_cell,
     is_header_cell,
@@ -41,12 +41,13 @@ def replay_marks(feeds: DataFrame, files: DataFrame, cells: DataFrame) -> DataFr
     )
     settings = feeds.select("feed_id", "latest_quarter")
     releases = lookup_join(files, settings, "feed_id", spread_by=["scan_id"], how="left")
+    releases = releases.join(newest, "scan_id", "left")
     first_mark = configured_mark("latest_quarter")
     mark_before = F.when(first_mark.isNotNull(), F.greatest(first_mark, "reached"))
     accepted = F.coalesce(F.col("newest_quarter") > F.col("mark_before"), F.lit(False))
     return (
         Timeline(files, ["feed_id"], RELEASE_ORDER)
-        .annotate(releases.join(newest, "scan_id", "left"), reached=greatest_before("newest_quarter"))
+        .annotate(releases, reached=greatest_before("newest_quarter"))
         .select(
             "scan_id",
             "feed_id",
@@ -117,14 +118,13 @@ def revised_figures(files: DataFrame, cells: DataFrame) -> DataFrame:
     columns = _in_both_files(
         quarter_headers(cells).join(last_two, "scan_id"), ["quarter_key"], "col_no"
     )
-    value = F.coalesce(finite_or_null("cell_number"), number_from_text("cell_text"))
 
     def value_at(age: int) -> Column:
         return F.max(F.when(F.col("age") == age, F.col("value")))
 
     return (
         lookup_join(cells.where(is_data_cell()), last_two, "scan_id", ["row_no", "col_no"])
-        .select("feed_id", "age", "row_no", "col_no", value.alias("value"))
+        .select("feed_id", "age", "row_no", "col_no", cell_quantity().alias("value"))
         .join(rows, ["feed_id", "age", "row_no"])
         .join(columns, ["feed_id", "age", "col_no"])
         .groupBy("feed_id", "label", "occurrence", "quarter_key")

@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from barrelbook.operators.wide import missing_ratios, section_sums
 from barrelbook.sources.tables import read_table
 
-# The columns that say where a wide row is from. All others are the sheet's own.
-_PLACE_COLUMNS = ("sheet_id", "feed_id", "layout_name", "row_pos")
-
 
 def wide_section_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wide sheet's sections summed over their members, with a column for each quarter."""
@@ -18,5 +15,4 @@ def wide_section_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_missing_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of missing values in every column of every wide sheet, against the usual limit."""
-    frame = read_table(spark, data_dir, "wide_rows")
-    return missing_ratios(frame, [name for name in frame.columns if name not in _PLACE_COLUMNS])
+    return missing_ratios(read_table(spark, data_dir, "wide_rows"))

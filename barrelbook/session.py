@@ -6,13 +6,17 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from barrelbook.sources.store import Store
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.barrelbook.outputDir"
+MOST_ACTIONS_AT_ONCE = 16
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -49,8 +53,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_job_folder(spark: SparkSession, job: str) -> str:
-    """A fresh place in the shared folder, for a run that was not given an output folder."""
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where a named job keeps its tables.
+
+    With ``spark.barrelbook.outputDir`` set, every run of the job uses the same folder there and
+    goes on from the last one. Otherwise each run starts afresh in the shared folder.
+    """
+    output = spark.conf.get(OUTPUT_FOLDER_SETTING, None)
+    if output:
+        return f"{output.rstrip('/')}/{job}"
     return f"{shared_folder(spark).rstrip('/')}/barrelbook/{job}-{uuid.uuid4().hex}"
 
 
@@ -62,18 +73,33 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared folder that lasts as long as the ``with`` block."""
+    return Store(spark, shared_folder(spark)).scratch_folder()
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. Lost parts are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` as Parquet in the shared folder for the several actions inside the block.
+
+    Each action reads only the columns that it needs, and a lost executor repeats no earlier work.
+    """
+    with scratch_folder(rows.sparkSession) as folder:
+        rows.write.parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once. All finish before the first failure is raised."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MOST_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that is slow for its bytes, such as unpacking files.
+
+    Left to itself, Spark sizes tasks by bytes and would leave most cores idle.
+    """
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

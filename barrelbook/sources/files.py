@@ -14,13 +14,17 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from barrelbook.sources.store import Store
 
 BYTES_PER_BATCH = 32 << 20
 
+# Hadoop's names for file systems that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _LISTING = "path string, is_folder boolean, byte_count bigint, modified_at timestamp_ntz"
 _LISTING_SCHEMA = pa.schema(
     {
@@ -119,8 +123,14 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(write, StructType([*files.drop("file_bytes").schema, *added]))
 
 
+def folder_of(path: str) -> Column:
+    """The folder that a file was written to, which is never the subfolder named for its digest."""
+    return F.regexp_replace(path, r"((^|/)[0-9a-f]{64})?(^|/)[^/]*\z", "")
+
+
 def _connect(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
+    scheme, _, location = uri.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, ':/@')}")
 
 
 def _content(filesystem: FileSystem, path: str) -> bytes:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barrelbook.sources.versioned import FileFormat, Notes, VersionedTable
+from barrelbook.sources.versioned import Draft, FileFormat, Notes, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -45,48 +46,57 @@ class PublicationError(RuntimeError):
     """A publication could not be made. The earlier one is still in place."""
 
 
+class Edition(NamedTuple):
+    """CSV files that are written but not yet released."""
+
+    files: Draft
+    row_count: int
+
+
 class Publication:
-    """A folder of CSV files with a header. Each publication replaces the last in one step."""
+    """A folder of CSV files with a header. Each edition replaces the last in one step.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``single_file`` asks for one file of that name, which only a small output may do.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, single_file: str | None = None):
+        if single_file is not None and (not single_file[:1].isalnum() or "/" in single_file):
+            raise ValueError(f"{single_file!r} must be a name that starts with a letter or digit.")
         self.table = VersionedTable(spark, path, file_format=CSV)
+        self.single_file = single_file
 
-    def publish(
-        self, balances: DataFrame, single_file: str | None = None, notes: Notes | None = None
-    ) -> int:
-        """Publish long rows and return their number.
+    def publish(self, balances: DataFrame) -> int:
+        """Publish long rows and return their number."""
+        return self.release(self.prepare(balances))
 
-        ``single_file`` asks for one file of that name, which only a small output may do.
-        """
+    def prepare(self, balances: DataFrame) -> Edition:
+        """Write long rows as CSV, without touching what is published."""
         rows = balances.select(*_HEADER).toDF(*_HEADER.values())
-        if single_file is not None:
-            rows = _as_single_file(rows, single_file)
+        if self.single_file:
+            if rows.count() > ROWS_PER_FILE:
+                raise PublicationError(f"One file holds at most {ROWS_PER_FILE} rows.")
+            rows = rows.repartition(1)
         written = Observation()
         draft = self.table.draft(rows.observe(written, F.count("*").alias("rows")))
-        store, parts = self.table.store, f"{draft.root}/*.csv"
-        if store.count(parts) == 0:
-            raise PublicationError(f"No CSV file was written to {store.uri}/{draft.root}.")
-        if single_file is not None:
-            (part,) = store.names(parts)
-            store.rename(f"{draft.root}/{part}", f"{draft.root}/{single_file}")
-        self.table.commit(draft, notes=notes)
-        row_count = written.get["rows"]
-        log.info("Published %d rows to %s/%s.", row_count, store.uri, draft.root)
-        return row_count
+        store, (folder,) = self.table.store, draft.folders[""]
+        if store.count(f"{folder}/*.csv") == 0:
+            raise PublicationError(f"No CSV file was written to {store.uri}/{folder}.")
+        if self.single_file:
+            (part,) = store.names(f"{folder}/*.csv")
+            store.rename(f"{folder}/{part}", f"{folder}/{self.single_file}")
+        return Edition(draft, written.get["rows"])
+
+    def release(self, edition: Edition, notes: Notes | None = None) -> int:
+        """Let a prepared edition replace the published one, and return its number of rows."""
+        self.table.commit(edition.files, notes=notes)
+        log.info("Published %d rows to %s.", edition.row_count, self.folder())
+        return edition.row_count
 
     def read(self) -> DataFrame:
         """The published rows under the long table's own column names."""
         return self.table.read().toDF(*_HEADER).select("feed_id", *PUBLISHED_NAMES)
 
     def folder(self) -> str:
-        """Where the files of the current publication are."""
+        """Where the files of the current edition are."""
         (name,) = self.table.current().folders[""]
         return f"{self.table.store.uri}/{name}"
-
-
-def _as_single_file(rows: DataFrame, name: str) -> DataFrame:
-    if not name[:1].isalnum() or "/" in name:
-        raise ValueError(f"{name!r} must be a file name that starts with a letter or digit.")
-    if rows.count() > ROWS_PER_FILE:
-        raise PublicationError(f"One file holds at most {ROWS_PER_FILE} rows; publish a folder.")
-    return rows.repartition(1)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,13 +19,8 @@ class Store:
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(root).toString()
 
-    def _path(self, name: str):
-        return self._new_path(f"{self.uri}/{name}")
-
-    def exists(self, name: str) -> bool:
-        return self._fs.exists(self._path(name))
-
     def is_folder(self, name: str) -> bool:
+        """Whether the name exists and is a folder."""
         return self._fs.isDirectory(self._path(name))
 
     def names(self, pattern: str) -> list[str]:
@@ -33,40 +31,55 @@ class Store:
         """How many paths match a glob pattern."""
         return len(self._matches(pattern))
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._path(pattern)) or ()
+    def byte_count(self, name: str) -> int:
+        """The size of all files below a folder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._path(name))
-        try:
+        """The whole content of a small file."""
+        with closing(self._fs.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new file. Fails if the name is taken."""
-        stream = self._fs.create(self._path(name), False)
-        try:
+        with closing(self._fs.create(self._path(name), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name, or raise ``OSError``."""
         if not self._fs.rename(self._path(name), self._path(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.uri}.")
 
-    def claim(self, name: str, new_name: str) -> bool:
-        """Make a finished file appear as ``new_name`` in one step; false if that name is taken."""
-        source, target = self._path(name), self._path(new_name)
-        self._fs.mkdirs(target.getParent())
+    def claim(self, name: str, text: str) -> bool:
+        """Make a file appear with its whole text in one step; false if the name is taken."""
+        proposal = f"{name}.{uuid.uuid4().hex}.proposed"
+        self.write_text(proposal, text)
+        source, target = self._path(proposal), self._path(name)
         try:
             if self.uri.startswith("file:"):
                 # A POSIX rename would replace the target, whereas a link refuses to.
                 os.link(source.toUri().getPath(), target.toUri().getPath())
             else:
-                self.rename(name, new_name)
+                self.rename(proposal, name)
         except OSError:
-            if self.exists(new_name):
+            if self._fs.exists(target):
                 return False
             raise
+        finally:
+            self._fs.delete(source, False)
         return True
+
+    @contextmanager
+    def scratch_folder(self) -> Iterator[str]:
+        """The address of a new subfolder with a random name, which is removed after the block."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        try:
+            yield f"{self.uri}/{name}"
+        finally:
+            self._fs.delete(self._path(name), True)
+
+    def _path(self, name: str):
+        return self._new_path(f"{self.uri}/{name}")
+
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._path(pattern)) or ()

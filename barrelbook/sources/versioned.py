@@ -1,7 +1,7 @@
 """Output tables that change in one step or not at all.
 
-Spark's own ``overwrite`` deletes before it writes, so a stopped job loses data. Here every write
-goes to a new folder, and then a small numbered file names the folders that make up the table::
+Spark's own ``overwrite`` deletes before it writes, so a stopped job loses data. Here Spark always
+writes to a new folder, and then a small numbered file names the folders that make up the table::
 
     <table>/write=w3f9…/data_year=2001/part-….parquet
     <table>/_versions/7.json
@@ -17,14 +17,12 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelbook.session import cached
 from barrelbook.sources.store import Store
 from barrelbook.sources.tables import no_rows
 
@@ -32,8 +30,11 @@ log = logging.getLogger(__name__)
 
 FEED_BUCKETS_SETTING = "spark.barrelbook.feedBuckets"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+WRITERS_PER_PARTITION = 4
 
 Notes = Mapping[str, Any]
+Folders = Mapping[str, list[str]]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class WriteConflict(RuntimeError):
@@ -54,13 +55,32 @@ ORC = FileFormat("orc")
 AVRO = FileFormat("avro")
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """The ``column`` that names a table's folders, and its ``value``: a number, date or plain text.
+
+    Spark gives a partition as few files as its size allows, and many writers if it is large. With
+    ``spread_by``, each partition is salted by that column beforehand.
+    """
+
+    column: str
+    value: Column
+    spread_by: str | None = None
+
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Rows that have the partition column, arranged for writing."""
+        if self.spread_by is None:
+            return rows.hint("rebalance", self.column)
+        salt = F.pmod(F.hash(self.spread_by), F.lit(WRITERS_PER_PARTITION))
+        return rows.withColumn("_salt", salt).hint("rebalance", self.column, "_salt").drop("_salt")
+
+
 @dataclass(frozen=True)
 class Draft:
     """Written files that no reader sees yet. ``folders`` maps partitions to their folders."""
 
-    root: str
     schema: str
-    folders: Mapping[str, list[str]]
+    folders: Folders
 
 
 @dataclass(frozen=True)
@@ -69,28 +89,24 @@ class Version:
 
     number: int = 0
     schema: str = ""
-    folders: Mapping[str, list[str]] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
 
 
 class VersionedTable:
-    """A table of immutable folders, optionally partitioned by one column.
-
-    ``partition_by`` is the column's name and the expression that gives it: a number, a date or
-    plain text. ``opening`` are the rows that the table holds before its first write.
-    """
+    """A table of immutable folders. It holds the ``opening`` rows until it is first written."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        partition_by: tuple[str, Column] | None = None,
+        partitioning: Partitioning | None = None,
         file_format: FileFormat = PARQUET,
         opening: DataFrame | None = None,
     ):
         self.spark = spark
         self.store = Store(spark, path)
-        self.partition_column, self.partition_value = partition_by or (None, None)
+        self.partitioning = partitioning
         self.file_format = file_format
         self.opening = opening
         self.fixed_notes: Notes = {}
@@ -106,15 +122,9 @@ class VersionedTable:
         return Version(**json.loads(self.store.read_text(f"_versions/{number}.json")))
 
     def read(
-        self,
-        state: Version | Draft | None = None,
-        partitions: Collection[str] | None = None,
-        file_column: str | None = None,
+        self, state: Version | Draft | None = None, partitions: Collection[str] | None = None
     ) -> DataFrame:
-        """The rows of a version or draft, by default the newest, or of some of its partitions.
-
-        ``file_column`` adds a struct with the ``file_path`` and ``file_size`` of each row's file.
-        """
+        """The rows of a version or draft, by default the newest, or of some of its partitions."""
         state = state or self.current()
         if not state.schema:
             if self.opening is None:
@@ -122,33 +132,28 @@ class VersionedTable:
             return self.opening
         chosen = state.folders if partitions is None else partitions
         paths = [f"{self.store.uri}/{name}" for p in chosen for name in state.folders.get(p, ())]
-        if paths:
-            options = {"basePath": self.store.uri, **self.file_format.read_options}
-            rows = self.spark.read.load(paths, self.file_format.name, state.schema, **options)
-            file = F.struct("_metadata.file_path", "_metadata.file_size")
-        else:
-            rows = no_rows(self.spark, state.schema)
-            file = F.lit(None).cast("struct<file_path: string, file_size: bigint>")
-        return (rows.withColumn(file_column, file) if file_column else rows).drop("write")
+        if not paths:
+            return no_rows(self.spark, state.schema)
+        options = {"basePath": self.store.uri, **self.file_format.read_options}
+        rows = self.spark.read.load(paths, self.file_format.name, state.schema, **options)
+        return rows.drop("write")
 
     def draft(self, rows: DataFrame, rebalance: bool = True) -> Draft:
         """Write rows without showing them to readers.
 
-        Rebalancing gives a partition as few files as its size allows, and many tasks if it is
-        large. Turn it off for rows that are already arranged as the files should be.
+        Turn ``rebalance`` off to spare a shuffle if each task holds rows of only a few partitions.
         """
-        root = f"write=w{uuid.uuid4().hex}"
-        column = self.partition_column
-        if column:
-            rows = rows.withColumn(column, self.partition_value)
-            rows = rows.hint("rebalance", column) if rebalance else rows
+        root, column = f"write=w{uuid.uuid4().hex}", None
+        if self.partitioning:
+            column = self.partitioning.column
+            rows = rows.withColumn(column, self.partitioning.value)
+            rows = self.partitioning.rebalanced(rows) if rebalance else rows
         writer = rows.write.options(**self.file_format.write_options)
         writer.save(f"{self.store.uri}/{root}", self.file_format.name, partitionBy=column)
         if not column:
-            return Draft(root, rows.schema.toDDL(), {"": [root]})
+            return Draft(rows.schema.toDDL(), {"": [root]})
         names = self.store.names(f"{root}/{column}=*")
-        folders = {name.partition("=")[2]: [f"{root}/{name}"] for name in names}
-        return Draft(root, rows.schema.toDDL(), folders)
+        return Draft(rows.schema.toDDL(), {n.partition("=")[2]: [f"{root}/{n}"] for n in names})
 
     def commit(
         self,
@@ -162,7 +167,7 @@ class VersionedTable:
         Raises ``WriteConflict`` if those partitions have changed since ``based_on``.
         """
 
-        def replaced(version: Version) -> dict[str, list[str]]:
+        def replaced(version: Version) -> Folders:
             return {p: f for p, f in version.folders.items() if replacing is None or p in replacing}
 
         while True:
@@ -177,9 +182,7 @@ class VersionedTable:
                 folders[partition] = [*folders.get(partition, ()), *names]
             all_notes = {**latest.notes, **self.fixed_notes, **(notes or {})}
             version = Version(latest.number + 1, draft.schema, folders, all_notes)
-            proposal = f"{draft.root}/_proposed_{version.number}.json"
-            self.store.write_text(proposal, json.dumps(asdict(version)))
-            if self.store.claim(proposal, f"_versions/{version.number}.json"):
+            if self.store.claim(f"_versions/{version.number}.json", json.dumps(asdict(version))):
                 return version
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
@@ -191,10 +194,12 @@ class VersionedTable:
         draft = self.draft(rows)
         return self.commit(draft, replacing=draft.folders)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Add rows to those that the table holds."""
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows to those that the table holds, and return the added rows as stored."""
+        draft = self.draft(rows)
         self.create()
-        return self.commit(self.draft(rows), replacing=(), notes=notes)
+        self.commit(draft, replacing=())
+        return self.read(draft)
 
     def create(self) -> Version:
         """Store the opening rows, unless the table has been written already."""
@@ -209,37 +214,38 @@ class VersionedTable:
     def merge(
         self,
         changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        combine: Combine,
         before_commit: Callable[[DataFrame], None] | None = None,
         notes: Notes | None = None,
     ) -> Version:
         """Rewrite the partitions that ``changes`` fall in as ``combine(stored, changes)``.
 
+        The changes are read once to find those partitions, so costly steps belong in ``combine``.
         ``before_commit`` is given the rewritten rows and may raise to stop the merge. Merges that
         run at the same time end as if they had run one after another.
         """
-        with ExitStack() as cleanup:
-            touched = None
-            while True:
-                base = self.current()
-                if base.number and touched is None:
-                    touched = self.partitions_of(cleanup.enter_context(cached(changes)))
-                    if not touched and not notes:
-                        return base
-                is_new = not base.number and self.opening is None
-                stored = changes.limit(0) if is_new else self.read(base, touched)
-                draft = self.draft(combine(stored.drop(self.partition_column), changes))
-                if before_commit:
-                    before_commit(self.read(draft))
-                try:
-                    return self.commit(draft, touched, base, notes)
-                except WriteConflict as conflict:
-                    log.info("%s Merging again.", conflict)
+        touched = None
+        while True:
+            base = self.current()
+            if base.number and touched is None:
+                touched = self.partitions_of(changes)
+                if not touched and not notes:
+                    return base
+            is_new = not base.number and self.opening is None
+            stored = changes.limit(0) if is_new else self.read(base, touched)
+            draft = self.draft(combine(stored.drop(self.partitioning.column), changes))
+            if before_commit:
+                before_commit(self.read(draft))
+            try:
+                return self.commit(draft, draft.folders if is_new else touched, base, notes)
+            except WriteConflict as conflict:
+                log.info("%s Merging again.", conflict)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that rows would be stored in."""
-        values = rows.select(self.partition_value.cast("string")).distinct().collect()
-        return {value or NULL_PARTITION for (value,) in values}
+        values = rows.select(self.partitioning.value.alias("value")).distinct()
+        names = values.select(F.col("value").cast("string")).collect()
+        return {name or NULL_PARTITION for (name,) in names}
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions use. They can go once no reader needs those."""
@@ -259,10 +265,16 @@ class FeedTable(VersionedTable):
     set, and otherwise one for each core of the cluster.
     """
 
-    def __init__(self, spark: SparkSession, path: str, opening: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        opening: DataFrame | None = None,
+        spread_by: str | None = None,
+    ):
         super().__init__(spark, path, opening=opening)
         wanted = spark.conf.get(FEED_BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism
         buckets = self.current().notes.get("feed_buckets", int(wanted))
-        self.partition_column = "feed_bucket"
-        self.partition_value = F.pmod(F.xxhash64("feed_id"), F.lit(buckets))
+        bucket = F.pmod(F.xxhash64("feed_id"), F.lit(buckets))
+        self.partitioning = Partitioning("feed_bucket", bucket, spread_by)
         self.fixed_notes = {"feed_buckets": buckets}

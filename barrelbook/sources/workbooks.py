@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from barrelbook.sources.xlsx import SheetRow, UnreadableWorkbook, read_sheets
+from barrelbook.sources.xlsx import MAX_ROWS, SheetRow, UnreadableWorkbook, read_sheets
 
 # Where publishers put the quarterly table: its sheet, and the row that holds the headers.
 QUARTER_SHEET = "Quarter"
@@ -85,7 +85,7 @@ def _blocks(
     content: bytes, only: str | None, with_rows: bool, cells_per_block: int
 ) -> Iterator[dict]:
     try:
-        sheets = read_sheets(content, only)
+        sheets = read_sheets(content, only, MAX_ROWS if with_rows else HEADER_ROW)
     except UnreadableWorkbook as error:
         yield {"block_no": 0, "problem": str(error)}
         return

@@ -14,7 +14,7 @@ from barrelbook.operators.sheets import (
     refused_files,
     sheet_figures,
 )
-from barrelbook.session import cached, new_job_folder, run_together
+from barrelbook.session import computed_once, job_folder, run_together
 from barrelbook.sources.tables import no_rows, on_every_core, stream_table
 from barrelbook.sources.versioned import VersionedTable
 from barrelbook.streaming import runner
@@ -34,11 +34,12 @@ class WorkbookIntake:
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
 
     def start(self, workbooks: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume taking in a stream of workbooks."""
         files = workbooks.select(*FILE_COLUMNS, "file_bytes")
         return runner.for_each_batch(files, self._take_in, self.folder, every)
 
     def _take_in(self, files: DataFrame, batch_no: int) -> None:
-        with cached(open_quarter_sheets(on_every_core(files))) as sheets:
+        with computed_once(open_quarter_sheets(on_every_core(files))) as sheets:
             figures = sheet_figures(sheets).where(F.isnotnull("label"))
             rows = figures.select(self.rows.opening.columns)
             refused = refused_files(sheets).hint("rebalance")
@@ -51,6 +52,6 @@ class WorkbookIntake:
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each labelled sheet row and quarter of every workbook in the stream."""
-    intake = WorkbookIntake(spark, new_job_folder(spark, "intake"))
+    intake = WorkbookIntake(spark, job_folder(spark, "stream_workbook_intake"))
     intake.start(stream_table(spark, data_dir, "workbooks")).awaitTermination()
     return intake.rows.read()

@@ -13,14 +13,16 @@ from barrelbook.functions.dates import month_of, zoneless
 from barrelbook.operators.pages import answered_pages, is_success, with_leading_link
 from barrelbook.operators.skew import lookup_join
 from barrelbook.operators.timeline import Timeline, greatest_before
-from barrelbook.session import cached, new_job_folder
+from barrelbook.operators.versions import replacing_rows
+from barrelbook.session import checkpointed, job_folder
 from barrelbook.sources.tables import no_rows, read_table, stream_table
-from barrelbook.sources.versioned import FeedTable, VersionedTable
+from barrelbook.sources.versioned import FeedTable, Partitioning, VersionedTable
 from barrelbook.streaming import runner
 
 LONGEST_WAIT = timedelta(minutes=15)
 
 _LINK = ("feed_id", "link")
+_SIGHTING_SCHEMA = "fetch_id bigint, fetched_at timestamp_ntz, feed_id bigint, link string"
 _LINK_SCHEMA = (
     "feed_id bigint, link string, first_seen timestamp_ntz, last_seen timestamp_ntz, "
     "fetch_count bigint"
@@ -33,46 +35,45 @@ _LINEAGE_SCHEMA = (
 class LinkWatch:
     """The ``links`` that each feed's page has led with, and one row in ``alerts`` for each.
 
-    Spark's state drops repeated fetches. Both tables note the last batch that they hold, and the
-    alerts are written first, so a repeated batch neither alerts nor counts twice.
+    Pages are reduced to their link where they are read, and repeated fetches are dropped after
+    that. Every table notes the last batch that it holds, so a restart neither alerts nor counts
+    twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
+        self.sightings = runner.FirstArrivals(
+            f"{folder}/sightings", no_rows(spark, _SIGHTING_SCHEMA), "fetch_id", "fetched_at"
+        )
         self.links = FeedTable(spark, f"{folder}/links", opening=no_rows(spark, _LINK_SCHEMA))
         self.alerts = VersionedTable(spark, f"{folder}/alerts")
 
     def start(
         self, fetches: DataFrame, feeds: DataFrame, every: str | None = None
     ) -> StreamingQuery:
+        """Start or resume watching a stream of page fetches."""
         settings = feeds.select("feed_id", "search_term", "site_prefix")
-        pages = answered_pages(fetches).dropDuplicates(["fetch_id"])
-        return runner.for_each_batch(pages, partial(self._record, settings), self.folder, every)
+        record = partial(self._record, settings)
+        return runner.for_each_batch(answered_pages(fetches), record, self.folder, every)
 
     def read(self) -> DataFrame:
         """Each feed's links, when they were first and last seen, and in how many fetches."""
-        return self.links.read().drop(self.links.partition_column)
+        return self.links.read().drop(self.links.partitioning.column)
 
     def _record(self, settings: DataFrame, pages: DataFrame, batch_no: int) -> None:
-        sightings = with_leading_link(lookup_join(pages, settings, "feed_id", ["fetch_id"])).select(
+        sightings = with_leading_link(lookup_join(pages, settings, "feed_id", ["fetch_id"]))
+        self.sightings.add(sightings, batch_no, partial(self._announce, batch_no))
+
+    def _announce(self, batch_no: int, sightings: DataFrame) -> None:
+        seen = sightings.where(F.isnotnull("link")).select(
             *_LINK,
             F.col("fetched_at").alias("first_seen"),
             F.col("fetched_at").alias("last_seen"),
             F.lit(1).alias("fetch_count"),
         )
-        with cached(_summed(sightings)) as summed:
-            seen = summed.where(F.isnotnull("link"))
-            if runner.holds_batch(self.links, batch_no):
-                # Spark stores a batch's state only if the batch is computed.
-                summed.count()
-                return
-            news = seen.join(self.read(), list(_LINK), "anti").select(*_LINK, "first_seen")
-            runner.append_once(self.alerts, news, batch_no)
-            self.links.merge(
-                seen,
-                lambda stored, new: _summed(stored.unionByName(new)),
-                notes={runner.LAST_BATCH: batch_no},
-            )
+        news = _summed(seen).join(self.read(), list(_LINK), "anti").select(*_LINK, "first_seen")
+        runner.append_once(self.alerts, news, batch_no)
+        runner.merge_once(self.links, seen, lambda old, new: _summed(old.union(new)), batch_no)
 
 
 def _summed(sightings: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def _summed(sightings: DataFrame) -> DataFrame:
 
 
 class Lineage:
-    """Each file's latest successful fetch within ``longest_wait`` before it, however late either is.
+    """Each file's latest successful fetch within ``longest_wait`` before it, even a late one.
 
     Both streams go into one table of events, by month. A batch matches again only the files in the
     slots of time that its events touch. The match is a running maximum over the events in order,
@@ -93,7 +94,7 @@ class Lineage:
 
     def __init__(self, spark: SparkSession, folder: str, longest_wait: timedelta = LONGEST_WAIT):
         self.folder, self.longest_wait = folder, longest_wait
-        by_month = ("month", month_of("at"))
+        by_month = Partitioning("month", month_of("at"))
         self.events = VersionedTable(spark, f"{folder}/events", by_month)
         self.table = VersionedTable(
             spark, f"{folder}/lineage", by_month, opening=no_rows(spark, _LINEAGE_SCHEMA)
@@ -102,7 +103,9 @@ class Lineage:
     def start(
         self, fetches: DataFrame, workbooks: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        visits = fetches.where(is_success()).select("feed_id", "fetched_at", F.lit(False), "fetch_id")
+        """Start or resume tracing a stream of workbooks to a stream of fetches."""
+        answered = fetches.where(is_success())
+        visits = answered.select("feed_id", "fetched_at", F.lit(False), "fetch_id")
         files = workbooks.select("feed_id", "modified_at", F.lit(True), "file_id")
         events = visits.union(files).toDF("feed_id", "at", "is_file", "id")
         return runner.for_each_batch(events, self._trace, self.folder, every)
@@ -118,17 +121,14 @@ class Lineage:
         steps = batch.select("feed_id", "at", F.explode(F.lit([-1, 0, 1])).alias("step"))
         nearby = steps.withColumn("at", F.col("at") + wait * F.col("step"))
         slots = nearby.groupBy("feed_id", self._slot()).agg((F.max("step") >= 0).alias("is_open"))
-        events = (
-            self.events.read(partitions=self.events.partitions_of(nearby))
-            .select("feed_id", "at", "is_file", "id", self._slot())
-            .distinct()
-            .join(slots, ["feed_id", "slot"])
-        )
+        events = self.events.read(partitions=self.events.partitions_of(nearby))
+        events = events.select("feed_id", "at", "is_file", "id", self._slot())
+        timeline = Timeline(events, ["feed_id"], ["at", "is_file", "id"])
+        affected = lookup_join(events, slots, ["feed_id", "slot"], spread_by=["id"])
         visit = greatest_before(F.when(~F.col("is_file"), F.struct("at", "id")))
         waited = F.col("at") - F.col("visit.at")
         matches = (
-            Timeline(events, ["feed_id"], ["at", "is_file", "id"])
-            .annotate(events, visit=visit)
+            timeline.annotate(timeline.gathered(affected).distinct(), visit=visit)
             .where("is_file AND is_open")
             .select(
                 F.col("id").alias("file_id"),
@@ -138,7 +138,7 @@ class Lineage:
                 "at",
             )
         )
-        self.table.merge(matches, runner.replacing_rows(["file_id"]))
+        self.table.merge(checkpointed(matches), replacing_rows(["file_id"]))
 
     def _slot(self) -> Column:
         seconds = (F.col("at") - zoneless(datetime.min)).cast("long")
@@ -147,7 +147,7 @@ class Lineage:
 
 def stream_new_link_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spreadsheet link that a feed's page has led with in the stream of fetches."""
-    watch = LinkWatch(spark, new_job_folder(spark, "links"))
+    watch = LinkWatch(spark, job_folder(spark, "stream_new_link_alerts"))
     feeds = read_table(spark, data_dir, "feeds")
     watch.start(stream_table(spark, data_dir, "page_fetches"), feeds).awaitTermination()
     return watch.read()
@@ -155,7 +155,7 @@ def stream_new_link_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_download_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook in the stream, traced to the page fetch that led to it."""
-    lineage = Lineage(spark, new_job_folder(spark, "lineage"))
+    lineage = Lineage(spark, job_folder(spark, "stream_fetch_download_match"))
     fetches = stream_table(spark, data_dir, "page_fetches")
     lineage.start(fetches, stream_table(spark, data_dir, "workbooks")).awaitTermination()
     return lineage.read()

@@ -1,39 +1,22 @@
-"""Starting streams so that they can be stopped and resumed."""
+"""Running streams so that they can be stopped and resumed, and so that no row is too late.
+
+A release can be staged months after it was published, and a copy can follow at any distance. No
+watermark fits that, and Spark's state would grow for ever. These jobs therefore keep what they must
+remember in partitioned tables, of which a batch reads and writes only the partitions it falls in.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from barrelbook.sources.versioned import VersionedTable
+from barrelbook.functions.dates import month_of
+from barrelbook.sources.versioned import Combine, Partitioning, VersionedTable
 
 LAST_BATCH = "last_batch"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Start a stream whose progress and state are kept in ``<folder>/checkpoint``.
-
-    It looks for new input at the interval ``every``, such as ``"5 minutes"``; without one it ends
-    once it has caught up. None of these jobs treats a row as too late, so state is never dropped,
-    and it is kept in RocksDB, off the heap, unless the session names another store.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
 
 def for_each_batch(
     stream: DataFrame,
@@ -41,12 +24,15 @@ def for_each_batch(
     folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that hands each batch of new or changed rows, and its number, to ``handle``.
+    """Start a stream that hands each batch of new rows, and its number, to ``handle``.
 
-    After a stop Spark hands over the last batch again, so ``handle`` must be safe to repeat.
+    It looks for new input at the interval ``every``, such as ``"5 minutes"``; without one it ends
+    once it has caught up. Its progress is kept in ``<folder>/checkpoint``. After a stop Spark hands
+    over the last batch again, so ``handle`` must be safe to repeat.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return start(stream.sparkSession, writer, folder, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
 def holds_batch(table: VersionedTable, batch_no: int) -> bool:
@@ -60,6 +46,43 @@ def append_once(table: VersionedTable, rows: DataFrame, batch_no: int) -> None:
         table.commit(table.draft(rows), replacing=(), notes={LAST_BATCH: batch_no})
 
 
-def replacing_rows(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A way to merge in which each changed row takes the place of the stored row with its key."""
-    return lambda stored, changed: stored.join(changed, list(keys), "anti").unionByName(changed)
+def merge_once(table: VersionedTable, rows: DataFrame, combine: Combine, batch_no: int) -> None:
+    """Merge a batch's rows unless the table holds that batch already."""
+    if not holds_batch(table, batch_no):
+        table.merge(rows, combine, notes={LAST_BATCH: batch_no})
+
+
+class FirstArrivals:
+    """The rows of an at-least-once stream, each once, in a table that starts out as ``opening``.
+
+    A copy has the same id and time as its original. The table has a folder for each month of that
+    time, so a batch is compared only with the ids of its own months.
+    """
+
+    def __init__(self, path: str, opening: DataFrame, id_column: str, time_column: str):
+        by_month = Partitioning("month", month_of(time_column))
+        self.table = VersionedTable(opening.sparkSession, path, by_month, opening=opening)
+        self.id_column = id_column
+
+    def add(
+        self, batch: DataFrame, batch_no: int, pass_on: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Store the batch's rows that have not arrived before.
+
+        ``pass_on`` gets those rows before they count as arrived. If the job stops in between, it
+        gets the very same rows again.
+        """
+        if holds_batch(self.table, batch_no):
+            return
+        fresh, base = batch.dropDuplicates([self.id_column]), self.table.current()
+        if base.number:
+            earlier = self.table.read(base, self.table.partitions_of(batch))
+            fresh = fresh.join(earlier, self.id_column, "anti")
+        draft = self.table.draft(fresh.select(self.table.opening.columns), rebalance=False)
+        if pass_on:
+            pass_on(self.table.read(draft))
+        self.table.commit(draft, replacing=(), notes={LAST_BATCH: batch_no})
+
+    def read(self) -> DataFrame:
+        """Every row that has arrived."""
+        return self.table.read().drop("month")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barrelbook.functions.dates import month_of
 from barrelbook.functions.labels import is_section_head
 from barrelbook.functions.quantities import finite_or_null, is_missing, rounded
 from barrelbook.functions.quarters import (
@@ -15,16 +16,18 @@ from barrelbook.functions.quarters import (
     is_quarter_key,
 )
 from barrelbook.operators.series import SERIES, with_calendar
-from barrelbook.operators.validation import PASSED, USUAL_CHECKS, SheetChecks
+from barrelbook.operators.validation import USUAL_CHECKS, SheetChecks
 from barrelbook.operators.versions import VERSION_ORDER, has_usable_key, never_updated
 from barrelbook.plans.merging import LongTable
-from barrelbook.session import new_job_folder
+from barrelbook.session import job_folder, run_together
 from barrelbook.sources.tables import SCHEMAS, no_rows, read_table, stream_table
-from barrelbook.sources.versioned import FeedTable
+from barrelbook.sources.versioned import FeedTable, Partitioning, VersionedTable
 from barrelbook.streaming import runner
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
+_DELIVERY = ("update_id", "loaded_at")
+
 
 def start_merging(updates: DataFrame, table: LongTable, every: str | None = None) -> StreamingQuery:
     """Upsert each batch into the long table. A merge can be repeated, so a restart is harmless."""
@@ -34,27 +37,25 @@ def start_merging(updates: DataFrame, table: LongTable, every: str | None = None
 
 
 class CleanLog:
-    """Each update once: the usable ones in ``kind=log``, the others in ``kind=quarantine``.
-
-    Spark's state remembers the ids seen, and its file sink commits both folders together.
-    """
+    """Each update once: the usable ones in the ``log``, the others in the ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        nothing = no_rows(spark, SCHEMAS["balance_updates"])
+        self.log = runner.FirstArrivals(f"{folder}/log", nothing, *_DELIVERY)
+        self.quarantine = runner.FirstArrivals(f"{folder}/quarantine", nothing, *_DELIVERY)
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-        kind = F.when(has_usable_key(), "log").otherwise("quarantine")
-        rows = updates.dropDuplicates(["update_id"]).withColumn("kind", kind)
-        writer = rows.writeStream.format("parquet").partitionBy("kind")
-        return runner.start(
-            self.spark, writer.option("path", f"{self.folder}/updates"), self.folder, every
+        """Start or resume logging a stream of staged rows."""
+        return runner.for_each_batch(updates, self._sort_out, self.folder, every)
+
+    def _sort_out(self, batch: DataFrame, batch_no: int) -> None:
+        run_together(
+            self.spark,
+            lambda: self.log.add(batch.where(has_usable_key()), batch_no),
+            lambda: self.quarantine.add(batch.where(~has_usable_key()), batch_no),
         )
 
-    def read(self, kind: str = "log") -> DataFrame:
-        """The log or the quarantine."""
-        reader = self.spark.read.schema(f"{SCHEMAS['balance_updates']}, kind string")
-        return reader.parquet(f"{self.folder}/updates").where(F.col("kind") == kind).drop("kind")
-
 
 class QuarterMarks:
     """Each feed's newest quarter, with the release that first brought it.
@@ -70,6 +71,8 @@ class QuarterMarks:
         self.table = FeedTable(spark, f"{folder}/marks", opening)
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume following a stream of staged rows."""
+
         def advance(batch: DataFrame, _: int) -> None:
             self.table.merge(batch, lambda stored, new: self._leading(stored.unionByName(new)))
 
@@ -98,47 +101,53 @@ class QuarterMarks:
 
 
 class DailyQuality:
-    """Counts of each feed's rows, missing quantities and late rows for each day of publication."""
+    """Counts of each feed's rows, missing quantities and late rows for each day of publication.
+
+    An update is added to its day's counts when it first arrives, however late that is.
+    """
+
+    _DAY = ("feed_id", "publish_date")
+    _COUNTS = ("row_count", "missing_count", "late_count")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        opening = self._counted(no_rows(spark, SCHEMAS["balance_updates"]))
-        self.table = FeedTable(spark, f"{folder}/days", opening)
+        nothing = self._tallies(no_rows(spark, SCHEMAS["balance_updates"]))
+        by_month = Partitioning("month", month_of("publish_date"))
+        self.counted = runner.FirstArrivals(f"{folder}/counted", nothing, *_DELIVERY)
+        self.days = VersionedTable(spark, f"{folder}/days", by_month, opening=self._summed(nothing))
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-        def store(changed_days: DataFrame, _: int) -> None:
-            self.table.merge(changed_days, runner.replacing_rows(["feed_id", "publish_date"]))
-
-        return runner.for_each_batch(self._counted(updates), store, self.folder, every)
+        """Start or resume counting a stream of staged rows."""
+        return runner.for_each_batch(self._tallies(updates), self._count, self.folder, every)
 
     def read(self, checks: SheetChecks = USUAL_CHECKS) -> DataFrame:
         """The counts, with the first check that each day fails."""
         row_count = F.col("row_count")
-        verdict = (
-            F.when(row_count < checks.min_rows, "too_few_rows")
-            .when(F.col("missing_count") / row_count > checks.max_missing_ratio, "missing_values")
-            .otherwise(PASSED)
+        is_sparse = F.col("missing_count") / row_count > checks.max_missing_ratio
+        verdict = checks.verdict(row_count, is_sparse, has_key=F.lit(True))
+        return self.days.read().select(*self._DAY, *self._COUNTS, verdict.alias("verdict"))
+
+    def _count(self, tallies: DataFrame, batch_no: int) -> None:
+        def add_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+            return self._summed(stored.union(fresh.select(stored.columns)))
+
+        self.counted.add(
+            tallies, batch_no, lambda fresh: runner.merge_once(self.days, fresh, add_up, batch_no)
         )
-        return self.table.read().drop(self.table.partition_column).withColumn("verdict", verdict)
+
+    def _summed(self, tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(*self._DAY).agg(*[F.sum(name).alias(name) for name in self._COUNTS])
 
     @staticmethod
-    def _counted(updates: DataFrame) -> DataFrame:
+    def _tallies(updates: DataFrame) -> DataFrame:
         is_late = F.col("loaded_at") > F.col("published_at") + F.expr(LATE_AFTER)
-        return (
-            updates.select(
-                "update_id",
-                "feed_id",
-                F.col("published_at").cast("date").alias("publish_date"),
-                is_missing().alias("is_missing"),
-                is_late.alias("is_late"),
-            )
-            .dropDuplicates(["update_id"])
-            .groupBy("feed_id", "publish_date")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if("is_missing").alias("missing_count"),
-                F.count_if("is_late").alias("late_count"),
-            )
+        return updates.select(
+            *_DELIVERY,
+            "feed_id",
+            F.col("published_at").cast("date").alias("publish_date"),
+            F.lit(1).alias("row_count"),
+            is_missing().cast("int").alias("missing_count"),
+            is_late.cast("int").alias("late_count"),
         )
 
 
@@ -158,6 +167,8 @@ class AnnualTotals:
         self.table = FeedTable(spark, f"{folder}/totals", opening)
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume applying a stream of staged rows."""
+
         def revise(batch: DataFrame, _: int) -> None:
             self.table.merge(
                 batch, lambda stored, new: self._totalled(stored.select(new.columns).union(new))
@@ -176,7 +187,8 @@ class AnnualTotals:
         return heads.select(*self._YEAR, *quarters).toDF(*self._YEAR, *self._QUARTERS)
 
     def _totalled(self, rows: DataFrame) -> DataFrame:
-        finite = F.array_compact(F.array(*[finite_or_null(f"{q}.quantity") for q in self._QUARTERS]))
+        quantities = [finite_or_null(f"{name}.quantity") for name in self._QUARTERS]
+        finite = F.array_compact(F.array(*quantities))
         total = F.aggregate(finite, F.lit(0.0), lambda so_far, quantity: so_far + quantity)
         return (
             rows.groupBy(*self._YEAR)
@@ -197,28 +209,28 @@ def _staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long table once the stream of staged rows has been merged into it."""
     balances = read_table(spark, data_dir, "balances")
-    table = LongTable(spark, new_job_folder(spark, "stream-merge"), balances)
+    table = LongTable(spark, job_folder(spark, "stream_merge_updates"), balances)
     start_merging(_staged_rows(spark, data_dir), table).awaitTermination()
     return table.read("update_id")
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of staged rows as a log in which each usable update appears once."""
-    clean_log = CleanLog(spark, new_job_folder(spark, "clean-log"))
+    clean_log = CleanLog(spark, job_folder(spark, "stream_drop_redeliveries"))
     clean_log.start(_staged_rows(spark, data_dir)).awaitTermination()
-    return clean_log.read().drop("category", "file_name", "processed_date")
+    return clean_log.log.read().drop("category", "file_name", "processed_date")
 
 
 def stream_quarter_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's newest quarter in the stream of staged rows, against its configured mark."""
-    marks = QuarterMarks(spark, new_job_folder(spark, "marks"))
+    marks = QuarterMarks(spark, job_folder(spark, "stream_quarter_marks"))
     marks.start(_staged_rows(spark, data_dir)).awaitTermination()
     return marks.against(read_table(spark, data_dir, "feeds"))
 
 
 def stream_daily_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks on the stream of staged rows, for each feed and day of publication."""
-    quality = DailyQuality(spark, new_job_folder(spark, "quality"))
+    quality = DailyQuality(spark, job_folder(spark, "stream_daily_load_quality"))
     quality.start(_staged_rows(spark, data_dir)).awaitTermination()
     return quality.read()
 
@@ -226,6 +238,6 @@ def stream_daily_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly production, imports and exports once the stream of revisions has been applied."""
     balances = read_table(spark, data_dir, "balances")
-    totals = AnnualTotals(spark, new_job_folder(spark, "totals"), balances)
+    totals = AnnualTotals(spark, job_folder(spark, "stream_annual_totals"), balances)
     totals.start(_staged_rows(spark, data_dir)).awaitTermination()
     return totals.read()

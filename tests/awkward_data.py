@@ -39,9 +39,9 @@ ODD_LABELS = (
     "CRUDE OIL",
     "Crude oyl",
     "Feedstocks [note 1, 2]",
-    "FeedstocKs",
+    "Feedstoc\u212as",
     "\tImports",
-    "Exports ",
+    "Exports\u00a0",
     "Exports\n",
     "[note 3] Imports",
     "Condensate",
@@ -111,10 +111,8 @@ def _quantity(dice: random.Random, usual: float) -> float | None:
 
 def _feeds() -> list[tuple]:
     marks = (None, " 1999_1ST quarter [provisional]", None, "latest", None, "2001 4th quarter")
-    return [
-        (n, f"https://f{n}.example/", f"https://f{n}.example", TERMS[n % 3], marks[n % 6], f"in/{n % 9}")
-        for n in FEEDS
-    ]
+    sites = {n: f"https://f{n}.example" for n in FEEDS}
+    return [(n, f"{sites[n]}/", sites[n], TERMS[n % 3], marks[n % 6], f"in/{n % 9}") for n in FEEDS]
 
 
 def _page(dice: random.Random, feed_id: int) -> str | None:
@@ -264,7 +262,9 @@ def _balance_updates(dice: random.Random) -> list[tuple]:
         figure = (
             dice.choice((1, 2, 3, 4, 7, 8, 99)),
             _sometimes(dice, 0.03, (None,), dice.choice(SUB_CATEGORIES)),
-            _sometimes(dice, 0.05, (None, *BAD_KEYS), f"{dice.randint(2005, 2008)}0{dice.randint(1, 4)}"),
+            _sometimes(
+                dice, 0.05, (None, *BAD_KEYS), f"{dice.randint(2005, 2008)}0{dice.randint(1, 4)}"
+            ),
         )
         feed_id, *key = _sometimes(dice, 0.3, [(1, "Imports", "200604")], figure)
         quantity = _sometimes(dice, 0.2, (None, NAN, math.inf, 0.0), float(dice.randint(1, 3)))
@@ -278,22 +278,23 @@ def _balance_updates(dice: random.Random) -> list[tuple]:
 def _csv_exports(dice: random.Random) -> list[tuple]:
     header = "Category,Sub_Category,Quarter,Quantity,FileName,ProcessedDate"
     texts = ("", '""', " a ", '"a, ""b"""', '"open', "#x", "a\\", '"\\"', "a\rb", "備蓄", "a,b")
+    days = ("29/02/2007", "29/02/2008", "1/2/2008", "01/02/08", "01/01/0000")
     odd_fields = (
         texts,
         texts,
         ("", "2001", " 200101", '"200102"', "200105"),
         ("", '""', "NaN", "+1.5e-3", ".5", "5.", "1e", " 1", "1d", "Infinity", '"-2"', "0x10"),
         texts,
-        ("", "29/02/2007", "29/02/2008", "1/2/2008", "01/02/08", "01/01/0000", '"01/02/1500"', '"01'),
+        ("", *days, '"01/02/1500"', '"01'),
     )
     usual = ("Imports", "Imports_Feedstocks", "200101", "1.5", "a.xlsx", "01/02/2008")
 
     def line() -> str:
         fields = [_sometimes(dice, 0.2, odd, field) for odd, field in zip(odd_fields, usual)]
-        return _sometimes(dice, 0.1, ("", " ", header, "﻿" + header, "a,b"), ",".join(fields))
+        return _sometimes(dice, 0.1, ("", " ", header, "\ufeff" + header, "a,b"), ",".join(fields))
 
-    files = ["", "﻿", header]
+    files = ["", "\ufeff", header]
     for _ in range(12):
-        lines = [dice.choice(("", "﻿")) + header, *(line() for _ in range(60))]
+        lines = [dice.choice(("", "\ufeff")) + header, *(line() for _ in range(60))]
         files.append(dice.choice(("\n", "\r\n")).join(lines) + dice.choice(("", "\n", "\r")))
     return [(number, 1, day(0), text) for number, text in enumerate(files)]

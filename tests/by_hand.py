@@ -1,4 +1,4 @@
-"""Slow, plain Python versions of the work on pages and workbooks, sharing no code with the library."""
+"""Slow, plain Python versions of the work on pages and workbooks. They use no library code."""
 
 from __future__ import annotations
 
@@ -115,7 +115,9 @@ def quarter_of(header) -> str | None:
 
 
 def cleaned(label) -> str | None:
-    return re.sub(r"(?a)\s*\[note\s*\d+\]", "", label.strip(" ")) if isinstance(label, str) else None
+    if not isinstance(label, str):
+        return None
+    return re.sub(r"(?a)\s*\[note\s*\d+\]", "", label.strip(" "))
 
 
 def quantity_of(value) -> float | None:
@@ -150,6 +152,13 @@ class QuarterSheet:
             for col_no, key in columns.items()
         ]
 
+    def ledger_entry(self) -> tuple:
+        if self.status != "loaded":
+            return (self.status, *[None] * 5)
+        values = [figure[-1] for figure in self.figures if figure[-1] is not None]
+        span = (len(self.quarters), min(self.quarters), max(self.quarters))
+        return (self.status, *span, len(values), total(values))
+
     def long_rows(self) -> list[tuple]:
         rows, components = [], defaultdict(list)
         for row_no, label, key, quantity in self.figures:
@@ -182,7 +191,8 @@ def ingestion(data_dir: str) -> list[tuple]:
         page = Page(last["html"] if last.get("status_code") == 200 else None)
         link = page.leading_link(feed)
         address = (feed["feed_id"], link)
-        book = newest_workbook([b for b in workbooks if link and (b["feed_id"], b["url"]) == address])
+        linked = [book for book in workbooks if link and (book["feed_id"], book["url"]) == address]
+        book = newest_workbook(linked)
         newest = book and max(QuarterSheet(book).quarters, default=None)
         mark = "198401" if feed["latest_quarter"] is None else quarter_of(feed["latest_quarter"])
         failures = {

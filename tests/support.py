@@ -65,7 +65,8 @@ def balance(feed_id, sub_category, quarter_key, quantity, file_name="old.xlsx"):
 
 def update(update_id, feed_id, sub_category, quarter_key, quantity, published=0.0, loaded=None):
     values = ("new", sub_category, quarter_key, quantity, f"u{update_id}.xlsx", "01/02/2008")
-    return (update_id, feed_id, *values, day(published), day(published if loaded is None else loaded))
+    loaded_at = day(published if loaded is None else loaded)
+    return (update_id, feed_id, *values, day(published), loaded_at)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

@@ -20,7 +20,7 @@ HEADERS = {
     "2024 5th quarter": None,
     "2024 21st quarter": None,
     "12024 1st quarter": None,
-    "2024 1st quarter": None,
+    "2024\N{NO-BREAK SPACE}1st quarter": None,
     "２０２４ 1st quarter": None,
     "": None,
 }
@@ -67,7 +67,7 @@ def test_a_malformed_key_is_no_parameter():
 
 
 def test_labels_are_trimmed_before_their_notes_go(spark):
-    unchanged = ("B [note 1, 2]", "D [Note 1]", "\tE ", None)
+    unchanged = ("B [note 1, 2]", "D [Note 1]", "\tE\N{NO-BREAK SPACE}", None)
     cases = {"  Feedstocks [note 3] ": "Feedstocks", "A[note 1][note2]": "A", "[note 1] C": " C"}
     check(spark, labels.clean_label, {**cases, **{label: label for label in unchanged}})
 
@@ -80,7 +80,8 @@ def test_members_need_the_exact_section_and_an_underscore(spark):
 
 def test_markers_are_not_numbers(spark):
     markers = ("[x]", "..", "1,204.5", "1e3", "12.", ".5", "+1", " 1", "1\n", "NaN", "", None)
-    check(spark, quantities.number_from_text, {"-12.50": -12.5, "007": 7.0, **dict.fromkeys(markers)})
+    numbers = {"-12.50": -12.5, "007": 7.0}
+    check(spark, quantities.number_from_text, {**numbers, **dict.fromkeys(markers)})
 
 
 def test_finite_rules_out_nan_and_both_infinities(spark):

@@ -110,7 +110,8 @@ def test_a_stopped_refresh_loses_and_repeats_nothing(spark, folder, table):
     with stopping_before_commit(table):
         refresh(*inputs, folder, RUN_DATE)
     landing = Landing(spark, f"{folder}/landing")
-    assert {row.path for row in landing.marks.read().collect()} <= {*files_below(landing.files_folder)}
+    marked = {row.path for row in landing.marks.read().collect()}
+    assert marked <= {*files_below(landing.files_folder)}
 
     publication = refresh(*inputs, folder, RUN_DATE)
     assert quarters_of(publication) == [(1, "202301", 10), (1, "202402", 10), (2, "202403", 10)]
@@ -182,7 +183,8 @@ def test_downloads_feed_the_refresh(spark, folder):
         get=lambda url, _: Response(200 if url in answers else 404, answers.get(url)),
         wait=lambda _: None,
     )
-    downloads, feeds = Downloads(spark, folder, downloader), frame(spark, "feeds", map(feed, range(1, 6)))
+    downloads = Downloads(spark, folder, downloader)
+    feeds = frame(spark, "feeds", map(feed, range(1, 6)))
     progress = downloads.fetch(feeds, day(0))
     assert tuples(progress.select("feed_id", "outcome", "page_tries", "file_tries")) == [
         (1, "downloaded", 1, 1),
@@ -191,7 +193,7 @@ def test_downloads_feed_the_refresh(spark, folder):
         (4, "no_term", 1, None),
         (5, "fetch_failed", 3, None),
     ]
-    publication = refresh(feeds, downloads.page_fetches(), downloads.workbooks(), folder, RUN_DATE)
+    publication = refresh(feeds, *downloads.since(day(0)), folder, RUN_DATE)
     assert quarters_of(publication) == [(1, "202403", 10)]
 
 

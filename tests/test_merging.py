@@ -110,7 +110,8 @@ def test_colliding_loads_end_as_if_run_in_turn(spark, folder, balances, updates,
         table.merge_concurrently(loads)
     assert bases.count(1) == 3 and len(bases) >= 5 and table.figures.current().number == 4
     assert_same_rows(table.read(), fully_merged)
-    unusable = updates.where("sub_category IS NULL OR NOT coalesce(quarter_key, '') RLIKE r'^\\d{4}0[1-4]\\z'")
+    has_key = r"coalesce(quarter_key, '') RLIKE r'^\d{4}0[1-4]\z'"
+    unusable = updates.where(f"sub_category IS NULL OR NOT {has_key}")
     assert table.quarantine.read().count() == unusable.distinct().count()
 
 
@@ -128,7 +129,8 @@ def test_batches_resume_after_a_stop(
 
     expected_audit = run_sql(equivalent_sql(merging.merge_batches_with_restart), awkward_dir)
     for _ in range(2):
-        assert_same_rows(LongTable(spark, folder, balances).merge_in_batches(updates), expected_audit)
+        audit = LongTable(spark, folder, balances).merge_in_batches(updates)
+        assert_same_rows(audit, expected_audit)
         assert table.figures.current().number == len(table.finished_batches()) == 5
     assert_same_rows(table.read(), fully_merged)
 
@@ -139,10 +141,12 @@ def test_an_open_batch_can_be_held_back(spark, folder, balances, updates):
 
 
 def test_new_quarters_are_appended_once_despite_a_stop(spark, folder):
-    load = IncrementalLoad(spark, folder, frame(spark, "balances", [balance(1, "A", "200602", 1.0)]))
+    stored = frame(spark, "balances", [balance(1, "A", "200602", 1.0)])
+    load = IncrementalLoad(spark, folder, stored)
     staged = [update(1, 1, "A", "200602", 2.0), update(2, 1, "A", "200603", 3.0)]
     appended = load.append(frame(spark, "balance_updates", staged))
-    assert tuples(appended.select("quantity", "old_mark", "new_mark")) == [(3.0, "200602", "200603")]
+    (row,) = appended.collect()
+    assert (row.quantity, row.old_mark, row.new_mark) == (3.0, "200602", "200603")
 
     staged += [update(3, 1, "A", "200604", 4.0), update(4, 2, "A", "199901", 5.0)]
     with stopping_before_commit("marks"):

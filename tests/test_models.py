@@ -120,7 +120,8 @@ def test_profiles_are_median_shares_in_tight_clusters(spark, data_dir):
 @pytest.mark.parametrize("shapes", [1, 2, 4])
 def test_equal_profiles_share_a_cluster(spark, shapes):
     rows = [(n, 0.25 + n % shapes / 100, 0.25, 0.25, 0.25 - n % shapes / 100) for n in range(40)]
-    clustered = profiles.cluster_profiles(spark.createDataFrame(rows, ["feed_id", *profiles.SHARES]))
+    feeds = spark.createDataFrame(rows, ["feed_id", *profiles.SHARES])
+    clustered = profiles.cluster_profiles(feeds)
     pairs = clustered.select("share_1", "cluster_no").distinct().collect()
     assert len(pairs) == len({pair.cluster_no for pair in pairs}) == shapes
 
@@ -168,7 +169,8 @@ def test_balanced_production(spark, data_dir):
         if (sheet, row_no) == ("Quarter", 5):
             columns[scan_id, sheet, by_hand.quarter_of(text)] = col_no
         elif (sheet, row_no) == ("Annual", 5):
-            columns[scan_id, sheet, int(text) if re.fullmatch(r"\d{4}", text or "") else number] = col_no
+            year = int(text) if re.fullmatch(r"\d{4}", text or "") else number
+            columns[scan_id, sheet, year] = col_no
 
     def values(scan_id, sheet, rows, periods):
         places = [columns.get((scan_id, sheet, period)) for period in periods]
@@ -249,6 +251,6 @@ def test_busiest_feeds(spark, data_dir):
 
 
 def test_busiest_feeds_among_far_more_than_the_sketch_tracks(spark):
-    feed_id = "CASE WHEN id < 6000 THEN -1 WHEN id % 45 = 0 THEN -2 WHEN id % 101 = 0 THEN -3 ELSE id END"
+    feed_id = "IF(id < 6000, -1, IF(id % 45 = 0, -2, IF(id % 101 = 0, -3, id)))"
     rows = spark.range(300_000, numPartitions=20).selectExpr(f"{feed_id} AS feed_id")
     check_busiest(estimates.busiest_feeds(rows), Counter(rows.toArrow()["feed_id"].to_pylist()))

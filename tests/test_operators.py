@@ -36,7 +36,12 @@ def test_a_timeline_gives_the_same_however_it_is_cut(spark, crowded_rows):
     dice = random.Random(2)
     keys = ["hot"] * 30 + ["warm"] * 10 + list("abcdefghijklmnopqrst")
     rows = sorted(
-        (dice.choice(keys), day(dice.randrange(9) / 1e10), n, dice.choice((None, dice.randrange(n + 1))))
+        (
+            dice.choice(keys),
+            day(dice.randrange(9) / 1e10),
+            n,
+            dice.choice((None, dice.randrange(n + 1))),
+        )
         for n in range(600)
     )
     expected = []
@@ -63,7 +68,8 @@ def test_a_timeline_gives_the_same_however_it_is_cut(spark, crowded_rows):
 def test_a_timeline_spreads_a_crowded_group_of_ties(spark, as_if_huge):
     rows = lopsided(spark)
     with session_settings(spark, MANY_TASKS):
-        numbered = timeline.Timeline(rows, ["key"], ["at", "id"]).annotate(rows, n=timeline.ordinal())
+        in_order = timeline.Timeline(rows, ["key"], ["at", "id"])
+        numbered = in_order.annotate(in_order.gathered(rows), n=timeline.ordinal())
         assert largest_task_share(numbered) < 0.1
 
 
@@ -123,6 +129,10 @@ def test_the_join_on_edit_distance_misses_no_pair(spark, max_distance):
     )
     pairs = [(a, b, edit_distance(a, b)) for a in left for b in right]
     joined = join_within_distance(
-        frame(spark, "a string", zip(left)), frame(spark, "b string", zip(right)), "a", "b", max_distance
+        frame(spark, "a string", zip(left)),
+        frame(spark, "b string", zip(right)),
+        "a",
+        "b",
+        max_distance,
     )
     assert_same_rows(joined.distinct(), [pair for pair in pairs if pair[2] <= max_distance])

@@ -112,6 +112,10 @@ def test_spelling_suggestions(spark, data_dir):
     assert_same_rows(label_spelling_suggestions(spark, data_dir), expected)
 
 
+def lines_by_hand(text: str) -> list[str]:
+    return re.split("\r?\n", text.removeprefix("\ufeff"))
+
+
 def line_by_hand(line: str) -> tuple:
     try:
         # Python's reader would end the line at a lone carriage return, so that is hidden from it.
@@ -136,7 +140,7 @@ def test_reloaded_lines(spark, data_dir):
     expected = [
         (export["export_id"], line_no, *line_by_hand(line), *[None] * 6)[:9]
         for export in records(data_dir, "csv_exports")
-        for line_no, line in enumerate(re.split("\r?\n", export["csv_text"].removeprefix("﻿")), 1)
+        for line_no, line in enumerate(lines_by_hand(export["csv_text"]), 1)
         if line not in ("", "Category,Sub_Category,Quarter,Quantity,FileName,ProcessedDate")
     ]
     assert_same_rows(reload_published_csv(spark, data_dir), expected)

@@ -22,6 +22,7 @@ from barrelbook.sources.tables import read_table
 from barrelbook.sources.versioned import (
     FEED_BUCKETS_SETTING,
     FeedTable,
+    Partitioning,
     VersionedTable,
     WriteConflict,
 )
@@ -50,8 +51,9 @@ def test_racing_appends_all_arrive(spark, folder):
 
 
 def test_only_writes_to_the_same_partition_conflict(spark, folder):
-    table = VersionedTable(spark, folder, ("parity", F.col("id") % 2))
-    base = table.append(spark.range(2))
+    table = VersionedTable(spark, folder, Partitioning("parity", F.col("id") % 2))
+    table.append(spark.range(2))
+    base = table.current()
     table.commit(table.draft(spark.range(2, 3)), ["0"], based_on=base)
     table.commit(table.draft(spark.range(3, 4)), ["1"], based_on=base)
     with pytest.raises(WriteConflict):
@@ -72,7 +74,8 @@ def test_a_feed_table_keeps_the_buckets_of_its_first_write(spark, folder):
         rival = FeedTable(spark, folder)
     with session_settings(spark, {FEED_BUCKETS_SETTING: "3"}):
         FeedTable(spark, folder).append(rows)
-    assert sorted(FeedTable(spark, folder).append(rows).folders) == ["0", "1", "2"]
+    FeedTable(spark, folder).append(rows)
+    assert sorted(FeedTable(spark, folder).current().folders) == ["0", "1", "2"]
     with pytest.raises(ValueError, match="not laid out"):
         rival.append(rows)
 
@@ -83,13 +86,22 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
-    cluster.conf.get.return_value = "hdfs:///shared/"
-    assert session.new_job_folder(cluster, "merge").startswith("hdfs:///shared/barrelbook/merge-")
+    cluster.conf.get = {"spark.checkpoint.dir": "hdfs:///shared/"}.get
+    assert session.job_folder(cluster, "merge").startswith("hdfs:///shared/barrelbook/merge-")
+
+
+def test_rows_computed_once_leave_nothing_behind(spark):
+    shared = Store(spark, session.shared_folder(spark))
+    before = sorted(shared.names("*"))
+    with session.computed_once(spark.range(5).selectExpr("uuid() AS drawn")) as rows:
+        assert len(set(rows.collect() + rows.collect())) == 5
+        assert shared.count("*") == len(before) + 1
+    assert sorted(shared.names("*")) == before
 
 
 def test_published_values_read_back_exactly(spark, folder):
     texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "a\nb", "a\r\nb", "\r", "\\", '\\"']
-    texts += ["#x", "﻿x", "\0", "備蓄🛢", "null", "\\N", "Category", "x" * 100_000]
+    texts += ["#x", "\ufeffx", "\0", "備蓄🛢", "null", "\\N", "Category", "x" * 100_000]
     numbers = [None, NAN, math.inf, -math.inf, 0.1 + 0.2, 5e-324, 1.7976931348623157e308]
     rows = [(n, text, text, "0001", numbers[n % 7], text, text) for n, text in enumerate(texts)]
     published = Publication(spark, folder)
@@ -100,15 +112,15 @@ def test_published_values_read_back_exactly(spark, folder):
 
 def test_a_small_publication_can_be_one_named_file(spark, folder):
     rows = frame(spark, "balances", [balance(n, 'A "b", c', "200101", 1.5) for n in range(3)])
-    published = Publication(spark, folder)
-    published.publish(rows.repartition(3), single_file="oil.csv")
+    published = Publication(spark, folder, single_file="oil.csv")
+    published.publish(rows.repartition(3))
     ((name, content),) = files_below(published.folder().removeprefix("file:"), "*.csv").items()
     header, *lines = csv.reader(io.StringIO(content.decode()))
     assert name == "oil.csv"
-    assert ",".join(header) == "Category,Sub_Category,Quarter,Quantity,FileName,ProcessedDate,FeedId"
+    assert header == "Category Sub_Category Quarter Quantity FileName ProcessedDate FeedId".split()
     assert [line[1] for line in lines] == ['A "b", c'] * 3
     with mock.patch.object(publication, "ROWS_PER_FILE", 2), pytest.raises(PublicationError):
-        published.publish(rows, single_file="oil.csv")
+        published.publish(rows)
     assert_same_rows(published.read(), rows)
 
 
@@ -180,10 +192,10 @@ def fragmented(spark, folder, awkward_dir):
 
 def test_compaction_follows_the_target_size_and_keeps_every_row(fragmented):
     rows = tuples(fragmented.read())
-    several = compaction.compact(fragmented, target_file_bytes=15_000).collect()
-    assert all(1 < month.files_after < month.files_before == 10 for month in several)
+    several = compaction.compact(fragmented, target_file_bytes=15_000)
+    assert all(1 < after < before == 10 for before, after in several.values())
     for _ in range(2):
-        assert [month.files_after for month in compaction.compact(fragmented).collect()] == [1, 1]
+        assert [after for _, after in compaction.compact(fragmented).values()] == [1, 1]
     assert fragmented.current().number == 3
     assert_same_rows(fragmented.read(), rows)
 
@@ -206,14 +218,10 @@ def test_a_stopped_backfill_loads_every_file_once(spark, folder, awkward_dir, st
         path = Path(folder, "archive", *str(book["file_id"])[1:], "{1}_{0}_{2}".format(*file))
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(book["file_bytes"])
-        sheet, measures = by_hand.QuarterSheet(book), [None] * 5
-        if sheet.status == "loaded":
-            values = [figure[-1] for figure in sheet.figures if figure[-1] is not None]
-            quarters = sorted(sheet.quarters)
-            measures = [len(quarters), quarters[0], quarters[-1], len(values), by_hand.total(values)]
-        else:
+        sheet = by_hand.QuarterSheet(book)
+        if sheet.status != "loaded":
             refused.append((book["file_id"], sheet.status))
-        ledger.append((book["file_id"], sheet.status, *measures))
+        ledger.append((book["file_id"], *sheet.ledger_entry()))
         history += [(*file, *row, "02/01/2009") for row in sheet.long_rows()]
 
     backfill = Backfill(spark, folder)

@@ -36,9 +36,10 @@ class Arrivals:
             pq.write_table(parts.pop(), self.folder / f"{name}.parquet" / f"{len(parts)}.parquet")
 
     def run(self, start) -> None:
-        start(*(stream_table(self.spark, str(self.folder), n) for n in self.parts)).awaitTermination()
+        streams = [stream_table(self.spark, str(self.folder), name) for name in self.parts]
+        start(*streams).awaitTermination()
 
-    def play(self, start, job_folder: str, stopped_at: str | None) -> None:
+    def play(self, start, job_folder: str, stopped_at: str) -> None:
         """Run three batches: one is lost from Spark's record when done, and one dies halfway."""
         self.deliver()
         self.run(start)
@@ -46,9 +47,8 @@ class Arrivals:
             record.unlink()
         self.run(start)
         self.deliver()
-        if stopped_at:
-            with stopping_before_commit(stopped_at):
-                self.run(start)
+        with stopping_before_commit(stopped_at):
+            self.run(start)
         self.run(start)
         self.deliver()
         self.run(start)
@@ -67,11 +67,12 @@ def test_merged_table(spark, awkward_dir, staged, folder):
     assert table.quarantine.read().count() == 3000 - usable
 
 
-def test_clean_log(spark, awkward_dir, staged, folder):
+@pytest.mark.parametrize("stopped_at", ["log", "quarantine"])
+def test_clean_log(spark, awkward_dir, staged, folder, stopped_at):
     clean_log = updates.CleanLog(spark, folder)
-    staged.play(clean_log.start, folder, None)
+    staged.play(clean_log.start, folder, stopped_at)
     everything = read_table(spark, awkward_dir, "balance_updates").distinct()
-    assert_same_rows(clean_log.read().union(clean_log.read("quarantine")), everything)
+    assert_same_rows(clean_log.log.read().union(clean_log.quarantine.read()), everything)
 
 
 def test_quarter_marks(spark, awkward_dir, staged, folder):
@@ -81,9 +82,10 @@ def test_quarter_marks(spark, awkward_dir, staged, folder):
     assert_same_rows(final, updates.stream_quarter_marks(spark, awkward_dir))
 
 
-def test_daily_quality(spark, awkward_dir, staged, folder):
+@pytest.mark.parametrize("stopped_at", ["days", "counted"])
+def test_daily_quality(spark, awkward_dir, staged, folder, stopped_at):
     quality = updates.DailyQuality(spark, folder)
-    staged.play(quality.start, folder, "days")
+    staged.play(quality.start, folder, stopped_at)
     assert_same_rows(quality.read(), updates.stream_daily_load_quality(spark, awkward_dir))
 
 
@@ -97,18 +99,21 @@ def test_workbook_intake(spark, awkward_dir, tmp_path, folder):
     job = intake.WorkbookIntake(spark, folder)
     Arrivals(spark, awkward_dir, tmp_path, "workbooks").play(job.start, folder, "quarantine")
     assert_same_rows(job.rows.read(), intake.stream_workbook_intake(spark, awkward_dir))
-    statuses = {b["file_id"]: by_hand.QuarterSheet(b).status for b in records(awkward_dir, "workbooks")}
+    books = records(awkward_dir, "workbooks")
+    statuses = {book["file_id"]: by_hand.QuarterSheet(book).status for book in books}
     refused = [(file_id, status) for file_id, status in statuses.items() if status != "loaded"]
     assert_same_rows(job.quarantine.read().select("file_id", "status"), refused)
 
 
-def test_link_alerts(spark, awkward_dir, tmp_path, folder):
+@pytest.mark.parametrize("stopped_at", ["links", "sightings"])
+def test_link_alerts(spark, awkward_dir, tmp_path, folder, stopped_at):
     watch, feeds = pages.LinkWatch(spark, folder), read_table(spark, awkward_dir, "feeds")
     arrivals = Arrivals(spark, awkward_dir, tmp_path, "page_fetches")
-    arrivals.play(lambda fetches: watch.start(fetches, feeds), folder, "links")
+    arrivals.play(lambda fetches: watch.start(fetches, feeds), folder, stopped_at)
     expected = pages.stream_new_link_alerts(spark, awkward_dir)
     assert_same_rows(watch.read(), expected)
-    assert_same_rows(watch.alerts.read().select("feed_id", "link"), expected.select("feed_id", "link"))
+    alerts = watch.alerts.read().select("feed_id", "link")
+    assert_same_rows(alerts, expected.select("feed_id", "link"))
 
 
 def lineage_by_hand(data_dir):

@@ -3,6 +3,7 @@
 import logging
 import random
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -31,7 +32,8 @@ def test_every_kind_of_cell_is_read(spark):
         '<row><c><f>1+1</f><v>2</v></c><c t="str"><f>A1</f><v>12</v></c><c><f>A2</f></c>'
         '<c t="e"><v>#N/A</v></c><c t="b"><v>1</v></c><c t="n"><v>-1E-2</v></c></row><row r="9"/>'
     )
-    blocks = read_blocks(workbooks_of(spark, xlsx({"A & B": rows, "Blank": ""}, strings)), ["file_id"])
+    content = xlsx({"A & B": rows, "Blank": ""}, strings)
+    blocks = read_blocks(workbooks_of(spark, content), ["file_id"])
     assert_same_rows(
         cells_of_blocks(blocks, []),
         [
@@ -80,9 +82,20 @@ def test_sheets_split_into_blocks_keep_their_cells(spark, awkward_dir):
     assert_same_rows(cells_of_blocks(split, ["file_id"]), cells_of_blocks(whole, ["file_id"]))
 
 
+def test_a_large_sheet_is_streamed_to_the_same_rows():
+    content = xlsx({"Quarter": usual_sheet(["2001 1st quarter", "2001 2nd quarter"])})
+    whole = read_sheets(content)
+    with mock.patch("barrelbook.sources.xlsx.WHOLE_PART_BYTES", 0):
+        assert read_sheets(content) == whole
+    assert read_sheets(content, last_row=5) == {"Quarter": whole["Quarter"][:2]}
+
+
 def test_cell_scan(spark, data_dir):
+    def text_and_number(value):
+        return (value, None) if isinstance(value, str) else (None, value)
+
     expected = [
-        (book["file_id"], name, *place, *((value, None) if isinstance(value, str) else (None, value)))
+        (book["file_id"], name, *place, *text_and_number(value))
         for book in records(data_dir, "workbooks")
         for name, cells in (by_hand.sheets_of(book["file_bytes"]) or {}).items()
         for place, value in cells.items()
@@ -178,7 +191,8 @@ def test_what_is_amiss_is_recorded_and_the_run_goes_on(spark, folder, caplog):
 def test_a_strict_run_that_fails_leaves_the_earlier_output(spark, folder):
     def run(labels, **limits):
         workbooks = workbooks_of(spark, xlsx({"Quarter": usual_sheet(["2001 1st"], labels)}))
-        return transformation.transform_workbooks(workbooks, folder, RUN_DATE, SheetChecks(**limits))
+        checks = SheetChecks(**limits)
+        return transformation.transform_workbooks(workbooks, folder, RUN_DATE, checks)
 
     run(["First"])
     publication = run(["Second"], min_rows=1, fail_run=True)

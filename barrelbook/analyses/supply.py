@@ -9,8 +9,9 @@ from barrelbook.functions import labels
 from barrelbook.functions.quantities import rounded
 from barrelbook.functions.quarters import is_quarter_key
 from barrelbook.operators.graphs import follow_rules
-from barrelbook.operators.series import SERIES, reported_figures
+from barrelbook.operators.series import reported_figures
 from barrelbook.operators.skew import lookup_join
+from barrelbook.operators.timeline import Timeline, group_total
 from barrelbook.operators.versions import FIGURE, VERSION_ORDER, never_updated, newest
 from barrelbook.sources.tables import read_table
 
@@ -36,27 +37,31 @@ def net_imports(balances: DataFrame) -> DataFrame:
     )
 
 
-def _yearly_products(balances: DataFrame) -> DataFrame:
-    return (
-        reported_figures(balances.where(labels.is_section_member()))
-        .groupBy(*SERIES, "data_year")
-        .agg(F.sum("quantity").alias("total"), F.count("*").alias("figure_count"))
-        .withColumns({"section_name": labels.section_of(), "product": labels.product_of()})
+def _members(balances: DataFrame) -> DataFrame:
+    return reported_figures(balances.where(labels.is_section_member())).withColumns(
+        {"section_name": labels.section_of(), "product": labels.product_of()}
+    )
+
+
+def _yearly_totals(members: DataFrame) -> DataFrame:
+    return members.groupBy("feed_id", "section_name", "product", "data_year").agg(
+        F.sum("quantity").alias("total"), F.count("*").alias("figure_count")
     )
 
 
 def product_shares(balances: DataFrame) -> DataFrame:
     """Each product's yearly total and its share of all the products in its section."""
-    section_year = Window.partitionBy("feed_id", "section_name", "data_year")
+    members = _members(balances)
     return (
-        _yearly_products(balances)
+        Timeline(members, ["feed_id", "section_name", "data_year"], ["product"])
+        .annotate(_yearly_totals(members), section_total=group_total("total"))
         .select(
             "feed_id",
             "section_name",
             "product",
             "data_year",
             rounded("total").alias("product_total"),
-            rounded(F.sum("total").over(section_year)).alias("section_total"),
+            rounded("section_total").alias("section_total"),
         )
         .withColumn("product_share", F.try_divide("product_total", "section_total"))
     )
@@ -71,7 +76,7 @@ def subtotals(balances: DataFrame) -> DataFrame:
         F.when(F.grouping(year) == 0, "_year").otherwise(""),
     )
     return (
-        _yearly_products(balances)
+        _yearly_totals(_members(balances))
         .groupingSets(levels, section, product, year)
         .agg(
             grain.alias("grain"),

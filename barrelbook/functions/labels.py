@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,9 +53,9 @@ def product_of(sub_category: ColumnOrName = "sub_category") -> Column:
     return F.substr(sub_category, F.instr(sub_category, "_") + 1)
 
 
-def is_in_section(sub_category: ColumnOrName = "sub_category") -> Column:
-    """Whether a sub-category is the head or a member of one of the sections."""
-    return section_of(sub_category).isin(*SECTIONS)
+def starts_with_any(sub_category: ColumnOrName, prefixes: Iterable[str]) -> Column:
+    """Whether a sub-category has one of the prefixes, as a test that reaches the file scan."""
+    return reduce(or_, [as_column(sub_category).startswith(prefix) for prefix in prefixes])
 
 
 def is_section_head(sub_category: ColumnOrName = "sub_category") -> Column:
@@ -62,4 +65,9 @@ def is_section_head(sub_category: ColumnOrName = "sub_category") -> Column:
 
 def is_section_member(sub_category: ColumnOrName = "sub_category") -> Column:
     """Whether a sub-category is a product within a section."""
-    return is_in_section(sub_category) & ~is_section_head(sub_category)
+    return starts_with_any(sub_category, [f"{section}_" for section in SECTIONS])
+
+
+def is_in_section(sub_category: ColumnOrName = "sub_category") -> Column:
+    """Whether a sub-category is the head or a member of one of the sections."""
+    return is_section_head(sub_category) | is_section_member(sub_category)

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import logging
 import sys
-from functools import reduce
-from operator import or_
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelbook.functions.labels import SECTIONS
-from barrelbook.functions.quarters import in_years
-from barrelbook.operators.series import SERIES, quantity_at, reported_figures
+from barrelbook.functions.labels import SECTIONS, starts_with_any
+from barrelbook.functions.quarters import in_years, key_of_index
+from barrelbook.operators.series import SERIES, median_of, reported_figures
 from barrelbook.session import job_folder
 from barrelbook.sources.tables import read_table
 from barrelbook.sources.versioned import VersionedTable
@@ -30,33 +29,45 @@ def forecast_year(balances: DataFrame, year: int, history_years: int = HISTORY_Y
     That evens out noise and ignores slipped decimal points. The ``baseline`` is the same quarter a
     year earlier; the ``actual`` figure, if there is one, has no part in the forecast.
     """
-    data_year, quantity, series = F.col("data_year"), F.col("quantity"), Window.partitionBy(*SERIES)
-    is_wanted = reduce(or_, [F.col("sub_category").startswith(name) for name in SECTIONS])
-    level = F.when(data_year < year, F.log(quantity))
-    carried = level + F.col("growth") * (year - data_year)
+    first, past_count = (year - history_years) * 4, history_years * 4
+    is_wanted = starts_with_any("sub_category", SECTIONS) & in_years(year - history_years, year)
+    figures = F.map_from_entries(F.collect_list(F.struct("quarter_index", "quantity")))
+    index, growth = F.col("quarter_index"), F.col("growth")
 
-    def quantity_in(wanted_year: int) -> Column:
-        return F.max(F.when(data_year == wanted_year, quantity))
+    def quantity_at(quarter_index: Column) -> Column:
+        return F.try_element_at("figures", quarter_index)
 
+    def median_over(count: int, value: Callable[[Column], Column]) -> Column:
+        return median_of(F.sort_array(F.array_compact(F.transform(_numbers(0, count), value))))
+
+    def change(n: Column) -> Column:
+        return F.log(quantity_at(first + n + 4)) - F.log(quantity_at(first + n))
+
+    def carried(n: Column) -> Column:
+        return F.log(quantity_at(index - 4 * (n + 1))) + growth * (n + 1)
+
+    forecast = F.least(F.exp(median_over(history_years, carried)), F.lit(sys.float_info.max))
     return (
-        reported_figures(balances.where(is_wanted & in_years(year - history_years, year)))
-        .withColumn("change", level - F.log(quantity_at(-4)))
-        .withColumns(
-            {
-                "growth": F.percentile("change", 0.5).over(series),
-                "recent_count": F.count(F.when(data_year >= year - 2, level)).over(series),
-            }
-        )
-        .where("recent_count = 8")
-        .groupBy(*SERIES, F.format_string(f"{year:04d}%02d", "quarter_no").alias("quarter_key"))
-        .agg(
-            F.least(F.exp(F.median(carried)), F.lit(sys.float_info.max)).alias("forecast"),
-            quantity_in(year - 1).alias("baseline"),
-            quantity_in(year).alias("actual"),
+        reported_figures(balances.where(is_wanted))
+        .groupBy(*SERIES)
+        .agg(figures.alias("figures"))
+        .where(F.forall(_numbers((year - 2) * 4, 8), lambda recent: quantity_at(recent) > 0))
+        .withColumn("growth", median_over(past_count - 4, change))
+        .withColumn("quarter_index", F.explode(_numbers(year * 4, 4)))
+        .select(
+            *SERIES,
+            key_of_index(index).alias("quarter_key"),
+            forecast.alias("forecast"),
+            quantity_at(index - 4).alias("baseline"),
+            quantity_at(index).alias("actual"),
         )
     )
 
 
+def _numbers(start: int, count: int) -> Column:
+    return F.sequence(F.lit(start), F.lit(start + count - 1))
+
+
 def held_out_errors(forecasts: DataFrame) -> dict[str, float | None]:
     """The median relative error of the forecast and of the baseline, over positive actuals."""
 

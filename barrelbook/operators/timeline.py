@@ -23,7 +23,7 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Measure:
-    """Something that a row learns from the rows before or after it in its group.
+    """Something that a row learns from the other rows of its group.
 
     ``scan`` is the window function over ``value``. ``summarise`` reduces a slice's values, given
     their order, to the one that other slices need. ``combine`` joins what a row learnt in its own
@@ -60,6 +60,17 @@ def greatest_before(value: ColumnOrName) -> Measure:
     )
 
 
+def group_total(value: ColumnOrName) -> Measure:
+    """The sum over the row's whole group."""
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return Measure(
+        value=as_column(value),
+        scan=lambda value, window: F.sum(value).over(window.rowsBetween(*whole)),
+        summarise=lambda value, _: F.sum(value),
+        combine=lambda own, all_slices: F.coalesce(all_slices, own),
+    )
+
+
 def previous_row(*columns: str) -> Measure:
     """A struct of these columns from the row just before; null for the first row."""
     return Measure(

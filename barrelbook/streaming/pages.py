@@ -15,7 +15,7 @@ from barrelbook.operators.skew import lookup_join
 from barrelbook.operators.timeline import Timeline, greatest_before
 from barrelbook.operators.versions import replacing_rows
 from barrelbook.session import checkpointed, job_folder
-from barrelbook.sources.tables import no_rows, read_table, stream_table
+from barrelbook.sources.tables import no_rows, on_every_core, read_table, stream_table
 from barrelbook.sources.versioned import FeedTable, Partitioning, VersionedTable
 from barrelbook.streaming import runner
 
@@ -61,8 +61,8 @@ class LinkWatch:
         return self.links.read().drop(self.links.partitioning.column)
 
     def _record(self, settings: DataFrame, pages: DataFrame, batch_no: int) -> None:
-        sightings = with_leading_link(lookup_join(pages, settings, "feed_id", ["fetch_id"]))
-        self.sightings.add(sightings, batch_no, partial(self._announce, batch_no))
+        configured = lookup_join(on_every_core(pages), settings, "feed_id", ["fetch_id"])
+        self.sightings.add(with_leading_link(configured), batch_no, partial(self._announce, batch_no))
 
     def _announce(self, batch_no: int, sightings: DataFrame) -> None:
         seen = sightings.where(F.isnotnull("link")).select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barrelbook.functions.dates import month_of
+from barrelbook.operators.versions import newest
 from barrelbook.sources.versioned import Combine, Partitioning, VersionedTable
 
 LAST_BATCH = "last_batch"
@@ -74,11 +75,12 @@ class FirstArrivals:
         """
         if holds_batch(self.table, batch_no):
             return
-        fresh, base = batch.dropDuplicates([self.id_column]), self.table.current()
+        base, columns = self.table.current(), self.table.opening.columns
+        fresh = newest(batch.select(columns), [self.id_column], order=[])
         if base.number:
             earlier = self.table.read(base, self.table.partitions_of(batch))
             fresh = fresh.join(earlier, self.id_column, "anti")
-        draft = self.table.draft(fresh.select(self.table.opening.columns), rebalance=False)
+        draft = self.table.draft(fresh.select(columns), rebalance=False)
         if pass_on:
             pass_on(self.table.read(draft))
         self.table.commit(draft, replacing=(), notes={LAST_BATCH: batch_no})

@@ -18,7 +18,7 @@ from barrelbook.operators.versions import (
     never_updated,
     newest,
 )
-from barrelbook.session import job_folder
+from barrelbook.session import checkpointed, job_folder
 from barrelbook.sources.tables import read_table
 from barrelbook.sources.versioned import VersionedTable
 
@@ -49,6 +49,8 @@ def value_history(updates: DataFrame) -> DataFrame:
     changes = timeline.annotate(published, before=previous_row("quantity")).where(
         F.isnull("before") | ~F.equal_null("quantity", "before.quantity")
     )
+    if timeline.is_sliced:
+        changes = checkpointed(changes)
     versions = timeline.annotate(changes, version_no=ordinal(), after=next_row("published_at"))
     return versions.select(
         *FIGURE,

@@ -7,6 +7,7 @@ is salted here.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -23,7 +24,6 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 
 SAMPLE_ROWS = 50_000
 _HITS_IF_CROWDED = 8
-_SALTS = 512
 
 
 def sample_crowded_groups(rows: DataFrame, keys: Sequence[str], *details: Column) -> list[Row]:
@@ -72,10 +72,14 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    crowded = {row.key_hash for row in sample_crowded_groups(rows, keys)}
-    if not crowded:
+    # A crowded key gets one salt for each of its sampled rows, so all shares are about as large.
+    hits = dict(Counter(row.key_hash for row in sample_crowded_groups(rows, keys)).most_common())
+    if not hits:
         return rows.join(lookup, keys, how)
-    salts = F.when(F.xxhash64(*keys).isin(crowded), _SALTS).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    key_hash = F.xxhash64(*keys)
+    salts_by_key = F.map_from_arrays(F.lit(list(hits)), F.lit(list(hits.values())))
+    salts = F.when(key_hash.isin(*hits), salts_by_key[key_hash]).otherwise(1)
+    # Exact copies agree in every column; only the task that read them tells them apart.
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

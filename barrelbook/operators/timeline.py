@@ -102,13 +102,13 @@ class Timeline:
         self.keys, self.order = list(keys), list(order)
         place = F.struct(F.xxhash64(*keys).alias("key_hash"), *order)
         sample = sample_crowded_groups(rows, keys, F.to_json(place, _EXACT_TIMES).alias("place"))
-        self._slice_no = None
-        if sample:
+        self.is_sliced = bool(sample)
+        if self.is_sliced:
             places = F.lit("[" + ",".join(sorted({row.place for row in sample})) + "]")
             place_type = rows.select(place).schema[0].dataType
             cuts = F.sort_array(F.from_json(places, ArrayType(place_type), _EXACT_TIMES))
-            is_crowded = F.xxhash64(*keys).isin({row.key_hash for row in sample})
-            self._slice_no = F.when(is_crowded, _count_up_to(cuts, len(sample), place))
+            self._is_crowded = F.xxhash64(*keys).isin({row.key_hash for row in sample})
+            self._slice_no = _count_up_to(cuts, len(sample), place)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Rows that are to be reduced within their groups before they are annotated.
@@ -116,12 +116,12 @@ class Timeline:
         If no group is crowded they are shuffled by group now, and that one shuffle serves both
         steps. Otherwise they are left for each step to spread by its own, finer keys.
         """
-        return rows.repartition(*self.keys) if self._slice_no is None else rows
+        return rows if self.is_sliced else rows.repartition(*self.keys)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure. No two rows of a group may tie in the order."""
-        if self._slice_no is not None:
-            return self._annotate_slices(rows.withColumn("_slice", self._slice_no), measures)
+        if self.is_sliced:
+            return self._annotate_slices(rows, measures)
         group = Window.partitionBy(*self.keys).orderBy(*self.order)
         return rows.withColumns(
             {name: m.combine(m.scan(m.value, group), F.lit(None)) for name, m in measures.items()}
@@ -133,7 +133,8 @@ class Timeline:
         across_slices = Window.partitionBy(*self.keys).orderBy("_slice")
         order = F.struct(*self.order)
         summaries = (
-            rows.where(F.isnotnull("_slice"))
+            rows.where(self._is_crowded)
+            .withColumn("_slice", self._slice_no)
             .groupBy(*slice_keys)
             .agg(*[m.summarise(m.value, order).alias(name) for name, m in measures.items()])
         )
@@ -144,7 +145,8 @@ class Timeline:
             name: m.combine(m.scan(m.value, within_slice), F.col(name))
             for name, m in measures.items()
         }
-        joined = rows.fillna({"_slice": -1}).join(carried, slice_keys, "left")
+        sliced = rows.withColumn("_slice", F.when(self._is_crowded, self._slice_no).otherwise(0))
+        joined = sliced.join(carried.hint("shuffle_hash"), slice_keys, "left")
         return joined.withColumns(combined).drop("_slice")
 
 
@@ -152,7 +154,12 @@ def _count_up_to(cuts: Column, most_cuts: int, place: Column) -> Column:
     """How many of the sorted cuts lie at or before a place, by binary search."""
     steps = F.lit([2**power for power in reversed(range(most_cuts.bit_length()))])
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, count + step) <= place, count + step).otherwise(count)
+    def search(sought: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            is_reached = F.try_element_at(cuts, count + step) <= sought
+            return F.when(is_reached, count + step).otherwise(count)
 
-    return F.aggregate(steps, F.lit(0), advance)
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # As the element of an array, the place is worked out once rather than in every step.
+    return F.get(F.transform(F.array(place), search), 0)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelbook.operators.sheets import (
-    FILE_COLUMNS,
     LOADED,
     file_summaries,
     open_quarter_sheets,
@@ -83,7 +82,8 @@ class Backfill:
         return self.ledger.read()
 
     def _load_batch(self, files: DataFrame, run_date: date) -> None:
-        batch_no = self.ledger.current().number + 1
+        ledger = self.ledger.current()
+        batch_no = ledger.number + 1
 
         def store(table: VersionedTable, rows: DataFrame, rebalance: bool) -> None:
             draft = table.draft(rows.withColumn("batch_no", F.lit(batch_no)), rebalance)
@@ -96,7 +96,7 @@ class Backfill:
                 lambda: store(self.history, tidy_sheets(sheets, run_date), rebalance=False),
                 lambda: store(self.quarantine, refused_files(sheets), rebalance=True),
             )
-        self.ledger.commit(entries, replacing=())
+        self.ledger.commit(entries, replacing=(), based_on=ledger)
 
 
 def ledger_entries(sheets: DataFrame) -> DataFrame:

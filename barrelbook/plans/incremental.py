@@ -31,8 +31,12 @@ class IncrementalLoad:
         self.marks = VersionedTable(spark, f"{folder}/marks")
 
     def append(self, updates: DataFrame) -> DataFrame:
-        """Append the figures beyond each feed's mark; returns them with its old and new mark."""
-        old_marks = self._marks_of(self.figures.current())
+        """Append the figures beyond each feed's mark; returns them with its old and new mark.
+
+        Raises ``WriteConflict``, and appends nothing, if another run got to the same feeds first.
+        """
+        base = self.figures.current()
+        old_marks = self._marks_of(base)
         beyond = lookup_join(updates, old_marks, "feed_id", ["update_id"], "left").where(
             F.isnull("mark") | (F.col("quarter_key") > F.col("mark"))
         )
@@ -40,7 +44,8 @@ class IncrementalLoad:
         _, draft = run_together(
             updates.sparkSession, self.figures.create, lambda: self.figures.draft(new_rows)
         )
-        version = self.figures.commit(draft, replacing=())
+        opened = self.figures.version(max(base.number, 1))
+        self.figures.commit(draft, replacing=(), based_on=opened)
 
         appended = self.figures.read(draft).select(*BALANCE_COLUMNS)
         marks = (
@@ -48,7 +53,7 @@ class IncrementalLoad:
             .join(high_water_marks(appended), "feed_id", "full")
             .withColumn("mark", F.coalesce("mark", "old_mark"))
         )
-        marks = self.marks.overwrite(marks, notes={"table_version": version.number})
+        marks = self.marks.overwrite(marks, notes={"table_version": opened.number + 1})
         marks = marks.withColumnRenamed("mark", "new_mark")
         return lookup_join(appended, marks, "feed_id", ["sub_category", "quarter_key"])
 

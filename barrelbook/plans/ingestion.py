@@ -70,7 +70,7 @@ class Landing:
             F.col("stored_path").alias("path"),
             F.lit(marks.number + 1).alias("version_no"),
         )
-        self.marks.commit(self.marks.draft(rows), replacing=())
+        self.marks.commit(self.marks.draft(rows), replacing=(), based_on=marks)
 
     def files_landed(self, after_version: int, up_to: Version) -> DataFrame:
         """Each feed's newest file, with its bytes, of those landed between two states of marks."""

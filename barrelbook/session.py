@@ -99,7 +99,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work that is slow for its bytes, such as unpacking files.
 
-    Left to itself, Spark sizes tasks by bytes and would leave most cores idle.
+    Left to itself, Spark sizes tasks by bytes and would leave most cores idle. This follows the
+    session's shuffle partitions, from one to four tasks for each core.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores), 4 * cores)

@@ -19,9 +19,9 @@ class Store:
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(root).toString()
 
-    def is_folder(self, name: str) -> bool:
-        """Whether the name exists and is a folder."""
-        return self._fs.isDirectory(self._path(name))
+    def is_file(self, name: str) -> bool:
+        """Whether the name exists and is not a folder."""
+        return self._fs.isFile(self._path(name))
 
     def names(self, pattern: str) -> list[str]:
         """The last parts of the paths that match a glob pattern."""

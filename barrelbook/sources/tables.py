@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barrelbook.sources.store import Store
 
+BATCH_BYTES_PER_CORE = 256 << 20
+
 BALANCE_COLUMNS = (
     "feed_id",
     "category",
@@ -66,19 +68,21 @@ def on_every_core(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream of the Parquet files that arrive in it."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream of the Parquet files that arrive in it.
+
+    A backlog comes in batches of a size that the cluster works off in minutes, so a stop loses
+    little.
+    """
     path = f"{data_dir}/{name}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    # By default Spark passes over files that arrive with a week-old modification time.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+        # By default Spark passes over files that arrive with a week-old modification time.
+        maxFileAge="36500d",
+    )
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
-    is_folder = Store(spark, data_dir).is_folder(f"{name}.parquet")
-    return reader.parquet(path if is_folder else f"{data_dir}/{{{name}.parquet}}")
+    is_file = Store(spark, data_dir).is_file(f"{name}.parquet")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if is_file else path)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -23,6 +23,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barrelbook.session import task_count
 from barrelbook.sources.store import Store
 from barrelbook.sources.tables import no_rows
 
@@ -31,6 +32,8 @@ log = logging.getLogger(__name__)
 FEED_BUCKETS_SETTING = "spark.barrelbook.feedBuckets"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WRITERS_PER_PARTITION = 4
+# Spark packs shuffled pieces into even tasks. With too few, large partitions would share a piece.
+FEWEST_SHUFFLE_PIECES = 200
 
 Notes = Mapping[str, Any]
 Folders = Mapping[str, list[str]]
@@ -69,10 +72,10 @@ class Partitioning:
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """Rows that have the partition column, arranged for writing."""
-        if self.spread_by is None:
-            return rows.hint("rebalance", self.column)
-        salt = F.pmod(F.hash(self.spread_by), F.lit(WRITERS_PER_PARTITION))
-        return rows.withColumn("_salt", salt).hint("rebalance", self.column, "_salt").drop("_salt")
+        salt = F.pmod(F.hash(self.spread_by or self.column), F.lit(WRITERS_PER_PARTITION))
+        pieces = max(task_count(rows.sparkSession), FEWEST_SHUFFLE_PIECES)
+        salted = rows.withColumn("_salt", salt)
+        return salted.hint("rebalance", pieces, self.column, "_salt").drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -164,20 +167,22 @@ class VersionedTable:
     ) -> Version:
         """Show a draft to readers in place of the partitions in ``replacing`` (default: all).
 
-        Raises ``WriteConflict`` if those partitions have changed since ``based_on``.
+        Raises ``WriteConflict`` if those, or the draft's own, have changed since ``based_on``.
         """
 
-        def replaced(version: Version) -> Folders:
-            return {p: f for p, f in version.folders.items() if replacing is None or p in replacing}
+        def stays(partition: str) -> bool:
+            return replacing is not None and partition not in replacing
+
+        def affected(version: Version) -> Folders:
+            return {p: f for p, f in version.folders.items() if p in draft.folders or not stays(p)}
 
         while True:
             latest = self.current()
-            outgoing = replaced(latest)
-            if based_on is not None and outgoing != replaced(based_on):
+            if based_on is not None and affected(latest) != affected(based_on):
                 raise WriteConflict(f"{self.store.uri} changed after version {based_on.number}.")
             if any(latest.notes.get(key, own) != own for key, own in self.fixed_notes.items()):
                 raise ValueError(f"{self.store.uri} was not laid out with {self.fixed_notes}.")
-            folders = {p: f for p, f in latest.folders.items() if p not in outgoing}
+            folders = {p: f for p, f in latest.folders.items() if stays(p)}
             for partition, names in draft.folders.items():
                 folders[partition] = [*folders.get(partition, ()), *names]
             all_notes = {**latest.notes, **self.fixed_notes, **(notes or {})}

@@ -62,7 +62,8 @@ class LinkWatch:
 
     def _record(self, settings: DataFrame, pages: DataFrame, batch_no: int) -> None:
         configured = lookup_join(on_every_core(pages), settings, "feed_id", ["fetch_id"])
-        self.sightings.add(with_leading_link(configured), batch_no, partial(self._announce, batch_no))
+        sightings = with_leading_link(configured)
+        self.sightings.add(sightings, batch_no, partial(self._announce, batch_no))
 
     def _announce(self, batch_no: int, sightings: DataFrame) -> None:
         seen = sightings.where(F.isnotnull("link")).select(

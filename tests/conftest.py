@@ -6,17 +6,22 @@ import os
 
 import pytest
 
-from barrelbook.operators.skew import BROADCAST_BYTES_SETTING, CROWDED_ROWS_SETTING
 from barrelbook.session import SHARED_FOLDER_SETTING, build_session
 from tests import awkward_data
-from tests.support import session_settings
+from tests.support import AS_IF_HUGE, DATA_SETS, session_settings
+
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny jobs are over before the optimizing compiler could help them.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    session = build_session("local[*]", SETTINGS)
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")
@@ -45,7 +50,7 @@ def empty_dir(spark, tmp_path_factory):
     return folder
 
 
-@pytest.fixture(params=["sample", "awkward", "awkward as if huge", "empty"])
+@pytest.fixture(params=DATA_SETS)
 def data_dir(request):
     """Each data set in turn."""
     if request.param.endswith("as if huge"):
@@ -61,11 +66,6 @@ def folder(tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small data take the ways meant for large data: no broadcasts, and split groups."""
-    settings = {
-        BROADCAST_BYTES_SETTING: "0",
-        CROWDED_ROWS_SETTING: "8",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    """Make small data take the ways meant for large data."""
+    with session_settings(spark, AS_IF_HUGE):
         yield

@@ -20,9 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barrelbook.operators.skew import BROADCAST_BYTES_SETTING, CROWDED_ROWS_SETTING
 from barrelbook.sources.tables import SCHEMAS
 from barrelbook.sources.versioned import VersionedTable
 
+DATA_SETS = ("sample", "awkward", "awkward as if huge", "empty")
+# These make small data take the ways meant for large data: no broadcasts, and split groups.
+AS_IF_HUGE = {
+    BROADCAST_BYTES_SETTING: "0",
+    CROWDED_ROWS_SETTING: "8",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 NAN = math.nan
 USUAL_LABELS = (
     "Indigenous production",

@@ -12,7 +12,7 @@ from barrelbook.plans import merging
 from barrelbook.plans.incremental import IncrementalLoad, restate_ranges
 from barrelbook.plans.merging import LongTable
 from barrelbook.sources.tables import BALANCE_COLUMNS, read_table
-from barrelbook.sources.versioned import VersionedTable
+from barrelbook.sources.versioned import VersionedTable, WriteConflict
 from tests.support import (
     NAN,
     assert_same_rows,
@@ -157,6 +157,16 @@ def test_new_quarters_are_appended_once_despite_a_stop(spark, folder):
     assert tuples(load.marks.read().select("feed_id", "mark")) == [(1, "200604"), (2, "199901")]
 
 
+def test_overlapping_incremental_runs_double_nothing(spark, folder):
+    stored = frame(spark, "balances", [balance(1, "A", "200602", 1.0)])
+    staged = frame(spark, "balance_updates", [update(1, 1, "A", "200603", 2.0)])
+    load, rival = (IncrementalLoad(spark, folder, stored) for _ in range(2))
+    with mock.patch.object(load.figures, "create", lambda: rival.append(staged)):
+        with pytest.raises(WriteConflict):
+            load.append(staged)
+    assert tuples(load.figures.read().select("quantity")) == [(1.0,), (2.0,)]
+
+
 def test_restating_can_be_stopped_and_repeated(spark, folder, balances, updates):
     restated = tuples(restate_ranges(balances, updates, folder))
     with stopping_before_commit(folder):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from barrelbook.plans.merging import LongTable
 from barrelbook.sources.tables import read_table, stream_table
@@ -59,6 +60,11 @@ def staged(spark, awkward_dir, tmp_path):
     return Arrivals(spark, awkward_dir, tmp_path, "balance_updates")
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path), "balance_updates")
+
+
 def test_merged_table(spark, awkward_dir, staged, folder):
     table = LongTable(spark, folder, read_table(spark, awkward_dir, "balances"))
     staged.play(lambda rows: updates.start_merging(rows, table), folder, "figures")

@@ -60,20 +60,21 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     how: str = "inner",
 ) -> DataFrame:
     """Join many ``rows`` to the few ``lookup`` rows of their key: inner, left, semi or anti.
 
     A small lookup is broadcast. Otherwise the rows of crowded keys are spread over many tasks by
-    the columns ``spread_by``, and only those keys' lookup rows are repeated. Measuring and sampling
-    run the inputs once more, so store them first if they are costly.
+    the columns ``spread_by``, and only those keys' lookup rows are repeated; leave it out if no key
+    repeats. Measuring and sampling run the inputs once more, so store them first if that is costly.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    sample = sample_crowded_groups(rows, keys) if spread_by else []
     # A crowded key gets one salt for each of its sampled rows, so all shares are about as large.
-    hits = dict(Counter(row.key_hash for row in sample_crowded_groups(rows, keys)).most_common())
+    hits = dict(Counter(row.key_hash for row in sample).most_common())
     if not hits:
         return rows.join(lookup, keys, how)
     key_hash = F.xxhash64(*keys)

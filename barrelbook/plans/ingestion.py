@@ -11,8 +11,9 @@ from barrelbook.functions.markup import link_file_name
 from barrelbook.functions.quarters import configured_mark
 from barrelbook.operators.pages import FETCH_ORDER, is_success, with_leading_link
 from barrelbook.operators.sheets import FILE_ORDER, open_quarter_sheets
+from barrelbook.operators.skew import lookup_join
 from barrelbook.operators.versions import newest
-from barrelbook.session import job_folder, task_count
+from barrelbook.session import checkpointed, job_folder, task_count
 from barrelbook.sources.files import read_files, write_files
 from barrelbook.sources.tables import no_rows, read_table
 from barrelbook.sources.versioned import Version, VersionedTable
@@ -80,32 +81,36 @@ class Landing:
         return read_files(newest(by_feed, ["feed_id"], ["mark"]), self.files_folder)
 
 
+def follow_links(feeds: DataFrame, fetches: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Each feed with what its latest page says, and the ``file_id`` that the page's link leads to.
+
+    Fetches and files are reduced to one row for a feed or address before any join, so a busy feed
+    weighs no more than a quiet one. No file's content is read.
+    """
+    pages = feeds.repartition(task_count(feeds.sparkSession), "feed_id").join(
+        newest(fetches, ["feed_id"], FETCH_ORDER), "feed_id", "left"
+    )
+    address = ["feed_id", "link"]
+    files = workbooks.select("feed_id", F.col("url").alias("link"), *FILE_ORDER)
+    return with_leading_link(pages).join(newest(files, address, FILE_ORDER), address, "left")
+
+
 def inspect_releases(
     feeds: DataFrame, fetches: DataFrame, workbooks: DataFrame, marks: DataFrame
 ) -> DataFrame:
     """One row for each feed: its ``outcome``, and a ``path`` if its workbook is to be landed.
 
-    Fetches, files and marks are each reduced to one row for a feed or address before any join, so
-    a busy feed weighs no more than a quiet one, and only the linked workbooks are opened.
+    Only the linked workbooks are opened, and only as far as their header row.
     """
-    # Both repartitions are shuffles that the joins need anyway; they only fix the number of tasks.
-    tasks = task_count(feeds.sparkSession)
-    last_fetches = newest(fetches, ["feed_id"], FETCH_ORDER)
     stored_marks = marks.groupBy("feed_id").agg(F.max("mark").alias("stored_mark"))
-    pages = (
-        feeds.repartition(tasks, "feed_id")
+    links = checkpointed(
+        follow_links(feeds, fetches, workbooks)
         .join(stored_marks, "feed_id", "left")
-        .join(last_fetches, "feed_id", "left")
-    )
-
-    addresses = workbooks.select("feed_id", F.col("url").alias("link"), *FILE_ORDER)
-    linked = (
-        with_leading_link(pages)
-        .join(newest(addresses, ["feed_id", "link"], FILE_ORDER), ["feed_id", "link"], "left")
-        .repartition(tasks, "feed_id", "file_id")
-        .join(workbooks.drop("url", "modified_at"), ["feed_id", "file_id"], "left")
         .withColumn("mark", F.greatest(configured_mark("latest_quarter"), "stored_mark"))
     )
+    file = ["feed_id", "file_id"]
+    contents = lookup_join(workbooks, links.select(file), file, how="semi")
+    linked = links.repartition(task_count(feeds.sparkSession), *file).join(contents, file, "left")
     kept = ["feed_id", "link", "file_id", "file_name", "file_bytes"]
     sheets = open_quarter_sheets(
         linked, [*kept, "status_code", "has_term", "mark", "save_path"], with_rows=False

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +12,7 @@ from barrelbook.operators.timeline import Timeline, ordinal
 from barrelbook.operators.versions import FIGURE, newest, replacing_rows
 from barrelbook.session import job_folder, run_together
 from barrelbook.sources.tables import read_table
-from barrelbook.sources.versioned import (
-    AVRO,
-    ORC,
-    PARQUET,
-    FeedTable,
-    FileFormat,
-    Partitioning,
-    VersionedTable,
-)
+from barrelbook.sources.versioned import AVRO, ORC, FeedTable, Partitioning, VersionedTable
 
 CURRENT, ARCHIVE = "current", "archive"
 
@@ -45,9 +36,8 @@ class WorkbookLayers:
                 return
             contenders = arrivals.unionByName(self.table.read(base, [CURRENT]).drop("layer"))
         winners = newest(contenders.select("feed_id", *FILE_ORDER), ["feed_id"], FILE_ORDER)
-        layered = contenders.join(
-            winners.select("file_id", F.lit(CURRENT).alias("layer")), "file_id", "left"
-        ).fillna({"layer": ARCHIVE})
+        current = winners.select("file_id", F.lit(CURRENT).alias("layer"))
+        layered = lookup_join(contenders, current, "file_id", how="left").fillna({"layer": ARCHIVE})
         draft = self.table.draft(layered, rebalance=False)
         self.table.commit(draft, replacing=[CURRENT], based_on=base)
 
@@ -63,11 +53,11 @@ class WorkbookLayers:
 
 
 class RawLayer:
-    """Untouched cells with a folder for each day of ingestion, as Avro where Spark has it."""
+    """Untouched cells as Avro, with a folder for each day of ingestion."""
 
     def __init__(self, spark: SparkSession, folder: str):
         by_day = Partitioning("ingest_date", F.col("ingest_date"))
-        self.table = VersionedTable(spark, folder, by_day, _raw_format(spark))
+        self.table = VersionedTable(spark, folder, by_day, AVRO)
 
     def load(self, files: DataFrame, cells: DataFrame) -> None:
         """Replace the days on which these cells' files came in; unknown files have a null day."""
@@ -90,14 +80,6 @@ class RawLayer:
         )
 
 
-def _raw_format(spark: SparkSession) -> FileFormat:
-    try:
-        spark.read.load([], AVRO.name, "probe int")
-    except AnalysisException:
-        return PARQUET
-    return AVRO
-
-
 class CuratedLayer:
     """The long table as ORC with a folder for each year, so time ranges read only their years."""
 

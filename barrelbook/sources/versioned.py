@@ -55,7 +55,8 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 ORC = FileFormat("orc")
-AVRO = FileFormat("avro")
+# Spark has this source built in, but knows it as "avro" only with an extra module.
+AVRO = FileFormat("org.apache.spark.sql.avro.AvroFileFormat")
 
 
 @dataclass(frozen=True)

@@ -238,10 +238,11 @@ def test_quantiles_are_close_in_rank(spark, data_dir):
 
 def check_busiest(estimated, counts: Counter):
     found = {feed_id: (rows, total) for feed_id, rows, total in estimated.collect()}
-    shares = {feed_id: count / counts.total() for feed_id, count in counts.items()}
+    all_rows = counts.total()
+    shares = {feed_id: count / all_rows for feed_id, count in counts.items()}
     assert all(feed_id in found for feed_id, share in shares.items() if share >= 0.02)
     for feed_id, (rows, total) in found.items():
-        assert total == counts.total() and shares[feed_id] >= 0.01
+        assert total == all_rows and shares[feed_id] >= 0.01
         assert abs(rows - counts[feed_id]) <= 0.005 * total
 
 

@@ -155,6 +155,7 @@ def test_reloading_a_day_of_raw_cells_replaces_only_that_day(spark, folder):
     files = frame(spark, "scanned_files", [(n, 7, "a.xlsx", day(n)) for n in (1, 2)])
     raw = RawLayer(spark, folder)
     raw.load(files, cells(" old ", 1, 2, 3))
+    assert len(files_below(folder, "*.avro")) == 3
     raw.load(files, cells("new", 2))
     assert tuples(raw.table.read().select("scan_id", "cell_text", "feed_id", "ingest_date")) == [
         (1, " old ", 7, date(2008, 1, 2)),

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key owns a large share of the rows.
+"""Joins and groupings that hold up when one key owns a large share of the rows.
 
 Spark's adaptive skew handling steps aside when one side of a join is an aggregate, or when a later
 step relies on the join's partitioning. Both are usual for "look up each row's feed", so that join
@@ -45,6 +45,15 @@ def sample_crowded_groups(rows: DataFrame, keys: Sequence[str], *details: Column
     )
 
 
+def gathered_unless_crowded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows that are to be reduced in several steps within the groups of ``keys``.
+
+    If no group is crowded they are shuffled by group now, and that one shuffle serves all steps.
+    Otherwise they are left for each step to shrink and spread by its own, finer keys.
+    """
+    return rows if sample_crowded_groups(rows, keys) else rows.repartition(*keys)
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether a frame of plain columns is measured to be small enough to send to every executor."""
     limit = lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))

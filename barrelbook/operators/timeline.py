@@ -111,11 +111,7 @@ class Timeline:
             self._slice_no = _count_up_to(cuts, len(sample), place)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows that are to be reduced within their groups before they are annotated.
-
-        If no group is crowded they are shuffled by group now, and that one shuffle serves both
-        steps. Otherwise they are left for each step to spread by its own, finer keys.
-        """
+        """The same as ``gathered_unless_crowded``, from the sample that is already drawn."""
         return rows if self.is_sliced else rows.repartition(*self.keys)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:

@@ -38,7 +38,7 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def winning_updates(updates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each figure's newest usable update, separately for each value of the columns ``per``."""
     usable = updates.where(has_usable_key()).select(*per, *FIGURE, *VERSION_ORDER, *FIGURE_VALUES)
-    return newest(usable, [*per, *FIGURE], VERSION_ORDER)
+    return newest(usable, [*FIGURE, *per], VERSION_ORDER)
 
 
 def never_updated(balances: DataFrame) -> DataFrame:

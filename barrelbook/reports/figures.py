@@ -10,6 +10,7 @@ from barrelbook.functions.quantities import nan_to_null, rounded
 from barrelbook.functions.quarters import key_of_index
 from barrelbook.operators.cells import years_with_quarters
 from barrelbook.operators.series import SERIES, in_time_order, median_of, reported_figures
+from barrelbook.operators.skew import gathered_unless_crowded
 from barrelbook.operators.versions import FIGURE
 from barrelbook.sources.tables import read_table
 
@@ -29,7 +30,8 @@ def duplicate_keys(updates: DataFrame) -> DataFrame:
         .otherwise("conflicting")
     )
     return (
-        updates.groupBy(*FIGURE, nan_to_null().alias("value"))
+        gathered_unless_crowded(updates, FIGURE)
+        .groupBy(*FIGURE, nan_to_null().alias("value"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("update_id").alias("update_count"))
         .groupBy(*FIGURE)
         .agg(

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -31,7 +32,8 @@ log = logging.getLogger(__name__)
 
 FEED_BUCKETS_SETTING = "spark.barrelbook.feedBuckets"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-WRITERS_PER_PARTITION = 4
+# A task writes straight to this many partitions. For more, a shuffle costs less than small files.
+FEW_PARTITIONS = 8
 # Spark packs shuffled pieces into even tasks. With too few, large partitions would share a piece.
 FEWEST_SHUFFLE_PIECES = 200
 
@@ -63,20 +65,12 @@ AVRO = FileFormat("org.apache.spark.sql.avro.AvroFileFormat")
 class Partitioning:
     """The ``column`` that names a table's folders, and its ``value``: a number, date or plain text.
 
-    Spark gives a partition as few files as its size allows, and many writers if it is large. With
-    ``spread_by``, each partition is salted by that column beforehand.
+    ``count`` is how many different values there can be, if that is known.
     """
 
     column: str
     value: Column
-    spread_by: str | None = None
-
-    def rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Rows that have the partition column, arranged for writing."""
-        salt = F.pmod(F.hash(self.spread_by or self.column), F.lit(WRITERS_PER_PARTITION))
-        pieces = max(task_count(rows.sparkSession), FEWEST_SHUFFLE_PIECES)
-        salted = rows.withColumn("_salt", salt)
-        return salted.hint("rebalance", pieces, self.column, "_salt").drop("_salt")
+    count: float = math.inf
 
 
 @dataclass(frozen=True)
@@ -145,13 +139,16 @@ class VersionedTable:
     def draft(self, rows: DataFrame, rebalance: bool = True) -> Draft:
         """Write rows without showing them to readers.
 
-        Turn ``rebalance`` off to spare a shuffle if each task holds rows of only a few partitions.
+        Rebalancing gives a partition as few files as its size allows, and many tasks if it is
+        large. Turn it off to spare that shuffle if each task holds rows of only a few partitions.
         """
         root, column = f"write=w{uuid.uuid4().hex}", None
         if self.partitioning:
             column = self.partitioning.column
             rows = rows.withColumn(column, self.partitioning.value)
-            rows = self.partitioning.rebalanced(rows) if rebalance else rows
+            if rebalance and self.partitioning.count > FEW_PARTITIONS:
+                pieces = max(task_count(self.spark), FEWEST_SHUFFLE_PIECES)
+                rows = rows.hint("rebalance", pieces, column)
         writer = rows.write.options(**self.file_format.write_options)
         writer.save(f"{self.store.uri}/{root}", self.file_format.name, partitionBy=column)
         if not column:
@@ -239,7 +236,8 @@ class VersionedTable:
                     return base
             is_new = not base.number and self.opening is None
             stored = changes.limit(0) if is_new else self.read(base, touched)
-            draft = self.draft(combine(stored.drop(self.partitioning.column), changes))
+            merged = combine(stored.drop(self.partitioning.column), changes)
+            draft = self.draft(merged, rebalance=touched is None or len(touched) > FEW_PARTITIONS)
             if before_commit:
                 before_commit(self.read(draft))
             try:
@@ -271,16 +269,10 @@ class FeedTable(VersionedTable):
     set, and otherwise one for each core of the cluster.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        opening: DataFrame | None = None,
-        spread_by: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, opening: DataFrame | None = None):
         super().__init__(spark, path, opening=opening)
         wanted = spark.conf.get(FEED_BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism
         buckets = self.current().notes.get("feed_buckets", int(wanted))
         bucket = F.pmod(F.xxhash64("feed_id"), F.lit(buckets))
-        self.partitioning = Partitioning("feed_bucket", bucket, spread_by)
+        self.partitioning = Partitioning("feed_bucket", bucket, buckets)
         self.fixed_notes = {"feed_buckets": buckets}

@@ -22,13 +22,14 @@ from pyspark.sql.types import StructType
 
 from barrelbook.operators.skew import BROADCAST_BYTES_SETTING, CROWDED_ROWS_SETTING
 from barrelbook.sources.tables import SCHEMAS
-from barrelbook.sources.versioned import VersionedTable
+from barrelbook.sources.versioned import FEED_BUCKETS_SETTING, VersionedTable
 
 DATA_SETS = ("sample", "awkward", "awkward as if huge", "empty")
-# These make small data take the ways meant for large data: no broadcasts, and split groups.
+# These make small data take the ways of large data: no broadcasts, split groups, many buckets.
 AS_IF_HUGE = {
     BROADCAST_BYTES_SETTING: "0",
     CROWDED_ROWS_SETTING: "8",
+    FEED_BUCKETS_SETTING: "64",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

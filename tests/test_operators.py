@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from barrelbook.operators import timeline
 from barrelbook.operators.graphs import connected_components, follow_rules
-from barrelbook.operators.skew import CROWDED_ROWS_SETTING, lookup_join
+from barrelbook.operators.skew import CROWDED_ROWS_SETTING, gathered_unless_crowded, lookup_join
 from barrelbook.operators.spelling import join_within_distance
-from tests.by_hand import edit_distance
+from tests.by_hand import edit_distance, total
 from tests.support import assert_same_rows, day, frame, physical_plan, session_settings
 
 MANY_TASKS = {
@@ -50,7 +50,8 @@ def test_a_timeline_gives_the_same_however_it_is_cut(spark, crowded_rows):
         neighbours = [None, *((row[3],) for row in group), None]
         for place, row in enumerate(group):
             top = max((r[3] for r in group[:place] if r[3] is not None), default=None)
-            expected.append((*row, place + 1, top, neighbours[place], neighbours[place + 2]))
+            around = (neighbours[place], neighbours[place + 2])
+            expected.append((*row, place + 1, top, *around, total(r[3] for r in group)))
 
     events = frame(spark, "key string, at timestamp_ntz, id int, value int", rows).repartition(5)
     with session_settings(spark, {CROWDED_ROWS_SETTING: str(crowded_rows)}):
@@ -60,6 +61,7 @@ def test_a_timeline_gives_the_same_however_it_is_cut(spark, crowded_rows):
             top=timeline.greatest_before("value"),
             before=timeline.previous_row("value"),
             after=timeline.next_row("value"),
+            total=timeline.group_total("value"),
         )
     assert ("_slice" in physical_plan(annotated)) == (crowded_rows < len(rows))
     assert sorted(annotated.collect()) == expected
@@ -82,6 +84,20 @@ def test_a_lookup_join_spreads_a_crowded_key(spark, as_if_huge):
     assert_same_rows(joined, rows.join(lookup, "key", "left"))
 
 
+def test_a_lookup_join_spreads_exact_copies(spark, as_if_huge):
+    rows = spark.range(60_000, numPartitions=24).selectExpr("IF(id % 3 = 0, 0, id) AS id")
+    with session_settings(spark, MANY_TASKS):
+        joined = lookup_join(rows, spark.range(60_000), "id", ["id"])
+        assert largest_task_share(joined) < 0.1 and joined.count() == 60_000
+
+
+def test_groups_are_gathered_only_if_none_is_crowded(spark):
+    rows = lopsided(spark)
+    with session_settings(spark, MANY_TASKS):
+        assert gathered_unless_crowded(rows, ["key"]) is rows
+        assert "Exchange" in physical_plan(gathered_unless_crowded(rows.where("key > 0"), ["key"]))
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(spark):
     def plan(text_bytes):
         lookup = spark.range(40).select("id", F.repeat(F.col("id").cast("string"), text_bytes))

@@ -60,12 +60,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def on_every_core(scan: DataFrame) -> DataFrame:
-    """Spread rows that are costly to process over all cores, if their files are too few for that.
+    """Spread rows that are costly to process over all cores, unless their scan is large enough.
 
-    A scan that has a split for each core is not shuffled.
+    Spark cuts even a small file into a split for each core, most of which hold no row group. Only a
+    scan with far more splits than cores is sure to keep them busy, and that one is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from barrelbook.catalog import named_queries
+from barrelbook.sources.tables import on_every_core, read_table
 from tests.support import physical_plan, session_settings
 
 SELECTIVE = (
@@ -52,3 +53,13 @@ def test_product_and_period_reach_the_scan(plan):
     assert re.search(r"\(sub_category,( \[)?Indigenous production", pushed)
     assert re.search(r"(GreaterThanOrEqual|EqualTo)\(quarter_key,", pushed)
     assert "processed_date" not in columns
+
+
+def test_only_a_small_scan_is_spread_over_the_cores(spark, sample_dir):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        small = read_table(spark, sample_dir, "workbooks")
+        assert small.rdd.getNumPartitions() >= cores
+        assert "RoundRobinPartitioning" in physical_plan(on_every_core(small))
+    large = spark.range(1000, numPartitions=3 * cores)
+    assert on_every_core(large) is large

@@ -10,6 +10,7 @@ import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -44,7 +45,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = Store(spark, folder).uri
 
     def entries(subfolder: str, recursive: bool) -> pa.RecordBatch:
-        filesystem, root = _connect(uri)
+        filesystem, root = connect(uri)
         selector = FileSelector(posixpath.join(root, subfolder), recursive=recursive)
         listed = [
             {
@@ -77,7 +78,7 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
     uri = Store(listing.sparkSession, folder).uri
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _connect(uri)
+        filesystem, root = connect(uri)
         for batch in batches:
             contents, size = [], 0
             for end, path in enumerate(batch["path"].to_pylist(), 1):
@@ -103,7 +104,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     uri = Store(files.sparkSession, folder).uri
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _connect(uri)
+        filesystem, root = connect(uri)
         for batch in batches:
             stored, errors = [None] * len(batch), [None] * len(batch)
             for index, path in enumerate(batch["path"].to_pylist()):
@@ -128,11 +129,23 @@ def folder_of(path: str) -> Column:
     return F.regexp_replace(path, r"((^|/)[0-9a-f]{64})?(^|/)[^/]*\z", "")
 
 
-def _connect(uri: str) -> tuple[FileSystem, str]:
+def connect(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a ``Store``'s address and the path on it, for use inside a task."""
     scheme, _, location = uri.partition(":")
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, ':/@')}")
 
 
+@contextmanager
+def whole_file(filesystem: FileSystem, target: str) -> Iterator[pa.NativeFile]:
+    """A stream for a file that appears under its name only once the block has written all of it."""
+    parent = posixpath.dirname(target)
+    unfinished = f"{parent}/.{uuid.uuid4().hex}"
+    filesystem.create_dir(parent)
+    with filesystem.open_output_stream(unfinished, compression=None) as stream:
+        yield stream
+    filesystem.move(unfinished, target)
+
+
 def _content(filesystem: FileSystem, path: str) -> bytes:
     with filesystem.open_input_stream(path, compression=None) as stream:
         return stream.read()
@@ -146,16 +159,8 @@ def _put(filesystem: FileSystem, root: str, path: str, content: bytes) -> str:
     for parts in ([*folders, name], [*folders, hashlib.sha256(content).hexdigest(), name]):
         target = posixpath.join(root, *parts)
         if filesystem.get_file_info(target).type == FileType.NotFound:
-            _write_whole(filesystem, target, content)
+            with whole_file(filesystem, target) as stream:
+                stream.write(content)
         if _content(filesystem, target) == content:
             return "/".join(parts)
     raise OSError(f"{path!r} does not read back as it was written")
-
-
-def _write_whole(filesystem: FileSystem, target: str, content: bytes) -> None:
-    parent = posixpath.dirname(target)
-    unfinished = f"{parent}/.{uuid.uuid4().hex}"
-    filesystem.create_dir(parent)
-    with filesystem.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(content)
-    filesystem.move(unfinished, target)

@@ -99,6 +99,13 @@ def scan_segments(
     return _scan_by_anchor(texts, -(-search.min_length // 3), search, stage)
 
 
+def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
+    """The starts and ends of the runs that stretches, sorted by start, make where they touch."""
+    ends = np.maximum.accumulate(ends)
+    gaps = starts[1:] > ends[:-1]
+    return starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()
+
+
 def _scan_by_anchor(
     texts: DataFrame, anchor_length: int, search: RepeatSearch, stage: Stage
 ) -> tuple[DataFrame, DataFrame]:
@@ -223,11 +230,8 @@ def _with_cut(
 
 
 def _cut(data: bytes, stretches: pa.Array, whole_characters: bool) -> tuple[list, bytes]:
-    """Merge sorted stretches that touch into spans, and take those out of the data."""
-    starts = stretches.field("start").to_numpy()
-    ends = np.maximum.accumulate(stretches.field("end").to_numpy())
-    gaps = starts[1:] > ends[:-1]
-    starts, ends = starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()
+    """The spans that sorted stretches make, and the data without them."""
+    starts, ends = merged_spans(*(ends.to_numpy() for ends in stretches.flatten()))
     parts = [data[a:b] for a, b in zip([0, *ends], [*starts, len(data)], strict=True)]
     if whole_characters:
         parts = [part.decode(errors="ignore").encode() for part in parts]

@@ -62,7 +62,8 @@ def _transform(options: Options) -> None:
 
 def _backfill(options: Options) -> None:
     """Load every workbook of an archive that is not loaded yet into one long history."""
-    ledger = Backfill(_session(options), options.output).load(options.archive, options.run_date)
+    backfill = Backfill(_session(options), options.output)
+    ledger = backfill.load(options.archive, options.run_date, options.batch_bytes)
     ledger.groupBy("status").count().show()
 
 
@@ -117,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = add(_refresh, config="JSON file of the feeds", output=output)
     transforming = add(_transform, landing="folder of downloaded spreadsheets", output=output)
     backfilling = add(_backfill, archive="folder of old spreadsheets", output=output)
+    backfilling.add_argument("--batch-bytes", type=int, help="how much a stop may have to repeat")
     for subparser in (refreshing, transforming, backfilling):
         subparser.add_argument(
             "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"

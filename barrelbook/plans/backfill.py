@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelbook.operators.sheets import (
+    FILE_COLUMNS,
     LOADED,
     file_summaries,
     open_quarter_sheets,
@@ -18,40 +18,27 @@ from barrelbook.operators.sheets import (
     tidy_sheets,
 )
 from barrelbook.session import checkpointed, computed_once, run_together, task_count
-from barrelbook.sources.files import list_files, read_files
+from barrelbook.sources.files import read_files
 from barrelbook.sources.tables import no_rows
 from barrelbook.sources.versioned import Partitioning, VersionedTable
+from barrelbook.sources.workbooks import list_workbooks
 
 log = logging.getLogger(__name__)
 
-FILES_PER_BATCH = 10_000_000
+# Unless told otherwise, a batch holds about as many workbooks as the cluster unpacks in a minute.
+BATCH_BYTES_PER_CORE = 64 << 20
 
-_NAME_PATTERN = r"^(?:(-?\d+)_(-?\d+)_)?(?s)(.*)"
 _LEDGER_SCHEMA = (
-    "file_id bigint, status string, quarter_count bigint, first_quarter string, "
+    "file_id bigint, path string, status string, quarter_count bigint, first_quarter string, "
     "last_quarter string, value_count bigint, value_sum double"
 )
 
 
-def list_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The files below a folder, named ``<feed id>_<file id>_<file name>``.
-
-    A file without that prefix has no feed, and an id made from its path.
-    """
-    name = F.substring_index("path", "/", -1)
-    feed_id, file_id, file_name = (F.regexp_extract(name, _NAME_PATTERN, n) for n in (1, 2, 3))
-    return list_files(spark, archive).select(
-        F.coalesce(file_id.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
-        feed_id.try_cast("bigint").alias("feed_id"),
-        file_name.alias("file_name"),
-        "modified_at",
-        "path",
-    )
-
-
 class Backfill:
     """The ``history`` of all loaded files, the ``quarantine`` of the others, and the ``ledger``.
 
+    A file is known by its path alone, whatever its name; a folder stands for one feed.
+
     Files are loaded in batches, and a batch counts once it is in the ledger. Its history and
     quarantine rows are written before that, under its number, so the batch that is repeated after a
     stop replaces them instead of doubling them.
@@ -66,18 +53,17 @@ class Backfill:
             spark, f"{folder}/ledger", opening=no_rows(spark, _LEDGER_SCHEMA)
         )
 
-    def load(
-        self, archive: str, run_date: date, files_per_batch: int = FILES_PER_BATCH
-    ) -> DataFrame:
+    def load(self, archive: str, run_date: date, batch_bytes: int | None = None) -> DataFrame:
         """Load the archive's files that are not in the ledger yet, and return the ledger."""
-        listed = list_archive(self.spark, archive)
-        pending = listed.join(self.ledger.read(), "file_id", "anti").dropDuplicates(["file_id"])
-        pending = checkpointed(pending)
-        batch_count = math.ceil(pending.count() / files_per_batch)
+        listed = list_workbooks(self.spark, archive)
+        pending = checkpointed(listed.join(self.ledger.read(), "path", "anti"))
+        file_count, byte_count = pending.agg(F.count("*"), F.sum("byte_count")).first()
+        usual_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        batch_count = min((byte_count or 0) // (batch_bytes or usual_bytes) + 1, file_count)
         tasks = task_count(self.spark)
         for batch in range(batch_count):
-            files = pending.where(F.pmod(F.xxhash64("file_id"), F.lit(batch_count)) == batch)
-            self._load_batch(read_files(files.repartition(tasks, "file_id"), archive), run_date)
+            files = pending.where(F.pmod("file_id", F.lit(batch_count)) == batch)
+            self._load_batch(read_files(files.repartition(tasks, "path"), archive), run_date)
             log.info("Backfilled batch %d of %d.", batch + 1, batch_count)
         return self.ledger.read()
 
@@ -89,7 +75,7 @@ class Backfill:
             draft = table.draft(rows.withColumn("batch_no", F.lit(batch_no)), rebalance)
             table.commit(draft, replacing=[str(batch_no)])
 
-        with computed_once(open_quarter_sheets(files)) as sheets:
+        with computed_once(open_quarter_sheets(files, [*FILE_COLUMNS, "path"])) as sheets:
             entries, *_ = run_together(
                 self.spark,
                 lambda: self.ledger.draft(ledger_entries(sheets)),
@@ -112,6 +98,7 @@ def ledger_entries(sheets: DataFrame) -> DataFrame:
         file_summaries(sheets)
         .select(
             "file_id",
+            "path",
             "status",
             F.array_size(keys).cast("long").alias("quarter_count"),
             F.array_min(keys).alias("first_quarter"),

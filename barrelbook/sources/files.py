@@ -7,21 +7,26 @@ no sink that writes one named file for each row. An archive of workbooks needs a
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from barrelbook.session import checkpointed, task_count
 from barrelbook.sources.store import Store
 
 BYTES_PER_BATCH = 32 << 20
+ENTRIES_PER_BATCH = 10_000
 
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -40,37 +45,39 @@ _LISTING_SCHEMA = pa.schema(
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a folder: their relative ``path``, ``byte_count`` and ``modified_at``.
 
-    The subfolders are listed in parallel. Names that start with a dot are left out.
+    The tree is listed level by level, and each level's folders are spread over all tasks. Names
+    that start with a dot are left out.
     """
     uri = Store(spark, folder).uri
 
-    def entries(subfolder: str, recursive: bool) -> pa.RecordBatch:
+    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = connect(uri)
-        selector = FileSelector(posixpath.join(root, subfolder), recursive=recursive)
-        listed = [
-            {
-                "path": posixpath.relpath(entry.path, root),
-                "is_folder": entry.type == FileType.Directory,
-                "byte_count": entry.size,
-                "modified_at": entry.mtime,
-            }
-            for entry in filesystem.get_file_info(selector)
-            if not entry.base_name.startswith(".")
-        ]
-        return pa.RecordBatch.from_pylist(listed, _LISTING_SCHEMA)
-
-    def list_top(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield entries("", recursive=False)
-
-    def list_below(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch
-            for subfolder in batch.filter(batch["is_folder"])["path"].to_pylist():
-                yield entries(subfolder, recursive=True)
-
-    top = spark.range(1, numPartitions=1).mapInArrow(list_top, _LISTING)
-    spread = top.repartition(spark.sparkContext.defaultParallelism, "path")
-    return spread.mapInArrow(list_below, _LISTING).where("NOT is_folder").drop("is_folder")
+        listed = (
+            (posixpath.join(parent, e.base_name), e.type == FileType.Directory, e.size, e.mtime)
+            for batch in batches
+            for parent in batch["path"].to_pylist()
+            for e in _entries(filesystem, posixpath.join(root, parent))
+            if not e.base_name.startswith(".")
+        )
+        while some := list(islice(listed, ENTRIES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=_LISTING_SCHEMA)
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    while True:
+        levels.append(checkpointed(folders.mapInArrow(list_folders, _LISTING)))
+        folders = levels[-1].where("is_folder").select("path")
+        if folders.isEmpty():
+            return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+        folders = folders.repartition(task_count(spark), "path")
+
+
+def _entries(filesystem: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """What lies directly in a folder. Only a mounted file system can give it bit by bit."""
+    if isinstance(filesystem, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (filesystem.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from filesystem.get_file_info(FileSelector(folder))
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:

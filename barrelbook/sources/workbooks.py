@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from barrelbook.sources.files import folder_of, list_files
 from barrelbook.sources.xlsx import MAX_ROWS, SheetRow, UnreadableWorkbook, read_sheets
 
 # Where publishers put the quarterly table: its sheet, and the row that holds the headers.
@@ -34,6 +35,28 @@ _BLOCK_SCHEMA = pa.schema(
 )
 
 
+def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below a folder, described like those of the ``workbooks`` table, with their ``path``.
+
+    Each ``folder`` stands for one feed. If it lies at the top and its name is a number, that is the
+    feed's id. All other ids are made from whole paths.
+    """
+    own_folder = F.col("folder")
+    number = own_folder.try_cast("bigint")
+    feed_id = F.when(number.cast("string") == own_folder, number).otherwise(F.xxhash64(own_folder))
+    return (
+        list_files(spark, folder)
+        .withColumn("folder", folder_of("path"))
+        .withColumns(
+            {
+                "file_id": F.xxhash64("path"),
+                "feed_id": feed_id,
+                "file_name": F.substring_index("path", "/", -1),
+            }
+        )
+    )
+
+
 def read_blocks(
     files: DataFrame,
     keep: Sequence[str],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import os
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
@@ -116,6 +117,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def put_file(path: Path, content: bytes, modified: int = 0) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    os.utime(path, (modified, modified))
+
+
 def files_below(folder: str, pattern: str = "*") -> dict[str, bytes]:
     """The content of the files below a folder, without Hadoop's checksums."""
     paths = [path for path in Path(folder).rglob(pattern) if path.is_file()]

@@ -2,7 +2,6 @@
 
 import csv
 import json
-import os
 from functools import partial
 from pathlib import Path
 
@@ -13,7 +12,7 @@ from barrelbook.catalog import named_queries
 from barrelbook.plans.download import Downloads
 from barrelbook.session import OUTPUT_FOLDER_SETTING
 from barrelbook.sources.web import Downloader, Response
-from tests.support import usual_sheet, xlsx
+from tests.support import put_file, usual_sheet, xlsx
 
 OLD = xlsx({"Quarter": usual_sheet(["2023 4th quarter"])})
 NEW = xlsx({"Quarter": usual_sheet(["2024 1st quarter"])})
@@ -37,12 +36,6 @@ def published(printed_folder: str, *columns: str) -> set[tuple]:
         return {tuple(line[name] for name in columns) for line in csv.DictReader(file)}
 
 
-def put(path: Path, content: bytes, modified: int = 0) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
-    os.utime(path, (modified, modified))
-
-
 def test_a_refresh_goes_from_the_configuration_to_one_csv_file(run, monkeypatch, tmp_path):
     answers = {
         "https://stats.example/oil": b"<h1>Crude supply</h1><a href='/files/oil.xlsx'>",
@@ -63,11 +56,11 @@ def test_a_refresh_goes_from_the_configuration_to_one_csv_file(run, monkeypatch,
 
 def test_the_newest_spreadsheet_of_each_folder_is_transformed(run, tmp_path):
     landing = tmp_path / "landing"
-    put(landing / "1/z.xlsx", OLD, 10)
-    put(landing / "1/a.xlsx", NEW, 20)
-    put(landing / "1/published.csv", b"not a workbook", 30)
-    put(landing / "2/b.xlsx", NEW, 10)
-    put(landing / f"2/{'ab' * 32}/b.xlsx", OLD, 20)
+    put_file(landing / "1/z.xlsx", OLD, 10)
+    put_file(landing / "1/a.xlsx", NEW, 20)
+    put_file(landing / "1/published.csv", b"not a workbook", 30)
+    put_file(landing / "2/b.xlsx", NEW, 10)
+    put_file(landing / f"2/{'ab' * 32}/b.xlsx", OLD, 20)
     options = ("--landing", landing, "--output", tmp_path / "out", "--single-file", "oil.csv")
     assert published(run("transform", *options), "FeedId", "FileName", "Quarter") == {
         ("1", "a.xlsx", "202401"),
@@ -76,9 +69,21 @@ def test_the_newest_spreadsheet_of_each_folder_is_transformed(run, tmp_path):
     assert run("transform", *options, "--strict", "--min-rows", 100, status=1) == ""
 
 
+def test_folders_of_one_name_stay_apart_and_no_sidecar_or_lock_file_wins(run, tmp_path):
+    landing = tmp_path / "landing"
+    put_file(landing / "uk/2008/oil.xlsx", OLD, 10)
+    put_file(landing / "uk/2008/oil.xlsx.md5", b"a checksum", 20)
+    put_file(landing / "no/2008/OIL.XLSX?v=2", NEW, 10)
+    put_file(landing / "no/2008/~$oil.xlsx", b"a lock", 20)
+    options = ("--landing", landing, "--output", tmp_path / "out", "--single-file", "oil.csv")
+    folder = run("transform", *options)
+    assert published(folder, "FileName") == {("oil.xlsx",), ("OIL.XLSX?v=2",)}
+    assert len(published(folder, "FeedId")) == 2
+
+
 def test_a_backfill_reports_what_became_of_the_files(run, tmp_path):
-    put(tmp_path / "archive/a.xlsx", OLD)
-    put(tmp_path / "archive/b.xlsx", b"")
+    put_file(tmp_path / "archive/a.xlsx", OLD)
+    put_file(tmp_path / "archive/b.xlsx", b"")
     report = run("backfill", "--archive", tmp_path / "archive", "--output", tmp_path / "out")
     assert "loaded" in report and "unreadable" in report
 

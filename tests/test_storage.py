@@ -35,10 +35,13 @@ from tests.support import (
     files_below,
     frame,
     physical_plan,
+    put_file,
     records,
     session_settings,
     stopping_before_commit,
     tuples,
+    usual_sheet,
+    xlsx,
 )
 
 
@@ -215,21 +218,29 @@ def test_a_stopped_or_lossy_compaction_changes_nothing(fragmented, folder):
 def test_a_stopped_backfill_loads_every_file_once(spark, folder, awkward_dir, stopped_at):
     ledger, history, refused = [], [], []
     for book in records(awkward_dir, "workbooks"):
-        file = (book["file_id"], book["feed_id"], book["file_name"])
-        path = Path(folder, "archive", *str(book["file_id"])[1:], "{1}_{0}_{2}".format(*file))
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(book["file_bytes"])
+        name = f"{book['file_id']}_{book['file_name']}"
+        path = f"{book['feed_id']}/{name}"
+        put_file(Path(folder, "archive", path), book["file_bytes"])
         sheet = by_hand.QuarterSheet(book)
         if sheet.status != "loaded":
-            refused.append((book["file_id"], sheet.status))
-        ledger.append((book["file_id"], *sheet.ledger_entry()))
-        history += [(*file, *row, "02/01/2009") for row in sheet.long_rows()]
+            refused.append((name, sheet.status))
+        ledger.append((path, *sheet.ledger_entry()))
+        history += [(book["feed_id"], name, *row, "02/01/2009") for row in sheet.long_rows()]
 
-    backfill = Backfill(spark, folder)
+    backfill, archive = Backfill(spark, folder), f"{folder}/archive"
+    a_third = sum(map(len, files_below(archive).values())) // 3
     with stopping_before_commit(stopped_at, nth=2):
-        backfill.load(f"{folder}/archive", date(2009, 1, 2), files_per_batch=50)
+        backfill.load(archive, date(2009, 1, 2), batch_bytes=a_third)
     assert 0 < backfill.ledger.read().count() < len(ledger)
     for _ in range(2):
-        assert_same_rows(backfill.load(f"{folder}/archive", date(2009, 1, 2)), ledger)
-    assert_same_rows(backfill.history.read().drop("batch_no"), history)
-    assert_same_rows(backfill.quarantine.read().select("file_id", "status"), refused)
+        assert_same_rows(backfill.load(archive, date(2009, 1, 2)).drop("file_id"), ledger)
+    assert_same_rows(backfill.history.read().drop("file_id", "batch_no"), history)
+    assert_same_rows(backfill.quarantine.read().select("file_name", "status"), refused)
+
+
+def test_every_archived_file_has_a_ledger_row_whatever_its_name(spark, folder):
+    paths = ["2007_01_oil.xlsx", "2008_01_oil.xlsx", "2008_02_oil.xlsx", "a/b/c/2008_01_oil.xlsx"]
+    for path in paths:
+        put_file(Path(folder, "archive", path), xlsx({"Quarter": usual_sheet(["2001 1st"])}))
+    ledger = Backfill(spark, folder).load(f"{folder}/archive", date(2009, 1, 2))
+    assert tuples(ledger.select("path", "value_count")) == [(path, 11) for path in paths]

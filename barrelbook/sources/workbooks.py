@@ -22,7 +22,12 @@ FIRST_DATA_ROW = HEADER_ROW + 1
 CELLS_PER_BLOCK = 100_000
 
 _ROW_TYPE = pa.struct(
-    {"row_no": pa.int32(), "texts": pa.list_(pa.string()), "numbers": pa.list_(pa.float64())}
+    {
+        "row_no": pa.int32(),
+        "col_nos": pa.list_(pa.int32()),
+        "texts": pa.list_(pa.string()),
+        "numbers": pa.list_(pa.float64()),
+    }
 )
 _BLOCK_SCHEMA = pa.schema(
     {
@@ -80,7 +85,8 @@ def read_blocks(
                 for block in _blocks(content.as_py(), sheet_name, with_rows, cells_per_block):
                     origins.append(origin)
                     blocks.append(block)
-                    cells += sum(len(row.texts) for row in block.get("rows", ()))
+                    cells += len(block.get("headers", ()))
+                    cells += sum(len(row.col_nos) for row in block.get("rows", ()))
                     if cells >= cells_per_block:
                         yield _record_batch(batch.select(keep).take(origins), blocks)
                         origins, blocks, cells = [], [], 0
@@ -93,15 +99,20 @@ def read_blocks(
 def cells_of_blocks(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row for each cell that holds a value, with its position counted from 1."""
     rows = blocks.select(*keep, "sheet_name", F.inline("rows"))
-    cells = rows.select("*", F.posexplode("texts").alias("offset", "cell_text"))
-    return cells.select(
+    return rows.select("*", F.posexplode("col_nos").alias("place", "col_no")).select(
         *keep,
         "sheet_name",
         "row_no",
-        (F.col("offset") + 1).alias("col_no"),
-        "cell_text",
-        F.get("numbers", "offset").alias("cell_number"),
-    ).where(F.isnotnull("cell_text") | F.isnotnull("cell_number"))
+        "col_no",
+        F.get("texts", "place").alias("cell_text"),
+        F.get("numbers", "place").alias("cell_number"),
+    )
+
+
+def place_of(col_no: Column) -> Column:
+    """Where a column's cell is in the lists of a sheet row, or -1. A row without gaps is not searched."""
+    is_in_place = F.get("col_nos", col_no - 1) == col_no
+    return F.when(is_in_place, col_no).otherwise(F.array_position("col_nos", col_no).cast("int")) - 1
 
 
 def _blocks(
@@ -115,15 +126,25 @@ def _blocks(
     if not sheets:
         yield {"block_no": 0}
     for name, rows in sheets.items():
-        headers = next((row.texts for row in rows if row.row_no == HEADER_ROW), [])
+        headers = next((_texts_by_column(row) for row in rows if row.row_no == HEADER_ROW), [])
         for block_no, part in enumerate(_split(rows if with_rows else [], cells_per_block)):
             yield {"sheet_name": name, "block_no": block_no, "headers": headers, "rows": part}
 
 
-def _split(rows: list[SheetRow], cells_per_block: int) -> list[list[SheetRow]]:
-    width = max((len(row.texts) for row in rows), default=1)
-    step = max(cells_per_block // width, 1)
-    return [rows[start : start + step] for start in range(0, len(rows), step)] or [[]]
+def _texts_by_column(row: SheetRow) -> list[str | None]:
+    texts = dict(zip(row.col_nos, row.texts, strict=True))
+    return [texts.get(col_no) for col_no in range(1, row.col_nos[-1] + 1)]
+
+
+def _split(rows: list[SheetRow], cells_per_block: int) -> Iterator[list[SheetRow]]:
+    block, cells = [], 0
+    for row in rows:
+        if block and cells + len(row.col_nos) > cells_per_block:
+            yield block
+            block, cells = [], 0
+        block.append(row)
+        cells += len(row.col_nos)
+    yield block
 
 
 def _record_batch(kept: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:

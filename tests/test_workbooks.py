@@ -2,6 +2,7 @@
 
 import logging
 import random
+import tracemalloc
 from datetime import date
 from unittest import mock
 
@@ -90,6 +91,16 @@ def test_a_large_sheet_is_streamed_to_the_same_rows():
     assert read_sheets(content, last_row=5) == {"Quarter": whole["Quarter"][:2]}
 
 
+def test_memory_follows_the_filled_cells_and_not_the_last_column():
+    row = '<row r="{0}"><c r="A{0}"><v>1</v></c><c r="XFD{0}"><v>2</v></c></row>'
+    content = xlsx({"Wide": "".join(map(row.format, range(1, 2001)))})
+    tracemalloc.start()
+    rows = read_sheets(content)["Wide"]
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows[-1] == (2000, [1, 16_384], [None, None], [1.0, 2.0]) and peak_bytes < 8 << 20
+
+
 def test_cell_scan(spark, data_dir):
     def text_and_number(value):
         return (value, None) if isinstance(value, str) else (None, value)

@@ -15,7 +15,11 @@ from barrelbook.sources.tables import read_table
 from barrelbook.sources.workbooks import FIRST_DATA_ROW, HEADER_ROW
 
 TOLERANCE = 1e-12
-MAX_SWEEPS = 200_000
+# Usual tables settle within this many plain sweeps; the others then get Newton steps as well.
+PLAIN_SWEEPS = 20
+MOST_NEWTON_STEPS = 5_000
+# The most by which one Newton step may change the logarithm of a factor.
+LONGEST_STEP = 8.0
 
 _FIRST_MEMBER, _LAST_MEMBER = (FIRST_DATA_ROW + pos for pos in USUAL_POSITIONS[PRODUCTION])
 _MEMBER_ROWS = range(_FIRST_MEMBER, _LAST_MEMBER + 1)
@@ -28,20 +32,48 @@ def fit_margins(
     """Iterative proportional fitting of many small positive tables at once.
 
     The column totals are first scaled to the sum of the row totals. Tables leave the loop as they
-    converge, so a stubborn one does not hold up the rest.
+    converge, so a stubborn one does not hold up the rest. Sweeps alone crawl where cells are nearly
+    zero, so Newton steps finish those. If a table cannot be fitted, ``ArithmeticError`` is raised.
     """
-    fitted = tables.copy()
-    column_totals = column_totals * (row_totals.sum(1) / column_totals.sum(1))[:, None]
-    unsettled = np.arange(len(fitted))
-    for _ in range(MAX_SWEEPS):
+    rows, columns = np.log(row_totals)[:, :, None], np.log(column_totals)[:, None, :]
+    columns += _log_sum(rows, 1) - _log_sum(columns, 2)
+    logs, unsettled = np.log(tables), np.arange(len(tables))
+    for sweep in range(PLAIN_SWEEPS + MOST_NEWTON_STEPS):
+        part, own_rows, own_columns = logs[unsettled], rows[unsettled], columns[unsettled]
+        if sweep >= PLAIN_SWEEPS:
+            part = _newton_step(part, own_rows, own_columns)
+        logs[unsettled] = part = _scaled(_scaled(part, own_columns, 1), own_rows, 2)
+        misses = np.abs(_log_sum(part, 1) - own_columns).max((1, 2))
+        unsettled = unsettled[~(misses <= TOLERANCE)]
         if not unsettled.size:
-            break
-        part = fitted[unsettled]
-        part *= (column_totals[unsettled] / part.sum(1))[:, None, :]
-        row_factors = row_totals[unsettled] / part.sum(2)
-        fitted[unsettled] = part * row_factors[:, :, None]
-        unsettled = unsettled[np.abs(row_factors - 1).max(1) > TOLERANCE]
-    return fitted
+            return np.exp(logs)
+    raise ArithmeticError(f"No factors make {tables[unsettled[0]].tolist()} meet its totals.")
+
+
+def _log_sum(logs: np.ndarray, axis: int) -> np.ndarray:
+    return np.logaddexp.reduce(logs, axis, keepdims=True)
+
+
+def _scaled(logs: np.ndarray, log_totals: np.ndarray, axis: int) -> np.ndarray:
+    return logs + (log_totals - _log_sum(logs, axis))
+
+
+def _newton_step(logs: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Move the column factors of tables whose rows meet their totals. All values are logarithms."""
+    sums, identity = _log_sum(logs, 1), np.eye(logs.shape[2])
+    slopes = identity - np.exp(logs - sums).transpose(0, 2, 1) @ np.exp(logs - rows)
+    # Only the factors' ratios matter, so that of the largest column is held still.
+    is_free = identity[columns.argmax(2)] == 0
+    slopes = np.where(is_free & is_free.transpose(0, 2, 1), slopes + 1e-14 * identity, identity)
+    misses = (columns - sums) * is_free
+    # A miss at the level of rounding says nothing about the direction.
+    misses[np.abs(misses) < TOLERANCE / 10] = 0
+    step = np.linalg.solve(slopes, misses.transpose(0, 2, 1)).transpose(0, 2, 1)
+    step /= np.maximum(np.abs(step).max(2, keepdims=True) / LONGEST_STEP, 1)
+    # Of the step, its half, its quarter and so on, take the longest that makes nothing worse.
+    trials = np.stack([_scaled(logs + step / 2**n, rows, 2) for n in range(12)] + [logs])
+    errors = np.abs(_log_sum(trials, 2) - columns).sum((2, 3))
+    return trials[(errors <= errors[-1] + TOLERANCE / 10).argmax(0), np.arange(len(logs))]
 
 
 def _fit_batch(tables: pa.Array, row_totals: pa.Array, column_totals: pa.Array) -> pa.Array:

@@ -18,41 +18,40 @@ from barrelbook.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-HISTORY_YEARS = 8
 
-
-def forecast_year(balances: DataFrame, year: int, history_years: int = HISTORY_YEARS) -> DataFrame:
+def forecast_year(balances: DataFrame, year: int) -> DataFrame:
     """Forecast a year's quarters for the section series that were positive in the two years before.
 
-    A series grows by the median of its logarithmic changes on the year. Each earlier figure is
-    carried forward at that rate, and a quarter's forecast is the median of its own carried figures.
-    That evens out noise and ignores slipped decimal points. The ``baseline`` is the same quarter a
-    year earlier; the ``actual`` figure, if there is one, has no part in the forecast.
+    A series grows by the median of all its logarithmic changes on the year. Every earlier figure,
+    however old, is carried forward at that rate, and a quarter's forecast is the median of its own
+    carried figures. That evens out noise and ignores slipped decimal points. The ``baseline`` is
+    the same quarter a year earlier; the ``actual`` figure, if any, has no part in the forecast.
     """
-    first, past_count = (year - history_years) * 4, history_years * 4
-    is_wanted = starts_with_any("sub_category", SECTIONS) & in_years(year - history_years, year)
+    is_wanted = starts_with_any("sub_category", SECTIONS) & in_years(0, year)
     figures = F.map_from_entries(F.collect_list(F.struct("quarter_index", "quantity")))
     index, growth = F.col("quarter_index"), F.col("growth")
 
     def quantity_at(quarter_index: Column) -> Column:
         return F.try_element_at("figures", quarter_index)
 
-    def median_over(count: int, value: Callable[[Column], Column]) -> Column:
-        return median_of(F.sort_array(F.array_compact(F.transform(_numbers(0, count), value))))
+    def median_over_past(value: Callable[[Column], Column]) -> Column:
+        past = F.filter(F.map_keys("figures"), lambda earlier: earlier < year * 4)
+        return median_of(F.sort_array(F.array_compact(F.transform(past, value))))
 
-    def change(n: Column) -> Column:
-        return F.log(quantity_at(first + n + 4)) - F.log(quantity_at(first + n))
+    def change(earlier: Column) -> Column:
+        return F.log(quantity_at(earlier)) - F.log(quantity_at(earlier - 4))
 
-    def carried(n: Column) -> Column:
-        return F.log(quantity_at(index - 4 * (n + 1))) + growth * (n + 1)
+    def carried(earlier: Column) -> Column:
+        is_same_quarter = (index - earlier) % 4 == 0
+        return F.when(is_same_quarter, F.log(quantity_at(earlier)) + growth * (index - earlier) / 4)
 
-    forecast = F.least(F.exp(median_over(history_years, carried)), F.lit(sys.float_info.max))
+    forecast = F.least(F.exp(median_over_past(carried)), F.lit(sys.float_info.max))
     return (
         reported_figures(balances.where(is_wanted))
         .groupBy(*SERIES)
         .agg(figures.alias("figures"))
         .where(F.forall(_numbers((year - 2) * 4, 8), lambda recent: quantity_at(recent) > 0))
-        .withColumn("growth", median_over(past_count - 4, change))
+        .withColumn("growth", median_over_past(change))
         .withColumn("quarter_index", F.explode(_numbers(year * 4, 4)))
         .select(
             *SERIES,

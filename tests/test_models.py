@@ -90,6 +90,13 @@ def test_forecasts_beat_last_year_on_the_held_out_year(spark, sample_dir, folder
     assert reported == pytest.approx({"tested_rows": len(tested), **errors}, rel=0.01)
 
 
+def test_forecasts_learn_from_the_whole_history(spark):
+    levels = {**dict.fromkeys(range(1972, 1980), 10.0), 2004: 12.0, 2005: 12.0}
+    rows = [balance(1, "Imports", f"{y}0{q}", level) for y, level in levels.items() for q in "1234"]
+    forecasts = forecast.forecast_year(frame(spark, "balances", rows), 2006)
+    assert_same_rows(forecasts.select("forecast", "baseline"), [(10.0, 12.0)] * 4)
+
+
 def test_forecasts_do_not_see_the_held_out_year(spark, sample_dir):
     balances = read_table(spark, sample_dir, "balances")
     seeing, blind = (
@@ -206,6 +213,20 @@ def test_margins_are_met_even_by_badly_scaled_tables():
     np.testing.assert_allclose(factors, factors[:, :1] * factors[:, :, :1] / factors[:, :1, :1])
 
 
+@pytest.mark.parametrize("tiny", [1e-15, 1e-100, 1e-300])
+def test_a_table_with_nearly_empty_cells_meets_its_totals(tiny):
+    table = np.array([[[1, 1, 1, 1], [tiny, 1, 1, 1], [tiny, 1, 1, 1]]])
+    (fitted,) = balancing.fit_margins(table, np.array([[1.0, 1, 2]]), np.ones((1, 4)))
+    np.testing.assert_allclose([*fitted.sum(1), *fitted.sum(0)], [1, 1, 2, 1, 1, 1, 1], rtol=1e-11)
+
+
+def test_an_unfitted_table_is_never_returned(monkeypatch):
+    monkeypatch.setattr(balancing, "MOST_NEWTON_STEPS", 0)
+    table = np.array([[[1, 1, 1, 1], [1e-15, 1, 1, 1], [1e-15, 1, 1, 1]]])
+    with pytest.raises(ArithmeticError):
+        balancing.fit_margins(table, np.array([[1.0, 1, 2]]), np.ones((1, 4)))
+
+
 def test_distinct_counts_are_close(spark, data_dir):
     months = defaultdict(list)
     for row in filter(has_key, records(data_dir, "balance_updates")):

@@ -9,25 +9,38 @@ from barrelbook.functions.columns import quoted
 from barrelbook.functions.quantities import nan_to_null
 from barrelbook.sources.tables import read_table
 
+# For each kind of range, the type that it is reported as and the column types that have it.
+_FAMILIES = {
+    "integer": ("bigint", ("tinyint", "smallint", "int", "bigint")),
+    "number": ("double", ("float", "double")),
+    "text": ("string", ("string", "decimal", "date", "timestamp", "timestamp_ntz")),
+}
+
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Each column's type and missing values, and the range of its numbers or of its texts' lengths.
+    """Each column's type and missing values, its least and greatest value, and its texts' lengths.
 
-    All columns are measured in one pass, and each task sends on a single row.
+    A range is given exactly, in the pair of columns for its kind: whole numbers, other numbers, or
+    text, which dates and times count as. All columns are measured in one pass, and each task sends
+    on a single row.
     """
 
     def profile(name: str, kind: str) -> Column:
         value = nan_to_null(quoted(name)) if kind in ("float", "double") else F.col(quoted(name))
-        is_number = kind in ("tinyint", "smallint", "int", "bigint", "float", "double")
-        number = (value if is_number else F.lit(None)).cast("double")
         length = F.length(value) if kind == "string" else F.lit(None).cast("int")
+        ranges = [
+            (extreme(value) if kind.partition("(")[0] in kinds else F.lit(None))
+            .cast(reported_as)
+            .alias(f"{end}_{family}")
+            for family, (reported_as, kinds) in _FAMILIES.items()
+            for end, extreme in (("least", F.min), ("greatest", F.max))
+        ]
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(kind).alias("data_type"),
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("missing_count"),
-            F.min(number).alias("least_number"),
-            F.max(number).alias("greatest_number"),
+            *ranges,
             F.min(length).alias("shortest_text"),
             F.max(length).alias("longest_text"),
         )

@@ -19,6 +19,7 @@ OUTPUT_FOLDER_SETTING = "spark.barrelbook.outputDir"
 MOST_ACTIONS_AT_ONCE = 16
 
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",

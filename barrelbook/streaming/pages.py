@@ -14,7 +14,7 @@ from barrelbook.operators.pages import answered_pages, is_success, with_leading_
 from barrelbook.operators.skew import lookup_join
 from barrelbook.operators.timeline import Timeline, greatest_before
 from barrelbook.operators.versions import replacing_rows
-from barrelbook.session import checkpointed, job_folder
+from barrelbook.session import computed_once, job_folder
 from barrelbook.sources.tables import no_rows, on_every_core, read_table, stream_table
 from barrelbook.sources.versioned import FeedTable, Partitioning, VersionedTable
 from barrelbook.streaming import runner
@@ -139,7 +139,8 @@ class Lineage:
                 "at",
             )
         )
-        self.table.merge(checkpointed(matches), replacing_rows(["file_id"]))
+        with computed_once(matches) as stored:
+            self.table.merge(stored, replacing_rows(["file_id"]))
 
     def _slot(self) -> Column:
         seconds = (F.col("at") - zoneless(datetime.min)).cast("long")

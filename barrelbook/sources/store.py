@@ -6,10 +6,19 @@ import os
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Extent(NamedTuple):
+    """The files at or below a name, their size, and when the name's own entry last changed."""
+
+    file_count: int
+    byte_count: int
+    modified_at: int
+
+
 class Store:
     """One folder of a Hadoop file system. All names are relative to that folder."""
 
@@ -19,6 +28,10 @@ class Store:
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(root).toString()
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._fs.exists(self._path(name))
+
     def is_file(self, name: str) -> bool:
         """Whether the name exists and is not a folder."""
         return self._fs.isFile(self._path(name))
@@ -31,9 +44,11 @@ class Store:
         """How many paths match a glob pattern."""
         return len(self._matches(pattern))
 
-    def byte_count(self, name: str) -> int:
-        """The size of all files below a folder."""
-        return self._fs.getContentSummary(self._path(name)).getLength()
+    def extent(self, name: str) -> Extent:
+        """How much lies at or below a name. The files are counted where they are, not listed."""
+        summary = self._fs.getContentSummary(self._path(name))
+        modified_at = self._fs.getFileStatus(self._path(name)).getModificationTime()
+        return Extent(summary.getFileCount(), summary.getLength(), modified_at)
 
     def read_text(self, name: str) -> str:
         """The whole content of a small file."""
@@ -46,7 +61,8 @@ class Store:
             stream.write(text.encode())
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file another name, or raise ``OSError``."""
+        """Give a file or folder another name, or raise ``OSError``."""
+        self._fs.mkdirs(self._path(new_name).getParent())
         if not self._fs.rename(self._path(name), self._path(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.uri}.")
 
@@ -69,6 +85,10 @@ class Store:
             self._fs.delete(source, False)
         return True
 
+    def discard(self, own_name: str) -> None:
+        """Remove something that the caller itself made, under a random name, in this same run."""
+        self._fs.delete(self._path(own_name), True)
+
     @contextmanager
     def scratch_folder(self) -> Iterator[str]:
         """The address of a new subfolder with a random name, which is removed after the block."""
@@ -76,7 +96,7 @@ class Store:
         try:
             yield f"{self.uri}/{name}"
         finally:
-            self._fs.delete(self._path(name), True)
+            self.discard(name)
 
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")

@@ -1,4 +1,4 @@
-"""Output tables that change in one step or not at all.
+"""The tables in which jobs keep their state, which change in one step or not at all.
 
 Spark's own ``overwrite`` deletes before it writes, so a stopped job loses data. Here Spark always
 writes to a new folder, and then a small numbered file names the folders that make up the table::
@@ -7,15 +7,15 @@ writes to a new folder, and then a small numbered file names the folders that ma
     <table>/_versions/7.json
 
 Readers follow the highest number. Of two writers that race for a number, one wins; the other takes
-the next if its partitions are untouched, and otherwise computes its change again. Folders of
-earlier versions are left in place; ``superseded_folders`` lists them for a retention policy.
+the next if its partitions are untouched, and otherwise computes its change again. A long run removes
+its own folders a few versions after it has replaced them. Those of earlier runs are left in place;
+``superseded_folders`` lists them for a retention policy. Tables for other tools are in ``plain``.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import math
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -31,11 +31,13 @@ from barrelbook.sources.tables import no_rows
 log = logging.getLogger(__name__)
 
 FEED_BUCKETS_SETTING = "spark.barrelbook.feedBuckets"
+# A large bucket is written and read by many tasks, so the number need not follow the cluster's size.
+USUAL_FEED_BUCKETS = 16
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# A task writes straight to this many partitions. For more, a shuffle costs less than small files.
-FEW_PARTITIONS = 8
 # Spark packs shuffled pieces into even tasks. With too few, large partitions would share a piece.
-FEWEST_SHUFFLE_PIECES = 200
+FEWEST_SHUFFLE_PIECES = 64
+# So many versions before the newest stay readable, for readers that began before it was written.
+KEPT_VERSIONS = 3
 
 Notes = Mapping[str, Any]
 Folders = Mapping[str, list[str]]
@@ -63,14 +65,36 @@ AVRO = FileFormat("org.apache.spark.sql.avro.AvroFileFormat")
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The ``column`` that names a table's folders, and its ``value``: a number, date or plain text.
-
-    ``count`` is how many different values there can be, if that is known.
-    """
+    """The ``column`` that names a table's folders, and its ``value``: a number, date or plain text."""
 
     column: str
     value: Column
-    count: float = math.inf
+
+    def arrange(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """The rows with that column, ready to be written.
+
+        Rebalancing gives a partition as few files as its size allows, and many tasks if it is
+        large. Turn it off to spare that shuffle if each task holds rows of only a few partitions.
+        """
+        rows = rows.withColumn(self.column, self.value)
+        pieces = max(task_count(rows.sparkSession), FEWEST_SHUFFLE_PIECES)
+        return rows.hint("rebalance", pieces, self.column) if rebalance else rows
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that rows would be stored in."""
+        values = rows.select(self.value.alias("value")).distinct()
+        names = values.select(F.col("value").cast("string")).collect()
+        return {name or NULL_PARTITION for (name,) in names}
+
+
+def feed_bucket_count(spark: SparkSession) -> int:
+    """How many buckets a new table spreads its feeds over."""
+    return int(spark.conf.get(FEED_BUCKETS_SETTING, str(USUAL_FEED_BUCKETS)))
+
+
+def feed_bucket(buckets: int, feed_id: str = "feed_id") -> Column:
+    """The bucket that a feed belongs to."""
+    return F.pmod(F.xxhash64(feed_id), F.lit(buckets))
 
 
 @dataclass(frozen=True)
@@ -108,10 +132,22 @@ class VersionedTable:
         self.file_format = file_format
         self.opening = opening
         self.fixed_notes: Notes = {}
+        self._own_folders: set[str] = set()
+
+    @property
+    def uri(self) -> str:
+        """The table's address."""
+        return self.store.uri
 
     def current(self) -> Version:
-        """The newest version; number 0 before the first write."""
-        return self.version(self.store.count("_versions/*.json"))
+        """The newest version; number 0 before the first write. It is searched for, not listed."""
+        number, step = 0, 1
+        while step:
+            if self.store.is_file(f"_versions/{number + step}.json"):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return self.version(number)
 
     def version(self, number: int) -> Version:
         """An earlier version, which stays readable for as long as its folders are kept."""
@@ -137,24 +173,18 @@ class VersionedTable:
         return rows.drop("write")
 
     def draft(self, rows: DataFrame, rebalance: bool = True) -> Draft:
-        """Write rows without showing them to readers.
-
-        Rebalancing gives a partition as few files as its size allows, and many tasks if it is
-        large. Turn it off to spare that shuffle if each task holds rows of only a few partitions.
-        """
+        """Write rows without showing them to readers."""
         root, column = f"write=w{uuid.uuid4().hex}", None
         if self.partitioning:
-            column = self.partitioning.column
-            rows = rows.withColumn(column, self.partitioning.value)
-            if rebalance and self.partitioning.count > FEW_PARTITIONS:
-                pieces = max(task_count(self.spark), FEWEST_SHUFFLE_PIECES)
-                rows = rows.hint("rebalance", pieces, column)
+            rows, column = self.partitioning.arrange(rows, rebalance), self.partitioning.column
         writer = rows.write.options(**self.file_format.write_options)
         writer.save(f"{self.store.uri}/{root}", self.file_format.name, partitionBy=column)
-        if not column:
-            return Draft(rows.schema.toDDL(), {"": [root]})
-        names = self.store.names(f"{root}/{column}=*")
-        return Draft(rows.schema.toDDL(), {n.partition("=")[2]: [f"{root}/{n}"] for n in names})
+        folders = {"": root}
+        if column:
+            names = self.store.names(f"{root}/{column}=*")
+            folders = {name.partition("=")[2]: f"{root}/{name}" for name in names}
+        self._own_folders.update(folders.values())
+        return Draft(rows.schema.toDDL(), {partition: [name] for partition, name in folders.items()})
 
     def commit(
         self,
@@ -186,6 +216,7 @@ class VersionedTable:
             all_notes = {**latest.notes, **self.fixed_notes, **(notes or {})}
             version = Version(latest.number + 1, draft.schema, folders, all_notes)
             if self.store.claim(f"_versions/{version.number}.json", json.dumps(asdict(version))):
+                self._discard_own_folders(version.number - KEPT_VERSIONS)
                 return version
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
@@ -231,13 +262,13 @@ class VersionedTable:
         while True:
             base = self.current()
             if base.number and touched is None:
-                touched = self.partitions_of(changes)
+                touched = self.partitioning.partitions_of(changes)
                 if not touched and not notes:
                     return base
             is_new = not base.number and self.opening is None
             stored = changes.limit(0) if is_new else self.read(base, touched)
             merged = combine(stored.drop(self.partitioning.column), changes)
-            draft = self.draft(merged, rebalance=touched is None or len(touched) > FEW_PARTITIONS)
+            draft = self.draft(merged)
             if before_commit:
                 before_commit(self.read(draft))
             try:
@@ -245,34 +276,31 @@ class VersionedTable:
             except WriteConflict as conflict:
                 log.info("%s Merging again.", conflict)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that rows would be stored in."""
-        values = rows.select(self.partitioning.value.alias("value")).distinct()
-        names = values.select(F.col("value").cast("string")).collect()
-        return {name or NULL_PARTITION for (name,) in names}
-
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions use. They can go once no reader needs those."""
-        latest = self.current()
+        latest = self.current().number
+        unused = set().union(*map(self._folders_of, range(latest))) - self._folders_of(latest)
+        return sorted(f"{self.store.uri}/{name}" for name in unused if self.store.exists(name))
 
-        def used_by(version: Version) -> set[str]:
-            return {name for names in version.folders.values() for name in names}
+    def _folders_of(self, number: int) -> set[str]:
+        return {name for names in self.version(number).folders.values() for name in names}
 
-        earlier = set().union(*(used_by(self.version(n)) for n in range(latest.number)))
-        return sorted(f"{self.store.uri}/{name}" for name in earlier - used_by(latest))
+    def _discard_own_folders(self, number: int) -> None:
+        """Remove the folders that this object wrote and that version ``number`` replaced."""
+        if number > 1:
+            for name in self._own_folders & self._folders_of(number - 1) - self._folders_of(number):
+                self._own_folders.discard(name)
+                self.store.discard(name)
 
 
 class FeedTable(VersionedTable):
     """A table partitioned by a hash of ``feed_id``, so that a load rewrites only its own buckets.
 
-    The number of buckets is fixed by the first write: ``spark.barrelbook.feedBuckets`` if that is
-    set, and otherwise one for each core of the cluster.
+    The number of buckets is fixed by the first write, from ``spark.barrelbook.feedBuckets``.
     """
 
     def __init__(self, spark: SparkSession, path: str, opening: DataFrame | None = None):
         super().__init__(spark, path, opening=opening)
-        wanted = spark.conf.get(FEED_BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism
-        buckets = self.current().notes.get("feed_buckets", int(wanted))
-        bucket = F.pmod(F.xxhash64("feed_id"), F.lit(buckets))
-        self.partitioning = Partitioning("feed_bucket", bucket, buckets)
+        buckets = self.current().notes.get("feed_buckets", feed_bucket_count(spark))
+        self.partitioning = Partitioning("feed_bucket", feed_bucket(buckets))
         self.fixed_notes = {"feed_buckets": buckets}

@@ -122,7 +122,7 @@ class Lineage:
         steps = batch.select("feed_id", "at", F.explode(F.lit([-1, 0, 1])).alias("step"))
         nearby = steps.withColumn("at", F.col("at") + wait * F.col("step"))
         slots = nearby.groupBy("feed_id", self._slot()).agg((F.max("step") >= 0).alias("is_open"))
-        events = self.events.read(partitions=self.events.partitions_of(nearby))
+        events = self.events.read(partitions=self.events.partitioning.partitions_of(nearby))
         events = events.select("feed_id", "at", "is_file", "id", self._slot())
         timeline = Timeline(events, ["feed_id"], ["at", "is_file", "id"])
         affected = lookup_join(events, slots, ["feed_id", "slot"], spread_by=["id"])

@@ -78,7 +78,7 @@ class FirstArrivals:
         base, columns = self.table.current(), self.table.opening.columns
         fresh = newest(batch.select(columns), [self.id_column], order=[])
         if base.number:
-            earlier = self.table.read(base, self.table.partitions_of(batch))
+            earlier = self.table.read(base, self.table.partitioning.partitions_of(batch))
             fresh = fresh.join(earlier, self.id_column, "anti")
         draft = self.table.draft(fresh.select(columns), rebalance=False)
         if pass_on:

@@ -21,6 +21,7 @@ from barrelbook.sources.store import Store
 from barrelbook.sources.tables import read_table
 from barrelbook.sources.versioned import (
     FEED_BUCKETS_SETTING,
+    KEPT_VERSIONS,
     FeedTable,
     Partitioning,
     VersionedTable,
@@ -66,6 +67,15 @@ def test_only_writes_to_the_same_partition_conflict(spark, folder):
     assert len(table.superseded_folders()) == 2
 
 
+def test_a_run_removes_only_the_superseded_folders_that_it_wrote_itself(spark, folder):
+    VersionedTable(spark, folder).overwrite(spark.range(1))
+    table = VersionedTable(spark, folder)
+    for size in range(2, 9):
+        table.overwrite(spark.range(size))
+    assert table.current().number == 8 and len(table.superseded_folders()) == KEPT_VERSIONS + 1
+    assert [table.read(table.version(number)).count() for number in (1, 5, 8)] == [1, 5, 8]
+
+
 def test_a_table_that_was_never_written_cannot_be_read(spark, folder):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, folder).read()

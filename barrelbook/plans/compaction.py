@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 from barrelbook.functions.dates import month_of
 from barrelbook.functions.quantities import finite_or_null
 from barrelbook.session import run_together
-from barrelbook.sources.versioned import (
-    NULL_PARTITION,
-    Draft,
-    Partitioning,
-    Version,
-    VersionedTable,
-)
+from barrelbook.sources.plain import PlainTable, new_draft
+from barrelbook.sources.store import Extent
+from barrelbook.sources.tables import SCHEMAS
+from barrelbook.sources.versioned import NULL_PARTITION, Partitioning
 
 TARGET_FILE_BYTES = 64 << 20
 
@@ -32,31 +29,31 @@ class CompactionError(RuntimeError):
     """The rewritten files do not hold as many rows as the old ones, which stay in use."""
 
 
-def staging_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The table of staged updates, with a folder for each month of loading."""
-    return VersionedTable(spark, folder, Partitioning("load_month", month_of("loaded_at")))
+def staging_table(spark: SparkSession, folder: str) -> PlainTable:
+    """The staged updates in ``<folder>/updates``, with a folder for each month of loading."""
+    by_month = Partitioning("load_month", month_of("loaded_at"))
+    schema = f"{SCHEMAS['balance_updates']}, load_month string"
+    return PlainTable(spark, folder, "updates", schema, by_month)
 
 
 def compact(
-    table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES
+    table: PlainTable, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> dict[str, tuple[int, int]]:
     """Rewrite each partition that has more files than its size calls for, without a shuffle.
 
-    The new files take over in one step, and only after their row counts have been verified. A load
-    that reaches one of those partitions meanwhile wins: the compaction raises ``WriteConflict``.
+    The new files take over only if they hold as many rows as the old ones then do, so a load that
+    reaches one of those partitions meanwhile stops the compaction with ``CompactionError``.
     Returns each partition's number of files before and after.
     """
-    base = table.current()
-    before, wanted = _file_counts(table, base), {}
-    for name, folders in base.folders.items():
-        file_count = math.ceil(sum(map(table.store.byte_count, folders)) / target_file_bytes)
-        if file_count < before[name]:
-            wanted[name] = file_count
-    after = _rewrite(table, base, wanted) if wanted else {}
-    return {name: (count, after.get(name, count)) for name, count in before.items()}
+    before = _extents(table)
+    needed = {name: math.ceil(own.byte_count / target_file_bytes) for name, own in before.items()}
+    wanted = {name: count for name, count in needed.items() if count < before[name].file_count}
+    if wanted:
+        _rewrite(table, wanted)
+    return {name: (before[name].file_count, own.file_count) for name, own in _extents(table).items()}
 
 
-def compact_staging(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_staging(table: PlainTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact a staging table, and return each month's control totals and file counts."""
     counts = [(month, *files) for month, files in compact(table, target_file_bytes).items()]
     files = table.spark.createDataFrame(pa.Table.from_struct_array(pa.array(counts, _FILE_COUNTS)))
@@ -72,38 +69,29 @@ def compact_staging(table: VersionedTable, target_file_bytes: int = TARGET_FILE_
     )
 
 
-def _rewrite(table: VersionedTable, base: Version, wanted: dict[str, int]) -> dict[str, int]:
-    """Bring partitions down to the wanted numbers of files, and return the numbers reached."""
+def _rewrite(table: PlainTable, wanted: dict[str, int]) -> None:
+    """Bring partitions down to the wanted numbers of files."""
+    draft = new_draft()
 
-    def coalesced(name: str) -> list[str]:
-        rows = table.read(base, [name]).coalesce(wanted[name])
-        return table.draft(rows, rebalance=False).folders.get(name, [])
+    def coalesce(name: str) -> None:
+        table.draft_partition(table.read([name]).coalesce(wanted[name]), name, draft)
 
-    expected, *folders = run_together(
-        table.spark,
-        partial(_row_counts, table, base, wanted),
-        *[partial(coalesced, name) for name in wanted],
-    )
-    draft = Draft(base.schema, dict(zip(wanted, folders)))
-    written = _row_counts(table, draft, wanted)
+    run_together(table.spark, *[partial(coalesce, name) for name in wanted])
+    written, expected = _row_counts(table, wanted, draft), _row_counts(table, wanted)
     if written != expected:
         raise CompactionError(f"The new files hold {written} rows instead of {expected}.")
-    table.commit(draft, replacing=wanted, based_on=base)
-    return _file_counts(table, draft)
+    table.commit(draft, replacing=wanted)
 
 
-def _file_counts(table: VersionedTable, state: Version | Draft) -> dict[str, int]:
-    return {
-        name: sum(table.store.count(f"{folder}/part-*") for folder in folders)
-        for name, folders in state.folders.items()
-    }
+def _extents(table: PlainTable) -> dict[str, Extent]:
+    return {name: table.store.extent(table.folder_of(name)) for name in table.partitions()}
 
 
 def _row_counts(
-    table: VersionedTable, state: Version | Draft, partitions: Collection[str]
+    table: PlainTable, partitions: Collection[str], draft: str | None = None
 ) -> dict[str, int]:
     """The rows in each partition, which Spark takes from the files' footers."""
     column = table.partitioning.column
-    counts = table.read(state, partitions).groupBy(column).count()
+    counts = table.read(partitions, draft).groupBy(column).count()
     name = F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
     return dict(counts.select(name, "count").collect())

@@ -22,9 +22,11 @@ log = logging.getLogger(__name__)
 
 LANDED = "landed"
 NOT_NEWER = "not_newer"
+LONGEST_NAME_BYTES = 255
 
 _MARK_SCHEMA = (
-    "feed_id bigint, mark string, file_id bigint, file_name string, path string, version_no int"
+    "feed_id bigint, mark string, file_id bigint, file_name string, modified_at timestamp_ntz, "
+    "path string, version_no int"
 )
 
 
@@ -40,14 +42,24 @@ class Landing:
         self.marks = VersionedTable(spark, f"{folder}/marks", opening=no_rows(spark, _MARK_SCHEMA))
         self.outcomes = VersionedTable(spark, f"{folder}/outcomes")
 
-    def ingest(self, feeds: DataFrame, fetches: DataFrame, workbooks: DataFrame) -> DataFrame:
+    def ingest(
+        self,
+        feeds: DataFrame,
+        fetches: DataFrame,
+        workbooks: DataFrame,
+        withdrawn: DataFrame | None = None,
+    ) -> DataFrame:
         """Land every feed's new release, and return the run's outcome for each feed.
 
         Files are written before the marks that name them, so a stopped run can leave a file without
-        its mark, which the next run adopts, but never a mark without its file.
+        its mark, which the next run adopts, but never a mark without its file. The marks that
+        ``withdrawn`` names by ``feed_id`` and ``version_no`` hold back no release.
         """
         marks = self.marks.current()
-        inspected = inspect_releases(feeds, fetches, workbooks, self.marks.read(marks))
+        standing = self.marks.read(marks)
+        if withdrawn is not None:
+            standing = standing.join(withdrawn, ["feed_id", "version_no"], "anti")
+        inspected = inspect_releases(feeds, fetches, workbooks, standing)
         outcome = F.when(F.isnull("write_error"), F.col("outcome")).otherwise("landing_failed")
         run_no = self.outcomes.current().number + 1
         written = write_files(inspected, self.files_folder).drop("path")
@@ -68,6 +80,7 @@ class Landing:
             F.col("newest_quarter").alias("mark"),
             "file_id",
             "file_name",
+            "modified_at",
             F.col("stored_path").alias("path"),
             F.lit(marks.number + 1).alias("version_no"),
         )
@@ -76,7 +89,7 @@ class Landing:
     def files_landed(self, after_version: int, up_to: Version) -> DataFrame:
         """Each feed's newest file, with its bytes, of those landed between two states of marks."""
         marks = self.marks.read(up_to).where(F.col("version_no") > after_version)
-        # A feed has at most one mark for each quarter, so the calendar bounds its rows.
+        # A feed gets at most one mark in a run, so it has few rows here.
         by_feed = marks.repartition(task_count(marks.sparkSession), "feed_id")
         return read_files(newest(by_feed, ["feed_id"], ["mark"]), self.files_folder)
 
@@ -103,15 +116,19 @@ def inspect_releases(
     Only the linked workbooks are opened, and only as far as their header row.
     """
     stored_marks = marks.groupBy("feed_id").agg(F.max("mark").alias("stored_mark"))
+    configured = configured_mark("latest_quarter")
+    # A configured mark that cannot be read holds the feed back, whatever has been stored.
+    mark = F.when(configured.isNotNull(), F.greatest(configured, "stored_mark"))
     links = checkpointed(
         follow_links(feeds, fetches, workbooks)
         .join(stored_marks, "feed_id", "left")
-        .withColumn("mark", F.greatest(configured_mark("latest_quarter"), "stored_mark"))
+        .withColumn("mark", mark)
+        .drop("modified_at")
     )
     file = ["feed_id", "file_id"]
     contents = lookup_join(workbooks, links.select(file), file, how="semi")
     linked = links.repartition(task_count(feeds.sparkSession), *file).join(contents, file, "left")
-    kept = ["feed_id", "link", "file_id", "file_name", "file_bytes"]
+    kept = ["feed_id", "link", "file_id", "file_name", "modified_at", "file_bytes"]
     sheets = open_quarter_sheets(
         linked, [*kept, "status_code", "has_term", "mark", "save_path"], with_rows=False
     )
@@ -124,12 +141,19 @@ def inspect_releases(
         .when(F.col("newest_quarter") > F.col("mark"), LANDED)
         .otherwise(NOT_NEWER)
     )
-    path = F.when(outcome == LANDED, F.concat_ws("/", "save_path", link_file_name("link")))
+    path = F.when(outcome == LANDED, F.concat_ws("/", "save_path", _landed_name("link")))
     return sheets.withColumn("newest_quarter", F.array_max("column_keys")).select(
         *kept, "newest_quarter", outcome.alias("outcome"), path.alias("path")
     )
 
 
+def _landed_name(link: str) -> Column:
+    """The link's own file name, or its digest if no file system could hold that name."""
+    name = link_file_name(link)
+    is_usable = (F.octet_length(name) <= LONGEST_NAME_BYTES) & ~name.rlike(r"^\.{0,2}\z|\x00")
+    return F.when(is_usable, name).otherwise(F.concat(F.sha2(link, 256), F.lit(".xlsx")))
+
+
 def ingest_new_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the new releases of all feeds, and return what became of each feed."""
     inputs = [read_table(spark, data_dir, name) for name in ("feeds", "page_fetches", "workbooks")]

@@ -1,4 +1,7 @@
-"""Storage layers: current and archived workbooks, raw cells, and the curated long table."""
+"""Storage layers: current and archived workbooks, raw cells, and the curated long table.
+
+Each is a plain partitioned folder, which any reader of its file format can open.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +14,9 @@ from barrelbook.operators.skew import lookup_join
 from barrelbook.operators.timeline import Timeline, ordinal
 from barrelbook.operators.versions import FIGURE, newest, replacing_rows
 from barrelbook.session import job_folder, run_together
-from barrelbook.sources.tables import read_table
-from barrelbook.sources.versioned import AVRO, ORC, FeedTable, Partitioning, VersionedTable
+from barrelbook.sources.plain import PlainTable
+from barrelbook.sources.tables import SCHEMAS, read_table
+from barrelbook.sources.versioned import AVRO, ORC, FeedTable, Partitioning
 
 CURRENT, ARCHIVE = "current", "archive"
 
@@ -25,21 +29,23 @@ class WorkbookLayers:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, Partitioning("layer", F.col("layer")))
+        by_layer = Partitioning("layer", F.col("layer"))
+        schema = f"{SCHEMAS['workbooks']}, layer string"
+        self.table = PlainTable(spark, folder, "workbooks", schema, by_layer)
 
     def add(self, workbooks: DataFrame) -> None:
         """Store the workbooks that are not stored yet. Both layers change in the same step."""
-        base, contenders = self.table.current(), workbooks
-        if base.number:
-            arrivals = workbooks.join(self.table.read(base), "file_id", "anti")
+        contenders = workbooks
+        if self.table.partitions():
+            arrivals = workbooks.join(self.table.read(), "file_id", "anti")
             if arrivals.isEmpty():
                 return
-            contenders = arrivals.unionByName(self.table.read(base, [CURRENT]).drop("layer"))
+            contenders = arrivals.unionByName(self.table.read([CURRENT]).drop("layer"))
         winners = newest(contenders.select("feed_id", *FILE_ORDER), ["feed_id"], FILE_ORDER)
         current = winners.select("file_id", F.lit(CURRENT).alias("layer"))
         layered = lookup_join(contenders, current, "file_id", how="left").fillna({"layer": ARCHIVE})
         draft = self.table.draft(layered, rebalance=False)
-        self.table.commit(draft, replacing=[CURRENT], based_on=base)
+        self.table.commit(draft, replacing=[CURRENT])
 
     def manifest(self) -> DataFrame:
         """Each stored file's layer, its place in its feed's history, and its size and digest."""
@@ -57,7 +63,8 @@ class RawLayer:
 
     def __init__(self, spark: SparkSession, folder: str):
         by_day = Partitioning("ingest_date", F.col("ingest_date"))
-        self.table = VersionedTable(spark, folder, by_day, AVRO)
+        schema = f"{SCHEMAS['sheet_cells']}, feed_id bigint, file_name string, ingest_date date"
+        self.table = PlainTable(spark, folder, "cells", schema, by_day, AVRO)
 
     def load(self, files: DataFrame, cells: DataFrame) -> None:
         """Replace the days on which these cells' files came in; unknown files have a null day."""
@@ -85,7 +92,8 @@ class CuratedLayer:
 
     def __init__(self, spark: SparkSession, folder: str):
         by_year = Partitioning("data_year", year_of_key())
-        self.table = VersionedTable(spark, f"{folder}/figures", by_year, ORC)
+        schema = f"{SCHEMAS['balances']}, data_year int"
+        self.table = PlainTable(spark, folder, "figures", schema, by_year, ORC)
         self.quarantine = FeedTable(spark, f"{folder}/quarantine")
 
     def write(self, balances: DataFrame) -> None:

@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 
 from barrelbook.functions.dates import REPORTING_DATE
 from barrelbook.functions.labels import CRUDE_PRODUCTION
-from barrelbook.operators.sheets import LOADED, file_summaries, open_quarter_sheets, tidy_sheets
-from barrelbook.operators.skew import lookup_join
+from barrelbook.operators.sheets import (
+    FILE_COLUMNS,
+    LOADED,
+    file_summaries,
+    open_quarter_sheets,
+    tidy_sheets,
+)
 from barrelbook.operators.validation import USUAL_CHECKS, SheetChecks
 from barrelbook.plans.ingestion import NOT_NEWER, Landing
 from barrelbook.plans.transformation import review_sheets
 from barrelbook.session import computed_once, job_folder, run_together
 from barrelbook.sources.publication import Publication
 from barrelbook.sources.tables import no_rows, read_table
-from barrelbook.sources.versioned import VersionedTable
+from barrelbook.sources.versioned import VersionedTable, feed_bucket_count
 
 PUBLISHED = "published"
 
+_NEWS_COLUMNS = (*FILE_COLUMNS, "modified_at", "version_no")
+_REFUSED_SCHEMA = "feed_id bigint, version_no int, status string"
+
 
 def refresh(
     feeds: DataFrame,
@@ -33,43 +41,35 @@ def refresh(
 ) -> Publication:
     """Land new releases and bring ``<folder>/published`` up to date with them.
 
-    The publication remembers which state of the marks it reflects. A run therefore publishes
-    whatever has been landed since, by itself or by a run that stopped, and nothing if there is no
-    news. Each feed's result is appended to the table ``runs``.
+    The table ``refused`` remembers which state of the marks has been dealt with. A run therefore
+    publishes whatever has been landed since, by itself or by a run that stopped, and nothing if
+    there is no news. The marks of refused files do not count, so a corrected file for the same
+    quarter is published. Each feed's result is appended to the table ``runs``.
     """
     spark = feeds.sparkSession
     landing = Landing(spark, f"{folder}/landing")
-    publication = Publication(spark, f"{folder}/published", single_file)
-    outcomes = landing.ingest(feeds, fetches, workbooks)
-    report = _publish_news(landing, publication, folder, run_date, checks)
+    publication = Publication(spark, folder, single_file, parts=feed_bucket_count(spark))
+    refused = VersionedTable(spark, f"{folder}/refused", opening=no_rows(spark, _REFUSED_SCHEMA))
+    outcomes = landing.ingest(feeds, fetches, workbooks, withdrawn=refused.read())
+
+    marks, dealt_with = landing.marks.current(), refused.current().notes.get("marks_version", 0)
+    report = no_rows(spark, "feed_id bigint, status string, verdict string")
+    if marks.number > dealt_with:
+        news = landing.files_landed(dealt_with, marks)
+        with computed_once(open_quarter_sheets(news, _NEWS_COLUMNS)) as sheets:
+            files, is_loaded = file_summaries(sheets), F.col("status") == LOADED
+            report, edition, refusals = run_together(
+                spark,
+                lambda: review_sheets(sheets, folder, checks),
+                lambda: publication.prepare_feeds(tidy_sheets(sheets, run_date), files.where(is_loaded)),
+                lambda: refused.draft(files.where(~is_loaded).select(refused.opening.columns)),
+            )
+        publication.release(edition)
+        refused.commit(refusals, replacing=(), notes={"marks_version": marks.number})
     VersionedTable(spark, f"{folder}/runs").append(_feed_results(outcomes, report, run_date))
     return publication
 
 
-def _publish_news(
-    landing: Landing, publication: Publication, folder: str, run_date: date, checks: SheetChecks
-) -> DataFrame:
-    """Replace the rows of feeds with a new, usable file; returns the report on the new files."""
-    marks, published = landing.marks.current(), publication.table.current()
-    reflected = published.notes.get("marks_version")
-    if reflected == marks.number:
-        return no_rows(publication.table.spark, "feed_id bigint, status string, verdict string")
-    news = landing.files_landed(reflected or 0, marks)
-    with computed_once(open_quarter_sheets(news)) as sheets:
-        rows = tidy_sheets(sheets, run_date).drop("file_id")
-        if published.number:
-            renewed = file_summaries(sheets).where(F.col("status") == LOADED).select("feed_id")
-            kept = lookup_join(publication.read(), renewed, "feed_id", ["sub_category"], "anti")
-            rows = kept.unionByName(rows)
-        report, edition = run_together(
-            news.sparkSession,
-            lambda: review_sheets(sheets, folder, checks),
-            lambda: publication.prepare(rows),
-        )
-    publication.release(edition, notes={"marks_version": marks.number})
-    return report
-
-
 def _feed_results(outcomes: DataFrame, report: DataFrame, run_date: date) -> DataFrame:
     result = F.when(F.col("status") == LOADED, PUBLISHED).otherwise(F.coalesce("status", "outcome"))
     return outcomes.join(report.select("feed_id", "status", "verdict"), "feed_id", "left").select(

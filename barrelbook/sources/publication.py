@@ -9,7 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barrelbook.sources.versioned import Draft, FileFormat, Notes, VersionedTable
+from barrelbook.operators.skew import lookup_join
+from barrelbook.sources.plain import PlainTable, new_draft
+from barrelbook.sources.versioned import FileFormat, Partitioning, feed_bucket
 
 log = logging.getLogger(__name__)
 
@@ -23,10 +25,15 @@ PUBLISHED_NAMES = {
     "processed_date": "ProcessedDate",
 }
 _HEADER = {**PUBLISHED_NAMES, "feed_id": "FeedId"}
+PUBLISHED_SCHEMA = (
+    "Category string, Sub_Category string, Quarter string, Quantity double, FileName string, "
+    "ProcessedDate string"
+)
 
 # Quoted line breaks keep a CSV file from being split among tasks, so no file may grow large.
 ROWS_PER_FILE = 1_000_000
 
+_ONLY_PART = "1-of-1"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 CSV = FileFormat(
     "csv",
@@ -47,26 +54,34 @@ class PublicationError(RuntimeError):
 
 
 class Edition(NamedTuple):
-    """CSV files that are written but not yet released."""
+    """CSV files that are written but not yet released, and the parts that they will replace."""
 
-    files: Draft
+    draft: str
     row_count: int
+    replacing: set[str] | None = None
 
 
 class Publication:
-    """A folder of CSV files with a header. Each edition replaces the last in one step.
+    """CSV files with a header, always at ``<folder>/published``, where each row is found once.
 
-    ``single_file`` asks for one file of that name, which only a small output may do.
+    ``single_file`` asks for one file of that name, which only a small output may do. Otherwise the
+    feeds are spread over so many ``parts``, which are replaced one by one. Their number is in their
+    folders' names, and a publication keeps the number that it has.
     """
 
-    def __init__(self, spark: SparkSession, path: str, single_file: str | None = None):
-        if single_file is not None and (not single_file[:1].isalnum() or "/" in single_file):
-            raise ValueError(f"{single_file!r} must be a name that starts with a letter or digit.")
-        self.table = VersionedTable(spark, path, file_format=CSV)
-        self.single_file = single_file
+    def __init__(
+        self, spark: SparkSession, folder: str, single_file: str | None = None, parts: int = 1
+    ):
+        if single_file is not None:
+            require_file_name(single_file)
+        schema = f"{PUBLISHED_SCHEMA}, FeedId bigint"
+        self.table = PlainTable(spark, folder, "published", schema, _in_parts(1), CSV)
+        existing = [int(name.rpartition("-")[2]) for name in self.table.partitions()]
+        self.single_file, self.parts = single_file, 1 if single_file else max(existing, default=parts)
+        self.table.partitioning = _in_parts(self.parts)
 
     def publish(self, balances: DataFrame) -> int:
-        """Publish long rows and return their number."""
+        """Publish long rows in place of all earlier ones, and return their number."""
         return self.release(self.prepare(balances))
 
     def prepare(self, balances: DataFrame) -> Edition:
@@ -77,26 +92,53 @@ class Publication:
                 raise PublicationError(f"One file holds at most {ROWS_PER_FILE} rows.")
             rows = rows.repartition(1)
         written = Observation()
-        draft = self.table.draft(rows.observe(written, F.count("*").alias("rows")))
-        store, (folder,) = self.table.store, draft.folders[""]
-        if store.count(f"{folder}/*.csv") == 0:
-            raise PublicationError(f"No CSV file was written to {store.uri}/{folder}.")
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if self.parts == 1:
+            self.table.draft_partition(rows, _ONLY_PART, draft := new_draft())
+        else:
+            draft = self.table.draft(rows)
+        files = self.table.store.names(f"{self.table.folder_of('*', draft)}/*.csv")
+        if not files:
+            if balances.isEmpty():
+                return Edition(draft, 0)
+            raise PublicationError(f"No CSV file was written for {self.folder()}.")
         if self.single_file:
-            (part,) = store.names(f"{folder}/*.csv")
-            store.rename(f"{folder}/{part}", f"{folder}/{self.single_file}")
+            unnamed, draft = f"{self.table.folder_of(_ONLY_PART, draft)}/{files[0]}", new_draft()
+            self.table.store.rename(unnamed, f"{self.table.root(draft)}/{self.single_file}")
         return Edition(draft, written.get["rows"])
 
-    def release(self, edition: Edition, notes: Notes | None = None) -> int:
-        """Let a prepared edition replace the published one, and return its number of rows."""
-        self.table.commit(edition.files, notes=notes)
+    def prepare_feeds(self, balances: DataFrame, feeds: DataFrame) -> Edition:
+        """Prepare to replace the rows of some ``feeds``. Only their parts are read and written."""
+        feeds = feeds.select("feed_id")
+        touched = self.table.partitioning.partitions_of(feeds.toDF("FeedId"))
+        if not touched:
+            return Edition(new_draft(), 0, replacing=set())
+        replacing = touched if self.parts > 1 and self.table.partitions() else None
+        if self.table.store.exists(self.table.root()):
+            others = lookup_join(self.read(replacing), feeds, "feed_id", ["sub_category"], "anti")
+            balances = others.unionByName(balances.select(others.columns))
+        return self.prepare(balances)._replace(replacing=replacing)
+
+    def release(self, edition: Edition) -> int:
+        """Put a prepared edition in place, and return its number of rows."""
+        self.table.commit(edition.draft, edition.replacing)
         log.info("Published %d rows to %s.", edition.row_count, self.folder())
         return edition.row_count
 
-    def read(self) -> DataFrame:
+    def read(self, parts: set[str] | None = None) -> DataFrame:
         """The published rows under the long table's own column names."""
-        return self.table.read().toDF(*_HEADER).select("feed_id", *PUBLISHED_NAMES)
+        return self.table.read(parts).toDF(*_HEADER).select("feed_id", *PUBLISHED_NAMES)
 
     def folder(self) -> str:
-        """Where the files of the current edition are."""
-        (name,) = self.table.current().folders[""]
-        return f"{self.table.store.uri}/{name}"
+        """The address that other tools read."""
+        return self.table.uri
+
+
+def require_file_name(name: str) -> None:
+    """Raise ``ValueError`` for a name that is a path, or that readers would pass over."""
+    if not name[:1].isalnum() or "/" in name:
+        raise ValueError(f"{name!r} must be a name that starts with a letter or digit.")
+
+
+def _in_parts(parts: int) -> Partitioning:
+    return Partitioning("part", F.concat(feed_bucket(parts, "FeedId") + 1, F.lit(f"-of-{parts}")))

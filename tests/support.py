@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barrelbook.operators.skew import BROADCAST_BYTES_SETTING, CROWDED_ROWS_SETTING
+from barrelbook.sources.plain import PlainTable
 from barrelbook.sources.tables import SCHEMAS
 from barrelbook.sources.versioned import FEED_BUCKETS_SETTING, VersionedTable
 
@@ -151,16 +152,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
 @contextmanager
 def stopping_before_commit(table_name: str, nth: int = 1):
     """Expect a job to die just before its ``nth`` commit to the table whose path ends this way."""
-    commit, calls = VersionedTable.commit, []
+    calls = []
 
-    def commit_or_stop(table: VersionedTable, *arguments, **options):
-        if table.store.uri.endswith(table_name):
-            calls.append(table)
-            if len(calls) == nth:
-                raise RuntimeError("stopped by the test")
-        return commit(table, *arguments, **options)
+    def stopping(kind: type):
+        commit = kind.commit
 
-    with mock.patch.object(VersionedTable, "commit", commit_or_stop):
+        def commit_or_stop(table, *arguments, **options):
+            if table.uri.endswith(table_name):
+                calls.append(table)
+                if len(calls) == nth:
+                    raise RuntimeError("stopped by the test")
+            return commit(table, *arguments, **options)
+
+        return mock.patch.object(kind, "commit", commit_or_stop)
+
+    with stopping(VersionedTable), stopping(PlainTable):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 

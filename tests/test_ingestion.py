@@ -1,5 +1,6 @@
 """Downloading, landing and the scheduled refresh. All sites and pages are made up for the tests."""
 
+import hashlib
 import io
 import json
 import urllib.error
@@ -39,13 +40,14 @@ def feed(feed_id, save_path=None):
     return (feed_id, f"{SITE}/{feed_id}", *settings)
 
 
-def site(spark, contents, feeds=None):
+def site(spark, contents, feeds=None, href="/path/to/file.xlsx", at=0):
     """The inputs of ingestion for feeds whose pages all lead to their entry in ``contents``."""
-    link = f"{SITE}/path/to/file.xlsx"
+    page = PAGE.replace("/path/to/file.xlsx", href)
+    books = [(n, n, SITE + href, "a.xlsx", day(at), content) for n, content in contents.items()]
     return (
         frame(spark, "feeds", feeds or map(feed, contents)),
-        frame(spark, "page_fetches", [(n, n, day(0), 200, PAGE) for n in contents]),
-        frame(spark, "workbooks", [(n, n, link, "a.xlsx", day(0), c) for n, c in contents.items()]),
+        frame(spark, "page_fetches", [(n, n, day(at), 200, page) for n in contents]),
+        frame(spark, "workbooks", books),
     )
 
 
@@ -104,7 +106,30 @@ def test_a_feed_that_cannot_be_landed_keeps_its_mark_and_stops_no_other(spark, f
     assert tuples(landing.marks.read().select("feed_id")) == [(3,)]
 
 
-@pytest.mark.parametrize("table", ["outcomes", "marks", "validation", "published", "runs"])
+@pytest.mark.parametrize("href", [f"/a.xlsx?signature={'0' * 300}", "/a.xlsx/"])
+def test_a_link_that_is_no_file_name_lands_under_its_digest(spark, folder, href):
+    landing = Landing(spark, folder)
+    assert outcomes_of(landing.ingest(*site(spark, {1: SPRING}, href=href))) == {1: "landed"}
+    name = hashlib.sha256((SITE + href).encode()).hexdigest()
+    assert files_below(landing.files_folder) == {f"in/1/{name}.xlsx": SPRING}
+
+
+def test_an_unreadable_mark_holds_a_feed_back_even_beside_a_stored_one(spark, folder):
+    landing, garbled = Landing(spark, folder), (*feed(1)[:4], "garbage", "in/1")
+    landing.ingest(*site(spark, {1: SPRING}))
+    assert outcomes_of(landing.ingest(*site(spark, {1: AUTUMN}, [garbled]))) == {1: "not_newer"}
+
+
+def test_a_corrected_release_is_published_and_other_feeds_files_stay(spark, folder):
+    twice = xlsx({"Quarter": usual_sheet(["2024 3rd quarter", "2024 3nd quarter"])})
+    refresh(*site(spark, {1: SPRING, 2: twice}), folder, RUN_DATE)
+    before = files_below(f"{folder}/published")
+    publication = refresh(*site(spark, {1: SPRING, 2: AUTUMN}), folder, RUN_DATE)
+    assert quarters_of(publication) == [(1, "202301", 10), (1, "202402", 10), (2, "202403", 10)]
+    assert before and before.items() < files_below(f"{folder}/published").items()
+
+
+@pytest.mark.parametrize("table", ["outcomes", "marks", "validation", "published", "refused", "runs"])
 def test_a_stopped_refresh_loses_and_repeats_nothing(spark, folder, table):
     inputs = site(spark, {1: SPRING, 2: AUTUMN})
     with stopping_before_commit(table):

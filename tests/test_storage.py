@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -16,6 +17,7 @@ from barrelbook.plans import compaction
 from barrelbook.plans.backfill import Backfill
 from barrelbook.plans.layers import CuratedLayer, RawLayer, WorkbookLayers
 from barrelbook.sources import publication
+from barrelbook.sources.plain import PlainTable
 from barrelbook.sources.publication import Publication, PublicationError
 from barrelbook.sources.store import Store
 from barrelbook.sources.tables import read_table
@@ -138,9 +140,42 @@ def test_a_small_publication_can_be_one_named_file(spark, folder):
 
 
 def test_a_publication_without_a_file_is_an_error(spark, folder):
-    with mock.patch.object(Store, "count", return_value=0):
+    rows = frame(spark, "balances", [balance(1, "A", "200101", 1.0)])
+    with mock.patch.object(Store, "names", return_value=[]):
         with pytest.raises(PublicationError, match="No CSV file"):
-            Publication(spark, folder).publish(frame(spark, "balances", []))
+            Publication(spark, folder).publish(rows)
+
+
+@pytest.mark.parametrize("single_file", [None, "oil.csv"])
+def test_a_plain_reader_finds_only_the_last_publication_at_one_address(spark, folder, single_file):
+    def publish(quantity):
+        rows = frame(spark, "balances", [balance(n, "A", "200101", quantity) for n in range(3)])
+        Publication(spark, folder, single_file).publish(rows)
+
+    publish(1.0)
+    publish(2.0)
+    with stopping_before_commit("published"):
+        publish(3.0)
+    plain = spark.read.csv(f"{folder}/published/{single_file or ''}", header=True)
+    assert tuples(plain.select("FeedId", "Quantity")) == [(feed_id, "2.0") for feed_id in "012"]
+
+
+@pytest.mark.parametrize("renames_done", range(6))
+def test_a_stop_among_the_renames_is_finished_by_the_next_use(spark, folder, renames_done):
+    def table():
+        return PlainTable(spark, folder, "numbers", "id bigint", Partitioning("rest", F.col("id") % 3))
+
+    def rename_or_stop(store, *names):
+        if next(renames) == renames_done:
+            raise RuntimeError("stopped by the test")
+        rename(store, *names)
+
+    table().overwrite_partitions(spark.range(3))
+    draft, rename, renames = table().draft(spark.range(3, 6)), Store.rename, itertools.count()
+    with mock.patch.object(Store, "rename", rename_or_stop), pytest.raises(RuntimeError):
+        table().commit(draft, replacing=["0", "1"])
+    assert tuples(table().read()) == [(2,), (3,), (4,), (5,)]
+    assert len(files_below(f"{folder}/_work", "*.parquet")) == 2
 
 
 def test_a_newer_workbook_sends_the_current_one_to_the_archive(spark, folder):
@@ -185,7 +220,8 @@ def test_rewriting_a_curated_year_leaves_the_others(spark, folder):
     curated = CuratedLayer(spark, folder)
     curated.write(balances(1.0, "200001", "200101", "200102", "2000", "2001"))
     assert len(files_below(folder, "*.orc")) == 2
-    curated.write(balances(2.0, "200101", "2001"))
+    CuratedLayer(spark, folder).write(balances(2.0, "200101", "2001"))
+    assert spark.read.orc(f"{folder}/figures").count() == 16
 
     def distinct(table):
         return tuples(table.read().select("quarter_key", "quantity").distinct())
@@ -204,24 +240,24 @@ def fragmented(spark, folder, awkward_dir):
     return table
 
 
-def test_compaction_follows_the_target_size_and_keeps_every_row(fragmented):
+def test_compaction_follows_the_target_size_and_keeps_every_row(fragmented, folder):
     rows = tuples(fragmented.read())
     several = compaction.compact(fragmented, target_file_bytes=15_000)
     assert all(1 < after < before == 10 for before, after in several.values())
     for _ in range(2):
         assert [after for _, after in compaction.compact(fragmented).values()] == [1, 1]
-    assert fragmented.current().number == 3
+    assert len(files_below(folder, "*.parquet")) == 2
     assert_same_rows(fragmented.read(), rows)
 
 
 def test_a_stopped_or_lossy_compaction_changes_nothing(fragmented, folder):
-    before, draft = fragmented.current(), fragmented.draft
-    with stopping_before_commit(folder):
+    before, write = files_below(f"{folder}/updates"), fragmented.draft_partition
+    with stopping_before_commit("updates"):
+        compaction.compact(fragmented)
+    fragmented.draft_partition = lambda rows, *place: write(rows.distinct(), *place)
+    with pytest.raises(compaction.CompactionError):
         compaction.compact(fragmented)
-    with mock.patch.object(fragmented, "draft", lambda rows, **_: draft(rows.distinct())):
-        with pytest.raises(compaction.CompactionError):
-            compaction.compact(fragmented)
-    assert fragmented.current() == before
+    assert files_below(f"{folder}/updates") == before
 
 
 @pytest.mark.parametrize("stopped_at", ["history", "ledger"])

@@ -8,13 +8,11 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barrelbook.functions.columns import ColumnOrName, as_column
-from barrelbook.functions.dates import zoneless
 
 # How publishers head a quarter's column. "3nd" is a common misspelling of "3rd".
 HEADER_PATTERN = r"(?i)^[\s_]*(\d{4})[\s_]+(1st|2nd|3rd|3nd|4th)"
@@ -84,12 +82,6 @@ def key_of_index(index: ColumnOrName) -> Column:
     return F.lpad((F.floor(index / 4) * 100 + index % 4 + 1).cast("string"), 6, "0")
 
 
-def end_of_quarter(key: str) -> Column:
-    """The first moment after a quarter, as a ``timestamp_ntz`` literal."""
-    year, passed = divmod(parse_key(key) + 1, 4)
-    return zoneless(datetime(year, passed * 3 + 1, 1))
-
-
 def parse_key(key: str) -> int:
     """The index of a key given as a parameter. Raises ``ValueError`` if it is malformed."""
     if not re.fullmatch(r"[0-9]{4}0[1-4]", key):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelbook.functions.quarters import is_quarter_key
@@ -59,32 +59,43 @@ def upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
     newer update. So the outcome depends neither on the order of merges nor on their repetition.
 
     ``merge_action`` says how a row last changed: ``inserted``, ``updated``, or ``kept`` if it never
-    has. ``outcome`` says what became of this merge's candidate: ``inserted``, ``changed``,
-    ``unchanged`` or ``stale``; it is null if there was none.
+    has.
     """
     carried = [*VERSION_ORDER, *FIGURE_VALUES]
     paired = stored.select(*FIGURE, F.struct(*carried).alias("old"), "merge_action").join(
         winners.select(*FIGURE, F.struct(*carried).alias("new")), list(FIGURE), "full"
     )
+    applies = F.isnotnull("new") & (_version("new") > _version("old"))
+    action = F.when(F.isnull("old"), "inserted").when(applies, "updated")
+    return paired.select(
+        *FIGURE,
+        F.when(applies, F.col("new")).otherwise(F.col("old")).alias("row"),
+        action.otherwise(F.col("merge_action")).alias("merge_action"),
+    ).select(*FIGURE, "row.*", "merge_action")
 
-    def version(side: str) -> Column:
-        return F.struct(*[f"{side}.{name}" for name in VERSION_ORDER])
 
-    is_insert = F.isnull("old")
-    applies = F.isnotnull("new") & (version("new") > version("old"))
-    action = F.when(is_insert, "inserted").when(applies, "updated").otherwise(F.col("merge_action"))
+def outcomes_in_turn(stored: DataFrame, candidates: DataFrame, turn: str) -> DataFrame:
+    """The candidates with the ``outcome`` of applying them to the stored rows in order of ``turn``.
+
+    That is ``inserted``, ``changed``, ``unchanged``, or ``stale`` if a newer update came in an
+    earlier turn. A figure has one candidate in a turn at most, so its window is small.
+    """
+    new = F.struct(*VERSION_ORDER, "quantity").alias("new")
+    history = candidates.select(*FIGURE, new, turn)
+    history = history.unionByName(stored.select(*FIGURE, new), allowMissingColumns=True)
+    earlier = Window.partitionBy(*FIGURE).orderBy(turn).rowsBetween(Window.unboundedPreceding, -1)
     outcome = (
-        F.when(is_insert, "inserted")
-        .when(applies & F.equal_null("new.quantity", "old.quantity"), "unchanged")
-        .when(applies, "changed")
-        .when(F.isnotnull("new"), "stale")
+        F.when(F.isnull("old"), "inserted")
+        .when(_version("new") <= _version("old"), "stale")
+        .when(F.equal_null("new.quantity", "old.quantity"), "unchanged")
+        .otherwise("changed")
     )
-    return paired.select(
-        *FIGURE,
-        F.when(applies, F.col("new")).otherwise(F.col("old")).alias("row"),
-        action.alias("merge_action"),
-        outcome.alias("outcome"),
-    ).select(*FIGURE, "row.*", "merge_action", "outcome")
+    compared = history.withColumn("old", F.max("new").over(earlier)).where(F.isnotnull(turn))
+    return compared.select(*FIGURE, turn, outcome.alias("outcome"))
+
+
+def _version(side: str) -> Column:
+    return F.struct(*[f"{side}.{name}" for name in VERSION_ORDER])
 
 
 def replacing_rows(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from barrelbook.functions.quarters import index_of_key, is_quarter_key, key_of_index
 from barrelbook.operators.skew import lookup_join
-from barrelbook.operators.versions import has_usable_key, winning_updates
+from barrelbook.operators.versions import (
+    FIGURE,
+    VERSION_ORDER,
+    has_usable_key,
+    newest,
+    winning_updates,
+)
 from barrelbook.session import checkpointed, job_folder, run_together
+from barrelbook.sources.revised import RevisedTable, Revision
 from barrelbook.sources.tables import BALANCE_COLUMNS, read_table
 from barrelbook.sources.versioned import FeedTable, Version, VersionedTable
 
+_QUARTER_OF_FEED = ("feed_id", "quarter_key")
+
 
 def high_water_marks(rows: DataFrame) -> DataFrame:
     """Each feed's greatest well-formed quarter, as its ``mark``."""
@@ -69,6 +78,7 @@ def restate_ranges(balances: DataFrame, updates: DataFrame, folder: str) -> Data
 
     Unlike a merge this removes figures that the release no longer has. The table in ``folder``
     starts out as ``balances``; it is returned with ``from_release`` on the rows that were added.
+    A later run writes only its releases, and a marker for each quarter that they span.
     """
     usable = updates.where(has_usable_key())
     spans = checkpointed(
@@ -81,18 +91,35 @@ def restate_ranges(balances: DataFrame, updates: DataFrame, folder: str) -> Data
         )
     )
     released = lookup_join(usable, spans, "feed_id", ["update_id"])
-    added = winning_updates(released.where("published_at = released_at")).select(
-        *BALANCE_COLUMNS, F.lit(True).alias("from_release")
+    added = winning_updates(released.where("published_at = released_at"))
+    quarters = spans.withColumn("index", F.explode(F.sequence("first", "last")))
+    markers = quarters.select(
+        "feed_id",
+        key_of_index("index").alias("quarter_key"),
+        F.col("released_at").alias("published_at"),
+        F.lit(True).alias("is_marker"),
     )
-
-    def replace_spans(stored: DataFrame, spans: DataFrame) -> DataFrame:
-        spanned = lookup_join(stored, spans, "feed_id", ["sub_category", "quarter_key"], "left")
-        is_restated = is_quarter_key() & index_of_key().between(F.col("first"), F.col("last"))
-        return spanned.where(F.isnull("first") | ~is_restated).select(added.columns).union(added)
-
-    opening = balances.withColumn("from_release", F.lit(False))
-    table = FeedTable(balances.sparkSession, folder, opening)
-    return table.read(table.merge(spans, replace_spans)).select(added.columns)
+    changes = checkpointed(added.unionByName(markers, allowMissingColumns=True))
+    opening = changes.limit(0).unionByName(balances, allowMissingColumns=True)
+    table = RevisedTable(folder, opening, Revision(_QUARTER_OF_FEED, _each_once, _restated))
+    table.apply(changes)
+    from_release = F.isnotnull("published_at").alias("from_release")
+    return table.read().where(F.isnull("is_marker")).select(*BALANCE_COLUMNS, from_release)
+
+
+def _each_once(changes: DataFrame) -> DataFrame:
+    return newest(changes, FIGURE, VERSION_ORDER)
+
+
+def _restated(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each feed's quarters as the newest release that has left a marker on them states them."""
+    is_restated = F.isnotnull("published_at")
+    restated = _each_once(stored.where(is_restated).unionByName(changes))
+    markers = stored.unionByName(changes).where("is_marker")
+    latest = markers.groupBy(*_QUARTER_OF_FEED).agg(F.max("published_at").alias("latest"))
+    rows = stored.where(~is_restated).unionByName(restated)
+    rows = lookup_join(rows, latest, _QUARTER_OF_FEED, ["sub_category"], "left")
+    return rows.where("published_at <=> latest").drop("latest")
 
 
 def incremental_quarter_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Readers and writers: input tables, workbooks, plain files, HTTP and versioned output tables."""
+"""Readers and writers: input tables, workbooks, plain files, HTTP and output tables."""

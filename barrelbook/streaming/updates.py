@@ -20,6 +20,7 @@ from barrelbook.operators.validation import USUAL_CHECKS, SheetChecks
 from barrelbook.operators.versions import VERSION_ORDER, has_usable_key, never_updated
 from barrelbook.plans.merging import LongTable
 from barrelbook.session import job_folder, run_together
+from barrelbook.sources.revised import RevisedTable, Revision
 from barrelbook.sources.tables import SCHEMAS, no_rows, read_table, stream_table
 from barrelbook.sources.versioned import FeedTable, Partitioning, VersionedTable
 from barrelbook.streaming import runner
@@ -31,9 +32,7 @@ _DELIVERY = ("update_id", "loaded_at")
 
 def start_merging(updates: DataFrame, table: LongTable, every: str | None = None) -> StreamingQuery:
     """Upsert each batch into the long table. A merge can be repeated, so a restart is harmless."""
-    return runner.for_each_batch(
-        updates, lambda batch, _: table.merge(batch, verify=False), table.folder, every
-    )
+    return runner.for_each_batch(updates, lambda batch, _: table.merge(batch), table.folder, every)
 
 
 class CleanLog:
@@ -161,20 +160,18 @@ class AnnualTotals:
     _YEAR = (*SERIES, "data_year")
     _QUARTERS = tuple(f"q{number}" for number in QUARTER_NUMBERS)
 
-    def __init__(self, spark: SparkSession, folder: str, balances: DataFrame):
+    def __init__(self, folder: str, balances: DataFrame):
         self.folder = folder
         opening = self._totalled(self._in_columns(never_updated(balances)))
-        self.table = FeedTable(spark, f"{folder}/totals", opening)
+        revision = Revision(
+            self._YEAR, self._totalled, lambda old, new: self._totalled(old.unionByName(new))
+        )
+        self.table = RevisedTable(f"{folder}/totals", opening, revision)
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume applying a stream of staged rows."""
-
-        def revise(batch: DataFrame, _: int) -> None:
-            self.table.merge(
-                batch, lambda stored, new: self._totalled(stored.select(new.columns).union(new))
-            )
-
-        return runner.for_each_batch(self._in_columns(updates), revise, self.folder, every)
+        rows = self._in_columns(updates)
+        return runner.for_each_batch(rows, lambda new, _: self.table.apply(new), self.folder, every)
 
     def read(self) -> DataFrame:
         """Each year's total of finite quantities, and how many quarters have one."""
@@ -238,6 +235,6 @@ def stream_daily_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly production, imports and exports once the stream of revisions has been applied."""
     balances = read_table(spark, data_dir, "balances")
-    totals = AnnualTotals(spark, job_folder(spark, "stream_annual_totals"), balances)
+    totals = AnnualTotals(job_folder(spark, "stream_annual_totals"), balances)
     totals.start(_staged_rows(spark, data_dir)).awaitTermination()
     return totals.read()

@@ -1,16 +1,19 @@
 """Merges and incremental loads under repetition, stops and competition."""
 
 import threading
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from barrelbook.equivalent_sql import equivalent_sql
-from barrelbook.operators.versions import DuplicateFigures
+from barrelbook.operators.versions import DuplicateFigures, has_usable_key
 from barrelbook.plans import merging
 from barrelbook.plans.incremental import IncrementalLoad, restate_ranges
-from barrelbook.plans.merging import LongTable
+from barrelbook.plans.merging import BatchMerge, LongTable
+from barrelbook.sources import revised
 from barrelbook.sources.tables import BALANCE_COLUMNS, read_table
 from barrelbook.sources.versioned import VersionedTable, WriteConflict
 from tests.support import (
@@ -66,19 +69,43 @@ def test_the_newest_release_wins_even_with_null(spark, folder):
         assert tuples(table.quarantine.read().select("update_id")) == [(5,), (6,)]
 
 
-def test_a_merge_rewrites_only_its_own_buckets(spark, folder, balances, updates):
+def test_small_merges_write_only_their_own_rows_until_they_are_folded_in(spark, folder, sample_dir):
+    def rows_on_disk():
+        return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+    table = LongTable(spark, folder, read_table(spark, sample_dir, "balances"))
+    before, stored = table.figures.base.create().folders, rows_on_disk()
+    for load in range(3):
+        staged = [update(20 * load + n, 1, f"New {n}", "200601", float(load)) for n in range(20)]
+        table.merge(frame(spark, "balance_updates", staged))
+    assert rows_on_disk() == stored + 60
+    merged = tuples(table.read("merge_action"))
+    assert [row[4] for row in merged if row[-1] != "kept"] == [2.0] * 20
+
+    with stopping_before_commit("figures/waiting"):
+        table.figures.fold()
+    assert_same_rows(table.read("merge_action"), merged)
+    table.figures.fold()
+    after = table.figures.base.current().folders
+    assert sum(after[bucket] != before.get(bucket) for bucket in after) == 1
+    assert not table.figures.waiting.current().folders
+    assert_same_rows(table.read("merge_action"), merged)
+
+
+def test_many_small_loads_are_joined_into_one(spark, folder, balances, monkeypatch):
+    monkeypatch.setattr(revised, "MOST_WAITING_LOADS", 1)
     table = LongTable(spark, folder, balances)
-    before = table.figures.create().folders
-    table.merge(updates.where("feed_id = 1"))
-    after = table.figures.current().folders
-    assert len(before) > 1 and sum(after[bucket] != before[bucket] for bucket in before) == 1
+    for n in range(3):
+        table.figures.apply(frame(spark, "balance_updates", [update(n, 1, f"N{n}", "200601", 1.0)]))
+    assert len(table.figures.waiting.current().folders) == table.figures.base.current().number == 1
+    assert table.read().count() == balances.count() + 3
 
 
 def test_a_stopped_merge_leaves_the_table_whole(spark, folder, balances, updates, fully_merged):
     table = LongTable(spark, folder, balances)
     table.merge(updates.where("update_id >= 1500"))
     before = tuples(table.read())
-    with stopping_before_commit("figures"):
+    with stopping_before_commit("figures/waiting"):
         table.merge(updates)
     assert_same_rows(table.read(), before)
     table.merge(updates.where("update_id < 1500"))
@@ -90,54 +117,60 @@ def test_a_figure_stored_twice_stops_the_merge(spark, folder):
     table = LongTable(spark, folder, twice)
     with pytest.raises(DuplicateFigures, match="200601"):
         table.merge(frame(spark, "balance_updates", [update(1, 1, "Exports", "200601", 1.0)]))
-    assert table.figures.current().number == 0
+    assert table.figures.base.current().number == 0
 
 
 def test_colliding_loads_end_as_if_run_in_turn(spark, folder, balances, updates, fully_merged):
     table = LongTable(spark, folder, balances)
-    table.figures.create()
     loads = [updates.where(F.col("update_id") % 3 == number) for number in range(3)]
-    commit, all_written, bases = VersionedTable.commit, threading.Barrier(3, timeout=120), []
+    commit, all_written = VersionedTable.commit, threading.Barrier(3, timeout=120)
 
     def commit_together(target, draft, replacing=None, based_on=None, notes=None):
-        if target is table.figures:
-            bases.append(based_on.number)
-            if based_on.number == 1:
-                all_written.wait()
+        if target is table.figures.waiting and not replacing:
+            all_written.wait()
         return commit(target, draft, replacing, based_on, notes)
 
     with mock.patch.object(VersionedTable, "commit", commit_together):
         table.merge_concurrently(loads)
-    assert bases.count(1) == 3 and len(bases) >= 5 and table.figures.current().number == 4
     assert_same_rows(table.read(), fully_merged)
     has_key = r"coalesce(quarter_key, '') RLIKE r'^\d{4}0[1-4]\z'"
     unusable = updates.where(f"sub_category IS NULL OR NOT {has_key}")
     assert table.quarantine.read().count() == unusable.distinct().count()
 
 
-@pytest.mark.parametrize("stopped_at", ["audit", "figures"])
+@pytest.fixture
+def whole_audit(awkward_dir):
+    return run_sql(equivalent_sql(merging.merge_batches_with_restart), awkward_dir)
+
+
+@pytest.mark.parametrize(("stopped_at", "nth"), [("audit", 1), ("figures/waiting", 2)])
 def test_batches_resume_after_a_stop(
-    spark, folder, awkward_dir, balances, updates, fully_merged, stopped_at
+    spark, folder, balances, updates, fully_merged, whole_audit, stopped_at, nth
 ):
     table = LongTable(spark, folder, balances)
-    with stopping_before_commit(stopped_at, nth=2):
-        table.merge_in_batches(updates)
-    assert table.finished_batches() == ["200704"]
+    with stopping_before_commit(stopped_at, nth):
+        BatchMerge(table).run(updates)
+    assert list(BatchMerge(table).finished_batches()) == ["200704"]
     first_batch = LongTable(spark, f"{folder}/first", balances)
     first_batch.merge(updates.where("year(loaded_at) = 2007"))
     assert_same_rows(table.read(), first_batch.read())
 
-    expected_audit = run_sql(equivalent_sql(merging.merge_batches_with_restart), awkward_dir)
-    for _ in range(2):
-        audit = LongTable(spark, folder, balances).merge_in_batches(updates)
-        assert_same_rows(audit, expected_audit)
-        assert table.figures.current().number == len(table.finished_batches()) == 5
+    with mock.patch.object(table.figures, "append", wraps=table.figures.append) as append:
+        for _ in range(2):
+            assert_same_rows(BatchMerge(table).run(updates), whole_audit)
+            assert append.call_count + 1 == len(BatchMerge(table).finished_batches()) == 5
     assert_same_rows(table.read(), fully_merged)
 
 
-def test_an_open_batch_can_be_held_back(spark, folder, balances, updates):
-    audit = LongTable(spark, folder, balances).merge_in_batches(updates, last_batch="200801")
-    assert tuples(audit.select("batch_key").distinct()) == [("200704",), ("200801",)]
+@pytest.mark.parametrize("staged_later", ["true", "update_id % 3 = 0"])
+def test_rows_staged_later_for_finished_batches_are_merged_and_audited(
+    spark, folder, balances, updates, fully_merged, whole_audit, staged_later
+):
+    table = LongTable(spark, folder, balances)
+    BatchMerge(table).run(updates.where("update_id % 3 <> 0"))
+    assert_same_rows(BatchMerge(table).run(updates.where(staged_later)), whole_audit)
+    assert_same_rows(table.read(), fully_merged)
+    assert_same_rows(table.quarantine.read(), updates.where(~has_usable_key()).distinct())
 
 
 def test_new_quarters_are_appended_once_despite_a_stop(spark, folder):
@@ -169,7 +202,23 @@ def test_overlapping_incremental_runs_double_nothing(spark, folder):
 
 def test_restating_can_be_stopped_and_repeated(spark, folder, balances, updates):
     restated = tuples(restate_ranges(balances, updates, folder))
-    with stopping_before_commit(folder):
-        restate_ranges(balances, updates.where("year(published_at) = 2007"), folder)
-    assert_same_rows(VersionedTable(spark, folder).read().drop("feed_bucket"), restated)
+    with stopping_before_commit("waiting"):
+        later = updates.withColumn("published_at", F.expr("published_at + INTERVAL 9 YEARS"))
+        restate_ranges(balances, later.where("update_id % 2 = 0"), folder)
     assert_same_rows(restate_ranges(balances, updates, folder), restated)
+
+
+def test_a_later_restatement_replaces_only_the_quarters_that_it_spans(spark, folder):
+    stored = frame(spark, "balances", [balance(1, "A", f"20060{q}", 0.0) for q in "1234"])
+    releases = [
+        [update(1, 1, "A", "200601", 1.0, published=1), update(2, 1, "B", "200603", 1.0, published=1)],
+        [update(3, 1, "A", "200603", 3.0, published=3)],
+        [update(4, 1, "C", "200603", 2.0, published=2)],
+    ]
+    for release in releases:
+        table = restate_ranges(stored, frame(spark, "balance_updates", release), folder)
+    assert tuples(table.select("sub_category", "quarter_key", "quantity", "from_release")) == [
+        ("A", "200601", 1.0, True),
+        ("A", "200603", 3.0, True),
+        ("A", "200604", 0.0, False),
+    ]

@@ -67,7 +67,7 @@ def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
 
 def test_merged_table(spark, awkward_dir, staged, folder):
     table = LongTable(spark, folder, read_table(spark, awkward_dir, "balances"))
-    staged.play(lambda rows: updates.start_merging(rows, table), folder, "figures")
+    staged.play(lambda rows: updates.start_merging(rows, table), folder, "figures/waiting")
     assert_same_rows(table.read("update_id"), updates.stream_merge_updates(spark, awkward_dir))
     usable = updates.stream_drop_redeliveries(spark, awkward_dir).count()
     assert table.quarantine.read().count() == 3000 - usable
@@ -96,8 +96,8 @@ def test_daily_quality(spark, awkward_dir, staged, folder, stopped_at):
 
 
 def test_annual_totals(spark, awkward_dir, staged, folder):
-    totals = updates.AnnualTotals(spark, folder, read_table(spark, awkward_dir, "balances"))
-    staged.play(totals.start, folder, "totals")
+    totals = updates.AnnualTotals(folder, read_table(spark, awkward_dir, "balances"))
+    staged.play(totals.start, folder, "totals/waiting")
     assert_same_rows(totals.read(), updates.stream_annual_totals(spark, awkward_dir))
 
 

@@ -25,6 +25,7 @@ from barrelbook.plans.transformation import newest_in_each_folder, transform_wor
 from barrelbook.session import OUTPUT_FOLDER_SETTING, build_session
 from barrelbook.sources.config import read_feed_config
 from barrelbook.sources.publication import PublicationError
+from barrelbook.sources.tables import INPUT_SETTING
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +46,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _refresh(options: Options) -> None:
-    """Download the configured feeds, land their new releases and publish the long table."""
+    """Download the configured feeds, land their new releases, and publish and merge them."""
     spark, now = _session(options), datetime.now(timezone.utc).replace(tzinfo=None)
     feeds = read_feed_config(spark, options.config)
     downloads = Downloads(spark, f"{options.output}/downloads")
     downloads.fetch(feeds, now)
-    fetches, workbooks = downloads.since(now)
-    print(refresh(feeds, fetches, workbooks, options.output, **_publishing(options)).folder())
+    settings = {**_publishing(options), "long_table": LongTable(spark, f"{options.output}/long")}
+    print(refresh(feeds, *downloads.since(now), options.output, **settings).folder())
 
 
 def _transform(options: Options) -> None:
@@ -72,6 +73,12 @@ def _run(options: Options) -> None:
     spark = _session(options)
     if options.output:
         spark.conf.set(OUTPUT_FOLDER_SETTING, options.output)
+    if options.balances:
+        table = LongTable(spark, options.balances)
+        if not table.figures.base.current().number:
+            raise FileNotFoundError(f"{options.balances} holds no long table.")
+        table.read().createOrReplaceTempView("merged_balances")
+        spark.conf.set(f"{INPUT_SETTING}.balances", "merged_balances")
     result = named_queries()[options.name](spark, options.data)
     if options.save:
         result.write.parquet(options.save)
@@ -131,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
 
     running = add(_run, data="folder of the input tables")
     running.add_argument("name", choices=named_queries(), metavar="name", help="see 'list'")
+    running.add_argument("--balances", metavar="PATH", help="read balances from this long table")
     running.add_argument("--output", help="keep the job's tables here, and go on from them")
     running.add_argument("--save", metavar="PATH", help="write the result as Parquet")
     add(_list)

@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 
 from barrelbook.functions.dates import REPORTING_DATE
 from barrelbook.functions.labels import CRUDE_PRODUCTION
-from barrelbook.operators.sheets import (
-    FILE_COLUMNS,
-    LOADED,
-    file_summaries,
-    open_quarter_sheets,
-    tidy_sheets,
-)
+from barrelbook.operators.sheets import LOADED, file_summaries, open_quarter_sheets, tidy_sheets
 from barrelbook.operators.validation import USUAL_CHECKS, SheetChecks
 from barrelbook.plans.ingestion import NOT_NEWER, Landing
+from barrelbook.plans.loading import RELEASE_COLUMNS, released_figures
+from barrelbook.plans.merging import LongTable
 from barrelbook.plans.transformation import review_sheets
 from barrelbook.session import computed_once, job_folder, run_together
 from barrelbook.sources.publication import Publication
@@ -26,7 +22,6 @@ from barrelbook.sources.versioned import VersionedTable, feed_bucket_count
 
 PUBLISHED = "published"
 
-_NEWS_COLUMNS = (*FILE_COLUMNS, "modified_at", "version_no")
 _REFUSED_SCHEMA = "feed_id bigint, version_no int, status string"
 
 
@@ -38,8 +33,9 @@ def refresh(
     run_date: date,
     checks: SheetChecks = USUAL_CHECKS,
     single_file: str | None = None,
+    long_table: LongTable | None = None,
 ) -> Publication:
-    """Land new releases and bring ``<folder>/published`` up to date with them.
+    """Land new releases, bring ``<folder>/published`` up to date, and merge them into a long table.
 
     The table ``refused`` remembers which state of the marks has been dealt with. A run therefore
     publishes whatever has been landed since, by itself or by a run that stopped, and nothing if
@@ -56,14 +52,17 @@ def refresh(
     report = no_rows(spark, "feed_id bigint, status string, verdict string")
     if marks.number > dealt_with:
         news = landing.files_landed(dealt_with, marks)
-        with computed_once(open_quarter_sheets(news, _NEWS_COLUMNS)) as sheets:
+        with computed_once(open_quarter_sheets(news, [*RELEASE_COLUMNS, "version_no"])) as sheets:
             files, is_loaded = file_summaries(sheets), F.col("status") == LOADED
+            rows = tidy_sheets(sheets, run_date)
             report, edition, refusals = run_together(
                 spark,
                 lambda: review_sheets(sheets, folder, checks),
-                lambda: publication.prepare_feeds(tidy_sheets(sheets, run_date), files.where(is_loaded)),
+                lambda: publication.prepare_feeds(rows, files.where(is_loaded)),
                 lambda: refused.draft(files.where(~is_loaded).select(refused.opening.columns)),
             )
+            if long_table:
+                long_table.figures.apply(released_figures(sheets, run_date))
         publication.release(edition)
         refused.commit(refusals, replacing=(), notes={"marks_version": marks.number})
     VersionedTable(spark, f"{folder}/runs").append(_feed_results(outcomes, report, run_date))

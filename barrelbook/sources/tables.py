@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barrelbook.sources.store import Store
 
+INPUT_SETTING = "spark.barrelbook.input"
 BATCH_BYTES_PER_CORE = 256 << 20
 
 BALANCE_COLUMNS = (
@@ -54,7 +55,12 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them.
+
+    If the setting ``spark.barrelbook.input.<name>`` names a table or view, that is read instead.
+    """
+    if replacement := spark.conf.get(f"{INPUT_SETTING}.{name}", None):
+        return spark.table(replacement)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from functools import partial
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from barrelbook import cli
 from barrelbook.catalog import named_queries
 from barrelbook.plans.download import Downloads
 from barrelbook.session import OUTPUT_FOLDER_SETTING
+from barrelbook.sources.tables import INPUT_SETTING
 from barrelbook.sources.web import Downloader, Response
 from tests.support import put_file, usual_sheet, xlsx
 
@@ -29,6 +31,7 @@ def run(spark, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     yield run_command
     spark.conf.unset(OUTPUT_FOLDER_SETTING)
+    spark.conf.unset(f"{INPUT_SETTING}.balances")
 
 
 def published(printed_folder: str, *columns: str) -> set[tuple]:
@@ -36,7 +39,7 @@ def published(printed_folder: str, *columns: str) -> set[tuple]:
         return {tuple(line[name] for name in columns) for line in csv.DictReader(file)}
 
 
-def test_a_refresh_goes_from_the_configuration_to_one_csv_file(run, monkeypatch, tmp_path):
+def test_a_refresh_goes_from_the_configuration_to_csv_and_analyses(run, monkeypatch, tmp_path):
     answers = {
         "https://stats.example/oil": b"<h1>Crude supply</h1><a href='/files/oil.xlsx'>",
         "https://stats.example/files/oil.xlsx": NEW,
@@ -52,6 +55,8 @@ def test_a_refresh_goes_from_the_configuration_to_one_csv_file(run, monkeypatch,
         folder = run("refresh", *options)
         assert published(folder, "Quarter", "ProcessedDate") == {("202401", "01/06/2024")}
     assert (tmp_path / "landing/files/oil/oil.xlsx").read_bytes() == NEW
+    tables = ("--data", tmp_path, "--balances", tmp_path / "long")
+    assert re.search(r"1\|\s*52.0\|\s*1\|\s*202401", run("run", "crude_total_all_quarters", *tables))
 
 
 def test_the_newest_spreadsheet_of_each_folder_is_transformed(run, tmp_path):

@@ -1,4 +1,4 @@
-"""Publishing the long table as CSV, and reading such files back into a typed table."""
+"""Publishing the long table as CSV, reading such files back, and auditing them against it."""
 
 from __future__ import annotations
 
@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelbook.functions.dates import parse_processed_date
+from barrelbook.functions.quantities import nan_to_null
 from barrelbook.functions.quarters import is_quarter_key
-from barrelbook.session import job_folder
-from barrelbook.sources.publication import PUBLISHED_NAMES, Publication
+from barrelbook.operators.skew import lookup_join
+from barrelbook.operators.versions import FIGURE, VERSION_ORDER, never_updated, newest
+from barrelbook.session import checkpointed, job_folder
+from barrelbook.sources.publication import HEADER_LINE, PUBLISHED_NAMES, Publication
 from barrelbook.sources.tables import on_every_core, read_table
 from barrelbook.sources.versioned import Partitioning, VersionedTable
 
-HEADER_LINE = ",".join(PUBLISHED_NAMES.values())
 LINE_SCHEMA = ", ".join(f"{name} string" for name in PUBLISHED_NAMES)
 OK = "ok"
 
+_EXPORT_ORDER = ("written_at", "export_id")
 # Spark's CSV reader forgives an unclosed quote, so a line's shape is checked by a pattern first.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _LINE_SHAPE = rf"^{_FIELD}(?:,{_FIELD}){{{len(PUBLISHED_NAMES) - 1}}}\z"
@@ -27,8 +30,6 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
     Empty lines and headers are skipped wherever they stand, but count towards ``line_no``.
     """
-    lines = F.split(F.regexp_replace("csv_text", r"^\x{FEFF}", ""), r"\r?\n")
-    fields = F.from_csv("line", LINE_SCHEMA, {"escape": '"'})
     status = (
         F.when(F.isnull("fields"), "bad_shape")
         .when(~is_quarter_key("fields.quarter_key"), "bad_quarter")
@@ -46,14 +47,12 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     }
     is_ok = F.col("status") == OK
     return (
-        exports.select("export_id", F.posexplode(lines).alias("offset", "line"))
-        .where(~F.col("line").isin("", HEADER_LINE))
-        .withColumn("fields", F.when(F.col("line").rlike(_LINE_SHAPE), fields))
+        _split_lines(exports, "export_id")
         .withColumn("day", parse_processed_date("fields.processed_date"))
         .withColumn("status", status)
         .select(
             "export_id",
-            (F.col("offset") + 1).cast("long").alias("line_no"),
+            "line_no",
             "status",
             *[F.when(is_ok, value).alias(name) for name, value in typed.items()],
             "line",
@@ -61,6 +60,63 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     )
 
 
+def _split_lines(exports: DataFrame, key: str) -> DataFrame:
+    """Each data ``line`` with its ``line_no`` and, if it has the right shape, its ``fields``."""
+    lines = F.split(F.regexp_replace("csv_text", r"^\x{FEFF}", ""), r"\r?\n")
+    fields = F.from_csv("line", LINE_SCHEMA, {"escape": '"'})
+    return (
+        exports.select(key, F.posexplode(lines).alias("offset", "line"))
+        .where(~F.col("line").isin("", HEADER_LINE))
+        .withColumn("line_no", (F.col("offset") + 1).cast("long"))
+        .withColumn("fields", F.when(F.col("line").rlike(_LINE_SHAPE), fields))
+    )
+
+
+def audit_exports(exports: DataFrame, balances: DataFrame, updates: DataFrame) -> DataFrame:
+    """The figures on which each feed's latest export and its current table disagree.
+
+    The ``finding`` is the first that applies of ``unpublished``, ``not_stored``, ``repeated`` and
+    ``different``. A figure's published quantity is that of its first line; lines that name no
+    figure or hold no number are passed over. A stored NaN counts as null.
+    """
+    latest = newest(exports.select("feed_id", *_EXPORT_ORDER), ["feed_id"], _EXPORT_ORDER)
+    latest = checkpointed(latest)
+    audited = lookup_join(exports, latest.select("export_id"), "export_id", how="semi")
+    names_figure = (F.col("sub_category") != "") & is_quarter_key()
+    is_quantity = F.nullif("quantity", F.lit("")).isNull() | F.col("quantity").rlike(_DECIMAL)
+    lines = (
+        _split_lines(audited, "feed_id")
+        .select("feed_id", "line_no", "fields.*")
+        .where(names_figure & is_quantity)
+        .select(*FIGURE, "line_no", F.col("quantity").try_cast("double"))
+    )
+    versions = never_updated(balances).unionByName(updates, allowMissingColumns=True)
+    versions = versions.where(names_figure).select(
+        *FIGURE, F.struct(*VERSION_ORDER).alias("version"), nan_to_null().alias("quantity")
+    )
+    versions = lookup_join(versions, latest.select("feed_id"), "feed_id", FIGURE[1:], "semi")
+    finding = (
+        F.when(F.col("line_count") == 0, "unpublished")
+        .when(F.col("version_count") == 0, "not_stored")
+        .when(F.col("line_count") > 1, "repeated")
+        .when(~F.equal_null("published_quantity", "stored_quantity"), "different")
+    )
+    # One aggregate over both sides takes the place of two aggregates and two outer joins.
+    return (
+        lines.unionByName(versions, allowMissingColumns=True)
+        .groupBy(*FIGURE)
+        .agg(
+            F.count("line_no").alias("line_count"),
+            F.min_by("quantity", "line_no").alias("published_quantity"),
+            F.max_by("quantity", "version").alias("stored_quantity"),
+            F.count("version").alias("version_count"),
+        )
+        .withColumn("finding", finding)
+        .where(F.isnotnull("finding"))
+        .select(*FIGURE, "finding", "line_count", "published_quantity", "stored_quantity")
+    )
+
+
 def reload_exports(exports: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write and return the typed rows of the good lines, and the quarantine of the others.
 
@@ -87,3 +143,9 @@ def reload_published_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = on_every_core(read_table(spark, data_dir, "csv_exports"))
     rows, quarantine = reload_exports(exports, job_folder(spark, "reload_published_csv"))
     return rows.unionByName(quarantine.drop("line"), allowMissingColumns=True)
+
+
+def audit_published_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each feed's latest published CSV is stale, incomplete or holds a figure twice."""
+    tables = [read_table(spark, data_dir, name) for name in ("balances", "balance_updates")]
+    return audit_exports(on_every_core(read_table(spark, data_dir, "csv_exports")), *tables)

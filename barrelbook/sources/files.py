@@ -144,13 +144,27 @@ def connect(uri: str) -> tuple[FileSystem, str]:
 
 @contextmanager
 def whole_file(filesystem: FileSystem, target: str) -> Iterator[pa.NativeFile]:
-    """A stream for a file that appears under its name only once the block has written all of it."""
+    """A stream for a file that appears under its name only once the block has written all of it.
+
+    A file that is there with the same content is left untouched.
+    """
     parent = posixpath.dirname(target)
     unfinished = f"{parent}/.{uuid.uuid4().hex}"
     filesystem.create_dir(parent)
     with filesystem.open_output_stream(unfinished, compression=None) as stream:
         yield stream
-    filesystem.move(unfinished, target)
+    if _same_content(filesystem, unfinished, target):
+        filesystem.delete_file(unfinished)
+    else:
+        filesystem.move(unfinished, target)
+
+
+def _same_content(filesystem: FileSystem, path: str, other: str) -> bool:
+    if len({entry.size for entry in filesystem.get_file_info([path, other])}) > 1:
+        return False
+    with filesystem.open_input_file(path) as left, filesystem.open_input_file(other) as right:
+        parts = iter(lambda: left.read(1 << 20), b"")
+        return all(part == right.read(len(part)) for part in parts)
 
 
 def _content(filesystem: FileSystem, path: str) -> bytes:

@@ -103,7 +103,7 @@ def labelled_digest(content: bytes) -> str:
 
 
 def warc_date(arc_date: str) -> str | None:
-    """``YYYYMMDDhhmmss`` in ISO form, or None if there is no such time. Missing digits are zeros."""
+    """``YYYYMMDDhhmmss`` in ISO form, or None for an impossible time. Missing digits are zeros."""
     digits = arc_date.ljust(14, "0")
     try:
         moment = datetime(int(digits[:4]), *[int(digits[at : at + 2]) for at in range(4, 14, 2)])

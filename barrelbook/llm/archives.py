@@ -78,7 +78,7 @@ def convert_archives(
 
     The result has a row for each file. It counts the records that were cut off, which are marked
     so, those with an impossible date, which get 1970, and unreadable bytes. A file that cannot be
-    read to its end keeps the records before that, and has an ``error``. An empty one has no records.
+    read to its end keeps the records before that, and has an ``error``. An empty one has none.
     """
     source_uri, target_uri = Store(spark, source).uri, Store(spark, target).uri
 
@@ -98,23 +98,26 @@ def convert_archives(
         captures = stage(map_records(_spread(files), list_captures, _CAPTURES))
         captures = captures.where(F.col("payload_bytes") >= min_revisit_bytes)
         order = F.col("date") if precedence is None else precedence
-        first = F.min(F.struct(order, "path", "offset", F.struct("record_id", "url", "date").alias("names")))
-        originals = captures.groupBy("payload_digest").agg(first["names"].alias("original"), F.count("*").alias("n"))
+        names = F.struct("record_id", "url", "date").alias("names")
+        original = F.min(F.struct(order, "path", "offset", names))["names"].alias("original")
+        originals = captures.groupBy("payload_digest").agg(original, F.count("*").alias("n"))
         revisits = captures.join(stage(originals.where("n > 1")), "payload_digest")
         revisits = revisits.where("record_id <> original.record_id").groupBy("path")
         revisits = revisits.agg(F.collect_list(F.struct("offset", "original.*")).alias("revisits"))
-        return checkpointed(map_records(_spread(files.join(revisits, "path", "left")), rewrite, _LEDGER))
+        work = _spread(files.join(revisits, "path", "left"))
+        return checkpointed(map_records(work, rewrite, _LEDGER))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the WARC files below a folder. One that fails its block digest is an error."""
+    """Every record of the WARC files below a folder. A wrong block digest is an error."""
     uri = Store(spark, folder).uri
 
     def read_records(files: Iterator[tuple]) -> Iterator[tuple]:
         filesystem, root = connect(uri)
         for (path,) in files:
             with filesystem.open_input_file(f"{root}/{path}") as file:
-                yield from (_record_row(path, *record) for record in warc_records(uncompressed(file)))
+                for fields, block in warc_records(uncompressed(file)):
+                    yield _record_row(path, fields, block)
 
     files = _spread(_files(spark, folder, r"\.warc(\.gz)?$"))
     return map_records(files, read_records, _RECORDS, rows_per_batch=64)
@@ -147,7 +150,8 @@ def _capture(path: str, record: ArcRecord) -> Capture:
         "WARC-Truncated": "unspecified" if record.is_truncated else None,
     }
     if arc["url"].startswith("filedesc:"):
-        return Capture(record, {"WARC-Type": "warcinfo", **fields, "Content-Type": "text/plain"}, b"")
+        fields = {"WARC-Type": "warcinfo", **fields, "Content-Type": "text/plain"}
+        return Capture(record, fields, b"")
     head, payload = split_http(record.block)
     fields = {
         "WARC-Type": "response" if head else "resource",
@@ -196,4 +200,5 @@ def _record_row(path: str, fields: dict[str, str], block: bytes) -> tuple:
     is_http = fields.get("content-type", "").startswith("application/http")
     head, payload = split_http(block) if is_http else (b"", block)
     names = "type", "record-id", "target-uri", "date", "refers-to", "payload-digest"
-    return path, *[fields.get(f"warc-{name}") for name in names], fields, head.decode("latin-1"), payload
+    values = [fields.get(f"warc-{name}") for name in names]
+    return path, *values, fields, head.decode("latin-1"), payload

@@ -26,7 +26,7 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in ``slices`` of one column, which bounds the memory that work on them takes."""
+    """The same rows in ``slices`` of one column, which bounds the memory for work on them."""
     return (batch[part] for batch in batches for part in slices(batch[column], limit))
 
 

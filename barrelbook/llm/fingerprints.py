@@ -58,7 +58,8 @@ def containment(own: ColumnOrName, other: ColumnOrName) -> Column:
         sizes = F.transform(some, lambda entry: F.substring_index(entry, ":", -1).cast("bigint"))
         return F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
 
-    share = F.try_divide(weight(F.array_intersect(entries(own), entries(other))), weight(entries(own)))
+    shared = F.array_intersect(entries(own), entries(other))
+    share = F.try_divide(weight(shared), weight(entries(own)))
     return F.coalesce(share, (F.size(entries(other)) == 0).cast("double"))
 
 

@@ -46,7 +46,7 @@ SHINGLES_PER_EXTRA_PROBE = 16
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two sets of ``words``-word shingles link if they share at least ``percent`` of their union."""
+    """Sets of ``words``-word shingles link if they share at least ``percent`` of their union."""
 
     words: int = 5
     percent: int = 80
@@ -72,7 +72,7 @@ def similarity_groups(documents: DataFrame, similarity: Similarity | None = None
     Repeated rows get a row each; a null id takes part in links but never names a group.
     """
     groups = _groups(documents, similarity or Similarity())
-    return groups.select("row_key.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"))
+    return groups.selectExpr("row_key.doc_id", "n_shingles", "keeper.doc_id AS component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:
@@ -108,7 +108,8 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
         sets = sets.join(roots, sets.set_id == roots.node, "left")
         sets = stage(sets.select("digest", "row_key", F.coalesce("root", "set_id").alias("root")))
         keepers = stage(sets.groupBy("root").agg(least_row.alias("keeper")))
-        labelled = rows.join(sets.join(keepers, "root").select("digest", "keeper"), "digest", "left")
+        labels = sets.join(keepers, "root").select("digest", "keeper")
+        labelled = rows.join(labels, "digest", "left")
         keeper = F.coalesce("keeper", "row_key").alias("keeper")
         return checkpointed(labelled.select("row_key", F.col("size").alias("n_shingles"), keeper))
 
@@ -156,7 +157,8 @@ def _probed(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(probe_texts, f"{ROW_KEY}, size bigint, digest binary, probe array<bigint>")
+    schema = f"{ROW_KEY}, size bigint, digest binary, probe array<bigint>"
+    return texts.mapInArrow(probe_texts, schema)
 
 
 def _possibly_linked(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,11 +167,14 @@ def _possibly_linked(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Linked sets find their k least common shingles in both probes, if both have k extra places.
     """
     hashes = sets.select("set_id", F.explode("probe").alias("shingle"))
-    holders = hashes.groupBy("shingle").agg(F.count("*").alias("sets"), F.max("set_id").alias("set_id"))
+    holders = hashes.groupBy("shingle").agg(
+        F.count("*").alias("sets"), F.max("set_id").alias("set_id")
+    )
     alone = holders.where("sets = 1").groupBy("set_id").agg(F.count("*").alias("alone"))
     needed = F.ceil(similarity.least_overlap(F.col("size")) / SHINGLES_PER_EXTRA_PROBE)
     spare = sets.select("set_id", "row_key", (F.size("probe") - needed).alias("spare"))
-    return spare.join(alone, "set_id", "left").where("nvl(alone, 0) <= spare").select("set_id", "row_key")
+    hopeful = spare.join(alone, "set_id", "left").where("nvl(alone, 0) <= spare")
+    return hopeful.select("set_id", "row_key")
 
 
 def _in_global_order(sets: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
@@ -187,16 +192,18 @@ def _in_global_order(sets: DataFrame, similarity: Similarity, stage: Stage) -> D
 def _components(ordered: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """The linked sets as ``node``, each with the ``root`` of its group; roots are left out."""
     prefix = F.slice("ranks", 1, F.size("ranks") - similarity.least_overlap(F.col("size")) + 1)
-    prefixes = ordered.select(
-        "set_id", "size", F.size("ranks").alias("shared"), F.posexplode(prefix).alias("place", "rank")
-    ).select("rank", "set_id", "size", (F.col("shared") - F.col("place")).cast("bigint").alias("rest"))
+    # From any shingle on, a set can share no more than the rest of its shingles.
+    rest = (F.size("ranks") - F.col("place")).cast("bigint").alias("rest")
+    prefixes = ordered.select("*", F.posexplode(prefix).alias("place", "rank"))
+    prefixes = prefixes.select("rank", "set_id", "size", rest)
     fragments = stage(_fragments(ordered))
 
     # The set with the fewest rarer shingles is the closest to what the others have in common.
     closest = F.max(F.struct(F.col("rest") / F.col("size"), "set_id", "size", "rest"))
     leaders = prefixes.groupBy("rank").agg(closest.alias("leader"))
     leaders = stage(leaders.select("rank", "leader.set_id", "leader.size", "leader.rest"))
-    led = stage(_candidates(_side(prefixes, "left").join(_side(leaders, "right"), "rank"), similarity))
+    with_leader = _side(prefixes, "left").join(_side(leaders, "right"), "rank")
+    led = stage(_candidates(with_leader, similarity))
     roots = connected_components(_links(led, fragments, similarity))
 
     placed = prefixes.join(roots, prefixes.set_id == roots.node, "left")
@@ -220,11 +227,12 @@ def _across_groups(prefixes: DataFrame, stage: Stage) -> DataFrame:
 
 
 def _side(prefixes: DataFrame, side: str) -> DataFrame:
-    return prefixes.toDF(*[name if name == "rank" else f"{side}_{name}" for name in prefixes.columns])
+    own = [name for name in prefixes.columns if name != "rank"]
+    return prefixes.withColumnsRenamed({name: f"{side}_{name}" for name in own})
 
 
 def _candidates(meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs that could link if the shingle where they meet is their first in common."""
+    """The distinct pairs that could link if they meet at their first shingle in common."""
     hopeful = meetings.where(similarity.is_met(F.least("left_rest", "right_rest")))
     ends = "left_set_id", "right_set_id"
     pairs = hopeful.select(F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"))
@@ -239,7 +247,8 @@ def _fragments(ordered: DataFrame) -> DataFrame:
 
     fragment = F.explode(F.array_distinct(F.transform("ranks", fragment_of)))
     part = F.filter("ranks", lambda rank: fragment_of(rank) == F.col("fragment"))
-    return ordered.withColumn("fragment", fragment).select("set_id", "size", "fragment", part.alias("part"))
+    parts = ordered.withColumn("fragment", fragment).withColumn("part", part)
+    return parts.select("set_id", "size", "fragment", "part")
 
 
 def _links(pairs: DataFrame, fragments: DataFrame, similarity: Similarity) -> DataFrame:

@@ -42,13 +42,11 @@ class Vocabulary:
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         bytes_of = {i: bytes.fromhex(model.id_to_piece(i)[3:5]) for i in ids if model.is_byte(i)}
-        pieces = {
-            i: model.id_to_piece(i).replace(WORD_MARK, " ")
-            for i in ids
-            if not (i in bytes_of or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
-        }
+        special = model.is_byte, model.is_control, model.is_unknown, model.is_unused
+        plain = [i for i in ids if not any(is_special(i) for is_special in special)]
+        pieces = {i: model.id_to_piece(i).replace(WORD_MARK, " ") for i in plain}
         if len(bytes_of) != 256 or any(" " in piece.lstrip(" ") for piece in pieces.values()):
-            raise ValueError(f"{model_file} needs byte fallback, and no piece that spans two words.")
+            raise ValueError(f"{model_file} lacks byte fallback, or has pieces that span words.")
         self.longest = max(map(len, pieces.values()))
         self.byte_ids = np.array(sorted(bytes_of, key=bytes_of.get), np.int32)
         self._spellings = pa.array([bytes_of.get(i) or pieces.get(i, "").encode() for i in ids])
@@ -88,7 +86,8 @@ class Vocabulary:
         data, piece_offsets = unpacked(self._spellings.take(id_lists.flatten()), np.uint8)
         lists = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
         texts = packed(data, piece_offsets[lists])
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        unspaced = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), unspaced, texts)
 
 
 class Lattice:
@@ -116,7 +115,8 @@ class Lattice:
             totals = self._best[here[:, None] - spans[:step]]
             totals += vocabulary.scores[self._pieces[here, :step]]
             winners = np.arange(len(here)), totals.argmax(axis=1)
-            self._best[here], self._last_length[here] = best, length = totals[winners], winners[1] + 1
+            best, length = totals[winners], winners[1] + 1
+            self._best[here], self._last_length[here] = best, length
             totals[winners] = IMPOSSIBLE
             margins[here] = np.minimum(margins[here - length], best - totals.max(axis=1))
         self.scores, self.margins = self._best[self._ends], margins[self._ends]
@@ -126,7 +126,7 @@ class Lattice:
         last_bytes = np.zeros(len(self._chars), np.int64)
         is_first_byte = np.append((self._data & 0xC0) != 0x80, True)
         last_bytes[self._chars != _NO_CHAR] = np.flatnonzero(is_first_byte[1:])
-        # Each id is noted at its piece's last byte, which leaves room for characters spelt as bytes.
+        # Ids are noted at their pieces' last bytes, which leaves room to spell out a character.
         at_byte = np.full(len(self._data), NO_PIECE, np.int32)
         here = self._ends
         while len(here := here[self._chars[here] != _NO_CHAR]):
@@ -154,7 +154,8 @@ class Lattice:
                 if piece != NO_PIECE:
                     extended, before = score + scores.item(piece), here - length
                     estimate = extended + self._best.item(before)
-                    heapq.heappush(agenda, (-estimate, before, next(order), extended, (piece, here, rest)))
+                    path = piece, here, rest
+                    heapq.heappush(agenda, (-estimate, before, next(order), extended, path))
 
     def _ids(self, path: tuple | None) -> Iterator[int]:
         while path:

@@ -25,7 +25,7 @@ from barrelbook.session import checkpointed
 
 
 def maximal_repeats(documents: DataFrame, search: RepeatSearch | None = None) -> DataFrame:
-    """One row for each occurrence: ``repeat_id``, ``length``, ``occurrences``, ``doc_id``, ``start``.
+    """Every occurrence: ``repeat_id``, ``length``, ``occurrences``, ``doc_id`` and ``start``.
 
     Lengths and starts count UTF-8 bytes. No repeat can grow by a byte on either side and keep all
     its occurrences. One that consists wholly of overlapping, more frequent repeats may be told by
@@ -36,7 +36,10 @@ def maximal_repeats(documents: DataFrame, search: RepeatSearch | None = None) ->
         pieces = places.join(found, "segment").withColumn("piece", F.explode("repeats"))
         pieces = stage(
             pieces.selectExpr(
-                "piece.digest", "owner", "start + piece.start AS at", "piece.end - piece.start AS size"
+                "piece.digest",
+                "owner",
+                "start + piece.start AS at",
+                "piece.end - piece.start AS size",
             )
         )
         chains = stage(_chains(pieces, stage))
@@ -60,7 +63,7 @@ def maximal_repeats(documents: DataFrame, search: RepeatSearch | None = None) ->
 
 
 def _chains(pieces: DataFrame, stage: Stage) -> DataFrame:
-    """The ``digest`` and ``first`` place of each chain's first piece, and the chain's ``length``."""
+    """The ``digest`` and ``first`` place of each chain's first piece, and its whole ``length``."""
     firsts = stage(pieces.groupBy("digest").agg(F.min(F.struct("owner", "at")).alias("first")))
     shifted = F.xxhash64("owner", F.col("at") - F.col("first.at")).cast("decimal(20)")
     groups = pieces.join(firsts, "digest").groupBy("digest", "first", "size")

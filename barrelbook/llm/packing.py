@@ -86,8 +86,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     earlier = lanes.select("length", "lane", (so_far - F.col("count")).alias("earlier"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("lot"))
-    ranked = lots.join(earlier, ["length", "lane"]).withColumn("rank", F.col("earlier") + in_lane - 1)
-    placed = ranked.join(F.broadcast(plan), "length").where("rank >= first_rank AND rank < end_rank")
+    rank = F.col("earlier") + in_lane - 1
+    placed = (
+        lots.join(earlier, ["length", "lane"])
+        .withColumn("rank", rank)
+        .join(F.broadcast(plan), "length")
+        .where("rank >= first_rank AND rank < end_rank")
+    )
     sequence = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
     offset = F.expr("first_offset + (rank - first_rank) % per_sequence * length")
     row = F.col("row").withField("sequence_id", sequence).withField("offset", offset)
@@ -96,13 +101,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def join_sequences(placed: DataFrame) -> DataFrame:
     """One row for each sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` in it."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
+    token_ids = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
-        .agg(parts)
+        .agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+            token_ids.alias("token_ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

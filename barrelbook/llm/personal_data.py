@@ -156,7 +156,7 @@ def _propagate(
     for _ in range(bootstrap.passes):
         votes = edges.join(values, "value").groupBy("pattern", "shape", "kind")
         scored = votes.agg(F.sum("confidence").alias("support")).join(reach, "pattern")
-        scored = scored.select("pattern", "shape", "kind", confidence.alias("confidence"), "n_values")
+        scored = scored.withColumn("confidence", confidence).drop("support")
         patterns = stage(scored.where(F.col("confidence") >= bootstrap.min_confidence))
         vouched = unknown.join(patterns, ["pattern", "shape"]).groupBy("value").agg(best)
         learned = stage(vouched.select("value", "best.*"))

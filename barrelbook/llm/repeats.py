@@ -94,7 +94,8 @@ def scan_segments(
     A place has the ``owner``'s row key, its ``start`` there and the ``segment``'s digest.
     """
     data = F.col("text").cast("binary").alias("data")
-    texts = documents.select(row_key().alias("owner"), data, F.lit(1).cast("bigint").alias("copies"))
+    once = F.lit(1).cast("bigint").alias("copies")
+    texts = documents.select(row_key().alias("owner"), data, once)
     texts = texts.where(F.length("data") >= search.min_length)
     return _scan_by_anchor(texts, -(-search.min_length // 3), search, stage)
 
@@ -159,13 +160,14 @@ def _shared_segments(texts: DataFrame, anchor_length: int, width: int, stage: St
 
 def _segments(data: bytes, anchor_length: int, width: int) -> tuple[np.ndarray, ...]:
     """The anchor's hash, the start, the bytes before the anchor and the length of each segment."""
-    blocks = range(0, len(data) - width + 1, SLICE_BYTES)
-    anchors = np.concatenate(
-        [_anchors(data[at : at + SLICE_BYTES + width - 1], anchor_length, width) + at for at in blocks]
-    )
+    anchors = np.empty(len(data) - width + 1, np.int32)
+    for at in range(0, len(anchors), SLICE_BYTES):
+        block = data[at : at + SLICE_BYTES + width - 1]
+        anchors[at : at + SLICE_BYTES] = _anchors(block, anchor_length, width) + at
     edges = run_offsets(anchors).astype(np.int32)
     starts, anchors = edges[:-1], anchors[edges[:-1]]
-    hashes = b"".join([xxhash.xxh3_64_digest(data[at : at + anchor_length]) for at in anchors.tolist()])
+    spellings = (data[at : at + anchor_length] for at in anchors.tolist())
+    hashes = b"".join(map(xxhash.xxh3_64_digest, spellings))
     return np.frombuffer(hashes, np.int64), starts, anchors - starts, edges[1:] - starts + width - 1
 
 
@@ -208,15 +210,19 @@ def _with_cut(
         places, found = scan_segments(documents, search or RepeatSearch(), stage)
         # All repeats of a segment span its anchor, so together they cover one stretch of it.
         stretches = found.select(
-            "segment", F.array_min("repeats.start").alias("low"), F.array_max("repeats.end").alias("high")
+            "segment",
+            F.array_min("repeats.start").alias("low"),
+            F.array_max("repeats.end").alias("high"),
         )
         stretch = F.expr("struct(start + low AS start, start + high AS end)")
         by_row = places.join(stretches, "segment").groupBy(F.col("owner").alias("row_key"))
         covered = checkpointed(by_row.agg(F.sort_array(F.collect_set(stretch)).alias("stretches")))
 
     def cut_texts(texts: pa.Array, stretches: pa.Array) -> pa.Array:
-        pairs = zip(texts, stretches, strict=True)
-        cuts = [_cut(data.as_py(), own.values, whole_characters) if own.is_valid else None for data, own in pairs]
+        cuts = [
+            _cut(data.as_py(), own.values, whole_characters) if own.is_valid else None
+            for data, own in zip(texts, stretches, strict=True)
+        ]
         return pa.array(cuts, pa.struct({"spans": pa.list_(_SPAN), "kept": pa.binary()}))
 
     fields = "spans array<struct<start: int, end: int>>, kept binary"

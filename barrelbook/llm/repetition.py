@@ -125,7 +125,8 @@ def _measure_texts(texts: pa.Array) -> pa.Array:
     for n, starts, ngrams, is_return in _repeated_ngrams(words, owners):
         returns = starts[is_return]
         if n in SHORT_NGRAMS:
-            totals = np.bincount(ngrams[is_return], chars_before[returns + n] - chars_before[returns])
+            chars = chars_before[returns + n] - chars_before[returns]
+            totals = np.bincount(ngrams[is_return], chars)
             found[f"top_{n}gram_chars"] = top = np.zeros(len(texts))
             np.maximum.at(top, owners[returns], totals[ngrams[is_return]])
         else:

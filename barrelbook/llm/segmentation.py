@@ -85,12 +85,14 @@ def _segment_texts(
     codes = [words.codes[first:end] for first, end in pairwise(words.offsets)]
     closest = [_least(margins[own], n_best - 1) for own in codes]
     searched = np.unique(np.concatenate([own[at] for own, at in zip(codes, closest, strict=True)]))
-    paths = dict(zip(searched, _backward(vocabulary, words.distinct.take(searched), n_best), strict=True))
+    found = _backward(vocabulary, words.distinct.take(searched), n_best)
+    paths = dict(zip(searched, found, strict=True))
 
     ids, id_offsets = unpacked(best_ids.take(words.codes), np.int32)
     for first, own, places in zip(words.offsets, codes, closest, strict=False):
         bounds = id_offsets[first : first + len(own) + 1]
-        between = [ids[bounds[a] : bounds[b]] for a, b in zip([0, *(places + 1)], [*places, -1], strict=True)]
+        gaps = zip(bounds[[0, *(places + 1)]], bounds[[*places, -1]], strict=True)
+        between = [ids[start:end] for start, end in gaps]
         settled = int(scores[own].sum() - scores[own[places]].sum())
         best = [(settled, [between[0]])]
         for code, after in zip(own[places], between[1:], strict=True):
@@ -126,7 +128,7 @@ def _least(values: np.ndarray, how_many: int) -> np.ndarray:
 
 
 def _as_rows(doc_ids: pa.Array, found: list[list]) -> tuple[np.ndarray, pa.RecordBatch]:
-    rows = [(owner, rank, *path) for owner, paths in enumerate(found) for rank, path in enumerate(paths, 1)]
+    rows = [(n, rank, *path) for n, paths in enumerate(found) for rank, path in enumerate(paths, 1)]
     owners, ranks, scores, ids = zip(*rows, strict=True)
     offsets = offsets_of([len(own) for own in ids]).astype(np.int32)
     return np.array(owners), pa.record_batch(

@@ -87,7 +87,8 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
         raise ValueError(f"Only numbers from 0 to below {size} can be permuted.")
     half = np.uint64(max(((size - 1).bit_length() + 1) // 2, 1))
     mask = (np.uint64(1) << half) - np.uint64(1)
-    step_keys = mix(mix(np.array([key % 2**64], np.uint64)) + np.arange(FEISTEL_STEPS, dtype=np.uint64))
+    seed = mix(np.array([key % 2**64], np.uint64))
+    step_keys = mix(seed + np.arange(FEISTEL_STEPS, dtype=np.uint64))
     values, walking = numbers.astype(np.uint64), np.arange(len(numbers))
     while len(walking):
         left, right = values[walking] >> half, values[walking] & mask
@@ -140,7 +141,7 @@ def read_layout(spark: SparkSession, folder: str) -> Layout:
 
 
 def read_training_order(spark: SparkSession, folder: str, from_slot: int = 0) -> DataFrame:
-    """Each ``slot`` from ``from_slot`` on, in order, with its ``token_ids``. No earlier byte is read."""
+    """Each ``slot`` from ``from_slot`` on, in order, with its ``token_ids``, found by seeking."""
     uri, layout = Store(spark, folder).uri, read_layout(spark, folder)
 
     def read_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -151,7 +152,8 @@ def read_training_order(spark: SparkSession, folder: str, from_slot: int = 0) ->
             with filesystem.open_input_file(f"{root}/{shard_name(shard)}") as file:
                 file.seek(skipped * layout.stride)
                 for slot in slots[skipped:]:
-                    yield slot, np.frombuffer(file.read(layout.stride), layout.dtype).astype(np.int32)
+                    ids = np.frombuffer(file.read(layout.stride), layout.dtype)
+                    yield slot, ids.astype(np.int32)
 
     shards = spark.range(from_slot // layout.sequences_per_shard, layout.n_shards)
     return map_records(shards, read_shards, "slot bigint, token_ids array<int>")
@@ -163,7 +165,9 @@ def training_order_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_training_order(read_documents(spark, data_dir), folder, vocabulary, END_OF_TEXT)
 
 
-def _token_stream(documents: DataFrame, encoder: TokenEncoder, stage: Stage) -> tuple[DataFrame, int]:
+def _token_stream(
+    documents: DataFrame, encoder: TokenEncoder, stage: Stage
+) -> tuple[DataFrame, int]:
     """Each document's ``ids`` and their ``start`` among all ids, and how many those are.
 
     The documents stand in the order of a hash, which mixes sources within a sequence.
@@ -172,8 +176,8 @@ def _token_stream(documents: DataFrame, encoder: TokenEncoder, stage: Stage) ->
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, limit=BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"])
-            counted = batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets)))
-            yield counted.append_column("ids", packed(ids, offsets))
+            counted = batch.append_column("n_tokens", pa.array(np.diff(offsets)))
+            yield counted.drop_columns("text").append_column("ids", packed(ids, offsets))
 
     spark = documents.sparkSession
     texts = documents.select(document_id(), F.xxhash64("doc_id", "text").alias("lot"), whole_text())
@@ -211,7 +215,7 @@ def _write_shards(stream: DataFrame, layout: Layout, shards: range, uri: str) ->
             yield cut.filter((tasks >= 0) & (tasks < len(shards)))
 
     def write_shard(parts: Iterator[tuple]) -> Iterator[tuple]:
-        table = np.empty((min(layout.sequences_per_shard, layout.n_sequences), length), layout.dtype)
+        table = np.empty((len(layout.slots(0)), length), layout.dtype)
         filled, sequences = np.zeros((2, len(table)), np.int64)
         for _, slot, start, data in parts:
             shard, row = divmod(slot, layout.sequences_per_shard)

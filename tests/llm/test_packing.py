@@ -62,7 +62,8 @@ def test_sequences_hold_every_token_once(spark, vocabulary):
     count_gapless_sequences(pieces, 64)
     for row in pieces:
         expected[row.sequence_id] += row.token_ids
-    assert_same_rows(packing.join_sequences(placed).select("sequence_id", "token_ids"), expected.items())
+    sequences = packing.join_sequences(placed)
+    assert_same_rows(sequences.select("sequence_id", "token_ids"), expected.items())
 
 
 def test_ties_are_placed_alike_under_any_partitioning(spark):

@@ -109,5 +109,6 @@ def test_the_report_lists_the_strict_spans_and_leaves_clean_documents_alone(spar
         spans = list(spans_by_hand(row["text"]))
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(own == kind for own, *_ in spans) for kind in FORMS]
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((row["doc_id"], *counts, digest, listed, 0))
     assert_same_rows(personal_data_spans(spark, sample_dir), expected)

@@ -36,7 +36,7 @@ def measures_by_hand(text):
         later = {at + k for at, ngram in enumerate(ngrams) if firsts[ngram] < at for k in range(n)}
         found[f"dup_{n}gram_chars"] = sum(len(words[at]) for at in later)
         if n == 5:
-            inside = {at + k for at, ngram in enumerate(ngrams) if times[ngram] > 1 for k in range(5)}
+            inside = {at + k for at, own in enumerate(ngrams) if times[own] > 1 for k in range(5)}
             found["n_repeat_words"] = len(inside)
     return [found[name] for name in MEASURES]
 
@@ -46,7 +46,8 @@ def test_measures_equal_those_counted_by_hand(spark):
     bits = ["a ", "bé ", "a\n", "#c\t", "\n", "\r\n", "<d>| "]
     rows = [(n, "".join(dice.choices(bits[: 2 + n % 6], k=n))) for n in range(150)] + odd_rows()
     report = repetition_report(documents(spark, rows))
-    assert_same_rows(report.select("doc_id", *MEASURES), [(i, *measures_by_hand(t)) for i, t in rows])
+    expected = [(doc_id, *measures_by_hand(text)) for doc_id, text in rows]
+    assert_same_rows(report.select("doc_id", *MEASURES), expected)
     assert "Exchange" not in physical_plan(report)
 
 

@@ -8,7 +8,12 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from barrelbook.llm.lattice import AS_BYTES, SCORE_UNIT, Lattice, Vocabulary
-from barrelbook.llm.segmentation import MODEL, best_segmentations, decode_pieces, piece_segmentations
+from barrelbook.llm.segmentation import (
+    MODEL,
+    best_segmentations,
+    decode_pieces,
+    piece_segmentations,
+)
 from barrelbook.llm.tokens import vocabulary_file
 from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_same_rows, frame, records
@@ -72,13 +77,15 @@ def test_the_n_best_of_whole_texts_are_the_best_of_all(spark, model_file, all_pa
 def test_odd_texts_decode_exactly(spark, model_file):
     found = best_segmentations(documents(spark, odd_rows()), model_file, n_best=2, verify=True)
     decoded = found.select("doc_id", "rank", decode_pieces("piece_ids", model_file), "is_lossless")
-    expected = [(i, r, text or "", True) for i, text in odd_rows() for r in ([1, 2] if text else [1])]
+    expected = [(i, 1, text or "", True) for i, text in odd_rows()]
+    expected += [(i, 2, text, True) for i, text in odd_rows() if text]
     assert_same_rows(decoded, expected)
 
 
 def test_decoding_agrees_with_the_library(spark, model_file):
     model, text = SentencePieceProcessor(model_file=model_file), "  Twö words\n備蓄 🛢"
-    rows = frame(spark, "ids array<int>", [([1, *model.encode(text), 2],), ([],), (None,), ([258],)])
+    id_lists = [[1, *model.encode(text), 2], [], None, [258]]
+    rows = frame(spark, "ids array<int>", [(ids,) for ids in id_lists])
     decoded = rows.select(decode_pieces("ids", model_file)).collect()
     assert [own for (own,) in decoded] == [text, "", None, "�"]
     for row in best_segmentations(documents(spark, [(1, text)]), model_file).collect():

@@ -24,7 +24,8 @@ def assert_same_ids(file):
     for first in range(0, len(texts), 500):
         ids, offsets = encoder.encode(pa.array(texts)[first : first + 500])
         whole = library.encode_batch(texts[first : first + 500], add_special_tokens=False)
-        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [[*e.ids, 7] for e in whole]
+        found = [own.tolist() for own in np.split(ids, offsets[1:-1])]
+        assert found == [[*encoding.ids, 7] for encoding in whole]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -23,8 +23,8 @@ ROWS = [(n, prose(n, n)) for n in range(60)] + odd_rows(3000)
 
 
 def write(rows, folder, key=1):
-    sizes = {"sequence_length": 32, "sequences_per_shard": 100}
-    return write_training_order(rows, folder, vocabulary_file(VOCABULARY), END_OF_TEXT, key, **sizes)
+    options = {"key": key, "sequence_length": 32, "sequences_per_shard": 100}
+    return write_training_order(rows, folder, vocabulary_file(VOCABULARY), END_OF_TEXT, **options)
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 4097])
@@ -52,7 +52,8 @@ def test_the_shards_give_back_every_document(spark, folder):
 
     stream = table[permute(np.arange(len(table)), len(table), key=1)].ravel().tolist()
     tokenizer, decoded, end = Tokenizer.from_file(vocabulary_file(VOCABULARY)), [], 0
-    for doc_id, start, n_tokens in spark.read.parquet(f"{folder}/documents").orderBy("start").collect():
+    places = spark.read.parquet(f"{folder}/documents").orderBy("start")
+    for doc_id, start, n_tokens in places.collect():
         assert start == end and stream[start + n_tokens - 1] == END_OF_TEXT
         end += n_tokens
         decoded.append((doc_id, tokenizer.decode(stream[start : end - 1])))

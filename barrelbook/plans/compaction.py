@@ -50,7 +50,8 @@ def compact(
     wanted = {name: count for name, count in needed.items() if count < before[name].file_count}
     if wanted:
         _rewrite(table, wanted)
-    return {name: (before[name].file_count, own.file_count) for name, own in _extents(table).items()}
+    after = _extents(table)
+    return {name: (own.file_count, after[name].file_count) for name, own in before.items()}
 
 
 def compact_staging(table: PlainTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

@@ -73,7 +73,7 @@ class FeedFiles:
         )
 
     def write(self, balances: DataFrame) -> int:
-        """Replace the files of these rows' feeds, unless they would be the same, and count those feeds."""
+        """Replace the files of these rows' feeds where they differ, and count those feeds."""
         uri, file_name = self.store.uri, self.file_name
 
         def write_feeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -67,7 +67,9 @@ class PlainTable:
         self._finish_renames()
         return self.name
 
-    def read(self, partitions: Collection[str] | None = None, draft: str | None = None) -> DataFrame:
+    def read(
+        self, partitions: Collection[str] | None = None, draft: str | None = None
+    ) -> DataFrame:
         """The rows of the table or of a draft, or those of some of its partitions."""
         root = self.root(draft)
         entries = self._entries(root, partitions)
@@ -90,9 +92,9 @@ class PlainTable:
         self._write(rows.drop(self.partitioning.column), self.folder_of(partition, draft))
 
     def commit(self, draft: str, replacing: Collection[str] | None = None) -> None:
-        """Put a draft in place of the partitions in ``replacing`` (default: all), beside the rest."""
+        """Put a draft in place of the partitions in ``replacing`` (default: all); others stay."""
         leaving = self._entries(self.root(), replacing)
-        own = [entry for entry in leaving if self._own_entries.pop(entry, None) == self._extent(entry)]
+        own = [name for name in leaving if self._own_entries.pop(name, None) == self._extent(name)]
         arriving = set(self._entries(self.root(draft)))
         whole = arriving - (set(self._entries(self.name)) - set(leaving))
         if not self.store.claim(f"{self._work}/renames.json", json.dumps([draft, leaving])):
@@ -113,7 +115,7 @@ class PlainTable:
 
     def _entries(self, root: str, partitions: Collection[str] | None = None) -> list[str]:
         names = self.store.names(f"{root}/{_VISIBLE}")
-        return [name for name in names if partitions is None or name.partition("=")[2] in partitions]
+        return [n for n in names if partitions is None or n.partition("=")[2] in partitions]
 
     def _extent(self, entry: str) -> Extent:
         return self.store.extent(f"{self.name}/{entry}")

@@ -78,7 +78,8 @@ class Publication:
         schema = f"{PUBLISHED_SCHEMA}, FeedId bigint"
         self.table = PlainTable(spark, folder, "published", schema, _in_parts(1), CSV)
         existing = [int(name.rpartition("-")[2]) for name in self.table.partitions()]
-        self.single_file, self.parts = single_file, 1 if single_file else max(existing, default=parts)
+        self.single_file = single_file
+        self.parts = 1 if single_file else max(existing, default=parts)
         self.table.partitioning = _in_parts(self.parts)
 
     def publish(self, balances: DataFrame) -> int:

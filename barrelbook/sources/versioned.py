@@ -7,8 +7,8 @@ writes to a new folder, and then a small numbered file names the folders that ma
     <table>/_versions/7.json
 
 Readers follow the highest number. Of two writers that race for a number, one wins; the other takes
-the next if its partitions are untouched, and otherwise computes its change again. A long run removes
-its own folders a few versions after it has replaced them. Those of earlier runs are left in place;
+the next if its partitions are untouched, and otherwise computes its change again. A long run
+removes its own folders a few versions after it has replaced them. Those of earlier runs stay;
 ``superseded_folders`` lists them for a retention policy. Tables for other tools are in ``plain``.
 """
 
@@ -31,7 +31,7 @@ from barrelbook.sources.tables import no_rows
 log = logging.getLogger(__name__)
 
 FEED_BUCKETS_SETTING = "spark.barrelbook.feedBuckets"
-# A large bucket is written and read by many tasks, so the number need not follow the cluster's size.
+# A large bucket is written and read by many tasks, so the number need not follow the cluster.
 USUAL_FEED_BUCKETS = 16
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark packs shuffled pieces into even tasks. With too few, large partitions would share a piece.
@@ -65,7 +65,7 @@ AVRO = FileFormat("org.apache.spark.sql.avro.AvroFileFormat")
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The ``column`` that names a table's folders, and its ``value``: a number, date or plain text."""
+    """The ``column`` that names a table's folders, and its ``value``: a number, date or word."""
 
     column: str
     value: Column
@@ -184,7 +184,7 @@ class VersionedTable:
             names = self.store.names(f"{root}/{column}=*")
             folders = {name.partition("=")[2]: f"{root}/{name}" for name in names}
         self._own_folders.update(folders.values())
-        return Draft(rows.schema.toDDL(), {partition: [name] for partition, name in folders.items()})
+        return Draft(rows.schema.toDDL(), {key: [name] for key, name in folders.items()})
 
     def commit(
         self,

@@ -41,7 +41,7 @@ _BLOCK_SCHEMA = pa.schema(
 
 
 def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a folder, described like those of the ``workbooks`` table, with their ``path``.
+    """All files below a folder, described as in the ``workbooks`` table, with their ``path``.
 
     Each ``folder`` stands for one feed. If it lies at the top and its name is a number, that is the
     feed's id. All other ids are made from whole paths.
@@ -110,9 +110,10 @@ def cells_of_blocks(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def place_of(col_no: Column) -> Column:
-    """Where a column's cell is in the lists of a sheet row, or -1. A row without gaps is not searched."""
+    """Where a column's cell is in a sheet row's lists, or -1. Only a row with gaps is searched."""
     is_in_place = F.get("col_nos", col_no - 1) == col_no
-    return F.when(is_in_place, col_no).otherwise(F.array_position("col_nos", col_no).cast("int")) - 1
+    searched = F.array_position("col_nos", col_no).cast("int")
+    return F.when(is_in_place, col_no).otherwise(searched) - 1
 
 
 def _blocks(

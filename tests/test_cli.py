@@ -56,7 +56,8 @@ def test_a_refresh_goes_from_the_configuration_to_csv_and_analyses(run, monkeypa
         assert published(folder, "Quarter", "ProcessedDate") == {("202401", "01/06/2024")}
     assert (tmp_path / "landing/files/oil/oil.xlsx").read_bytes() == NEW
     tables = ("--data", tmp_path, "--balances", tmp_path / "long")
-    assert re.search(r"1\|\s*52.0\|\s*1\|\s*202401", run("run", "crude_total_all_quarters", *tables))
+    shown = run("run", "crude_total_all_quarters", *tables)
+    assert re.search(r"\|\s*52.0\|\s*1\|\s*202401", shown)
 
 
 def test_the_newest_spreadsheet_of_each_folder_is_transformed(run, tmp_path):

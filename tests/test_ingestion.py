@@ -129,7 +129,7 @@ def test_a_corrected_release_is_published_and_other_feeds_files_stay(spark, fold
     assert before and before.items() < files_below(f"{folder}/published").items()
 
 
-@pytest.mark.parametrize("table", ["outcomes", "marks", "validation", "published", "refused", "runs"])
+@pytest.mark.parametrize("table", "outcomes marks validation published refused runs".split())
 def test_a_stopped_refresh_loses_and_repeats_nothing(spark, folder, table):
     inputs = site(spark, {1: SPRING, 2: AUTUMN})
     with stopping_before_commit(table):

@@ -211,7 +211,7 @@ def test_restating_can_be_stopped_and_repeated(spark, folder, balances, updates)
 def test_a_later_restatement_replaces_only_the_quarters_that_it_spans(spark, folder):
     stored = frame(spark, "balances", [balance(1, "A", f"20060{q}", 0.0) for q in "1234"])
     releases = [
-        [update(1, 1, "A", "200601", 1.0, published=1), update(2, 1, "B", "200603", 1.0, published=1)],
+        [update(1, 1, "A", "200601", 1.0), update(2, 1, "B", "200603", 1.0)],
         [update(3, 1, "A", "200603", 3.0, published=3)],
         [update(4, 1, "C", "200603", 2.0, published=2)],
     ]

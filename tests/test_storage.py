@@ -163,7 +163,8 @@ def test_a_plain_reader_finds_only_the_last_publication_at_one_address(spark, fo
 @pytest.mark.parametrize("renames_done", range(6))
 def test_a_stop_among_the_renames_is_finished_by_the_next_use(spark, folder, renames_done):
     def table():
-        return PlainTable(spark, folder, "numbers", "id bigint", Partitioning("rest", F.col("id") % 3))
+        by_rest = Partitioning("rest", F.col("id") % 3)
+        return PlainTable(spark, folder, "numbers", "id bigint", by_rest)
 
     def rename_or_stop(store, *names):
         if next(renames) == renames_done:

@@ -102,7 +102,8 @@ def test_totals_by_quarter(result):
 
 def test_total_of_a_range(result):
     whole = {f"{year}0{quarter}": 1.0 for year in range(1998, 2004) for quarter in "1234"}
-    totals = result(periods.production_range_total, balances=BALANCES + series(3, PRODUCTION, whole))
+    rows = BALANCES + series(3, PRODUCTION, whole)
+    totals = result(periods.production_range_total, balances=rows)
     assert_same_rows(totals, [(1, 28.0, 5, False), (3, 18.0, 18, True)])
 
 

@@ -26,6 +26,8 @@ from barrelbook.sources.tables import no_rows
 from barrelbook.sources.versioned import PARQUET, FileFormat, Partitioning
 
 _VISIBLE = "[^_.]*"
+# Without Hadoop's success marker, a partition holds data files only.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 def new_draft() -> str:
@@ -110,7 +112,7 @@ class PlainTable:
         self.commit(draft, replacing=self.partitions(draft))
 
     def _write(self, rows: DataFrame, folder: str, column: str | None = None) -> None:
-        writer = rows.write.options(**self.file_format.write_options)
+        writer = rows.write.options(**self.file_format.write_options, **_NO_MARKER)
         writer.save(f"{self.store.uri}/{folder}", self.file_format.name, partitionBy=column)
 
     def _entries(self, root: str, partitions: Collection[str] | None = None) -> list[str]:

@@ -1,6 +1,7 @@
 """Plain SQL statements of the named queries, kept beside their code for the tests to compare with.
 
-The statements are in DuckDB's dialect and read the input tables under their own names.
+The statements are in DuckDB's dialect and read the input tables under their own names. They are
+not installed with the package.
 """
 
 from __future__ import annotations

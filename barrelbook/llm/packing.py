@@ -42,11 +42,12 @@ def cut_pieces(
     A row has ``doc_id``, the ``piece`` from 0, its ``start`` in the document, its ``length``, and
     its ``token_ids`` as little-endian 32-bit numbers. A null or empty text is one piece of one id.
     """
-    encoder = TokenEncoder(tokenizer_file, end_id, "<u4")
+    context = documents.sparkSession.sparkContext
+    encoder = context.broadcast(TokenEncoder(tokenizer_file, end_id, "<u4"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, limit=BATCH_BYTES):
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder.value.encode(batch["text"])
             first_pieces = offsets_of(-(-np.diff(offsets) // capacity))
             owners = owners_of(first_pieces)
             numbers = np.arange(len(owners)) - first_pieces[owners]

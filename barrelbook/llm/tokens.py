@@ -17,9 +17,9 @@ from barrelbook.llm.words import split_before_spaces
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # The more text a batch holds, the more of its words are repeats that cost nothing.
 BATCH_BYTES = 8 << 20
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 48 << 20
 _LIBRARY_CALL_BYTES = 64 << 10
-_PROBE = "It's one of the  two,\n in 2024: é ."
+_PROBE = "It's one of the  two,\n in 2024: é . See example.com, e.g.\nThen\nstop."
 
 
 def vocabulary_file(name: str) -> str:
@@ -30,8 +30,8 @@ def vocabulary_file(name: str) -> str:
 class TokenEncoder:
     """Gives the ids that the tokenizer gives for whole texts, asking it once for each word.
 
-    The vocabulary travels with the tasks, so the executors need not have its file. A tokenizer
-    whose ids depend on more than one word is given whole texts instead.
+    Broadcast it: the executors then need not have the vocabulary's file, and each worker remembers
+    words from one task to the next. A tokenizer that looks beyond words is given whole texts.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int, dtype: str | None = None):
@@ -42,7 +42,8 @@ class TokenEncoder:
         id_count = max(self._tokenizer.get_vocab_size(), end_id + 1)
         self.dtype = np.dtype(dtype or ("<u2" if id_count <= 1 << 16 else "<u4"))
         self._forget()
-        probe = pa.array([_PROBE])
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *(f"one {token} two" for token in special)])
         self._is_wordwise = self._by_words(probe).equals(self._by_library(probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +58,10 @@ class TokenEncoder:
     def _by_words(self, texts: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        words = split_before_spaces(texts)
-        places = pc.index_in(words.distinct, self._words).fill_null(-1).to_numpy().copy()
+        words = split_before_spaces(texts, at_sentence_marks=True)
+        numbers = pc.index_in(self._words, words.distinct).fill_null(-1).to_numpy()
+        places = np.full(len(words.distinct), -1)
+        places[numbers[numbers >= 0]] = np.flatnonzero(numbers >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         new_words = words.distinct.take(new)

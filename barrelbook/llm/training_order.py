@@ -172,14 +172,15 @@ def _token_stream(
 
     The documents stand in the order of a hash, which mixes sources within a sequence.
     """
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(encoder)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, limit=BATCH_BYTES):
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = shared.value.encode(batch["text"])
             counted = batch.append_column("n_tokens", pa.array(np.diff(offsets)))
             yield counted.drop_columns("text").append_column("ids", packed(ids, offsets))
 
-    spark = documents.sparkSession
     texts = documents.select(document_id(), F.xxhash64("doc_id", "text").alias("lot"), whole_text())
     tokens = texts.mapInArrow(tokenize, "doc_id bigint, lot bigint, n_tokens bigint, ids binary")
     in_lane = Window.partitionBy("lane").orderBy("lot", "doc_id")

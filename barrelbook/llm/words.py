@@ -39,17 +39,34 @@ def split_words(texts: pa.Array, trim: str = "") -> Words:
     return _numbered(parts.filter(is_word), offsets)
 
 
-def split_before_spaces(texts: pa.Array) -> Words:
+def split_before_spaces(texts: pa.Array, at_sentence_marks: bool = False) -> Words:
     """Cut texts where a space follows a visible character, so that the parts add up to the text.
 
     Subword tokenizers join nothing across such a place. The characters that count as visible are
     printable ASCII and U+00C0 to U+07FF, which hold no white space of any kind.
+
+    ``at_sentence_marks`` also cuts between a letter and a full stop or comma, and between a single
+    line break and a letter. That leaves far fewer distinct parts.
     """
     data, ends = unpacked(texts, np.uint8)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+
+    def places_of(char: str) -> np.ndarray:
+        return np.flatnonzero(data[2:-1] == ord(char)) + 2
+
+    def follows_visible(places: np.ndarray) -> np.ndarray:
+        last, lead = data[places - 1], data[places - 2]
+        return ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+
+    def is_letter(places: np.ndarray) -> np.ndarray:
+        lower = data[places] | 0x20
+        return (lower >= ord("a")) & (lower <= ord("z"))
+
+    is_cut, spaces = np.zeros(len(data) + 1, bool), places_of(" ")
+    is_cut[spaces] = follows_visible(spaces)
+    if at_sentence_marks:
+        marks, breaks = np.append(places_of("."), places_of(",")), places_of("\n")
+        is_cut[marks] = is_letter(marks - 1)
+        is_cut[breaks + 1] = follows_visible(breaks) & is_letter(breaks + 1)
     is_cut[ends] = True
     cuts = np.flatnonzero(is_cut)
     return _numbered(packed(data, cuts).view(pa.string()), np.searchsorted(cuts, ends))

@@ -13,7 +13,7 @@ from barrelbook.llm import tokens
 from barrelbook.llm.tokens import TokenEncoder, vocabulary_file
 from tests.llm.corpus import odd_rows
 
-BITS = [*"aZ9.'  \n\t  \u0085éΣ́備🛢", "'s", "'ll", " the", "<|endoftext|>"]
+BITS = [*"aZ9.,'  \n\t  \u0085éΣ́備🛢", "'s", "'ll", " the", ".\nA", "<|endoftext|>"]
 
 
 def assert_same_ids(file):

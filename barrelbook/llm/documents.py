@@ -20,9 +20,9 @@ def document_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
-def whole_text() -> Column:
-    """The ``text``, empty if it is null, with U+FFFD in place of bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
+def whole_text(column: str = "text") -> Column:
+    """The text, empty if it is null, with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")
 
 
 ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"

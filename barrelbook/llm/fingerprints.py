@@ -30,7 +30,8 @@ SPREAD = 4
 def fingerprint(text: ColumnOrName, usual_bytes: int = USUAL_CHUNK_BYTES) -> Column:
     """A text's distinct chunks as ``digest:bytes``, sorted and joined by commas.
 
-    Equal texts have equal fingerprints. That of a null or empty text is empty.
+    Equal texts have equal fingerprints. That of a null or empty text is empty, and a very long
+    text is chunked whole. Rows and other columns have no bearing on one another.
     """
     if usual_bytes <= SPREAD:
         raise ValueError(f"Chunks must usually be longer than {SPREAD} bytes.")

@@ -69,14 +69,18 @@ def similarity_groups(documents: DataFrame, similarity: Similarity | None = None
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text shorter than a
     shingle is one shingle. One without words, or a null one, has none and links with nothing.
-    Repeated rows get a row each; a null id takes part in links but never names a group.
+    Repeated rows get a row each; a null id takes part in links but never names a group. A tie with
+    the threshold links. Long texts count whole, other columns are ignored, and no rows give none.
     """
     groups = _groups(documents, similarity or Similarity())
     return groups.selectExpr("row_key.doc_id", "n_shingles", "keeper.doc_id AS component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:
-    """One document of each of the ``similarity_groups``: that with the least id, once."""
+    """One document of each of the ``similarity_groups``: that with the least id, once.
+
+    It keeps all its columns, whatever their names. Of rows with one id and text, any one stays.
+    """
     groups = _groups(documents, similarity or Similarity())
     keepers = groups.where("row_key = keeper").groupBy("row_key").count()
     kept = with_findings(documents, keepers).where(F.isnotnull("count"))

@@ -41,6 +41,7 @@ def cut_pieces(
 
     A row has ``doc_id``, the ``piece`` from 0, its ``start`` in the document, its ``length``, and
     its ``token_ids`` as little-endian 32-bit numbers. A null or empty text is one piece of one id.
+    Repeated rows are cut as often as they occur, other columns are ignored, and no rows give none.
     """
     context = documents.sparkSession.sparkContext
     encoder = context.broadcast(TokenEncoder(tokenizer_file, end_id, "<u4"))

@@ -92,6 +92,7 @@ def find_personal_data(
 
     Positions count code points, and the end is exclusive. Spans of different kinds may overlap. A
     null or empty text has none. Copies of a text are one piece of evidence, and get a row each.
+    A very long text is searched whole, other columns are ignored, and no rows give no rows.
     """
     found = extract(documents, seeds, bootstrap).spans
     rows = documents.select(row_key()).join(found, "row_key", "left")
@@ -104,9 +105,10 @@ def mask_personal_data(
     """The documents with a tag such as ``[EMAIL]`` in place of each span.
 
     Overlapping spans become one tag, that of the first. Texts without spans, null ones too, stay.
+    So do repeated rows and all other columns, whatever their names; ``n_chars`` follows the text.
     """
     found = with_findings(documents, extract(documents, seeds, bootstrap).spans)
-    masked = mask_spans(F.when(F.isnotnull("spans"), F.col("row.text")), F.col("spans"))
+    masked = mask_spans(F.when(F.isnotnull("spans"), whole_text("row.text")), F.col("spans"))
     return with_new_text(found, F.coalesce(masked, "row.text"))
 
 

@@ -57,7 +57,8 @@ def cut_repeats(documents: DataFrame, search: RepeatSearch | None = None) -> Dat
 
     A byte is repeated if a window that covers it also starts elsewhere, in any document or its own.
     All occurrences go, so repeated rows lose everything. Spans are maximal runs of UTF-8 bytes with
-    an exclusive end. A text shorter than the window, or a null one, has none.
+    an exclusive end. A text shorter than the window, or a null one, has none. A very long
+    text is searched whole, other columns are ignored, and no rows give no rows.
     """
     found = _with_cut(documents.select("doc_id", "text"), search)
     n_bytes = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("bigint")
@@ -68,7 +69,8 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch | None = None) ->
     """The documents without the spans of ``cut_repeats``.
 
     A character that a span cuts in two goes too, and so does a document of which cutting leaves
-    only white space. Documents without repeats, null and empty ones too, stay as they are.
+    only white space. Documents without repeats, null and empty ones too, stay as they are. So do
+    all other columns, whatever their names; ``n_chars`` follows the text.
     """
     found = _with_cut(documents, search, whole_characters=True)
     text = F.when(F.size("spans") > 0, F.col("kept").cast("string")).otherwise(F.col("row.text"))

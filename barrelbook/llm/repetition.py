@@ -78,6 +78,7 @@ def repetition_report(documents: DataFrame, rules: RepetitionRules | None = None
       every measure that breaks its rule; ``kept`` if there is none.
 
     A null or empty text has zero of everything and is too short. Repeated rows get a row each.
+    A very long text is measured whole, other columns are ignored, and no rows give no rows.
     """
     broken = (rules or RepetitionRules()).broken(F.col("measures"))
     failed = F.array_compact(F.array(*[F.when(breaks, name) for name, breaks in broken.items()]))
@@ -91,7 +92,7 @@ def repetition_report(documents: DataFrame, rules: RepetitionRules | None = None
 
 
 def drop_repetitive(documents: DataFrame, rules: RepetitionRules | None = None) -> DataFrame:
-    """The documents that ``repetition_report`` keeps, with all their columns."""
+    """The documents that ``repetition_report`` keeps, with all their columns of any name."""
     return documents.where(~F.greatest(*(rules or RepetitionRules()).broken(_measures()).values()))
 
 

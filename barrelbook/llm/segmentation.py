@@ -41,6 +41,7 @@ def best_segmentations(
     A row has the ``log_probability`` and the ``piece_ids``. With ``verify`` it is also decoded, and
     ``is_lossless`` says whether that gave the text. Ties fall the same way on every run. A null or
     empty text has one encoding, without ids. Repeated rows are encoded as often as they occur.
+    A very long text is encoded whole, other columns are ignored, and no rows give no rows.
     """
     if n_best < 1:
         raise ValueError("At least one segmentation must be asked for.")

@@ -113,6 +113,7 @@ def write_training_order(
     Each document is followed by ``end_id``, which also fills up the last sequence; a null or empty
     text is that id alone, and repeated rows are written as often as they occur. The files depend on
     the rows and the ``key``, never on partitioning. An empty table gives a layout without shards.
+    A very long text runs over as many sequences as it needs, and other columns are ignored.
     """
     spark = documents.sparkSession
     store = Store(spark, folder)

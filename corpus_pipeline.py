@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``, and any others, whatever their names or nulls. Texts
+of any length are processed whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -20,27 +21,42 @@ from barrelbook.llm.tokens import vocabulary_file
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or too repetitive."""
+    """Drop the documents that are too short or too repetitive.
+
+    Null and empty texts are too short. A share that equals its limit passes; repeated rows stay.
+    """
     return drop_repetitive(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a Jaccard similarity of 0.8."""
+    """Keep the first document of each group linked by a Jaccard similarity of 0.8 or more.
+
+    Repeated rows become one. Null and empty texts link with nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice."""
+    """Cut out every passage of 200 bytes or more that occurs twice.
+
+    Documents of which nothing is left go, as repeated rows of that length do. Null texts stay.
+    """
     return remove_repeats(docs)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put tags in place of addresses, card numbers and phone numbers."""
+    """Put tags in place of addresses, card numbers and phone numbers.
+
+    No row is added or dropped, and null and empty texts stay as they are.
+    """
     return mask_personal_data(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and place every piece with its ids and their checksum in a sequence of 2048."""
+    """Tokenize, and place every piece with its ids and their checksum in a sequence of 2048.
+
+    A null or empty text is one id. Repeated rows are packed each time, and ties go by a hash.
+    """
     pieces = pack_pieces(cut_pieces(docs, vocabulary_file(VOCABULARY)))
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 

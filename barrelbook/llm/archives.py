@@ -128,7 +128,8 @@ def _files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    return files.repartition(task_count(files.sparkSession), "path")
+    """Deal files out in turn. Spark would take a shuffle by path after a join on it as done."""
+    return files.repartition(task_count(files.sparkSession))
 
 
 def _captures(uri: str, path: str, errors: list[str]) -> Iterator[Capture]:

@@ -57,7 +57,9 @@ class FeedFiles:
         stored = balances.select("feed_id", F.lit(True).alias("is_stored")).distinct()
         news = updates.where(has_usable_key()).select("feed_id", F.lit(True).alias("has_news"))
         feeds = checkpointed(stored.join(news.distinct(), "feed_id", "full"))
-        due = feeds.where("has_news").union(feeds.join(self._published(), "feed_id", "anti"))
+        # Spark cannot tell the size of a listing, and would broadcast it.
+        unpublished = feeds.join(self._published().hint("merge"), "feed_id", "anti")
+        due = feeds.where("has_news").union(unpublished)
         opening = lookup_join(balances, due.select("feed_id"), "feed_id", FIGURE[1:], "semi")
         self.write(upsert(never_updated(opening), winning_updates(updates)))
 

@@ -13,6 +13,8 @@ from typing import BinaryIO, NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b"
 READ_BYTES = 1 << 20
+# Records are compressed one by one, and gain little from a slower level.
+GZIP_LEVEL = 3
 
 # The header line of an ARC record. Version 2 has five more fields before the length. Old crawlers
 # left spaces in addresses and content types, so those two take whatever the other fields leave.
@@ -94,7 +96,8 @@ def warc_member(fields: Mapping[str, str | None], block: bytes) -> bytes:
     """A record as a gzip member of its own, so that a reader can start at its offset."""
     fields = {**fields, "WARC-Block-Digest": labelled_digest(block), "Content-Length": len(block)}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return gzip.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n", 6, mtime=0)
+    record = f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
+    return gzip.compress(record, GZIP_LEVEL, mtime=0)
 
 
 def labelled_digest(content: bytes) -> str:

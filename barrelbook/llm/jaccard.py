@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,42 @@ class Similarity:
         return 100 * overlap >= self.percent * (F.col("left_size") + F.col("right_size") - overlap)
 
 
+class Links(NamedTuple):
+    """The linked ``pairs`` of distinct sets, and the documents that are ``members`` of each set."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similarity_join(documents: DataFrame, similarity: Similarity | None = None) -> Links:
+    """Every link between different sets, for when the groups alone are not enough.
+
+    A set goes by the least ``doc_id`` that has it, which is each member's ``representative_id``. A
+    pair has ``left_id``, ``right_id``, its ``overlap`` and its ``jaccard`` similarity. Many near
+    copies of one text have very many pairs, which ``similarity_groups`` never needs to find.
+    Odd input is treated as it is there; a document without words represents itself.
+    """
+    similarity = similarity or Similarity()
+    with staging(documents.sparkSession) as stage:
+        rows, sets, ordered = _ordered_sets(documents, similarity, stage)
+        prefixes = _prefixes(ordered, similarity)
+        meetings = _side(prefixes, "left").join(_side(prefixes, "right"), "rank")
+        pairs = _links(_candidates(meetings, similarity), stage(_fragments(ordered)), similarity)
+        for side in ("left", "right"):
+            names = sets.select("set_id", "row_key.doc_id").toDF(f"{side}_id", side)
+            pairs = pairs.join(names, f"{side}_id")
+        pairs = pairs.withColumn("ends", F.sort_array(F.array("left", "right"))).selectExpr(
+            "ends[0] AS left_id",
+            "ends[1] AS right_id",
+            "overlap",
+            "overlap / (left_size + right_size - overlap) AS jaccard",
+        )
+        members = rows.join(sets.selectExpr("digest", "row_key AS first"), "digest", "left")
+        representative = F.coalesce("first", "row_key")["doc_id"].alias("representative_id")
+        members = members.select("row_key.doc_id", representative)
+        return Links(checkpointed(pairs), checkpointed(members))
+
+
 def similarity_groups(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """Each document's ``n_shingles`` and ``component_id``: the least ``doc_id`` that links reach.
 
@@ -96,28 +132,39 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``row_key`` and ``n_shingles``, and the row key of its group's ``keeper``."""
-    texts = documents.select(row_key(), whole_text())
-    least_row = F.min(F.struct(F.isnull("row_key.doc_id"), "row_key"))["row_key"]
     with staging(documents.sparkSession) as stage:
-        rows = stage(_probed(texts, similarity))
-        sets = rows.where("size > 0").groupBy("digest", "size")
-        sets = sets.agg(least_row.alias("row_key"), F.first("probe").alias("probe"))
-        sets = stage(sets.withColumn("set_id", F.monotonically_increasing_id()))
-
-        wanted = stage(_possibly_linked(sets, similarity))
-        chosen = texts.join(wanted, "row_key").select("set_id", "text").distinct()
-        shingles = stage(chosen.select("set_id", _shingles(similarity).alias("shingles")))
-        roots = _components(stage(_in_global_order(shingles, similarity, stage)), similarity, stage)
-
+        rows, sets, ordered = _ordered_sets(documents, similarity, stage)
+        roots = _components(ordered, similarity, stage)
         sets = sets.join(roots, sets.set_id == roots.node, "left")
         sets = stage(sets.select("digest", "row_key", F.coalesce("root", "set_id").alias("root")))
-        keepers = stage(sets.groupBy("root").agg(least_row.alias("keeper")))
+        keepers = stage(sets.groupBy("root").agg(_least_row().alias("keeper")))
         labels = sets.join(keepers, "root").select("digest", "keeper")
         labelled = rows.join(labels, "digest", "left")
         keeper = F.coalesce("keeper", "row_key").alias("keeper")
         return checkpointed(labelled.select("row_key", F.col("size").alias("n_shingles"), keeper))
 
 
+def _ordered_sets(
+    documents: DataFrame, similarity: Similarity, stage: Stage
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's set, the distinct sets, and the ranked shingles of those that may have a link."""
+    texts = documents.select(row_key(), whole_text())
+    rows = stage(_probed(texts, similarity))
+    sets = rows.where("size > 0").groupBy("digest", "size")
+    sets = sets.agg(_least_row().alias("row_key"), F.first("probe").alias("probe"))
+    sets = stage(sets.withColumn("set_id", F.monotonically_increasing_id()))
+
+    wanted = stage(_possibly_linked(sets, similarity))
+    chosen = texts.join(wanted, "row_key").select("set_id", "text").distinct()
+    shingles = stage(chosen.select("set_id", _shingles(similarity).alias("shingles")))
+    return rows, sets, stage(_in_global_order(shingles, similarity, stage))
+
+
+def _least_row() -> Column:
+    """The row key with the least id; a null id comes last."""
+    return F.min(F.struct(F.isnull("row_key.doc_id"), "row_key"))["row_key"]
+
+
 def _shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
     words = split_words(pc.ascii_lower(texts))
@@ -129,7 +176,7 @@ def _shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
         hashes = roll(hashes[:-1], padded[shift:])
     hashes = (mix(hashes) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
     sets = []
-    for (start, _), count in zip(pairwise(offsets_of(counts + n - 1)), counts, strict=True):
+    for start, count in zip(offsets_of(counts + n - 1)[:-1], counts, strict=True):
         own = np.sort(hashes[start : start + max(count - n + 1, min(count, 1))])
         sets.append(own[run_offsets(own)[:-1]])
     return sets
@@ -193,13 +240,20 @@ def _in_global_order(sets: DataFrame, similarity: Similarity, stage: Stage) -> D
     return ordered.where(F.size("ranks") >= similarity.least_overlap(F.col("size")))
 
 
-def _components(ordered: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """The linked sets as ``node``, each with the ``root`` of its group; roots are left out."""
+def _prefixes(ordered: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``rank`` of each shingle that can be a set's first in common with a partner.
+
+    From that shingle on, the set can share no more than the ``rest`` of its shingles.
+    """
     prefix = F.slice("ranks", 1, F.size("ranks") - similarity.least_overlap(F.col("size")) + 1)
-    # From any shingle on, a set can share no more than the rest of its shingles.
     rest = (F.size("ranks") - F.col("place")).cast("bigint").alias("rest")
-    prefixes = ordered.select("*", F.posexplode(prefix).alias("place", "rank"))
-    prefixes = prefixes.select("rank", "set_id", "size", rest)
+    places = ordered.select("*", F.posexplode(prefix).alias("place", "rank"))
+    return places.select("rank", "set_id", "size", rest)
+
+
+def _components(ordered: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """The linked sets as ``node``, each with the ``root`` of its group; roots are left out."""
+    prefixes = _prefixes(ordered, similarity)
     fragments = stage(_fragments(ordered))
 
     # The set with the fewest rarer shingles is the closest to what the others have in common.
@@ -208,12 +262,12 @@ def _components(ordered: DataFrame, similarity: Similarity, stage: Stage) -> Dat
     leaders = stage(leaders.select("rank", "leader.set_id", "leader.size", "leader.rest"))
     with_leader = _side(prefixes, "left").join(_side(leaders, "right"), "rank")
     led = stage(_candidates(with_leader, similarity))
-    roots = connected_components(_links(led, fragments, similarity))
+    roots = connected_components(_links(led, fragments, similarity).select(led.columns))
 
     placed = prefixes.join(roots, prefixes.set_id == roots.node, "left")
     placed = stage(placed.select(*prefixes.columns, F.coalesce("root", "set_id").alias("root")))
-    others = _candidates(_across_groups(placed, stage), similarity)
-    more = stage(_links(stage(others.join(led, led.columns, "anti")), fragments, similarity))
+    others = _candidates(_across_groups(placed, stage), similarity).join(led, led.columns, "anti")
+    more = stage(_links(stage(others), fragments, similarity).select(led.columns))
     return roots if more.isEmpty() else connected_components(roots.union(more))
 
 
@@ -266,5 +320,4 @@ def _links(pairs: DataFrame, fragments: DataFrame, similarity: Similarity) -> Da
         .groupBy("left_id", "right_id", "left_size", "right_size")
         .agg(F.sum(partial_overlap).alias("overlap"))
         .where(similarity.is_met(F.col("overlap")))
-        .select("left_id", "right_id")
     )

@@ -10,24 +10,33 @@ from barrelbook.llm.jaccard import (
     drop_near_duplicates,
     near_duplicate_groups,
     similarity_groups,
+    similarity_join,
 )
 from tests.llm.corpus import documents, odd_rows, prose, whole_rows, words_of
 from tests.support import assert_same_rows, records, tuples
 
 
+def shingles_by_hand(text, n=5):
+    words = words_of(text and text.encode().lower().decode())
+    starts = range(max(len(words) - n + 1, 1) if words else 0)
+    return frozenset(" ".join(words[at : at + n]) for at in starts)
+
+
+def links_by_hand(sets, percent=80):
+    for (a, left), (b, right) in combinations(sets, 2):
+        shared = len(left & right)
+        union = len(left) + len(right) - shared
+        if shared and 100 * shared >= percent * union:
+            yield a, b, shared, shared / union
+
+
 def groups_by_hand(rows, n=5, percent=80):
-    sets = []
-    for _, text in rows:
-        words = words_of(text and text.encode().lower().decode())
-        starts = range(max(len(words) - n + 1, 1) if words else 0)
-        sets.append({hash(tuple(words[at : at + n])) for at in starts})
+    sets = [shingles_by_hand(text, n) for _, text in rows]
     groups = [{number} for number in range(len(rows))]
-    for a, b in combinations(range(len(rows)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
-            joined = groups[a] | groups[b]
-            for member in joined:
-                groups[member] = joined
+    for a, b, *_ in links_by_hand(enumerate(sets), percent):
+        joined = groups[a] | groups[b]
+        for member in joined:
+            groups[member] = joined
     for (doc_id, _), own, group in zip(rows, sets, groups):
         ids = [rows[member][0] for member in group if rows[member][0] is not None]
         yield doc_id, len(own), min(ids, default=None)
@@ -53,6 +62,14 @@ def test_groups_equal_those_of_all_pairs(spark, words, percent):
     assert_same_rows(groups, groups_by_hand(rows, words, percent))
 
 
+def test_the_join_loses_no_link_between_different_texts(spark):
+    rows, firsts = sorted(drifting_copies(1, 300)), {}
+    members = [(i, firsts.setdefault(shingles_by_hand(text) or i, i)) for i, text in rows]
+    links = similarity_join(documents(spark, [*rows, (9000, None)]))
+    assert_same_rows(links.members, [*members, (9000, 9000)])
+    assert_same_rows(links.pairs, links_by_hand((i, own) for own, i in firsts.items() if own != i))
+
+
 def test_a_tie_with_the_threshold_links_and_links_chain(spark, as_if_huge):
     words = prose(1, 200).split()
     rows = [(n, " ".join(words[: shingles + 4])) for n, shingles in enumerate([125, 100, 80, 63])]

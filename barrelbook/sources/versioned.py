@@ -279,16 +279,17 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions use. They can go once no reader needs those."""
         latest = self.current().number
-        unused = set().union(*map(self._folders_of, range(latest))) - self._folders_of(latest)
+        unused = set().union(*map(self.folders_of, range(latest))) - self.folders_of(latest)
         return sorted(f"{self.store.uri}/{name}" for name in unused if self.store.exists(name))
 
-    def _folders_of(self, number: int) -> set[str]:
+    def folders_of(self, number: int) -> set[str]:
+        """The folders in the ``store`` that make up a version."""
         return {name for names in self.version(number).folders.values() for name in names}
 
     def _discard_own_folders(self, number: int) -> None:
         """Remove the folders that this object wrote and that version ``number`` replaced."""
         if number > 1:
-            for name in self._own_folders & self._folders_of(number - 1) - self._folders_of(number):
+            for name in self._own_folders & self.folders_of(number - 1) - self.folders_of(number):
                 self._own_folders.discard(name)
                 self.store.discard(name)
 

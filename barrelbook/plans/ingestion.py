@@ -142,8 +142,10 @@ def inspect_releases(
         .otherwise(NOT_NEWER)
     )
     path = F.when(outcome == LANDED, F.concat_ws("/", "save_path", _landed_name("link")))
-    return sheets.withColumn("newest_quarter", F.array_max("column_keys")).select(
-        *kept, "newest_quarter", outcome.alias("outcome"), path.alias("path")
+    return (
+        sheets.withColumn("newest_quarter", F.array_max("column_keys"))
+        .select(*kept, "newest_quarter", outcome.alias("outcome"), path.alias("path"))
+        .withColumn("file_bytes", F.when(F.isnotnull("path"), F.col("file_bytes")))
     )
 
 

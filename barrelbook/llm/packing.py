@@ -43,12 +43,11 @@ def cut_pieces(
     its ``token_ids`` as little-endian 32-bit numbers. A null or empty text is one piece of one id.
     Repeated rows are cut as often as they occur, other columns are ignored, and no rows give none.
     """
-    context = documents.sparkSession.sparkContext
-    encoder = context.broadcast(TokenEncoder(tokenizer_file, end_id, "<u4"))
+    encoder = TokenEncoder(documents.sparkSession, tokenizer_file, end_id, "<u4")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, limit=BATCH_BYTES):
-            ids, offsets = encoder.value.encode(batch["text"])
+            ids, offsets = encoder.encode(batch["text"])
             first_pieces = offsets_of(-(-np.diff(offsets) // capacity))
             owners = owners_of(first_pieces)
             numbers = np.arange(len(owners)) - first_pieces[owners]

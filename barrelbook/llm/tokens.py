@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from itertools import chain
-from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from barrelbook.llm.batches import offsets_of, packed, slices, unpacked
@@ -19,6 +20,7 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 BATCH_BYTES = 8 << 20
 REMEMBERED_BYTES = 48 << 20
 _LIBRARY_CALL_BYTES = 64 << 10
+_NO_WORDS, _NO_IDS = pa.array([], pa.string()), pa.array([], pa.binary())
 _PROBE = "It's one of the  two,\n in 2024: é . See example.com, e.g.\nThen\nstop."
 
 
@@ -30,19 +32,24 @@ def vocabulary_file(name: str) -> str:
 class TokenEncoder:
     """Gives the ids that the tokenizer gives for whole texts, asking it once for each word.
 
-    Broadcast it: the executors then need not have the vocabulary's file, and each worker remembers
-    words from one task to the next. A tokenizer that looks beyond words is given whole texts.
+    The tokenizer is broadcast, so the executors need not have its file. A worker keeps a broadcast
+    from one task to the next, and with it the words that it has met, up to a fixed size. A
+    tokenizer that looks beyond words is given whole texts instead.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, dtype: str | None = None):
-        self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(
+        self, spark: SparkSession, tokenizer_file: str, end_id: int, dtype: str | None = None
+    ):
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self.end_id = end_id
-        id_count = max(self._tokenizer.get_vocab_size(), end_id + 1)
+        id_count = max(tokenizer.get_vocab_size(), end_id + 1)
         self.dtype = np.dtype(dtype or ("<u2" if id_count <= 1 << 16 else "<u4"))
-        self._forget()
-        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # Unlike a task, a broadcast cannot bring this package's classes with it.
+        memory = SimpleNamespace(tokenizer=tokenizer, words=_NO_WORDS, ids=_NO_IDS)
+        self._memory = spark.sparkContext.broadcast(memory)
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *(f"one {token} two" for token in special)])
         self._is_wordwise = self._by_words(probe).equals(self._by_library(probe))
 
@@ -52,31 +59,29 @@ class TokenEncoder:
         ids, offsets = unpacked(encoded, self.dtype)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-
     def _by_words(self, texts: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
+        memory = self._memory.value
+        if memory.words.nbytes + memory.ids.nbytes > REMEMBERED_BYTES:
+            memory.words, memory.ids = _NO_WORDS, _NO_IDS
         words = split_before_spaces(texts, at_sentence_marks=True)
-        numbers = pc.index_in(self._words, words.distinct).fill_null(-1).to_numpy()
+        numbers = pc.index_in(memory.words, words.distinct).fill_null(-1).to_numpy()
         places = np.full(len(words.distinct), -1)
         places[numbers[numbers >= 0]] = np.flatnonzero(numbers >= 0)
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
+        places[new] = len(memory.words) + np.arange(len(new))
         new_words = words.distinct.take(new)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._by_library(new_words)])
-        ids, word_offsets = unpacked(self._ids.take(places[words.codes]), self.dtype)
+        memory.ids = pa.concat_arrays([memory.ids, self._by_library(new_words)])
+        memory.words = pa.concat_arrays([memory.words, new_words])
+        ids, word_offsets = unpacked(memory.ids.take(places[words.codes]), self.dtype)
         return packed(ids, word_offsets[words.offsets])
 
     def _by_library(self, texts: pa.Array) -> pa.Array:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        parts = [pa.array([], pa.binary())]
+        tokenizer, parts = self._memory.value.tokenizer, [_NO_IDS]
         for part in slices(texts, _LIBRARY_CALL_BYTES):
             strings = texts[part].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
             flat = np.fromiter(chain.from_iterable(ids), self.dtype)
             parts.append(packed(flat, offsets_of(list(map(len, ids)))))

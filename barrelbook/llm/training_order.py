@@ -119,7 +119,7 @@ def write_training_order(
     store = Store(spark, folder)
     if store.is_file(LAYOUT_FILE):
         raise FileExistsError(f"{store.uri} already holds a training order.")
-    encoder = TokenEncoder(tokenizer_file, end_id)
+    encoder = TokenEncoder(spark, tokenizer_file, end_id)
     with staging(spark) as stage:
         stream, n_tokens = _token_stream(documents, encoder, stage)
         n_sequences = -(-n_tokens // sequence_length)
@@ -174,11 +174,10 @@ def _token_stream(
     The documents stand in the order of a hash, which mixes sources within a sequence.
     """
     spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(encoder)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, limit=BATCH_BYTES):
-            ids, offsets = shared.value.encode(batch["text"])
+            ids, offsets = encoder.encode(batch["text"])
             counted = batch.append_column("n_tokens", pa.array(np.diff(offsets)))
             yield counted.drop_columns("text").append_column("ids", packed(ids, offsets))
 

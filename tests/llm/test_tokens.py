@@ -1,8 +1,10 @@
 """Encoding word by word gives the tokenizer's own ids."""
 
 import json
+import pickle
 import random
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,11 @@ from tests.llm.corpus import odd_rows
 BITS = [*"aZ9.,'  \n\t  \u0085éΣ́備🛢", "'s", "'ll", " the", ".\nA", "<|endoftext|>"]
 
 
-def assert_same_ids(file):
+def assert_same_ids(spark, file):
     dice = random.Random(1)
     texts = ["".join(dice.choices(BITS, k=dice.randrange(12))) for _ in range(5000)]
     texts += [text or "" for _, text in odd_rows()]
-    encoder, library = TokenEncoder(file, end_id=7), Tokenizer.from_file(file)
+    encoder, library = TokenEncoder(spark, file, end_id=7), Tokenizer.from_file(file)
     for first in range(0, len(texts), 500):
         ids, offsets = encoder.encode(pa.array(texts)[first : first + 500])
         whole = library.encode_batch(texts[first : first + 500], add_special_tokens=False)
@@ -29,13 +31,20 @@ def assert_same_ids(file):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_ids_equal_those_of_whole_texts_even_as_words_are_forgotten(name, monkeypatch):
+def test_ids_equal_those_of_whole_texts_even_as_words_are_forgotten(spark, name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 30_000)
-    assert_same_ids(vocabulary_file(name))
+    assert_same_ids(spark, vocabulary_file(name))
 
 
-def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts(tmp_path):
+def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts(spark, tmp_path):
     settings = json.loads(Path(vocabulary_file("byte_bpe_50k.json")).read_text())
     settings["normalizer"] = {"type": "Prepend", "prepend": "!"}
     (tmp_path / "marked.json").write_text(json.dumps(settings))
-    assert_same_ids(str(tmp_path / "marked.json"))
+    assert_same_ids(spark, str(tmp_path / "marked.json"))
+
+
+def test_the_broadcast_can_be_read_where_this_package_is_not_installed(spark):
+    context = spark.sparkContext
+    with mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        TokenEncoder(spark, vocabulary_file("byte_bpe_50k.json"), end_id=0)
+    assert b"barrelbook" not in pickle.dumps(*broadcast.call_args.args)

@@ -52,11 +52,10 @@ def with_new_text(found: DataFrame, text: Column) -> DataFrame:
     return found.select(row.alias("row")).select("row.*")
 
 
-def lane_of(spark: SparkSession, lot: str) -> Column:
-    """Which of many even ranges a 64-bit hash lies in.
+def lane_count(spark: SparkSession) -> int:
+    """Into how many ranges, or *lanes*, to cut an order so that one task can take any of them.
 
-    A running total in the order of the hash is the totals of the earlier lanes plus a window over
-    one lane. The number of lanes follows the shuffle partitions and has no effect on such a total.
+    A running total is then the totals of the earlier lanes plus a window over one lane. The number
+    of lanes follows the shuffle partitions, and has no effect on such a total.
     """
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions")) * LANES_PER_PARTITION
-    return F.shiftright(lot, 64 - lanes.bit_length())
+    return int(spark.conf.get("spark.sql.shuffle.partitions")) * LANES_PER_PARTITION

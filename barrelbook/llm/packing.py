@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barrelbook.llm.batches import bounded, offsets_of, owners_of, packed
-from barrelbook.llm.documents import document_id, lane_of, read_documents, whole_text
+from barrelbook.llm.documents import document_id, lane_count, read_documents, whole_text
 from barrelbook.llm.tokens import BATCH_BYTES, TokenEncoder, vocabulary_file
 from barrelbook.session import checkpointed
 
@@ -72,28 +72,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     come along. Pieces of equal length are dealt in the order of a hash of their names, so the
     outcome does not depend on partitioning. Repeated rows get a place each.
     """
-    spark = pieces.sparkSession
-    lots = pieces.select(
-        "length", F.xxhash64("doc_id", "piece").alias("lot"), F.struct("*").alias("row")
-    )
-    lots = checkpointed(lots.withColumn("lane", lane_of(spark, "lot")))
-    lanes = checkpointed(lots.groupBy("length", "lane").count())
+    lot = F.xxhash64("doc_id", "piece").alias("lot")
+    lots = checkpointed(pieces.select("length", lot, F.struct("*").alias("row")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    stock = dict(lanes.groupBy(fitting).agg(F.sum("count")).collect())
+    stock = dict(lots.groupBy(fitting).count().collect())
     if None in stock:
         raise ValueError(f"{stock[None]} pieces have no length from 1 to {capacity}.")
-    plan = spark.createDataFrame(list(_plan_rows(stock, capacity)), _PLAN)
-
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    earlier = lanes.select("length", "lane", (so_far - F.col("count")).alias("earlier"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("lot"))
-    rank = F.col("earlier") + in_lane - 1
-    placed = (
-        lots.join(earlier, ["length", "lane"])
-        .withColumn("rank", rank)
-        .join(F.broadcast(plan), "length")
-        .where("rank >= first_rank AND rank < end_rank")
-    )
+    plan = pieces.sparkSession.createDataFrame(list(_plan_rows(stock, capacity)), _PLAN)
+    placed = _ranked(lots, stock).join(F.broadcast(plan), "length")
+    placed = placed.where("rank >= first_rank AND rank < end_rank")
     sequence = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
     offset = F.expr("first_offset + (rank - first_rank) % per_sequence * length")
     row = F.col("row").withField("sequence_id", sequence).withField("offset", offset)
@@ -160,6 +147,19 @@ def fullest_subset(stock: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
+def _ranked(lots: DataFrame, stock: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. The commoner a length, the more lanes it gets."""
+    spark, total = lots.sparkSession, sum(stock.values())
+    lanes = lane_count(spark)
+    bits = [(length, (n * lanes // total or 1).bit_length()) for length, n in stock.items()]
+    bits = F.broadcast(spark.createDataFrame(bits, "length bigint, bits int"))
+    laned = lots.join(bits, "length").withColumn("lane", F.expr("shiftright(lot, 64 - bits)"))
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
+    sizes = laned.groupBy("length", "lane").count().withColumn("earlier", so_far - F.col("count"))
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("lot"))
+    return laned.join(sizes, ["length", "lane"]).withColumn("rank", F.col("earlier") + in_lane - 1)
+
+
 def _plan_rows(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     dealt, sequence = Counter(), 0
     for filling, times in least_slack_fillings(stock, capacity):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barrelbook.llm.batches import bounded, map_records, offsets_of, owners_of, packed, unpacked
-from barrelbook.llm.documents import document_id, lane_of, read_documents, whole_text
+from barrelbook.llm.documents import document_id, lane_count, read_documents, whole_text
 from barrelbook.llm.hashing import mix
 from barrelbook.llm.staging import Stage, staging
 from barrelbook.llm.tokens import BATCH_BYTES, TokenEncoder, vocabulary_file
@@ -185,7 +185,8 @@ def _token_stream(
     tokens = texts.mapInArrow(tokenize, "doc_id bigint, lot bigint, n_tokens bigint, ids binary")
     in_lane = Window.partitionBy("lane").orderBy("lot", "doc_id")
     end = F.sum("n_tokens").over(in_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tokens = stage(tokens.withColumn("lane", lane_of(spark, "lot")).withColumn("end_in_lane", end))
+    lane = F.shiftright("lot", 64 - lane_count(spark).bit_length())
+    tokens = stage(tokens.withColumn("lane", lane).withColumn("end_in_lane", end))
 
     # There are a few lanes for each shuffle partition, however large the corpus is.
     totals = sorted(tokens.groupBy("lane").agg(F.sum("n_tokens")).collect())

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barrelbook.functions.columns import quoted
 from barrelbook.llm.batches import bounded, offsets_of, owners_of, packed
 from barrelbook.llm.documents import document_id, lane_count, read_documents, whole_text
 from barrelbook.llm.tokens import BATCH_BYTES, TokenEncoder, vocabulary_file
@@ -68,12 +69,12 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; other columns
-    come along. Pieces of equal length are dealt in the order of a hash of their names, so the
-    outcome does not depend on partitioning. Repeated rows get a place each.
+    ``pieces`` needs a ``length`` from 1 to ``capacity``; other columns come along. Pieces of equal
+    length are dealt in the order of a hash of their rows, so the outcome does not depend on
+    partitioning. Repeated rows get a place each.
     """
-    lot = F.xxhash64("doc_id", "piece").alias("lot")
-    lots = checkpointed(pieces.select("length", lot, F.struct("*").alias("row")))
+    lot = F.xxhash64(*[quoted(name) for name, kind in pieces.dtypes if "map<" not in kind])
+    lots = checkpointed(pieces.select("length", lot.alias("lot"), F.struct("*").alias("row")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     stock = dict(lots.groupBy(fitting).count().collect())
     if None in stock:

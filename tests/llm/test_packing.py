@@ -67,7 +67,7 @@ def test_sequences_hold_every_token_once(spark, vocabulary):
 
 
 def test_ties_are_placed_alike_under_any_partitioning(spark):
-    rows = [(n, 0, 3 + n % 3, "own") for n in range(300)]
+    rows = [(n % 30, 0, 3 + n % 3, f"own {n}") for n in range(300)]
     pieces = frame(spark, "doc_id bigint, piece int, length bigint, rank string", rows)
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "1")

@@ -27,7 +27,9 @@ def bounded(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in ``slices`` of one column, which bounds the memory for work on them."""
-    return (batch[part] for batch in batches for part in slices(batch[column], limit))
+    yield from (batch[part] for batch in batches for part in slices(batch[column], limit))
+    # The worker may now sit idle beside others, and Arrow would keep all that it has ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced_function(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -24,12 +25,16 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 
 SAMPLE_ROWS = 50_000
 _HITS_IF_CROWDED = 8
+# A Bloom filter has at most so many words of 64 bits. Each key sets a few bits of one of them.
+FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 3
 
 
 def sample_crowded_groups(rows: DataFrame, keys: Sequence[str], *details: Column) -> list[Row]:
     """At most ``SAMPLE_ROWS`` random rows of crowded groups: their key's hash and ``details``.
 
-    The sample only decides how work is split. No result depends on it.
+    Crowded groups are found before the sample is thinned, so the rest of a table, however large,
+    hides none. The sample only decides how work is split. No result depends on it.
     """
     spark = rows.sparkSession
     usual = min(CROWDED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism, MOST_CROWDED_ROWS)
@@ -37,10 +42,10 @@ def sample_crowded_groups(rows: DataFrame, keys: Sequence[str], *details: Column
     return (
         rows.sample(min(_HITS_IF_CROWDED / crowded_rows, 1.0), seed=0)
         .select(F.xxhash64(*keys).alias("key_hash"), *details, F.rand(1).alias("lot"))
-        .orderBy("lot")
-        .limit(SAMPLE_ROWS)
         .withColumn("hits", F.count("*").over(Window.partitionBy("key_hash")))
         .where(F.col("hits") >= _HITS_IF_CROWDED)
+        .orderBy("lot")
+        .limit(SAMPLE_ROWS)
         .collect()
     )
 
@@ -65,6 +70,23 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return (size or 0) <= int(limit)
 
 
+def probable_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose ``keys`` are among the ``wanted``, and some others, without shuffling any.
+
+    A Bloom filter of bounded size is broadcast. With ten million keys it lets about one in fifteen
+    of the other rows through, and more of them beyond that, so an exact step has to follow.
+    """
+    key_hash, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    places = [F.shiftright(key_hash, 58 - 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY)]
+    masks = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+    word, bits = F.pmod(key_hash, F.lit(FILTER_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), masks)
+    # Equal numbers of different types have different hashes.
+    wanted = wanted.select([F.col(k).try_cast(rows.schema[k].dataType).alias(k) for k in keys])
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_bits = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), has_bits, "semi")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -76,11 +98,14 @@ def lookup_join(
 
     A small lookup is broadcast. Otherwise the rows of crowded keys are spread over many tasks by
     the columns ``spread_by``, and only those keys' lookup rows are repeated; leave it out if no key
-    repeats. Measuring and sampling run the inputs once more, so store them first if that is costly.
+    repeats. A semi join then shuffles only its ``probable_matches``. Measuring and sampling run the
+    inputs once more, so store them first if that is costly.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if how == "semi":
+        rows = probable_matches(rows, lookup, keys)
     sample = sample_crowded_groups(rows, keys) if spread_by else []
     # A crowded key gets one salt for each of its sampled rows, so all shares are about as large.
     hits = dict(Counter(row.key_hash for row in sample).most_common())

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from barrelbook.operators import timeline
+from barrelbook.operators import skew, timeline
 from barrelbook.operators.graphs import connected_components, follow_rules
 from barrelbook.operators.skew import CROWDED_ROWS_SETTING, gathered_unless_crowded, lookup_join
 from barrelbook.operators.spelling import join_within_distance
@@ -98,6 +98,30 @@ def test_groups_are_gathered_only_if_none_is_crowded(spark):
         assert "Exchange" in physical_plan(gathered_unless_crowded(rows.where("key > 0"), ["key"]))
 
 
+def test_a_crowded_group_is_found_among_any_number_of_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_ROWS", 20)
+    rows = spark.range(1_000_000).selectExpr("IF(id % 100 = 0, 0, id) AS key")
+    with session_settings(spark, MANY_TASKS):
+        sample = skew.sample_crowded_groups(rows, ["key"], F.col("key"))
+    assert [row.key for row in sample] == [0] * 20
+
+
+@pytest.mark.parametrize("words, most_rows", [(1, 100_000), (105, 10_000), (1 << 20, 1000)])
+def test_a_filter_of_any_size_passes_every_wanted_row(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+    wanted = spark.range(0, 100_000, 100).selectExpr("CAST(id AS int) AS id")
+    passed = skew.probable_matches(spark.range(100_000), wanted, ["id"]).collect()
+    assert set(passed) >= set(wanted.collect()) and len(passed) <= most_rows
+
+
+def test_a_large_semi_join_filters_its_rows_before_it_shuffles_them(spark, as_if_huge):
+    rows, lookup = lopsided(spark), spark.range(1, 50).toDF("key")
+    joined = lookup_join(rows, lookup, "key", how="semi")
+    plan = physical_plan(joined)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert_same_rows(joined, rows.where("key BETWEEN 1 AND 49"))
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(spark):
     def plan(text_bytes):
         lookup = spark.range(40).select("id", F.repeat(F.col("id").cast("string"), text_bytes))

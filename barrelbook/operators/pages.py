@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelbook.functions.markup import absolute_link, mentions, workbook_hrefs
+from barrelbook.operators.skew import probable_matches
+from barrelbook.operators.versions import newest
 
 HTTP_OK = 200
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -21,6 +23,12 @@ def answered_pages(fetches: DataFrame) -> DataFrame:
     return fetches.where(is_success() & F.isnotnull("html"))
 
 
+def latest_fetches(fetches: DataFrame) -> DataFrame:
+    """Each feed's latest fetch. Its id is chosen first, so that hardly any other page is sorted."""
+    chosen = newest(fetches.select("feed_id", *FETCH_ORDER), ["feed_id"], FETCH_ORDER)
+    return newest(probable_matches(fetches, chosen, ["fetch_id"]), ["feed_id"], FETCH_ORDER)
+
+
 def with_leading_link(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``has_term`` and the page's first spreadsheet ``link``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.functions.markup import link_file_name
 from barrelbook.functions.quarters import configured_mark
-from barrelbook.operators.pages import FETCH_ORDER, is_success, with_leading_link
+from barrelbook.operators.pages import is_success, latest_fetches, with_leading_link
 from barrelbook.operators.sheets import FILE_ORDER, open_quarter_sheets
 from barrelbook.operators.skew import lookup_join
 from barrelbook.operators.versions import newest
@@ -101,7 +101,7 @@ def follow_links(feeds: DataFrame, fetches: DataFrame, workbooks: DataFrame) ->
     weighs no more than a quiet one. No file's content is read.
     """
     pages = feeds.repartition(task_count(feeds.sparkSession), "feed_id").join(
-        newest(fetches, ["feed_id"], FETCH_ORDER), "feed_id", "left"
+        latest_fetches(fetches), "feed_id", "left"
     )
     address = ["feed_id", "link"]
     files = workbooks.select("feed_id", F.col("url").alias("link"), *FILE_ORDER)

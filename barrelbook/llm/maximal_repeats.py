@@ -2,64 +2,77 @@
 
 The suffix arrays of ``repeats`` see one segment at a time, so a long repeat comes out of them in
 pieces. Pieces that occur at the same places, only shifted, are chained here, and each chain is then
-stretched for as long as all its occurrences agree. Aggregates do both, so a repeat may have any
-number of occurrences.
+stretched for as long as all its occurrences agree. That leaves the *composite* repeats, of which
+every window also occurs outside them. Each runs from the start of one stretched chain to the end of
+another, so only such stretches are tested. Aggregates do all this, so a repeat may have any number
+of occurrences.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelbook.llm.batches import map_records
-from barrelbook.llm.documents import row_key
+from barrelbook.llm.documents import ROW_KEY, row_key
 from barrelbook.llm.repeats import RepeatSearch, merged_spans, scan_segments
 from barrelbook.llm.staging import Stage, staging
-from barrelbook.llm.suffix_array import common_prefix
+from barrelbook.llm.suffix_array import DIVERSE, common_prefix
 from barrelbook.session import checkpointed
 
+_STRETCHES = f"{ROW_KEY}, digest binary, start int, length int, before int, after int"
 
-def maximal_repeats(documents: DataFrame, search: RepeatSearch | None = None) -> DataFrame:
+
+def maximal_repeats(
+    documents: DataFrame, search: RepeatSearch | None = None, all_composites: bool = True
+) -> DataFrame:
     """Every occurrence: ``repeat_id``, ``length``, ``occurrences``, ``doc_id`` and ``start``.
 
     Lengths and starts count UTF-8 bytes. No repeat can grow by a byte on either side and keep all
-    its occurrences. One that consists wholly of overlapping, more frequent repeats may be told by
-    those alone. Null and empty texts hold none, and each of several repeated rows is an occurrence.
+    its occurrences. Null and empty texts hold none, and each of several repeated rows is an
+    occurrence. Long texts are searched whole, other columns are ignored, and no rows give no rows.
+
+    Near copies of a text have a composite repeat between any two of their edits, which makes a long
+    list. Without ``all_composites`` those are not sought; the rest still cover every repeated byte.
     """
+    search = search or RepeatSearch()
     with staging(documents.sparkSession) as stage:
-        places, found = scan_segments(documents, search or RepeatSearch(), stage)
-        pieces = places.join(found, "segment").withColumn("piece", F.explode("repeats"))
-        pieces = stage(
-            pieces.selectExpr(
-                "piece.digest",
-                "owner",
-                "start + piece.start AS at",
-                "piece.end - piece.start AS size",
-            )
-        )
-        chains = stage(_chains(pieces, stage))
-        occurrences = pieces.drop("size").join(chains, "digest")
-        stretched = chains.join(_agreement(documents, occurrences), "digest").withColumns(
-            {"length": F.expr("before + length + after"), "first_at": F.expr("first.at - before")}
-        )
-        # Several chains may stretch to the same repeat.
-        distinct = stretched.groupBy("first.owner", "first_at", "length", "occurrences")
-        repeats = distinct.agg(F.min(F.struct("digest", "before")).alias("chain"))
-        repeats = stage(repeats.select("chain.*", "length", "occurrences"))
+        repeats = _stretched_chains(documents, search, stage)
+        if all_composites:
+            repeats = _with_composites(documents, repeats, search.min_length, stage)
+        repeat_id = F.lower(F.hex("digest")).alias("repeat_id")
         return checkpointed(
-            pieces.join(repeats, "digest").select(
-                F.lower(F.hex("digest")).alias("repeat_id"),
-                "length",
-                "occurrences",
-                "owner.doc_id",
-                (F.col("at") - F.col("before")).alias("start"),
-            )
+            repeats.select(repeat_id, "length", "occurrences", "row_key.doc_id", "start")
+        )
+
+
+def _stretched_chains(documents: DataFrame, search: RepeatSearch, stage: Stage) -> DataFrame:
+    """The occurrences of the maximal repeats that the suffix arrays' pieces grow into."""
+    places, found = scan_segments(documents, search, stage)
+    pieces = places.join(found, "segment").withColumn("piece", F.explode("repeats"))
+    pieces = stage(
+        pieces.selectExpr(
+            "piece.digest", "owner", "start + piece.start AS at", "piece.end - piece.start AS size"
         )
+    )
+    chains = stage(_chains(pieces, stage))
+    occurrences = pieces.drop("size").join(chains, "digest")
+    stretched = chains.join(_agreement(documents, occurrences), "digest").withColumns(
+        {"length": F.expr("before + length + after"), "first_at": F.expr("first.at - before")}
+    )
+    # Several chains may stretch to the same repeat.
+    distinct = stretched.groupBy("first.owner", "first_at", "length", "occurrences")
+    repeats = distinct.agg(F.min(F.struct("digest", "before")).alias("chain"))
+    repeats = stage(repeats.select("chain.*", "length", "occurrences"))
+    return pieces.join(repeats, "digest").selectExpr(
+        "digest", "length", "occurrences", "owner AS row_key", "at - before AS start"
+    )
 
 
 def _chains(pieces: DataFrame, stage: Stage) -> DataFrame:
@@ -104,3 +117,46 @@ def _agreement(documents: DataFrame, occurrences: DataFrame) -> DataFrame:
     rows = texts.join(by_row, "owner").select("text", "own")
     flanked = map_records(rows, flanks, "digest binary, before binary, after binary", 64)
     return flanked.groupBy("digest").agg(shared("before"), shared("after"))
+
+
+def _with_composites(
+    documents: DataFrame, known: DataFrame, min_length: int, stage: Stage
+) -> DataFrame:
+    """The occurrences of all maximal repeats that start and end where ``known`` ones do."""
+
+    def list_stretches(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, data, own in rows:
+            starts, lengths = np.array([list(place.values()) for place in own]).T
+            yield from ((key, *one) for one in _stretches(data, starts, lengths, min_length))
+
+    def is_diverse(byte: str) -> Column:
+        return (F.min(byte) == DIVERSE) | (F.min(byte) < F.max(byte))
+
+    own = F.sort_array(F.collect_set(F.struct("start", "length"))).alias("own")
+    texts = documents.select(row_key(), F.col("text").cast("binary"))
+    rows = texts.join(known.groupBy("row_key").agg(own), "row_key")
+    stretches = stage(map_records(rows, list_stretches, _STRETCHES))
+    groups = stretches.groupBy("digest").agg(
+        F.count("*").alias("occurrences"),
+        (is_diverse("before") & is_diverse("after")).alias("is_maximal"),
+    )
+    return stretches.join(stage(groups.where("is_maximal AND occurrences > 1")), "digest")
+
+
+def _stretches(
+    data: bytes, starts: np.ndarray, lengths: np.ndarray, min_length: int
+) -> Iterator[tuple[bytes, int, int, int, int]]:
+    """Digest, start, length and the bytes around each stretch from a repeat's start to one's end.
+
+    A stretch is left out if it holds a window that lies in none of the repeats.
+    """
+    lows, highs = merged_spans(starts, starts + lengths - min_length + 1)
+    ends = np.unique(starts + lengths).tolist()
+    for start in np.unique(starts).tolist():
+        too_far = highs[bisect_right(lows, start) - 1] + min_length
+        before = data[start - 1] if start else DIVERSE
+        digest, digested_to = xxhash.xxh3_128(), start
+        for end in ends[bisect_left(ends, start + min_length) : bisect_left(ends, too_far)]:
+            digest.update(data[digested_to:end])
+            digested_to, after = end, data[end] if end < len(data) else DIVERSE
+            yield digest.digest(), start, end - start, before, after

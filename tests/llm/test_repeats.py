@@ -107,9 +107,21 @@ def test_long_and_nested_repeats_come_whole_with_all_occurrences(spark):
     ]
 
 
-def test_every_listed_repeat_is_maximal_and_together_they_cover_all(spark):
+@pytest.mark.parametrize("crowded_segments", [2, 500])
+def test_the_listed_repeats_equal_those_of_an_exhaustive_search(spark, crowded_segments):
+    whole = "".join(random.Random(8).choices("cdefghij", k=120))
+    # No window is as rare as the whole, which occurs twice.
+    texts = [f"<{whole}>", f"[{whole}]", whole[:90], whole[30:], *tangled_texts(9, 80)]
+    listed = maximal_repeats(documents(spark, enumerate(texts)), RepeatSearch(16, crowded_segments))
+    expected = sorted(maximal_by_hand([text.encode() for text in texts], 16))
+    assert (120, ((0, 1), (1, 1))) in expected
+    assert groups_of(listed) == expected
+
+
+def test_without_composites_the_repeats_are_maximal_and_cover_all(spark):
     texts = tangled_texts(7, 60)
-    listed = groups_of(maximal_repeats(documents(spark, enumerate(texts)), RepeatSearch(16, 8)))
+    rows = documents(spark, enumerate(texts))
+    listed = groups_of(maximal_repeats(rows, RepeatSearch(16, 8), all_composites=False))
     expected = set(maximal_by_hand([text.encode() for text in texts], 16))
 
     def covered(groups):

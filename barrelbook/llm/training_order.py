@@ -6,17 +6,18 @@ each sequence its slot, without any table or sort, and each range of slots becom
 start. So a trainer reads straight through, and resumes from nothing but a slot's number::
 
     <folder>/shard-00000000.bin    little-endian ids, without a header
-    <folder>/sequences/            Parquet: each slot's sequence, place and checksum
-    <folder>/documents/            Parquet: where each document starts in the unshuffled stream
-    <folder>/layout.json           written last; without it the folder is unfinished
+    <folder>/<index>/sequences/    Parquet: each slot's sequence, place and checksum
+    <folder>/<index>/documents/    Parquet: where each document starts in the unshuffled stream
+    <folder>/layout.json           names the index; written last, so without it nothing counts
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -55,6 +56,8 @@ class Layout:
     sequences_per_shard: int
     dtype: str
     key: int
+    # Each attempt has an index folder of its own, so that of a stopped one is never in the way.
+    index: str = field(default_factory=lambda: f"index-{uuid.uuid4().hex}")
 
     @property
     def stride(self) -> int:
@@ -108,7 +111,7 @@ def write_training_order(
     sequence_length: int = 2048,
     sequences_per_shard: int = 4096,
 ) -> DataFrame:
-    """Write the shards to a new folder, and return its ``sequences`` table.
+    """Write the shards to a new or unfinished folder, and return its ``sequences`` table.
 
     Each document is followed by ``end_id``, which also fills up the last sequence; a null or empty
     text is that id alone, and repeated rows are written as often as they occur. The files depend on
@@ -130,10 +133,12 @@ def write_training_order(
             for first in shards[::step]
         ]
         sequences = reduce(DataFrame.union, written, no_rows(spark, _SEQUENCES))
-        sequences.write.parquet(f"{store.uri}/sequences")
-        stream.select("doc_id", "start", "n_tokens").write.parquet(f"{store.uri}/documents")
-    store.claim(LAYOUT_FILE, json.dumps(asdict(layout)))
-    return spark.read.schema(_SEQUENCES).parquet(f"{store.uri}/sequences")
+        index = f"{store.uri}/{layout.index}"
+        sequences.write.parquet(f"{index}/sequences")
+        stream.select("doc_id", "start", "n_tokens").write.parquet(f"{index}/documents")
+    if not store.claim(LAYOUT_FILE, json.dumps(asdict(layout))):
+        raise FileExistsError(f"Another run wrote to {store.uri} at the same time.")
+    return spark.read.schema(_SEQUENCES).parquet(f"{index}/sequences")
 
 
 def read_layout(spark: SparkSession, folder: str) -> Layout:

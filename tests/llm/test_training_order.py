@@ -16,6 +16,7 @@ from barrelbook.llm.training_order import (
     training_order_shards,
     write_training_order,
 )
+from barrelbook.sources.store import Store
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, files_below, records, session_settings
 
@@ -52,7 +53,7 @@ def test_the_shards_give_back_every_document(spark, folder):
 
     stream = table[permute(np.arange(len(table)), len(table), key=1)].ravel().tolist()
     tokenizer, decoded, end = Tokenizer.from_file(vocabulary_file(VOCABULARY)), [], 0
-    places = spark.read.parquet(f"{folder}/documents").orderBy("start")
+    places = spark.read.parquet(f"{folder}/{layout.index}/documents").orderBy("start")
     for doc_id, start, n_tokens in places.collect():
         assert start == end and stream[start + n_tokens - 1] == END_OF_TEXT
         end += n_tokens
@@ -74,6 +75,19 @@ def test_partitioning_does_not_change_the_files(spark, folder):
     assert files_below(f"{folder}/one", "*.bin") == files_below(f"{folder}/other", "*.bin")
 
 
+def test_a_stopped_run_can_be_made_again_in_its_folder(spark, folder, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "claim", stop)
+        write(documents(spark, ROWS), folder)
+    sequences = write(documents(spark, ROWS[:50]), folder, key=2).select("slot", "ids_crc32")
+    read_back = read_training_order(spark, folder).collect()
+    checksums = [(slot, zlib.crc32(np.array(ids, "<u2"))) for slot, ids in read_back]
+    assert_same_rows(sequences, checksums)
+
+
 def test_an_empty_table_has_no_shards(spark, folder):
     assert write(documents(spark, []), folder).collect() == []
     assert read_training_order(spark, folder).collect() == [] and not files_below(folder, "*.bin")

@@ -28,7 +28,6 @@ from barrelbook.operators.skew import lookup_join
 from barrelbook.session import checkpointed
 from barrelbook.sources.tables import read_table
 
-TRAINING_DOCUMENTS = 4_000
 KEPT_QUANTILE = 0.9
 
 NGRAMS_PER_SHARD = 1 << 19
@@ -43,7 +42,7 @@ _DOCUMENT = f"{ROW_KEY}, language bigint, n_words bigint"
 
 
 def trusted_sample(
-    documents: DataFrame, labels: DataFrame, at_most: int | None = TRAINING_DOCUMENTS
+    documents: DataFrame, labels: DataFrame, at_most: int | None = None
 ) -> DataFrame:
     """The documents labelled as good and not toxic: all, or those of ``at_most`` so many ids.
 
@@ -113,7 +112,7 @@ def perplexity_verdicts(
 
 
 def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by a trigram model of well-labelled ones; keep each language's best."""
+    """Score every document by a trigram model of all trusted ones; keep each language's best."""
     documents = read_table(spark, data_dir, "documents")
     model = train(trusted_sample(documents, read_table(spark, data_dir, "labels")))
     return perplexity_verdicts(documents, model)

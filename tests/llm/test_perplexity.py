@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barrelbook.llm.kneser_ney import PUNCTUATION, train
-from barrelbook.llm.perplexity import perplexities, perplexity_verdicts, trusted_sample
+from barrelbook.llm.perplexity import (
+    perplexities,
+    perplexity_filter,
+    perplexity_verdicts,
+    trusted_sample,
+)
 from barrelbook.sources.tables import read_table
 from tests.llm.corpus import documents, odd_rows, words_of
 from tests.support import assert_same_rows, records, session_settings
@@ -115,3 +120,16 @@ def test_held_out_junk_is_rejected_by_each_languages_own_threshold(spark, sample
         own = [row for row in verdicts.values() if row.lang == lang]
         assert sum(row.kept for row in own) / len(own) == pytest.approx(0.9, abs=0.02)
         assert max(row.perplexity for row in own if row.kept) == own[0].threshold
+
+
+def test_the_filter_learns_from_every_trusted_document(spark, tmp_path):
+    # The texts are made up. Each has a word of its own, which a model without it would not know.
+    rows = [(n, f"shared{n % 7} own{n}") for n in range(5000)]
+    corpus = documents(spark, rows).select("doc_id", "text", "lang")
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = corpus.selectExpr("doc_id", "int(doc_id < 4800) AS quality", "0 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    model = Textbook([text for _, text in rows[:4800]], 3)
+    scored = perplexity_filter(spark, str(tmp_path)).where("doc_id % 100 = 0")
+    expected = [(doc_id, model.perplexity(text)) for doc_id, text in rows[::100]]
+    assert_same_rows(scored.select("doc_id", "perplexity"), expected, tolerance=1e-6)

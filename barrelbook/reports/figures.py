@@ -10,7 +10,7 @@ from barrelbook.functions.quantities import nan_to_null, rounded
 from barrelbook.functions.quarters import key_of_index
 from barrelbook.operators.cells import years_with_quarters
 from barrelbook.operators.series import SERIES, in_time_order, median_of, reported_figures
-from barrelbook.operators.skew import gathered_unless_crowded
+from barrelbook.operators.skew import reduce_groups
 from barrelbook.operators.versions import FIGURE
 from barrelbook.sources.tables import read_table
 
@@ -24,14 +24,17 @@ def duplicate_keys(updates: DataFrame) -> DataFrame:
     ``redelivered`` rows are copies of one update, ``restated`` ones give the same quantity in
     several updates, and ``conflicting`` ones give different quantities.
     """
+    return reduce_groups(updates.select(*FIGURE, "update_id", "quantity"), FIGURE, _repeated_keys)
+
+
+def _repeated_keys(updates: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("update_count") == 1, "redelivered")
         .when(F.col("value_count") == 1, "restated")
         .otherwise("conflicting")
     )
     return (
-        gathered_unless_crowded(updates, FIGURE)
-        .groupBy(*FIGURE, nan_to_null().alias("value"))
+        updates.groupBy(*FIGURE, nan_to_null().alias("value"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("update_id").alias("update_count"))
         .groupBy(*FIGURE)
         .agg(

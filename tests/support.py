@@ -21,7 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barrelbook.operators.skew import BROADCAST_BYTES_SETTING, CROWDED_ROWS_SETTING
+from barrelbook.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    CROWDED_ROWS_SETTING,
+    TASK_ROWS_SETTING,
+)
 from barrelbook.sources.plain import PlainTable
 from barrelbook.sources.tables import SCHEMAS
 from barrelbook.sources.versioned import FEED_BUCKETS_SETTING, VersionedTable
@@ -32,6 +36,7 @@ AS_IF_HUGE = {
     BROADCAST_BYTES_SETTING: "0",
     CROWDED_ROWS_SETTING: "8",
     FEED_BUCKETS_SETTING: "64",
+    TASK_ROWS_SETTING: "300",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

@@ -1,12 +1,16 @@
 """Staged rows are sorted and hashed in tasks of a bounded size, never a whole scan at a time."""
 
 import re
+from collections import defaultdict
 
 import pytest
 
 from barrelbook.operators.skew import TASK_ROWS_SETTING, reduce_groups
 from barrelbook.operators.versions import FIGURE
+from barrelbook.plans.merging import BatchMerge, LongTable
 from barrelbook.reports.figures import duplicate_keys
+from barrelbook.sources.tables import BALANCE_COLUMNS
+from barrelbook.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, physical_plan, session_settings
 
 TASK_ROWS = 1000
@@ -18,6 +22,19 @@ def small_tasks(spark):
         yield
 
 
+@pytest.fixture
+def drafted(monkeypatch, folder):
+    """The frames that are written, by their table's path below the job's folder."""
+    frames, draft = defaultdict(list), VersionedTable.draft
+
+    def note_and_draft(table, rows, rebalance=True):
+        frames[table.uri.rpartition(f"{folder}/")[2]].append(rows)
+        return draft(table, rows, rebalance)
+
+    monkeypatch.setattr(VersionedTable, "draft", note_and_draft)
+    return frames
+
+
 def staged(spark, row_count=12_000, crowded_rows=0):
     """Three updates for each figure, in one partition, and more for one figure of feed -1."""
     figure = f"IF(id < {row_count}, id DIV 3, -100)"
@@ -35,6 +52,11 @@ def staged(spark, row_count=12_000, crowded_rows=0):
     )
 
 
+def stored(spark):
+    """The figures of ``staged``, with the values of their first updates."""
+    return staged(spark).where("update_id % 3 = 0").select(*BALANCE_COLUMNS)
+
+
 def first_shuffles(rows):
     """To how many tasks each input is dealt by feed before anything sorts or hashes it."""
     pattern = r"Exchange hashpartitioning\(feed_id.*?, (\d+)\), .*\n(?:.*(?:Project|Filter) .*\n)*"
@@ -54,3 +76,13 @@ def test_one_crowded_key_leaves_the_other_duplicates_in_small_tasks(spark):
     assert first_shuffles(report) == [18]
     counts = report.groupBy("row_count", "update_count", "value_count", "kind").count()
     assert_same_rows(counts, [(3, 3, 3, "conflicting", 4000), (6000, 6000, 6000, "conflicting", 1)])
+
+
+def test_batches_are_chosen_and_audited_series_by_series(spark, folder, drafted):
+    audit = BatchMerge(LongTable(spark, folder, stored(spark))).run(staged(spark))
+    assert first_shuffles(drafted["candidates"][0]) == [12]
+    by_series = r"hashpartitioning\(feed_id#\w+, sub_category#\w+, (\d+)\)"
+    for table, tasks in (("candidates", "12"), ("audit", "16")):
+        assert re.findall(by_series, physical_plan(drafted[table][0])) == [tasks]
+    totals = audit.groupBy().sum("inserted", "changed", "unchanged", "stale")
+    assert_same_rows(totals, [(0, 8000, 4000, 0)])

@@ -71,16 +71,15 @@ class Backfill:
         ledger = self.ledger.current()
         batch_no = ledger.number + 1
 
-        def store(table: VersionedTable, rows: DataFrame, rebalance: bool) -> None:
-            draft = table.draft(rows.withColumn("batch_no", F.lit(batch_no)), rebalance)
-            table.commit(draft, replacing=[str(batch_no)])
+        def store(table: VersionedTable, rows: DataFrame) -> None:
+            table.commit(table.draft_partition(rows, batch_no), replacing=[str(batch_no)])
 
         with computed_once(open_quarter_sheets(files, [*FILE_COLUMNS, "path"])) as sheets:
             entries, *_ = run_together(
                 self.spark,
                 lambda: self.ledger.draft(ledger_entries(sheets)),
-                lambda: store(self.history, tidy_sheets(sheets, run_date), rebalance=False),
-                lambda: store(self.quarantine, refused_files(sheets), rebalance=True),
+                lambda: store(self.history, tidy_sheets(sheets, run_date)),
+                lambda: store(self.quarantine, refused_files(sheets).hint("rebalance")),
             )
         self.ledger.commit(entries, replacing=(), based_on=ledger)
 

@@ -2,16 +2,27 @@
 
 import re
 from collections import defaultdict
+from datetime import date
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from barrelbook.operators.skew import TASK_ROWS_SETTING, reduce_groups
 from barrelbook.operators.versions import FIGURE
+from barrelbook.plans.backfill import Backfill
 from barrelbook.plans.merging import BatchMerge, LongTable
 from barrelbook.reports.figures import duplicate_keys
 from barrelbook.sources.tables import BALANCE_COLUMNS
 from barrelbook.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, physical_plan, session_settings
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    put_file,
+    session_settings,
+    usual_sheet,
+    xlsx,
+)
 
 TASK_ROWS = 1000
 
@@ -86,3 +97,13 @@ def test_batches_are_chosen_and_audited_series_by_series(spark, folder, drafted)
         assert re.findall(by_series, physical_plan(drafted[table][0])) == [tasks]
     totals = audit.groupBy().sum("inserted", "changed", "unchanged", "stale")
     assert_same_rows(totals, [(0, 8000, 4000, 0)])
+
+
+def test_a_backfill_does_not_sort_a_batch_into_its_only_partition(spark, folder, tmp_path):
+    put_file(tmp_path / "archive/1/a.xlsx", xlsx({"Quarter": usual_sheet(["2001 1st quarter"])}))
+    backfill, save = Backfill(spark, folder), DataFrameWriter.save
+    with mock.patch.object(DataFrameWriter, "save", autospec=True, side_effect=save) as saves:
+        backfill.load(str(tmp_path / "archive"), date(2008, 1, 1))
+    assert [call.kwargs.get("partitionBy") for call in saves.call_args_list] == [None] * 3
+    assert_same_rows(backfill.history.read().groupBy("batch_no").count(), [(1, 10)])
+    assert backfill.quarantine.read().count() == 0

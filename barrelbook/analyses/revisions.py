@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barrelbook.functions.dates import zoneless
 from barrelbook.functions.quantities import is_finite, nan_to_null, rounded
 from barrelbook.operators.series import SERIES
-from barrelbook.operators.skew import gathered_unless_crowded
+from barrelbook.operators.skew import reduce_groups
 from barrelbook.operators.timeline import Timeline, next_row, ordinal, previous_row
 from barrelbook.operators.versions import (
     FIGURE,
@@ -27,11 +27,13 @@ from barrelbook.sources.versioned import VersionedTable
 def latest_versions(updates: DataFrame) -> DataFrame:
     """The newest staged row of every key, usable or not, and how many ``versions`` the key has."""
     values = ["category", "quantity", "file_name"]
+    last = F.max(F.struct(*VERSION_ORDER, *values)).alias("last")
+
+    def last_and_count(rows: DataFrame) -> DataFrame:
+        return rows.distinct().groupBy(*FIGURE).agg(last, F.count("*").alias("versions"))
+
     return (
-        gathered_unless_crowded(updates.select(*FIGURE, *VERSION_ORDER, *values), FIGURE)
-        .distinct()
-        .groupBy(*FIGURE)
-        .agg(F.max(F.struct(*VERSION_ORDER, *values)).alias("last"), F.count("*").alias("versions"))
+        reduce_groups(updates.select(*FIGURE, *VERSION_ORDER, *values), FIGURE, last_and_count)
         .select(*FIGURE, "last.*", "versions")
         .select(*FIGURE, "update_id", *values, "published_at", "versions")
     )

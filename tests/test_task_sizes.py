@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from barrelbook.analyses.revisions import latest_versions
 from barrelbook.operators.skew import TASK_ROWS_SETTING, reduce_groups
 from barrelbook.operators.versions import FIGURE
 from barrelbook.plans.backfill import Backfill
@@ -107,3 +108,11 @@ def test_a_backfill_does_not_sort_a_batch_into_its_only_partition(spark, folder,
     assert [call.kwargs.get("partitionBy") for call in saves.call_args_list] == [None] * 3
     assert_same_rows(backfill.history.read().groupBy("batch_no").count(), [(1, 10)])
     assert backfill.quarantine.read().count() == 0
+
+
+def test_one_crowded_key_does_not_have_the_other_versions_shuffled_twice(spark):
+    latest = latest_versions(staged(spark, crowded_rows=6000))
+    assert first_shuffles(latest) == [18]
+    assert physical_plan(latest).count("Exchange") == 3
+    expected = [(17_999, 6000), *((update_id, 3) for update_id in range(2, 12_000, 3))]
+    assert_same_rows(latest.select("update_id", "versions"), expected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +48,12 @@ def value_history(updates: DataFrame) -> DataFrame:
     usable = updates.where(has_usable_key()).select(
         *FIGURE, *VERSION_ORDER, nan_to_null().alias("quantity"), "file_name"
     )
-    timeline = Timeline(usable, FIGURE, ["published_at"])
-    published = newest(timeline.gathered(usable), [*FIGURE, "published_at"], ["update_id"])
+    return reduce_groups(usable, FIGURE, _history, partial(_history, is_crowded=True))
+
+
+def _history(usable: DataFrame, is_crowded: bool = False) -> DataFrame:
+    timeline = Timeline(usable, FIGURE, ["published_at"], may_slice=is_crowded)
+    published = newest(usable, [*FIGURE, "published_at"], ["update_id"])
     changes = timeline.annotate(published, before=previous_row("quantity")).where(
         F.isnull("before") | ~F.equal_null("quantity", "before.quantity")
     )

@@ -95,13 +95,17 @@ class Timeline:
     """The groups of ``rows`` by ``keys``, each in ``order``. Neither may hold nulls.
 
     The cuts suit any frame with the same columns, so a timeline can be planned on raw rows, which
-    are cheap to sample, and then applied to what is derived from them.
+    are cheap to sample, and then applied to what is derived from them. If every group is known to
+    fit a task, turn ``may_slice`` off, and nothing is sampled.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], may_slice: bool = True
+    ):
         self.keys, self.order = list(keys), list(order)
         place = F.struct(F.xxhash64(*keys).alias("key_hash"), *order)
-        sample = sample_crowded_groups(rows, keys, F.to_json(place, _EXACT_TIMES).alias("place"))
+        place_text = F.to_json(place, _EXACT_TIMES).alias("place")
+        sample = sample_crowded_groups(rows, keys, place_text) if may_slice else []
         self.is_sliced = bool(sample)
         if self.is_sliced:
             places = F.lit("[" + ",".join(sorted({row.place for row in sample})) + "]")

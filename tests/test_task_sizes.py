@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from barrelbook.analyses.revisions import latest_versions
+from barrelbook.analyses.revisions import latest_versions, value_history
 from barrelbook.operators.skew import TASK_ROWS_SETTING, reduce_groups
 from barrelbook.operators.versions import FIGURE
 from barrelbook.plans.backfill import Backfill
@@ -116,3 +116,10 @@ def test_one_crowded_key_does_not_have_the_other_versions_shuffled_twice(spark):
     assert physical_plan(latest).count("Exchange") == 3
     expected = [(17_999, 6000), *((update_id, 3) for update_id in range(2, 12_000, 3))]
     assert_same_rows(latest.select("update_id", "versions"), expected)
+
+
+def test_only_a_crowded_figure_has_its_history_sliced(spark):
+    history = value_history(staged(spark, crowded_rows=6000))
+    assert first_shuffles(history) == [18]
+    expected = [(float(n), n % 3 + 1 if n < 12_000 else n - 11_999) for n in range(18_000)]
+    assert_same_rows(history.select("quantity", "version_no"), expected)

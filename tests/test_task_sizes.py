@@ -3,15 +3,19 @@
 import re
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from barrelbook.analyses.revisions import latest_versions, value_history
 from barrelbook.operators.skew import TASK_ROWS_SETTING, reduce_groups
 from barrelbook.operators.versions import FIGURE
 from barrelbook.plans.backfill import Backfill
+from barrelbook.plans.incremental import IncrementalLoad
 from barrelbook.plans.merging import BatchMerge, LongTable
 from barrelbook.reports.figures import duplicate_keys
 from barrelbook.sources.tables import BALANCE_COLUMNS
@@ -123,3 +127,13 @@ def test_only_a_crowded_figure_has_its_history_sliced(spark):
     assert first_shuffles(history) == [18]
     expected = [(float(n), n % 3 + 1 if n < 12_000 else n - 11_999) for n in range(18_000)]
     assert_same_rows(history.select("quantity", "version_no"), expected)
+
+
+def test_a_first_load_stores_even_one_large_feed_in_small_tasks(spark, folder):
+    one_feed = stored(spark).withColumns(
+        {"feed_id": F.lit(-1).cast("bigint"), "sub_category": F.col("quantity").cast("string")}
+    )
+    load = IncrementalLoad(spark, folder, one_feed)
+    assert load.append(staged(spark, 300)).count() == 100
+    sizes = [pq.read_metadata(path).num_rows for path in Path(folder, "figures").rglob("*.parquet")]
+    assert sum(sizes) == 4100 and max(sizes) < 1.5 * TASK_ROWS

@@ -95,8 +95,12 @@ class QuarterMarks:
         )
 
     def _leading(self, rows: DataFrame) -> DataFrame:
+        # The least of structs takes a sort of all rows; the least of numbers does not. So each
+        # release's rows of a quarter first shrink to one.
+        releases = rows.groupBy("feed_id", "quarter_key", "published_at", "file_name")
+        firsts = releases.agg(F.min("update_id").alias("update_id"))
         best = F.min(F.struct(-index_of_key(), *self._COLUMNS))
-        return rows.groupBy("feed_id").agg(*[best[name].alias(name) for name in self._COLUMNS])
+        return firsts.groupBy("feed_id").agg(*[best[name].alias(name) for name in self._COLUMNS])
 
 
 class DailyQuality:

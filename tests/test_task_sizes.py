@@ -18,8 +18,9 @@ from barrelbook.plans.backfill import Backfill
 from barrelbook.plans.incremental import IncrementalLoad
 from barrelbook.plans.merging import BatchMerge, LongTable
 from barrelbook.reports.figures import duplicate_keys
-from barrelbook.sources.tables import BALANCE_COLUMNS
+from barrelbook.sources.tables import BALANCE_COLUMNS, stream_table
 from barrelbook.sources.versioned import VersionedTable
+from barrelbook.streaming.updates import QuarterMarks
 from tests.support import (
     assert_same_rows,
     physical_plan,
@@ -51,6 +52,12 @@ def drafted(monkeypatch, folder):
     return frames
 
 
+@pytest.fixture
+def stream(spark, tmp_path):
+    staged(spark).write.parquet(f"{tmp_path}/balance_updates.parquet")
+    return stream_table(spark, str(tmp_path), "balance_updates")
+
+
 def staged(spark, row_count=12_000, crowded_rows=0):
     """Three updates for each figure, in one partition, and more for one figure of feed -1."""
     figure = f"IF(id < {row_count}, id DIV 3, -100)"
@@ -137,3 +144,12 @@ def test_a_first_load_stores_even_one_large_feed_in_small_tasks(spark, folder):
     assert load.append(staged(spark, 300)).count() == 100
     sizes = [pq.read_metadata(path).num_rows for path in Path(folder, "figures").rglob("*.parquet")]
     assert sum(sizes) == 4100 and max(sizes) < 1.5 * TASK_ROWS
+
+
+def test_marks_are_found_without_sorting_a_whole_batch(spark, folder, stream, drafted):
+    marks = QuarterMarks(spark, folder)
+    marks.start(stream).awaitTermination()
+    before_shuffle = physical_plan(drafted["marks"][0]).rpartition("Exchange")[2]
+    assert "HashAggregate" in before_shuffle and "Sort" not in before_shuffle
+    firsts = marks.table.read().select("feed_id", "update_id")
+    assert_same_rows(firsts, [(feed_id, 300 * feed_id + 9) for feed_id in range(40)])

@@ -153,3 +153,10 @@ def test_marks_are_found_without_sorting_a_whole_batch(spark, folder, stream, dr
     assert "HashAggregate" in before_shuffle and "Sort" not in before_shuffle
     firsts = marks.table.read().select("feed_id", "update_id")
     assert_same_rows(firsts, [(feed_id, 300 * feed_id + 9) for feed_id in range(40)])
+
+
+def test_concurrent_loads_are_each_reduced_in_small_tasks(spark, folder, drafted):
+    table = LongTable(spark, folder, stored(spark))
+    table.merge_concurrently([staged(spark), staged(spark, 15_000)])
+    assert sorted(map(first_shuffles, drafted["figures/waiting"])) == [[12], [15]]
+    assert_same_rows(table.read("update_id").select("update_id"), zip(range(2, 15_000, 3)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.functions.quantities import finite_or_null, is_missing
 from barrelbook.functions.quarters import is_quarter_key
-from barrelbook.operators.skew import lookup_join
+from barrelbook.operators.skew import gathered, lookup_join
 from barrelbook.operators.versions import (
     FIGURE,
     has_usable_key,
@@ -61,7 +61,8 @@ class FeedFiles:
         unpublished = feeds.join(self._published().hint("merge"), "feed_id", "anti")
         due = feeds.where("has_news").union(unpublished)
         opening = lookup_join(balances, due.select("feed_id"), "feed_id", FIGURE[1:], "semi")
-        self.write(upsert(never_updated(opening), winning_updates(updates)))
+        current = upsert(never_updated(opening), winning_updates(updates))
+        self.write(current, most_rows=balances.count() + updates.count())
 
         described = checkpointed(feeds.join(_summaries(self.read()), "feed_id", "left"))
         if lacking := described.where(F.isnull("row_count")).first():
@@ -74,8 +75,11 @@ class FeedFiles:
             *described.drop(*feeds.columns).columns,
         )
 
-    def write(self, balances: DataFrame) -> int:
-        """Replace the files of these rows' feeds where they differ, and count those feeds."""
+    def write(self, balances: DataFrame, most_rows: int | None = None) -> int:
+        """Replace the files of these rows' feeds where they differ, and count those feeds.
+
+        ``most_rows`` only decides the number of tasks. Without it the rows are counted first.
+        """
         uri, file_name = self.store.uri, self.file_name
 
         def write_feeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +92,9 @@ class FeedFiles:
                 yield pa.record_batch({"feed_id": [feed_id]})
 
         line = F.to_csv(F.struct(*PUBLISHED_NAMES), dict(CSV.write_options)).alias("line")
-        lines = balances.select(*FIGURE, line).repartition("feed_id").sortWithinPartitions(*FIGURE)
+        row_count = balances.count() if most_rows is None else most_rows
+        by_feed = gathered(balances.select(*FIGURE, line), ["feed_id"], row_count)
+        lines = by_feed.sortWithinPartitions(*FIGURE)
         return lines.select("feed_id", "line").mapInArrow(write_feeds, "feed_id bigint").count()
 
     def read(self) -> DataFrame:

@@ -15,6 +15,7 @@ from barrelbook.analyses.revisions import latest_versions, value_history
 from barrelbook.operators.skew import TASK_ROWS_SETTING, reduce_groups
 from barrelbook.operators.versions import FIGURE
 from barrelbook.plans.backfill import Backfill
+from barrelbook.plans.feed_files import FeedFiles
 from barrelbook.plans.incremental import IncrementalLoad
 from barrelbook.plans.merging import BatchMerge, LongTable
 from barrelbook.reports.figures import duplicate_keys
@@ -160,3 +161,13 @@ def test_concurrent_loads_are_each_reduced_in_small_tasks(spark, folder, drafted
     table.merge_concurrently([staged(spark), staged(spark, 15_000)])
     assert sorted(map(first_shuffles, drafted["figures/waiting"])) == [[12], [15]]
     assert_same_rows(table.read("update_id").select("update_id"), zip(range(2, 15_000, 3)))
+
+
+def test_feed_files_are_merged_and_written_in_small_tasks(spark, folder):
+    kind = type(stored(spark))
+    with mock.patch.object(kind, "mapInArrow", autospec=True, side_effect=kind.mapInArrow) as maps:
+        files = FeedFiles(spark, folder).maintain(stored(spark), staged(spark))
+    (lines,) = [call.args[0] for call in maps.call_args_list if "line" in call.args[0].columns]
+    assert 12 in first_shuffles(lines) and lines.rdd.getNumPartitions() == 16
+    totals = files.groupBy().sum("row_count", "quantity_sum")
+    assert_same_rows(totals, [(4000, float(sum(range(2, 12_000, 3))))])

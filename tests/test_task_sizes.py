@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barrelbook.analyses.revisions import latest_versions, value_history
 from barrelbook.operators.skew import TASK_ROWS_SETTING, reduce_groups
-from barrelbook.operators.versions import FIGURE
+from barrelbook.operators.versions import FIGURE, DuplicateFigures, require_unique_figures
 from barrelbook.plans.backfill import Backfill
 from barrelbook.plans.feed_files import FeedFiles
 from barrelbook.plans.incremental import IncrementalLoad
@@ -171,3 +171,18 @@ def test_feed_files_are_merged_and_written_in_small_tasks(spark, folder):
     assert 12 in first_shuffles(lines) and lines.rdd.getNumPartitions() == 16
     totals = files.groupBy().sum("row_count", "quantity_sum")
     assert_same_rows(totals, [(4000, float(sum(range(2, 12_000, 3))))])
+
+
+def test_a_merge_joins_its_winners_in_the_small_tasks_that_chose_them(spark, folder, drafted):
+    table = LongTable(spark, folder, stored(spark))
+    table.merge(staged(spark))
+    assert first_shuffles(drafted["figures/base"][0]) == [12, 12]
+    assert_same_rows(table.read("update_id").select("update_id"), zip(range(2, 12_000, 3)))
+
+
+def test_figures_are_checked_for_repeats_in_small_tasks(spark):
+    kind = type(staged(spark))
+    with mock.patch.object(kind, "first", autospec=True, side_effect=kind.first) as first:
+        with pytest.raises(DuplicateFigures, match="4001 figures"):
+            require_unique_figures(staged(spark, crowded_rows=6000))
+    assert "REPARTITION_BY_NUM" in physical_plan(first.call_args.args[0])

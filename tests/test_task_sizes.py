@@ -21,7 +21,7 @@ from barrelbook.plans.merging import BatchMerge, LongTable
 from barrelbook.reports.figures import duplicate_keys
 from barrelbook.sources.tables import BALANCE_COLUMNS, stream_table
 from barrelbook.sources.versioned import VersionedTable
-from barrelbook.streaming.updates import QuarterMarks
+from barrelbook.streaming.updates import QuarterMarks, start_merging
 from tests.support import (
     assert_same_rows,
     physical_plan,
@@ -186,3 +186,10 @@ def test_figures_are_checked_for_repeats_in_small_tasks(spark):
         with pytest.raises(DuplicateFigures, match="4001 figures"):
             require_unique_figures(staged(spark, crowded_rows=6000))
     assert "REPARTITION_BY_NUM" in physical_plan(first.call_args.args[0])
+
+
+def test_a_streamed_batch_is_merged_in_small_tasks(spark, folder, stream, drafted):
+    table = LongTable(spark, folder, stored(spark))
+    start_merging(stream, table).awaitTermination()
+    assert first_shuffles(drafted["figures/base"][0]) == [12, 12]
+    assert_same_rows(table.read("update_id").select("update_id"), zip(range(2, 12_000, 3)))

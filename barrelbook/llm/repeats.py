@@ -10,7 +10,8 @@ No task can hold the suffix array of a corpus, so it is built in independent par
 3. The distinct segments of one anchor get a suffix array, whose scan gives their maximal repeats
    with all occurrences. Bytes are compared, so a chance match of hashes makes no false repeat.
 4. An anchor with too many distinct segments, as in a common line, is split: its segments go through
-   these steps again, with each whole window as its own anchor.
+   these steps again with far longer anchors. Only what is crowded even then is split further,
+   down to each whole window as its own anchor.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from barrelbook.llm.suffix_array import Segment, repeat_groups
 from barrelbook.session import checkpointed
 
 _HASH_BASE = 0x01000193
+# Each split of crowded anchors divides the bytes of a window that lie outside its anchor by this.
+_NARROWING = 8
 _CUTS = "tag bigint, copies bigint, anchor bigint, start int, lead int, length int"
 _FOUND = "segment binary, repeats array<struct<digest: binary, start: int, end: int>>"
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
@@ -124,15 +127,17 @@ def _scan_by_anchor(
 
     in_crowd = distinct.join(crowded, "anchor", "semi")
     in_crowd = stage(in_crowd.select(_digest("data").alias("owner"), "data", "copies"))
-    windows, repeated = _scan_by_anchor(in_crowd, search.min_length, search, stage)
-    end = (F.col("start") + search.min_length).alias("end")
-    by_window = (
-        windows.join(repeated, "segment")
-        .groupBy("owner")
-        .agg(F.collect_list(F.struct(F.col("segment").alias("digest"), "start", end)))
-    )
+    longer = search.min_length - (search.min_length - anchor_length) // _NARROWING
+    parts, repeated = _scan_by_anchor(in_crowd, longer, search, stage)
+
+    def in_owner(repeat: Column) -> Column:
+        ends = [(F.col("start") + repeat[name]).alias(name) for name in ("start", "end")]
+        return F.struct(repeat["digest"].alias("digest"), *ends)
+
+    repeats = F.flatten(F.collect_list(F.transform("repeats", in_owner)))
+    by_part = parts.join(repeated, "segment").groupBy("owner").agg(repeats)
     by_anchor = _scan(distinct.join(crowded, "anchor", "anti"), search.min_length)
-    return places, stage(by_anchor.union(by_window))
+    return places, stage(by_anchor.union(by_part))
 
 
 def _shared_segments(texts: DataFrame, anchor_length: int, width: int, stage: Stage) -> DataFrame:

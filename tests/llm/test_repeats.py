@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from barrelbook.llm import repeats as repeat_search
 from barrelbook.llm.maximal_repeats import maximal_repeats
 from barrelbook.llm.repeats import RepeatSearch, cut_repeats, remove_repeats, repeated_passages
 from barrelbook.llm.suffix_array import DIVERSE, intervals
@@ -143,3 +144,18 @@ def test_the_report_on_the_sample(spark, sample_dir):
         for doc_id, size, spans, kept in cuts_by_hand(rows, 200)
     ]
     assert_same_rows(repeated_passages(spark, sample_dir), expected)
+
+
+def test_a_common_passage_is_not_copied_out_window_by_window(spark, monkeypatch):
+    rows = [(n, f"{prose(n, 30)} {prose(100, 60)} {prose(200 + n, 30)}") for n in range(60)]
+    counts, shared_segments = [], repeat_search._shared_segments
+
+    def counted(*arguments):
+        places = shared_segments(*arguments)
+        counts.append(places.count())
+        return places
+
+    monkeypatch.setattr(repeat_search, "_shared_segments", counted)
+    cuts = cut_repeats(documents(spark, rows), RepeatSearch(200, 20))
+    assert_same_rows(cuts, cuts_by_hand(rows, 200))
+    assert 0 < sum(counts[1:]) < 30 * len(rows), counts

@@ -59,10 +59,10 @@ def stream(spark, tmp_path):
     return stream_table(spark, str(tmp_path), "balance_updates")
 
 
-def staged(spark, row_count=12_000, crowded_rows=0):
-    """Three updates for each figure, in one partition, and more for one figure of feed -1."""
+def staged(spark, row_count=12_000, crowded_rows=0, partitions=1):
+    """Three updates for each figure, and more for one figure of feed -1."""
     figure = f"IF(id < {row_count}, id DIV 3, -100)"
-    return spark.range(row_count + crowded_rows, numPartitions=1).selectExpr(
+    return spark.range(row_count + crowded_rows, numPartitions=partitions).selectExpr(
         "id AS update_id",
         f"{figure} DIV 100 AS feed_id",
         "'Imports' AS category",
@@ -123,7 +123,7 @@ def test_a_backfill_does_not_sort_a_batch_into_its_only_partition(spark, folder,
 
 
 def test_one_crowded_key_does_not_have_the_other_versions_shuffled_twice(spark):
-    latest = latest_versions(staged(spark, crowded_rows=6000))
+    latest = latest_versions(staged(spark, crowded_rows=6000, partitions=2))
     assert first_shuffles(latest) == [18]
     assert physical_plan(latest).count("Exchange") == 3
     expected = [(17_999, 6000), *((update_id, 3) for update_id in range(2, 12_000, 3))]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barrelbook.analyses.revisions import latest_versions, value_history
-from barrelbook.operators.skew import TASK_ROWS_SETTING, reduce_groups
+from barrelbook.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING, reduce_groups
 from barrelbook.operators.versions import FIGURE, DuplicateFigures, require_unique_figures
 from barrelbook.plans.backfill import Backfill
 from barrelbook.plans.feed_files import FeedFiles
@@ -96,7 +96,8 @@ def test_more_rows_make_more_tasks_and_not_larger_ones(spark, row_count):
 
 
 def test_one_crowded_key_leaves_the_other_duplicates_in_small_tasks(spark):
-    report = duplicate_keys(staged(spark, crowded_rows=6000))
+    with session_settings(spark, {CROWDED_ROWS_SETTING: str(TASK_ROWS)}):
+        report = duplicate_keys(staged(spark, crowded_rows=6000))
     assert first_shuffles(report) == [18]
     counts = report.groupBy("row_count", "update_count", "value_count", "kind").count()
     assert_same_rows(counts, [(3, 3, 3, "conflicting", 4000), (6000, 6000, 6000, "conflicting", 1)])
@@ -123,7 +124,8 @@ def test_a_backfill_does_not_sort_a_batch_into_its_only_partition(spark, folder,
 
 
 def test_one_crowded_key_does_not_have_the_other_versions_shuffled_twice(spark):
-    latest = latest_versions(staged(spark, crowded_rows=6000, partitions=2))
+    with session_settings(spark, {CROWDED_ROWS_SETTING: str(TASK_ROWS)}):
+        latest = latest_versions(staged(spark, crowded_rows=6000, partitions=2))
     assert first_shuffles(latest) == [18]
     assert physical_plan(latest).count("Exchange") == 3
     expected = [(17_999, 6000), *((update_id, 3) for update_id in range(2, 12_000, 3))]
@@ -135,6 +137,10 @@ def test_only_a_crowded_figure_has_its_history_sliced(spark):
     assert first_shuffles(history) == [18]
     expected = [(float(n), n % 3 + 1 if n < 12_000 else n - 11_999) for n in range(18_000)]
     assert_same_rows(history.select("quantity", "version_no"), expected)
+    with session_settings(spark, {CROWDED_ROWS_SETTING: str(TASK_ROWS)}):
+        sliced = value_history(staged(spark, crowded_rows=6000))
+    assert "_slice" in physical_plan(sliced) and first_shuffles(sliced)[0] == 18
+    assert_same_rows(sliced.select("quantity", "version_no"), expected)
 
 
 def test_a_first_load_stores_even_one_large_feed_in_small_tasks(spark, folder):

@@ -87,6 +87,11 @@ def first_shuffles(rows):
     return [int(n) for n in re.findall(pattern + r".*(?:Range|Scan) ", physical_plan(rows))]
 
 
+def join_tasks(rows):
+    """To how many tasks the first side of the first join is dealt."""
+    return int(re.search(r"Join (?s:.*?)Exchange \w+\(.*?, (\d+)\), ", physical_plan(rows))[1])
+
+
 @pytest.mark.parametrize("row_count", [12_000, 36_000])
 def test_more_rows_make_more_tasks_and_not_larger_ones(spark, row_count):
     rows = reduce_groups(staged(spark, row_count), FIGURE, lambda rows: rows)
@@ -199,3 +204,32 @@ def test_a_streamed_batch_is_merged_in_small_tasks(spark, folder, stream, drafte
     start_merging(stream, table).awaitTermination()
     assert first_shuffles(drafted["figures/base"][0]) == [12, 12]
     assert_same_rows(table.read("update_id").select("update_id"), zip(range(2, 12_000, 3)))
+
+
+def test_a_stream_writes_even_one_large_feed_in_small_tasks(spark, folder, tmp_path):
+    one_feed = staged(spark, 6000).withColumns(
+        {"feed_id": F.lit(-1).cast("bigint"), "sub_category": F.col("quantity").cast("string")}
+    )
+    one_feed.write.parquet(f"{tmp_path}/balance_updates.parquet")
+    table = LongTable(spark, folder, stored(spark))
+    start_merging(stream_table(spark, str(tmp_path), "balance_updates"), table).awaitTermination()
+    sizes = [pq.read_metadata(path).num_rows for path in Path(folder, "figures").rglob("*.parquet")]
+    assert sum(sizes) == 10_000 and max(sizes) < 1.5 * TASK_ROWS
+
+
+def test_a_small_load_meets_a_large_table_in_small_tasks(spark, folder, drafted):
+    large = staged(spark, 60_000).where("update_id % 3 = 0").select(*BALANCE_COLUMNS)
+    table = LongTable(spark, folder, large)
+    table.merge(staged(spark, 300))
+    assert join_tasks(drafted["figures/base"][0]) == 20
+    actions = table.read("merge_action").groupBy("merge_action").count()
+    assert_same_rows(actions, [("updated", 100), ("kept", 19_900)])
+
+
+def test_one_crowded_figure_leaves_the_merge_in_small_tasks(spark, folder, drafted):
+    table = LongTable(spark, folder, stored(spark))
+    with session_settings(spark, {CROWDED_ROWS_SETTING: str(TASK_ROWS)}):
+        table.merge(staged(spark, crowded_rows=6000))
+    assert join_tasks(drafted["figures/base"][0]) == 18
+    winners = [*range(2, 12_000, 3), 17_999]
+    assert_same_rows(table.read("update_id").select("update_id"), zip(winners))

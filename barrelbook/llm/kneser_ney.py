@@ -6,11 +6,16 @@ The model comes out in additive form. A word's log probability is that of an unk
 lift for each known n-gram that ends in it, plus the log back-off of each known context before it.
 A context is an n-gram that ends one word earlier, so both are kept in one weight for each n-gram,
 and scoring a text needs nothing but its n-gram counts.
+
+The joined tables weigh many times as much as the text. But an n-gram of two or more words meets
+only those with the same last word but one, so they are worked through in shares by that word, and
+all that stays of a finished share is twelve bytes for each weight.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,20 +25,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelbook.llm.batches import bounded, owners_of
+from barrelbook.llm.batches import bounded, offsets_of, owners_of, packed
 from barrelbook.llm.documents import whole_text
-from barrelbook.llm.staging import staging
+from barrelbook.llm.hashing import mix, roll
+from barrelbook.llm.staging import Stage, staging
 from barrelbook.llm.words import split_words
-from barrelbook.operators.skew import lookup_join
+from barrelbook.operators.skew import lookup_join, tasks_for
 from barrelbook.session import checkpointed
 
 PUNCTUATION = ".,;:\"'()"
 # What stands for a word's hash before a text's start and at its end.
 START, END = 1, 2
+# Weights are whole multiples of this, so their sums do not depend on the order of adding.
+WEIGHT_UNIT = 2.0**-24
+# Each share reads the text again. There are at most so many, and fewer if a share would not have
+# this many bytes of text for each row of one task.
+MOST_SHARES = 8
+_TEXT_BYTES_PER_TASK_ROW = 16
 
 
 class LanguageModel(NamedTuple):
-    """The ``weight`` of each of the ``ngrams``, and that of an ``unknown`` word by language."""
+    """The weights of the ``ngrams``, and that of an ``unknown`` word by language.
+
+    A row of ``ngrams`` is a block of 64-bit ``keys`` and their 32-bit ``values``, counted in
+    ``WEIGHT_UNIT``. An n-gram's weight is the sum of the values of its key.
+    """
 
     order: int
     ngrams: DataFrame
@@ -68,55 +84,102 @@ def train(trusted: DataFrame, order: int = 3) -> LanguageModel:
         raise ValueError("Kneser-Ney smoothing needs n-grams of at least two words.")
     # Column w0 is the word that is predicted, w1 the one before it, and so on.
     words = [f"w{back}" for back in range(order)]
-    with staging(trusted.sparkSession) as stage:
-        counts = {order: stage(_ngrams(trusted, words).groupBy("language", *words).count())}
-        # A shorter n-gram counts the different words that come before it.
-        for n in range(order - 1, 0, -1):
-            counts[n] = stage(counts[n + 1].groupBy("language", *words[:n]).count())
+    spark, texts = trusted.sparkSession, trusted.select(language(), whole_text())
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    share_count = min(tasks_for(spark, text_bytes // _TEXT_BYTES_PER_TASK_ROW + 1), MOST_SHARES)
+    with staging(spark) as stage, ExitStack() as folders:
+        shares = []
+        for number in range(share_count):
+            folder = folders.enter_context(ExitStack())
+            ngrams = _ngrams(texts, words, number, share_count)
+            shares.append((folder, _counts(ngrams, words, folder.enter_context(staging(spark)))))
+        counts = {
+            n: reduce(DataFrame.union, [own[n] for _, own in shares]) for n in range(2, order + 1)
+        }
+        counts[1] = stage(counts[2].groupBy("language", words[0]).count())
         discounts = stage(_discounts(counts))
 
-        weights, shorter = [], None
-        for n in range(1, order + 1):
-            context = ["language", *words[1:n]]
-            ngrams = lookup_join(counts[n], discounts.where(F.col("n") == n), "language", words[:n])
-            ngrams = ngrams.withColumn("discount", F.expr("discounts[least(count, 3) - 1]"))
-            back_off = (F.sum("discount") / F.sum("count")).alias("back_off")
-            contexts = stage(ngrams.groupBy(*context).agg(F.sum("count").alias("total"), back_off))
-            if n == 1:
-                # What the words give up is shared evenly among them and one unknown word.
-                ngrams = lookup_join(ngrams, contexts, context, words[:1])
-                ngrams = ngrams.withColumn("shorter", 1 / (F.col("n_ngrams") + 1))
-                unknown = F.max(F.log(F.col("back_off") * F.col("shorter"))).alias("unknown")
-                languages = checkpointed(ngrams.groupBy("language").agg(unknown))
-            else:
-                ngrams = ngrams.join(contexts, context).join(shorter, ["language", *words[: n - 1]])
-                weights.append(_weighted(contexts, words[1:n], F.log("back_off")))
-            backed_off = F.col("back_off") * F.col("shorter")
-            own = (F.col("count") - F.col("discount")) / F.col("total")
-            ngrams = ngrams.select(
-                "language",
-                *words[:n],
-                (own + backed_off).alias("shorter"),
-                (own / backed_off).alias("odds"),
-            )
-            if n < order:
-                ngrams = stage(ngrams)
-                shorter = ngrams.drop("odds")
-            weights.append(_weighted(ngrams, words[:n], F.log1p("odds")))
-        return LanguageModel(order, checkpointed(reduce(DataFrame.union, weights)), languages)
-
-
-def _ngrams(texts: DataFrame, words: list[str]) -> DataFrame:
+        singles, contexts = _discounted(counts[1], discounts, words[:1], stage)
+        # What the words give up is shared evenly among them and one unknown word.
+        singles = lookup_join(singles, contexts, "language", words[:1])
+        singles = singles.withColumn("shorter", 1 / (F.col("n_ngrams") + 1))
+        unknown = F.max(F.log(F.col("back_off") * F.col("shorter"))).alias("unknown")
+        languages = checkpointed(singles.groupBy("language").agg(unknown))
+        singles = stage(_interpolated(singles, words[:1]))
+
+        blocks = [checkpointed(_in_blocks(_weighted(singles, words[:1], F.log1p("odds"))))]
+        for folder, own in reversed(shares):
+            with folder, staging(spark) as stage_share:
+                weights = _weights(own, discounts, singles, words, stage_share)
+                # Staging first lets the shuffle files go, which a checkpoint would hold on to.
+                blocks.append(checkpointed(stage_share(_in_blocks(weights))))
+        return LanguageModel(order, reduce(DataFrame.union, blocks), languages)
+
+
+def _ngrams(texts: DataFrame, words: list[str], share: int, share_count: int) -> DataFrame:
+    """Every occurrence of the n-grams whose last word but one falls in a share."""
+
     def list_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             hashes, owners, places = model_words(batch["text"], len(words))
             predicted = np.flatnonzero(places >= 0)
+            predicted = predicted[hashes[predicted - 1] % np.uint64(share_count) == share]
             columns = [hashes[predicted - back].view(np.int64) for back in range(len(words))]
             languages = batch["language"].take(owners[predicted])
             yield pa.record_batch([languages, *columns], names=["language", *words])
 
     schema = ", ".join(f"{name} bigint" for name in ("language", *words))
-    return texts.select(language(), whole_text()).mapInArrow(list_ngrams, schema)
+    return texts.mapInArrow(list_ngrams, schema)
+
+
+def _counts(ngrams: DataFrame, words: list[str], stage: Stage) -> dict[int, DataFrame]:
+    """The ``count`` of each n-gram, for each n from two on."""
+    counts = {}
+    # A shorter n-gram counts the different words that come before it.
+    for n in range(len(words), 1, -1):
+        ngrams = counts[n] = stage(ngrams.groupBy("language", *words[:n]).count())
+    return counts
+
+
+def _weights(
+    counts: dict[int, DataFrame],
+    discounts: DataFrame,
+    singles: DataFrame,
+    words: list[str],
+    stage: Stage,
+) -> DataFrame:
+    """The lifts of a share's n-grams, and the log back-offs of their contexts."""
+    weights, shorter = [], singles
+    for n in range(2, len(words) + 1):
+        ngrams, contexts = _discounted(counts[n], discounts, words[:n], stage)
+        ngrams = ngrams.join(contexts, ["language", *words[1:n]])
+        ngrams = ngrams.join(shorter.drop("odds"), ["language", *words[: n - 1]])
+        ngrams = _interpolated(ngrams, words[:n])
+        if n < len(words):
+            ngrams = shorter = stage(ngrams)
+        weights.append(_weighted(contexts, words[1:n], F.log("back_off")))
+        weights.append(_weighted(ngrams, words[:n], F.log1p("odds")))
+    return reduce(DataFrame.union, weights)
+
+
+def _discounted(
+    counts: DataFrame, discounts: DataFrame, words: list[str], stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """The n-grams with their ``discount``, and their contexts with ``total`` and ``back_off``."""
+    ngrams = lookup_join(counts, discounts.where(F.col("n") == len(words)), "language", words)
+    ngrams = ngrams.withColumn("discount", F.expr("discounts[least(count, 3) - 1]"))
+    back_off = (F.sum("discount") / F.sum("count")).alias("back_off")
+    contexts = ngrams.groupBy("language", *words[1:]).agg(F.sum("count").alias("total"), back_off)
+    return ngrams, stage(contexts)
+
+
+def _interpolated(ngrams: DataFrame, words: list[str]) -> DataFrame:
+    """Each n-gram's probability, the ``shorter`` of longer ones, and its own part's ``odds``."""
+    backed_off = F.col("back_off") * F.col("shorter")
+    own = (F.col("count") - F.col("discount")) / F.col("total")
+    return ngrams.select(
+        "language", *words, (own + backed_off).alias("shorter"), (own / backed_off).alias("odds")
+    )
 
 
 def _discounts(counts: dict[int, DataFrame]) -> DataFrame:
@@ -143,3 +206,19 @@ def _discounts(counts: dict[int, DataFrame]) -> DataFrame:
 
 def _weighted(rows: DataFrame, words: list[str], weight: Column) -> DataFrame:
     return rows.select("language", F.array(*words[::-1]).alias("words"), weight.alias("weight"))
+
+
+def _in_blocks(weights: DataFrame) -> DataFrame:
+    def key_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch["words"].flatten().to_numpy().view(np.uint64)
+            lengths = batch["words"].value_lengths().to_numpy()
+            keys, firsts = batch["language"].to_numpy().astype(np.uint64), offsets_of(lengths)[:-1]
+            for place in range(lengths.max()):
+                goes_on = lengths > place
+                keys[goes_on] = roll(keys[goes_on], words[firsts[goes_on] + place])
+            units = np.rint(batch["weight"].to_numpy() / WEIGHT_UNIT).astype(np.int32)
+            block = [packed(part, offsets_of([len(part)])) for part in (mix(keys), units)]
+            yield pa.record_batch(block, names=["keys", "values"])
+
+    return weights.mapInArrow(key_ngrams, "keys binary, values binary")

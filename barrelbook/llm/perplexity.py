@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 from barrelbook.llm.batches import bounded, offsets_of, owners_of, packed, run_offsets, unpacked
 from barrelbook.llm.documents import ROW_KEY, row_key, whole_text
 from barrelbook.llm.hashing import mix, roll
-from barrelbook.llm.kneser_ney import LanguageModel, language, model_words, train
+from barrelbook.llm.kneser_ney import WEIGHT_UNIT, LanguageModel, language, model_words, train
 from barrelbook.llm.quantiles import exact_quantiles
 from barrelbook.llm.staging import staging
-from barrelbook.operators.skew import lookup_join
+from barrelbook.operators.skew import lookup_join, tasks_for
 from barrelbook.session import checkpointed
 from barrelbook.sources.tables import read_table
 
@@ -32,11 +33,9 @@ KEPT_QUANTILE = 0.9
 
 NGRAMS_PER_SHARD = 1 << 19
 BITMAP_BITS = 26
-# The counts weigh more than the text. They are joined in this many goes, a share of the documents
-# in each, so that the disks hold only part of them at once.
+# The counts and the model weigh more than the text. They are joined in up to this many goes, a
+# share of the n-grams in each, so that only part of either is shuffled at once.
 PASSES = 4
-# Weights are whole multiples of this, so their sums do not depend on the order of adding.
-WEIGHT_UNIT = 2.0**-24
 
 _DOCUMENT = f"{ROW_KEY}, language bigint, n_words bigint"
 
@@ -68,25 +67,30 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.select(row_key(), language(), whole_text())
-    shard_bits = min((model.ngrams.count() // NGRAMS_PER_SHARD).bit_length() + 1, BITMAP_BITS - 3)
+    size = (model.ngrams.agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // 8
+    passes = min(tasks_for(spark, size + 1), PASSES)
+    shard_bits = min((size // passes // NGRAMS_PER_SHARD).bit_length() + 1, BITMAP_BITS - 3)
     # The join gets as many tasks as the corpus has partitions. Where those outnumber the shards,
     # each shard is copied, and the documents are spread over the copies.
-    copies = max(texts.rdd.getNumPartitions() >> shard_bits, 1)
+    copies = max(texts.rdd.getNumPartitions() // passes >> shard_bits, 1)
+    copy = F.explode(F.lit(list(range(copies))))
+    task = (F.col("shard") * copies + F.col("copy")).cast("int")
     with staging(spark) as stage:
-        shards = stage(_shards(model, shard_bits))
-        bitmap = spark.sparkContext.broadcast(_bitmap(shards, shard_bits))
-        shards = shards.drop("bitmap").withColumn("copy", F.explode(F.lit(list(range(copies)))))
         sums = []
-        for number in range(PASSES):
-            share = texts.where(F.pmod(F.hash("row_key"), F.lit(PASSES)) == number)
-            counts = _ngram_counts(share, model.order, shard_bits, bitmap)
-            counts = counts.withColumn("copy", F.pmod(F.xxhash64("row_key"), F.lit(copies)))
-            both = counts.unionByName(shards, allowMissingColumns=True)
-            task = (F.col("shard") * copies + F.col("copy")).cast("int")
-            sums.append(stage(_weigh(both.repartitionById(copies << shard_bits, task))))
-        bitmap.destroy()
-
-        sums = reduce(DataFrame.union, sums)
+        for number in range(passes):
+            share = _Share(number, passes)
+            with staging(spark) as stage_share:
+                shards = stage_share(_shards(model, share, shard_bits))
+                bitmap = spark.sparkContext.broadcast(_bitmap(shards, shard_bits))
+                shards = shards.drop("bitmap").withColumn("copy", copy)
+                counts = _ngram_counts(texts, model.order, share, shard_bits, bitmap)
+                counts = counts.withColumn("copy", F.pmod(F.xxhash64("row_key"), F.lit(copies)))
+                both = counts.unionByName(shards, allowMissingColumns=True)
+                sums.append(stage(_weigh(both.repartitionById(copies << shard_bits, task))))
+                bitmap.destroy()
+
+        by_document = reduce(DataFrame.union, sums).groupBy("row_key", "language", "n_words")
+        sums = stage(by_document.agg(F.sum("weight").alias("weight")))
         sums = lookup_join(sums, model.languages, "language", ["row_key"]).where("n_words > 0")
         mean = F.col("weight") * WEIGHT_UNIT / (F.col("n_words") + 1) + F.col("unknown")
         rows = documents.select(row_key(), language(), "lang")
@@ -118,37 +122,48 @@ def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return perplexity_verdicts(documents, model)
 
 
+class _Share(NamedTuple):
+    """The keys that leave the remainder ``number``. They are spread over all shards."""
+
+    number: int
+    out_of: int
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        return keys % np.uint64(self.out_of) == self.number
+
+
 def _top_bits(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int32)
 
 
-def _shards(model: LanguageModel, shard_bits: int) -> DataFrame:
+def _shards(model: LanguageModel, share: _Share, shard_bits: int) -> DataFrame:
     """A row for each ``shard``: its ``keys``, their ``values``, and its part of the ``bitmap``."""
 
-    def key_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch["words"].flatten().to_numpy().view(np.uint64)
-            lengths = batch["words"].value_lengths().to_numpy()
-            keys, firsts = batch["language"].to_numpy().astype(np.uint64), offsets_of(lengths)[:-1]
-            for place in range(lengths.max()):
-                goes_on = lengths > place
-                keys[goes_on] = roll(keys[goes_on], words[firsts[goes_on] + place])
-            keys, units = mix(keys), np.rint(batch["weight"].to_numpy() / WEIGHT_UNIT)
-            columns = [_top_bits(keys, shard_bits), keys.view(np.int64), units.astype(np.int32)]
-            yield pa.record_batch(columns, names=["shard", "key", "units"])
+    def cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "keys"):
+            keys, _ = unpacked(batch["keys"], np.uint64)
+            values, _ = unpacked(batch["values"], np.int32)
+            own = np.flatnonzero(share.holds(keys))
+            own = own[np.argsort(keys[own])]
+            shards = _top_bits(keys[own], shard_bits)
+            runs = run_offsets(shards)
+            columns = [shards[runs[:-1]], packed(keys[own], runs), packed(values[own], runs)]
+            yield pa.record_batch(columns, names=["shard", "keys", "values"])
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        keys, numbers = np.unique(rows["key"].to_numpy().view(np.uint64), return_inverse=True)
-        values = np.bincount(numbers, rows["units"].to_numpy()).astype(np.int32)
+        keys, _ = unpacked(rows["keys"].combine_chunks(), np.uint64)
+        units, _ = unpacked(rows["values"].combine_chunks(), np.int32)
+        keys, numbers = np.unique(keys, return_inverse=True)
+        values = np.bincount(numbers, units).astype(np.int32)
         is_known = np.zeros(1 << (BITMAP_BITS - shard_bits), bool)
         is_known[_top_bits(keys, BITMAP_BITS) % len(is_known)] = True
         bitmap = np.packbits(is_known, bitorder="little")
         blobs = [[part.tobytes()] for part in (keys, values, bitmap)]
         return pa.table([rows["shard"][:1], *blobs], names=["shard", "keys", "values", "bitmap"])
 
-    keyed = model.ngrams.mapInArrow(key_ngrams, "shard int, key bigint, units int")
+    pieces = model.ngrams.mapInArrow(cut_blocks, "shard int, keys binary, values binary")
     schema = "shard int, keys binary, values binary, bitmap binary"
-    return keyed.groupBy("shard").applyInArrow(pack_shard, schema)
+    return pieces.groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def _bitmap(shards: DataFrame, shard_bits: int) -> np.ndarray:
@@ -159,7 +174,9 @@ def _bitmap(shards: DataFrame, shard_bits: int) -> np.ndarray:
     return parts.ravel()
 
 
-def _ngram_counts(texts: DataFrame, order: int, shard_bits: int, bitmap: Broadcast) -> DataFrame:
+def _ngram_counts(
+    texts: DataFrame, order: int, share: _Share, shard_bits: int, bitmap: Broadcast
+) -> DataFrame:
     """For each document and shard, the ``keys`` of its n-grams and their counts as ``values``."""
 
     def count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,10 +189,11 @@ def _ngram_counts(texts: DataFrame, order: int, shard_bits: int, bitmap: Broadca
             for length in range(order):
                 keys[:, length] = mix(hashes[ends])
                 hashes = roll(np.roll(hashes, 1), words)
-            bits = _top_bits(keys.ravel(), BITMAP_BITS)
-            is_known = ((bitmap.value[bits >> 3] >> (bits & 7)) & 1).astype(bool)
+            own = np.flatnonzero(share.holds(keys.ravel()))
+            bits = _top_bits(keys.ravel()[own], BITMAP_BITS)
+            own = own[((bitmap.value[bits >> 3] >> (bits & 7)) & 1).astype(bool)]
             n_ends = np.bincount(owners[ends])
-            known, bounds = keys.ravel()[is_known], offsets_of(is_known)[offsets_of(n_ends * order)]
+            known, bounds = keys.ravel()[own], np.searchsorted(own, offsets_of(n_ends * order))
             counted = [np.unique(known[a:b], return_counts=True) for a, b in pairwise(bounds)]
             keys, counts = map(np.concatenate, zip(*counted, strict=True))
             documents = owners_of(offsets_of([len(own) for own, _ in counted]))

@@ -3,6 +3,8 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from barrelbook.llm.perplexity import (
     perplexity_verdicts,
     trusted_sample,
 )
+from barrelbook.operators.skew import TASK_ROWS_SETTING
 from barrelbook.sources.tables import read_table
 from tests.llm.corpus import documents, odd_rows, words_of
 from tests.support import assert_same_rows, records, session_settings
@@ -133,3 +136,23 @@ def test_the_filter_learns_from_every_trusted_document(spark, tmp_path):
     scored = perplexity_filter(spark, str(tmp_path)).where("doc_id % 100 = 0")
     expected = [(doc_id, model.perplexity(text)) for doc_id, text in rows[::100]]
     assert_same_rows(scored.select("doc_id", "perplexity"), expected, tolerance=1e-6)
+
+
+def test_a_model_leaves_little_more_than_its_keys_and_weights_on_disk(spark):
+    # The texts are made up. No word repeats, so each brings three n-grams and two contexts.
+    rows = [(n, " ".join(f"w{n}x{place}" for place in range(200))) for n in range(100)]
+    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(shared.rglob("*"))
+    model = train(documents(spark, rows))
+    left = sum(path.stat().st_size for path in set(shared.rglob("*")) - earlier if path.is_file())
+    assert 0 < left < 13 * 5 * 200 * len(rows)
+    assert model.languages.count() == 1
+
+
+def test_working_in_shares_changes_no_perplexity(spark):
+    trusted, scored = chatter(4, 200), chatter(5, 40) + odd_rows(300)
+    model = Textbook([text for _, text in trusted], 3)
+    with session_settings(spark, {TASK_ROWS_SETTING: "400"}):
+        found = perplexities(documents(spark, scored), train(documents(spark, trusted)))
+    expected = [(doc_id, model.perplexity(text)) for doc_id, text in scored]
+    assert_same_rows(found.select("doc_id", "perplexity"), expected, tolerance=1e-6)

@@ -129,8 +129,11 @@ def test_a_backfill_does_not_sort_a_batch_into_its_only_partition(spark, folder,
 
 
 def test_one_crowded_key_does_not_have_the_other_versions_shuffled_twice(spark):
+    rows = staged(spark, crowded_rows=6000, partitions=2)
+    # Spark knows that a range is partitioned by its ids, which it cannot know of stored rows.
+    rows = rows.withColumn("update_id", F.abs("update_id"))
     with session_settings(spark, {CROWDED_ROWS_SETTING: str(TASK_ROWS)}):
-        latest = latest_versions(staged(spark, crowded_rows=6000, partitions=2))
+        latest = latest_versions(rows)
     assert first_shuffles(latest) == [18]
     assert physical_plan(latest).count("Exchange") == 3
     expected = [(17_999, 6000), *((update_id, 3) for update_id in range(2, 12_000, 3))]

@@ -1,78 +1,165 @@
 """Train an interpolated modified Kneser-Ney model for each language (Chen and Goodman, 1998).
 
-Every step is an aggregate or a join of n-gram tables, so no table has to fit on one machine.
+Every step is an aggregate or a join of sharded tables, so no table has to fit on one machine.
 
-The model comes out in additive form. A word's log probability is that of an unknown word, plus a
-lift for each known n-gram that ends in it, plus the log back-off of each known context before it.
-A context is an n-gram that ends one word earlier, so both are kept in one weight for each n-gram,
-and scoring a text needs nothing but its n-gram counts.
-
-The joined tables weigh many times as much as the text. But an n-gram of two or more words meets
-only those with the same last word but one, so they are worked through in shares by that word, and
-all that stays of a finished share is twelve bytes for each weight.
+A table of all n-grams weighs several times as much as the text that they come from. But an n-gram
+of two or more words meets only those with the same last word but one, its *pivot*. So a model keeps
+its text as word numbers, and what depends on all n-grams at once: the discounts, and each word's
+probability and back-off. From these, ``ngram_weights`` works out any share of the pivots exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelbook.llm.batches import bounded, offsets_of, owners_of, packed
+from barrelbook.llm.batches import bounded, offsets_of
+from barrelbook.llm.blocks import (
+    DEALT,
+    bucket_of,
+    chunks,
+    dealt,
+    from_block,
+    map_shards,
+    numbered,
+    summed,
+    to_block,
+)
 from barrelbook.llm.documents import whole_text
 from barrelbook.llm.hashing import mix, roll
-from barrelbook.llm.staging import Stage, staging
-from barrelbook.llm.words import split_words
+from barrelbook.llm.staging import staging
+from barrelbook.llm.words import hash_words
 from barrelbook.operators.skew import lookup_join, tasks_for
 from barrelbook.session import checkpointed
 
 PUNCTUATION = ".,;:\"'()"
-# What stands for a word's hash before a text's start and at its end.
-START, END = 1, 2
-# Weights are whole multiples of this, so their sums do not depend on the order of adding.
-WEIGHT_UNIT = 2.0**-24
-# Each share reads the text again. There are at most so many, and fewer if a share would not have
-# this many bytes of text for each row of one task.
-MOST_SHARES = 8
-_TEXT_BYTES_PER_TASK_ROW = 16
+# What stands for a word's hash before a text's start and at its end. One number serves for both,
+# since a start is never predicted and an end is never a context.
+BOUNDARY = 1
+# Text is split in slices of this size, whose work stays in the processor's cache.
+TEXT_SLICE_BYTES = 1 << 18
+# Each share reads the stored words again.
+MOST_TRAINING_SHARES = 4
+# A further share is worth its reading only if it fills so many tasks.
+_TASKS_PER_SHARE = 4
+# So many n-grams that stream through a task count as one that it has to hold.
+_STREAMED_PER_HELD = 4
+_WORDS_PER_BLOCK = 1 << 20
+# Shares are put together from so many equal ranges of the pivots' hashes.
+RANGES = 1024
+# The discounts follow from how many n-grams have each of these counts.
+_TIMES = (1, 2, 3, 4)
+
+_TOKEN = np.dtype([("word", "u8"), ("language", "i8"), ("is_predicted", "?")])
+_DISTINCT = np.dtype([("word", "u8"), ("language", "i8")])
+_CODE = np.dtype([("code", "u4"), ("is_predicted", "?")])
 
 
 class LanguageModel(NamedTuple):
-    """The weights of the ``ngrams``, and that of an ``unknown`` word by language.
+    """A ``text`` and its ``vocabulary`` in blocks, and its ``languages``.
 
-    A row of ``ngrams`` is a block of 64-bit ``keys`` and their 32-bit ``values``, counted in
-    ``WEIGHT_UNIT``. An n-gram's weight is the sum of the values of its key.
+    ``sizes`` counts the n-grams in each of the ``RANGES``, and each language has the log
+    probability of an ``unknown`` word. All three frames are stored, so the model does not depend on
+    the rows that it was trained on.
     """
 
     order: int
-    ngrams: DataFrame
+    sizes: np.ndarray
+    text: DataFrame
+    vocabulary: DataFrame
     languages: DataFrame
 
 
+class Share(NamedTuple):
+    """The n-grams whose pivot is in some ``ranges``, to be dealt to so many ``shards``."""
+
+    ranges: range
+    shards: int
+
+    def holds(self, pivots: np.ndarray) -> np.ndarray:
+        """Whether each of these words is a pivot of this share."""
+        width = 2**64 // RANGES
+        first, last = np.uint64(self.ranges.start * width), np.uint64(self.ranges.stop * width - 1)
+        return (pivots >= first) & (pivots <= last)
+
+
+def plan_shares(
+    spark: SparkSession, at_most: int, sizes: np.ndarray, streamed: int = 0
+) -> list[Share]:
+    """About equal shares of a model's n-grams, which ``streamed`` others are to meet.
+
+    Beyond ``at_most`` shares, more n-grams make more shards.
+    """
+    held = int(sizes.sum())
+    count = min(tasks_for(spark, (held + streamed) // _TASKS_PER_SHARE + 1), at_most)
+    shards = tasks_for(spark, max(held, streamed // _STREAMED_PER_HELD) // count)
+    shards = max(shards, spark.sparkContext.defaultParallelism)
+    # A range that is empty in a small model still gets its part of the other n-grams.
+    before = offsets_of(sizes + 1)
+    cuts = np.unique(np.searchsorted(before, before[-1] * np.arange(count + 1) // count))
+    return [Share(range(*ends), shards) for ends in pairwise(cuts.tolist())]
+
+
 def language() -> Column:
     """A number for the document's ``lang``. Null is a language of its own."""
     return F.xxhash64("lang").alias("language")
 
 
-def model_words(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_fields(order: int) -> list[str]:
+    """Field w0 is the word that is predicted, w1 the pivot before it, and so on."""
+    return [f"w{back}" for back in range(order)]
+
+
+def ngram_type(order: int, *more: tuple[str, str]) -> np.dtype:
+    """The records of n-grams with ``more`` fields."""
+    return np.dtype([*((name, "u8") for name in word_fields(order)), *more])
+
+
+def counted_type(order: int) -> np.dtype:
+    """The records of ``counted_ngrams``."""
+    return ngram_type(order, ("language", "i8"), ("count", "i8"))
+
+
+def vocabulary_type(order: int) -> np.dtype:
+    """The records of a model's vocabulary.
+
+    A word has a ``probability`` and a ``lift`` over an unknown word, and as a context a ``total``
+    and a ``back_off``. Its language's ``discounts`` are by n from two on, and by count.
+    """
+    figures = [(name, "f8") for name in ("probability", "lift", "total", "back_off")]
+    discounts = ("discounts", "f8", (order - 1, 3))
+    return np.dtype([("word", "u8"), ("occurrences", "i8"), *figures, discounts])
+
+
+def model_words(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the lower-cased words between ``order - 1`` starts and an end for each text.
 
-    With them come each word's text, and its place there, counted from the first real word.
+    A word's hash depends on its text's ``language``. With the hashes come whether each is
+    predicted, as all but the starts are, and how many each text has.
     """
-    words = split_words(pc.utf8_lower(texts), PUNCTUATION)
-    offsets = words.offsets + order * np.arange(len(words.offsets))
-    owners = owners_of(offsets)
-    places = np.arange(len(owners)) - offsets[owners] - (order - 1)
-    hashes = np.full(len(owners), START, np.uint64)
-    hashes[places >= 0] = np.insert(words.hashes(), words.offsets[1:], END)
-    return hashes, owners, places
+    words, offsets = hash_words(pc.utf8_lower(batch["text"]), PUNCTUATION)
+    offsets = offsets + order * np.arange(len(offsets))
+    is_predicted = np.ones(offsets[-1], bool)
+    is_predicted[offsets[:-1, None] + np.arange(order - 1)] = False
+    is_word = is_predicted.copy()
+    is_word[offsets[1:] - 1] = False
+    hashes, lengths = np.full(offsets[-1], BOUNDARY, np.uint64), np.diff(offsets)
+    hashes[is_word] = words
+    hashes += batch["language"].to_numpy().view(np.uint64).repeat(lengths)
+    return hashes, is_predicted, lengths
+
+
+def ngram_ends(is_pivot: np.ndarray, is_predicted: np.ndarray) -> np.ndarray:
+    """The places in running text where the n-grams of some pivots end."""
+    return np.flatnonzero(is_pivot[:-1] & is_predicted[1:]) + 1
 
 
 def train(trusted: DataFrame, order: int = 3) -> LanguageModel:
@@ -82,143 +169,200 @@ def train(trusted: DataFrame, order: int = 3) -> LanguageModel:
     """
     if order < 2:
         raise ValueError("Kneser-Ney smoothing needs n-grams of at least two words.")
-    # Column w0 is the word that is predicted, w1 the one before it, and so on.
-    words = [f"w{back}" for back in range(order)]
-    spark, texts = trusted.sparkSession, trusted.select(language(), whole_text())
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    share_count = min(tasks_for(spark, text_bytes // _TEXT_BYTES_PER_TASK_ROW + 1), MOST_SHARES)
-    with staging(spark) as stage, ExitStack() as folders:
-        shares = []
-        for number in range(share_count):
-            folder = folders.enter_context(ExitStack())
-            ngrams = _ngrams(texts, words, number, share_count)
-            shares.append((folder, _counts(ngrams, words, folder.enter_context(staging(spark)))))
-        counts = {
-            n: reduce(DataFrame.union, [own[n] for _, own in shares]) for n in range(2, order + 1)
-        }
-        counts[1] = stage(counts[2].groupBy("language", words[0]).count())
-        discounts = stage(_discounts(counts))
-
-        singles, contexts = _discounted(counts[1], discounts, words[:1], stage)
-        # What the words give up is shared evenly among them and one unknown word.
-        singles = lookup_join(singles, contexts, "language", words[:1])
-        singles = singles.withColumn("shorter", 1 / (F.col("n_ngrams") + 1))
-        unknown = F.max(F.log(F.col("back_off") * F.col("shorter"))).alias("unknown")
-        languages = checkpointed(singles.groupBy("language").agg(unknown))
-        singles = stage(_interpolated(singles, words[:1]))
-
-        blocks = [checkpointed(_in_blocks(_weighted(singles, words[:1], F.log1p("odds"))))]
-        for folder, own in reversed(shares):
-            with folder, staging(spark) as stage_share:
-                weights = _weights(own, discounts, singles, words, stage_share)
-                # Staging first lets the shuffle files go, which a checkpoint would hold on to.
-                blocks.append(checkpointed(stage_share(_in_blocks(weights))))
-        return LanguageModel(order, reduce(DataFrame.union, blocks), languages)
-
-
-def _ngrams(texts: DataFrame, words: list[str], share: int, share_count: int) -> DataFrame:
-    """Every occurrence of the n-grams whose last word but one falls in a share."""
-
-    def list_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            hashes, owners, places = model_words(batch["text"], len(words))
-            predicted = np.flatnonzero(places >= 0)
-            predicted = predicted[hashes[predicted - 1] % np.uint64(share_count) == share]
-            columns = [hashes[predicted - back].view(np.int64) for back in range(len(words))]
-            languages = batch["language"].take(owners[predicted])
-            yield pa.record_batch([languages, *columns], names=["language", *words])
-
-    schema = ", ".join(f"{name} bigint" for name in ("language", *words))
-    return texts.mapInArrow(list_ngrams, schema)
-
-
-def _counts(ngrams: DataFrame, words: list[str], stage: Stage) -> dict[int, DataFrame]:
-    """The ``count`` of each n-gram, for each n from two on."""
-    counts = {}
-    # A shorter n-gram counts the different words that come before it.
-    for n in range(len(words), 1, -1):
-        ngrams = counts[n] = stage(ngrams.groupBy("language", *words[:n]).count())
-    return counts
-
-
-def _weights(
-    counts: dict[int, DataFrame],
-    discounts: DataFrame,
-    singles: DataFrame,
-    words: list[str],
-    stage: Stage,
+    spark = trusted.sparkSession
+    with staging(spark) as stage:
+        # Staging first lets the shuffle files go, which a checkpoint would hold on to.
+        text = checkpointed(stage(_numbered_text(trusted.select(language(), whole_text()), order)))
+    sizes = np.zeros(RANGES, np.int64)
+    for number, size in text.select(F.posexplode("sizes")).groupBy("pos").sum("col").collect():
+        sizes[number] = size
+    shares = plan_shares(spark, MOST_TRAINING_SHARES, sizes)
+    with staging(spark) as stage:
+        tallies = reduce(DataFrame.union, [stage(_tallies(text, order, own)) for own in shares])
+        words = stage(_by_word(tallies, order, shares[0].shards))
+        languages = stage(_by_language(words, order))
+        words = _smoothed(lookup_join(words, languages, "language", ["word"]), order)
+        vocabulary = checkpointed(_in_blocks(words, order))
+        unknown = checkpointed(languages.select("language", F.log("floor").alias("unknown")))
+        return LanguageModel(order, sizes, text, vocabulary, unknown)
+
+
+def counted_ngrams(
+    text: DataFrame, order: int, share: Share, shard_of: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """The lifts of a share's n-grams, and the log back-offs of their contexts."""
-    weights, shorter = [], singles
-    for n in range(2, len(words) + 1):
-        ngrams, contexts = _discounted(counts[n], discounts, words[:n], stage)
-        ngrams = ngrams.join(contexts, ["language", *words[1:n]])
-        ngrams = ngrams.join(shorter.drop("odds"), ["language", *words[: n - 1]])
-        ngrams = _interpolated(ngrams, words[:n])
-        if n < len(words):
-            ngrams = shorter = stage(ngrams)
-        weights.append(_weighted(contexts, words[1:n], F.log("back_off")))
-        weights.append(_weighted(ngrams, words[:n], F.log1p("odds")))
-    return reduce(DataFrame.union, weights)
-
-
-def _discounted(
-    counts: DataFrame, discounts: DataFrame, words: list[str], stage: Stage
-) -> tuple[DataFrame, DataFrame]:
-    """The n-grams with their ``discount``, and their contexts with ``total`` and ``back_off``."""
-    ngrams = lookup_join(counts, discounts.where(F.col("n") == len(words)), "language", words)
-    ngrams = ngrams.withColumn("discount", F.expr("discounts[least(count, 3) - 1]"))
-    back_off = (F.sum("discount") / F.sum("count")).alias("back_off")
-    contexts = ngrams.groupBy("language", *words[1:]).agg(F.sum("count").alias("total"), back_off)
-    return ngrams, stage(contexts)
-
-
-def _interpolated(ngrams: DataFrame, words: list[str]) -> DataFrame:
-    """Each n-gram's probability, the ``shorter`` of longer ones, and its own part's ``odds``."""
-    backed_off = F.col("back_off") * F.col("shorter")
-    own = (F.col("count") - F.col("discount")) / F.col("total")
-    return ngrams.select(
-        "language", *words, (own + backed_off).alias("shorter"), (own / backed_off).alias("odds")
+    """A share's n-grams with their ``count`` in each part of a model's text, dealt to shards."""
+    fields, dtype = word_fields(order), counted_type(order)
+
+    def list_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for blocks in zip(batch["distinct"], batch["codes"], strict=True):
+                distinct, tokens = map(from_block, blocks, (_DISTINCT, _CODE))
+                words, codes = distinct["word"].copy(), tokens["code"].astype(np.intp)
+                ends = ngram_ends(share.holds(words).take(codes), tokens["is_predicted"])
+                ngrams = np.empty(len(ends), dtype)
+                ngrams["language"], ngrams["count"] = distinct["language"][codes[ends]], 1
+                for back, name in enumerate(fields):
+                    ngrams[name] = words[codes[ends - back]]
+                yield ngrams
+
+    def count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(list_ngrams(batches)):
+            ngrams = summed([chunk], dtype, fields, ["count"])
+            yield dealt(ngrams, shard_of(ngrams))
+
+    return text.mapInArrow(count_ngrams, DEALT)
+
+
+def suffix_counts(ngrams: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For n from ``order`` down to two: n, and the count of each distinct n-gram's last n words.
+
+    With them comes one place for each such suffix. All n-grams that end in the same two words must
+    be there.
+    """
+    places = np.arange(len(ngrams))
+    yield order, ngrams["count"], places
+    for n in range(order - 1, 1, -1):
+        numbers, own = numbered(reduce(roll, [ngrams[name] for name in word_fields(n)]))
+        # A shorter n-gram counts the different words that come before it.
+        yield n, np.bincount(numbers[places])[numbers], own
+        places = own
+
+
+def _numbered_text(texts: DataFrame, order: int) -> DataFrame:
+    """Runs of whole texts as their ``distinct`` words, and the ``codes`` that put them in order."""
+
+    def list_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in bounded(batches, limit=TEXT_SLICE_BYTES):
+            hashes, is_predicted, lengths = model_words(batch, order)
+            languages = batch["language"].to_numpy().repeat(lengths)
+            yield np.rec.fromarrays([hashes, languages, is_predicted], _TOKEN)
+
+    def number_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in chunks(list_tokens(batches), _WORDS_PER_BLOCK):
+            numbers, places = numbered(tokens["word"])
+            distinct = to_block(tokens.take(places)[list(_DISTINCT.names)])
+            codes = to_block(np.rec.fromarrays([numbers, tokens["is_predicted"]], _CODE))
+            pivots = tokens["word"][:-1][tokens["is_predicted"][1:]]
+            sizes = np.bincount(bucket_of(pivots, RANGES), minlength=RANGES)
+            yield pa.record_batch({"sizes": [sizes], "distinct": [distinct], "codes": [codes]})
+
+    return texts.mapInArrow(number_words, "sizes array<bigint>, distinct binary, codes binary")
+
+
+def _tally_type(order: int) -> np.dtype:
+    """A word's ``count`` of different words before it, and figures of the n-grams it is pivot of.
+
+    Its ``followers`` are its different pairs, and ``total`` is the sum of their counts. A field
+    like ``seen3_1`` says how many of its n-grams of three words have a count of one.
+    """
+    seen = [f"seen{n}_{times}" for n in range(2, order + 1) for times in _TIMES]
+    sums = ["count", "occurrences", "followers", "total", *seen]
+    return np.dtype([*_DISTINCT.descr, *((name, "i8") for name in sums)])
+
+
+def _tallies(text: DataFrame, order: int, share: Share) -> DataFrame:
+    """What each shard of a share's n-grams adds to its words' tallies, dealt by word."""
+    dtype = counted_type(order)
+
+    def by_last_pair(ngrams: np.ndarray) -> np.ndarray:
+        return bucket_of(roll(ngrams["w0"], ngrams["w1"]), share.shards)
+
+    def tally_words(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        ngrams = summed(parts, dtype, word_fields(order), ["count"])
+        words = np.concatenate([ngrams["w0"], ngrams["w1"]])
+        numbers, places = numbered(words)
+        predicted, pivots = numbers.reshape(2, -1)
+        tallies = np.empty(len(places), _tally_type(order))
+        tallies["word"] = words[places]
+        tallies["language"] = ngrams["language"][places % len(ngrams)]
+
+        def tally(name: str, owners: np.ndarray, amounts: np.ndarray | None = None) -> None:
+            tallies[name] = np.bincount(owners, amounts, len(tallies))
+
+        tally("occurrences", pivots, ngrams["count"])
+        for n, counts, own in suffix_counts(ngrams, order):
+            counts, owners = counts[own], pivots[own]
+            for times in _TIMES:
+                tally(f"seen{n}_{times}", owners[counts == times])
+            if n == 2:
+                tally("count", predicted[own])
+                tally("followers", owners)
+                tally("total", owners, counts)
+        yield dealt(tallies, bucket_of(mix(tallies["word"]), share.shards))
+
+    ngrams = counted_ngrams(text, order, share, by_last_pair)
+    return map_shards([(ngrams, dtype)], share.shards, tally_words, DEALT)
+
+
+def _by_word(tallies: DataFrame, order: int, shard_count: int) -> DataFrame:
+    """A row for each word, with the sums of its tallies."""
+    dtype = _tally_type(order)
+
+    def add_tallies(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        words = summed(parts, dtype, ["word"], dtype.names[len(_DISTINCT) :])
+        yield pa.record_batch({name: words[name].astype(np.int64) for name in dtype.names})
+
+    schema = ", ".join(f"{name} bigint" for name in dtype.names)
+    return map_shards([(tallies, dtype)], shard_count, add_tallies, schema)
+
+
+def _by_language(words: DataFrame, order: int) -> DataFrame:
+    """Each language's discounts for each n, the sum of its words' counts, and their ``floor``."""
+    seen = {n: [F.sum(f"seen{n}_{times}") for times in _TIMES] for n in range(2, order + 1)}
+    seen[1] = [F.count_if(F.col("count") == times) for times in _TIMES]
+    languages = words.groupBy("language").agg(
+        *(_discounts(own).alias(f"discounts{n}") for n, own in seen.items()),
+        *(seen[1][times - 1].alias(f"seen1_{times}") for times in (1, 2)),
+        F.count("*").alias("n_words"),
+        F.sum("count").alias("all_counts"),
     )
+    # What the words give up is shared evenly among them and one unknown word.
+    floor = _given_up(1, "n_words") / F.col("all_counts") * (1 / (F.col("n_words") + 1))
+    return languages.withColumn("floor", floor)
 
 
-def _discounts(counts: dict[int, DataFrame]) -> DataFrame:
-    """For each language and n, what is taken off counts of 1, of 2, and of 3 or more.
+def _discounts(seen: list[Column]) -> Column:
+    """What is taken off counts of 1, of 2, and of 3 or more, by how often 1 to 4 are ``seen``.
 
     Where there is too little text to estimate one, it is half the count.
     """
 
-    def seen(times: int) -> Column:
-        return F.count_if(F.col("count") == times)
-
     def discount(times: int) -> Column:
-        scale = F.try_divide(seen(1), seen(1) + 2 * seen(2))
-        estimate = times - (times + 1) * scale * F.try_divide(seen(times + 1), seen(times))
+        scale = F.try_divide(seen[0], seen[0] + 2 * seen[1])
+        estimate = times - (times + 1) * scale * F.try_divide(seen[times], seen[times - 1])
         return F.when((estimate > 0) & (estimate < times), estimate).otherwise(times / 2)
 
-    tables = [table.select("language", F.lit(n).alias("n"), "count") for n, table in counts.items()]
-    return (
-        reduce(DataFrame.union, tables)
-        .groupBy("language", "n")
-        .agg(F.array(*map(discount, (1, 2, 3))).alias("discounts"), F.count("*").alias("n_ngrams"))
-    )
+    return F.array(*map(discount, (1, 2, 3)))
+
 
+def _given_up(n: int, distinct: str) -> Column:
+    """The sum of the discounts of so many ``distinct`` n-grams."""
+    once, twice, discounts = F.col(f"seen{n}_1"), F.col(f"seen{n}_2"), F.col(f"discounts{n}")
+    more = F.col(distinct) - once - twice
+    return once * discounts[0] + twice * discounts[1] + more * discounts[2]
 
-def _weighted(rows: DataFrame, words: list[str], weight: Column) -> DataFrame:
-    return rows.select("language", F.array(*words[::-1]).alias("words"), weight.alias("weight"))
 
+def _smoothed(words: DataFrame, order: int) -> DataFrame:
+    """The fields of the vocabulary, from each word's tallies and its language's figures."""
+    own = F.expr("(count - discounts1[least(count, 3) - 1]) / all_counts")
+    return words.select(
+        "word",
+        "occurrences",
+        (own + F.col("floor")).alias("probability"),
+        F.log1p(own / F.col("floor")).alias("lift"),
+        "total",
+        (_given_up(2, "followers") / F.col("total")).alias("back_off"),
+        F.concat(*(f"discounts{n}" for n in range(2, order + 1))).alias("discounts"),
+    )
 
-def _in_blocks(weights: DataFrame) -> DataFrame:
-    def key_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _in_blocks(words: DataFrame, order: int) -> DataFrame:
+    def pack_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch["words"].flatten().to_numpy().view(np.uint64)
-            lengths = batch["words"].value_lengths().to_numpy()
-            keys, firsts = batch["language"].to_numpy().astype(np.uint64), offsets_of(lengths)[:-1]
-            for place in range(lengths.max()):
-                goes_on = lengths > place
-                keys[goes_on] = roll(keys[goes_on], words[firsts[goes_on] + place])
-            units = np.rint(batch["weight"].to_numpy() / WEIGHT_UNIT).astype(np.int32)
-            block = [packed(part, offsets_of([len(part)])) for part in (mix(keys), units)]
-            yield pa.record_batch(block, names=["keys", "values"])
-
-    return weights.mapInArrow(key_ngrams, "keys binary, values binary")
+            records = np.empty(len(batch), vocabulary_type(order))
+            for name in records.dtype.names:
+                values = batch[name].flatten() if name == "discounts" else batch[name]
+                records[name] = values.to_numpy().reshape(records[name].shape)
+            yield pa.record_batch({"block": [to_block(records)]})
+
+    return words.mapInArrow(pack_words, "block binary")

@@ -1,43 +1,34 @@
 """Judge documents by their perplexity under a model of trusted text.
 
-The model is cut into shards by n-gram hash. Each document sends its n-gram counts to the shards,
-each shard answers with a weighted sum, and the sums add up to the document's log probability. A
-bitmap of fixed size holds back most n-grams that the model does not know, as those weigh nothing.
+The model is cut into shards by hash. Each document sends its n-grams to the shards, each shard
+answers with a sum of weights, and the sums add up to the document's log probability. N-grams and
+weights are many times the size of the text, so they are joined one share at a time, and all that
+stays of a finished share is a sum for each document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import chain, pairwise
-from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelbook.llm.batches import bounded, offsets_of, owners_of, packed, run_offsets, unpacked
-from barrelbook.llm.documents import ROW_KEY, row_key, whole_text
-from barrelbook.llm.hashing import mix, roll
-from barrelbook.llm.kneser_ney import WEIGHT_UNIT, LanguageModel, language, model_words, train
+from barrelbook.llm.documents import document_id, whole_text
+from barrelbook.llm.kneser_ney import LanguageModel, language, plan_shares, train
+from barrelbook.llm.ngram_weights import WEIGHT_UNIT, crowded_words, document_weights
 from barrelbook.llm.quantiles import exact_quantiles
 from barrelbook.llm.staging import staging
-from barrelbook.operators.skew import lookup_join, tasks_for
+from barrelbook.operators.skew import lookup_join
 from barrelbook.session import checkpointed
 from barrelbook.sources.tables import read_table
 
 KEPT_QUANTILE = 0.9
 
-NGRAMS_PER_SHARD = 1 << 19
-BITMAP_BITS = 26
-# The counts and the model weigh more than the text. They are joined in up to this many goes, a
-# share of the n-grams in each, so that only part of either is shuffled at once.
-PASSES = 4
-
-_DOCUMENT = f"{ROW_KEY}, language bigint, n_words bigint"
+# Each share reads the documents again.
+MOST_SHARES = 8
+# These two only decide how the work is split.
+_BYTES_PER_WORD = 6
+_SAMPLED = 1 / 128
 
 
 def trusted_sample(
@@ -66,37 +57,27 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
     columns are ignored, and no rows give no rows.
     """
     spark = documents.sparkSession
-    texts = documents.select(row_key(), language(), whole_text())
-    size = (model.ngrams.agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // 8
-    passes = min(tasks_for(spark, size + 1), PASSES)
-    shard_bits = min((size // passes // NGRAMS_PER_SHARD).bit_length() + 1, BITMAP_BITS - 3)
-    # The join gets as many tasks as the corpus has partitions. Where those outnumber the shards,
-    # each shard is copied, and the documents are spread over the copies.
-    copies = max(texts.rdd.getNumPartitions() // passes >> shard_bits, 1)
-    copy = F.explode(F.lit(list(range(copies))))
-    task = (F.col("shard") * copies + F.col("copy")).cast("int")
+    document = F.xxhash64(language(), F.xxhash64("text"), document_id()).alias("document")
+    texts = documents.select(document, language(), whole_text())
+    n_bytes = F.octet_length("text").alias("n_bytes")
+    drawn = F.when(F.rand(0) < _SAMPLED, F.col("text")).alias("text")
+    totals = [F.sum(name).alias(name) for name in ("weight", "n_ngrams")]
     with staging(spark) as stage:
-        sums = []
-        for number in range(passes):
-            share = _Share(number, passes)
-            with staging(spark) as stage_share:
-                shards = stage_share(_shards(model, share, shard_bits))
-                bitmap = spark.sparkContext.broadcast(_bitmap(shards, shard_bits))
-                shards = shards.drop("bitmap").withColumn("copy", copy)
-                counts = _ngram_counts(texts, model.order, share, shard_bits, bitmap)
-                counts = counts.withColumn("copy", F.pmod(F.xxhash64("row_key"), F.lit(copies)))
-                both = counts.unionByName(shards, allowMissingColumns=True)
-                sums.append(stage(_weigh(both.repartitionById(copies << shard_bits, task))))
-                bitmap.destroy()
-
-        by_document = reduce(DataFrame.union, sums).groupBy("row_key", "language", "n_words")
-        sums = stage(by_document.agg(F.sum("weight").alias("weight")))
-        sums = lookup_join(sums, model.languages, "language", ["row_key"]).where("n_words > 0")
-        mean = F.col("weight") * WEIGHT_UNIT / (F.col("n_words") + 1) + F.col("unknown")
-        rows = documents.select(row_key(), language(), "lang")
-        scored = rows.join(sums, ["row_key", "language"], "left")
-        scored = scored.select("row_key.doc_id", "lang", F.exp(-mean).alias("perplexity"))
-        return checkpointed(scored)
+        rows = stage(documents.select(document, document_id(), language(), "lang", n_bytes, drawn))
+        sample = rows.where("text IS NOT NULL").select("document", "language", whole_text())
+        n_words = (rows.agg(F.sum("n_bytes")).first()[0] or 0) // _BYTES_PER_WORD
+        shares = plan_shares(spark, MOST_SHARES, model.sizes, n_words)
+        crowded, sums = crowded_words(model, shares), []
+        for share in shares:
+            weights = document_weights(texts, sample, model, share, crowded)
+            sums.append(stage(weights.groupBy("document").agg(*totals)))
+
+        sums = reduce(DataFrame.union, sums).groupBy("document").agg(*totals)
+        rows = lookup_join(rows, model.languages, "language", ["document"], "left")
+        # Repeated rows add to both sums alike, which leaves their mean as it is.
+        mean = F.col("weight") * WEIGHT_UNIT / F.col("n_ngrams") + F.col("unknown")
+        scored = rows.join(sums, "document", "left")
+        return checkpointed(scored.select("doc_id", "lang", F.exp(-mean).alias("perplexity")))
 
 
 def perplexity_verdicts(
@@ -120,116 +101,3 @@ def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     model = train(trusted_sample(documents, read_table(spark, data_dir, "labels")))
     return perplexity_verdicts(documents, model)
-
-
-class _Share(NamedTuple):
-    """The keys that leave the remainder ``number``. They are spread over all shards."""
-
-    number: int
-    out_of: int
-
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        return keys % np.uint64(self.out_of) == self.number
-
-
-def _top_bits(keys: np.ndarray, bits: int) -> np.ndarray:
-    return (keys >> np.uint64(64 - bits)).astype(np.int32)
-
-
-def _shards(model: LanguageModel, share: _Share, shard_bits: int) -> DataFrame:
-    """A row for each ``shard``: its ``keys``, their ``values``, and its part of the ``bitmap``."""
-
-    def cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "keys"):
-            keys, _ = unpacked(batch["keys"], np.uint64)
-            values, _ = unpacked(batch["values"], np.int32)
-            own = np.flatnonzero(share.holds(keys))
-            own = own[np.argsort(keys[own])]
-            shards = _top_bits(keys[own], shard_bits)
-            runs = run_offsets(shards)
-            columns = [shards[runs[:-1]], packed(keys[own], runs), packed(values[own], runs)]
-            yield pa.record_batch(columns, names=["shard", "keys", "values"])
-
-    def pack_shard(rows: pa.Table) -> pa.Table:
-        keys, _ = unpacked(rows["keys"].combine_chunks(), np.uint64)
-        units, _ = unpacked(rows["values"].combine_chunks(), np.int32)
-        keys, numbers = np.unique(keys, return_inverse=True)
-        values = np.bincount(numbers, units).astype(np.int32)
-        is_known = np.zeros(1 << (BITMAP_BITS - shard_bits), bool)
-        is_known[_top_bits(keys, BITMAP_BITS) % len(is_known)] = True
-        bitmap = np.packbits(is_known, bitorder="little")
-        blobs = [[part.tobytes()] for part in (keys, values, bitmap)]
-        return pa.table([rows["shard"][:1], *blobs], names=["shard", "keys", "values", "bitmap"])
-
-    pieces = model.ngrams.mapInArrow(cut_blocks, "shard int, keys binary, values binary")
-    schema = "shard int, keys binary, values binary, bitmap binary"
-    return pieces.groupBy("shard").applyInArrow(pack_shard, schema)
-
-
-def _bitmap(shards: DataFrame, shard_bits: int) -> np.ndarray:
-    """A bit for each way that a known key starts. It is 8 MB, whatever the size of the model."""
-    parts = np.zeros((1 << shard_bits, 1 << (BITMAP_BITS - shard_bits - 3)), np.uint8)
-    for shard, part in shards.select("shard", "bitmap").collect():
-        parts[shard] = np.frombuffer(part, np.uint8)
-    return parts.ravel()
-
-
-def _ngram_counts(
-    texts: DataFrame, order: int, share: _Share, shard_bits: int, bitmap: Broadcast
-) -> DataFrame:
-    """For each document and shard, the ``keys`` of its n-grams and their counts as ``values``."""
-
-    def count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            words, owners, places = model_words(batch["text"], order)
-            # The last start is not predicted, but it ends the context of the first word.
-            ends = np.flatnonzero(places >= -1)
-            hashes = roll(batch["language"].to_numpy().view(np.uint64)[owners], words)
-            keys = np.empty((len(ends), order), np.uint64)
-            for length in range(order):
-                keys[:, length] = mix(hashes[ends])
-                hashes = roll(np.roll(hashes, 1), words)
-            own = np.flatnonzero(share.holds(keys.ravel()))
-            bits = _top_bits(keys.ravel()[own], BITMAP_BITS)
-            own = own[((bitmap.value[bits >> 3] >> (bits & 7)) & 1).astype(bool)]
-            n_ends = np.bincount(owners[ends])
-            known, bounds = keys.ravel()[own], np.searchsorted(own, offsets_of(n_ends * order))
-            counted = [np.unique(known[a:b], return_counts=True) for a, b in pairwise(bounds)]
-            keys, counts = map(np.concatenate, zip(*counted, strict=True))
-            documents = owners_of(offsets_of([len(own) for own, _ in counted]))
-            shards = _top_bits(keys, shard_bits)
-            runs = run_offsets(documents << shard_bits | shards)
-            rows = batch.drop_columns("text").append_column("n_words", pa.array(n_ends - 2))
-            yield (
-                rows.take(documents[runs[:-1]])
-                .append_column("shard", pa.array(shards[runs[:-1]]))
-                .append_column("keys", packed(keys, runs))
-                .append_column("values", packed(counts.astype(np.int32), runs))
-            )
-
-    return texts.mapInArrow(count_ngrams, f"{_DOCUMENT}, shard int, keys binary, values binary")
-
-
-def _weigh(tasks: DataFrame) -> DataFrame:
-    """The total ``weight`` of each document's n-grams, from tasks of one shard and its counts.
-
-    The shard comes first, and the counts then stream past it, however many they are.
-    """
-
-    def join_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        known = pd.Index(unpacked(first["keys"][:1], np.uint64)[0])
-        # A key that is not found gets the place -1, and so the weight 0.
-        weights = np.append(unpacked(first["values"][:1], np.int32)[0].astype(np.int64), 0)
-        for batch in filter(len, chain([first[1:]], batches)):
-            keys, offsets = unpacked(batch["keys"], np.uint64)
-            counts, _ = unpacked(batch["values"], np.int32)
-            sums = np.add.reduceat(weights[known.get_indexer(keys)] * counts, offsets[:-1])
-            yield batch.drop_columns(["keys", "values"]).append_column("weight", pa.array(sums))
-
-    together = tasks.drop("copy").sortWithinPartitions(F.isnotnull("n_words"))
-    sums = together.mapInArrow(join_counts, f"{_DOCUMENT}, shard int, weight bigint")
-    # Repeated rows give the same sums again, which must count once.
-    by_document = sums.distinct().groupBy("row_key", "language", "n_words")
-    return by_document.agg(F.sum("weight").alias("weight"))

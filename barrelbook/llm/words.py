@@ -9,7 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from barrelbook.llm.batches import offsets_of, packed, unpacked
+from barrelbook.llm.batches import offsets_of, packed, run_offsets, unpacked
+from barrelbook.llm.hashing import roll
+
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SPACES = np.frombuffer(b" " * 8, np.uint64)[0]
+# An odd factor keeps different numbers apart, and carries all their bits into the top ones.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
@@ -39,6 +45,31 @@ def split_words(texts: pa.Array, trim: str = "") -> Words:
     return _numbered(parts.filter(is_word), offsets)
 
 
+def hash_words(texts: pa.Array, trim: str = "") -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word that ``split_words`` finds, and each text's offset among them.
+
+    The words are hashed where they lie, which is much faster than spelling them out.
+    """
+    data, ends = unpacked(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "), np.uint8)
+    data = np.append(data, np.full(8, ord(" "), np.uint8))
+    starts, stops = _word_bounds(data, trim.encode("ascii"))
+    lengths = stops - starts
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def up_to_eight(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        # Only a space becomes zero, and no word has one, so different lengths never look alike.
+        return (eights[places] ^ _SPACES) & _LOW_BYTES.take(counts, mode="clip")
+
+    hashes, longer = up_to_eight(starts, lengths), np.flatnonzero(lengths > 8)
+    for done in range(8, 64, 8):
+        more = up_to_eight(starts[longer] + done, lengths[longer] - done)
+        hashes[longer] = roll(hashes[longer], more)
+        longer = longer[lengths[longer] > done + 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : stops[word]])
+    return hashes * _SPREAD, np.searchsorted(starts, ends)
+
+
 def split_before_spaces(texts: pa.Array, at_sentence_marks: bool = False) -> Words:
     """Cut texts where a space follows a visible character, so that the parts add up to the text.
 
@@ -72,6 +103,21 @@ def split_before_spaces(texts: pa.Array, at_sentence_marks: bool = False) -> Wor
     return _numbered(packed(data, cuts).view(pa.string()), np.searchsorted(cuts, ends))
 
 
+def _word_bounds(data: np.ndarray, trim: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the trimmed words start and stop, in bytes that end with a space."""
+    is_mark = np.zeros(len(data), bool)
+    for mark in trim:
+        is_mark |= data == mark
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))) & ~is_mark
+    # A run of marks stays only if the word goes on at both of its ends.
+    marks = np.flatnonzero(is_mark)
+    runs = run_offsets(marks - np.arange(len(marks)))
+    stays = in_word[marks[runs[:-1]] - 1] & in_word[marks[runs[1:] - 1] + 1]
+    in_word[marks] = stays.repeat(np.diff(runs))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    return edges[::2], edges[1::2]
+
+
 def _numbered(words: pa.Array, offsets: np.ndarray) -> Words:
     encoded = words.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)

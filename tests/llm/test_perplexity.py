@@ -156,3 +156,26 @@ def test_working_in_shares_changes_no_perplexity(spark):
         found = perplexities(documents(spark, scored), train(documents(spark, trusted)))
     expected = [(doc_id, model.perplexity(text)) for doc_id, text in scored]
     assert_same_rows(found.select("doc_id", "perplexity"), expected, tolerance=1e-6)
+
+
+def test_a_model_takes_less_disk_than_its_text(spark):
+    # The texts are made up. Their words come in any order, so nearly every trigram is new.
+    dice, words = random.Random(6), [f"word{n}" for n in range(1000)]
+    rows = [(n, " ".join(dice.choices(words, k=500))) for n in range(200)]
+    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(shared.rglob("*"))
+    model = train(documents(spark, rows))
+    left = sum(path.stat().st_size for path in set(shared.rglob("*")) - earlier if path.is_file())
+    assert 0 < left < sum(len(text) for _, text in rows) / 2
+    assert model.languages.count() == 1
+
+
+def test_a_flood_of_one_phrase_and_repeated_rows_change_no_perplexity(spark):
+    # The flood is made up. It has a word that the model knows well, and one that it never saw.
+    trusted, flood = chatter(7, 200), "w0 w0 flood " * 20
+    scored = 3 * chatter(8, 30) + [(n, flood) for n in range(1000)]
+    model = Textbook([text for _, text in trusted], 3)
+    by_text = {text: model.perplexity(text) for text in {text for _, text in scored}}
+    found = perplexities(documents(spark, scored), train(documents(spark, trusted)))
+    expected = [(doc_id, by_text[text]) for doc_id, text in scored]
+    assert_same_rows(found.select("doc_id", "perplexity"), expected, tolerance=1e-6)
